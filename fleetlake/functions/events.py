@@ -1,9 +1,12 @@
 """What an event means: whether it is an error, where it comes from, which gauges it carries."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import computed_once, json_members, json_number, parse_json
+from fleetlake.functions.times import HOUR, floor_time, instant
 
 CORE_GAUGES = ("cpu_pct", "mem_pct", "temp_c")
 
@@ -26,6 +29,19 @@ def event_totals() -> list[Column]:
     return [F.count("*").alias("total_events"), F.count_if(is_error()).alias("error_count")]
 
 
+def totals_since(start: datetime) -> list[Column]:
+    """Like ``event_totals``, counting only events at or after ``start``."""
+    recent = F.col("event_ts") >= instant(start)
+    return [
+        F.count_if(recent).alias("total_events"),
+        F.count_if(recent & is_error()).alias("error_count"),
+    ]
+
+
+def hour_bucket(time: str = "event_ts") -> Column:
+    return floor_time(time, HOUR).alias("hour_bucket")
+
+
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up counts and keep their names."""
     return [F.sum(name).alias(name) for name in names]

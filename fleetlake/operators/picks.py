@@ -20,11 +20,18 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] =
     return _pick(rows, key, order, F.max)
 
 
+def grouped_by_hash(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The same as ``groupBy(key).agg(...)``, faster where the aggregates hold text.
+
+    Spark sorts for such aggregates and looks at eight bytes first. Ids share their leading
+    characters, so a hash in front settles far more comparisons at that first look.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
+
+
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
     compared = [*order, *(name for name in rows.columns if name not in (*key, *order))]
-    # Spark sorts for this aggregate and looks at eight bytes first. Ids share their leading
-    # characters, so a hash in front settles far more comparisons at that first look.
-    picked = rows.groupBy(F.xxhash64(*key), *key).agg(extreme(F.struct(*compared)).alias("_row"))
+    picked = grouped_by_hash(rows, key, extreme(F.struct(*compared)).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)

@@ -72,6 +72,8 @@ BATCH_COUNTERS = _struct(
     hour_groups=_LONG,
 )
 
+BACKFILL_COUNTERS = _struct(export=_TEXT, landed_at=_TIME, dt=_TEXT, hour=_TEXT, row_count=_LONG)
+
 DEAD_LETTERS = _struct(
     message_id=_TEXT,
     shard_id=_TEXT,
