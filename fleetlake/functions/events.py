@@ -1,16 +1,24 @@
 """What an event means: whether it is an error, where it comes from, which gauges it carries."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fleetlake.functions.parsing import computed_once, json_members, json_number, parse_json
+from fleetlake.functions.parsing import computed_once, keep_numbers
 from fleetlake.functions.times import HOUR, floor_time, instant
+from fleetlake.schemas import REQUIRED_FIELDS
 
 CORE_GAUGES = ("cpu_pct", "mem_pct", "temp_c")
 
 
+def is_complete() -> Column:
+    """Whether a raw row has all required fields; empty text counts as present."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in REQUIRED_FIELDS))
+
+
 def is_error() -> Column:
     return F.col("event_type") == "error"
 
@@ -51,20 +59,22 @@ def error_rate() -> Column:
     return F.try_divide("error_count", "total_events")
 
 
-def gauge_members() -> Column:
-    """The members of ``metrics_json``; null unless it is a valid JSON object."""
-    return json_members(parse_json(F.col("metrics_json")))
-
-
 def gauge_readings(events: DataFrame) -> DataFrame:
     """One row per top-level number in ``metrics_json``, as ``metric_name`` and ``value``."""
-    members = events.select("*", F.explode(gauge_members()).alias("metric_name", "_member"))
-    readings = computed_once(members, value=json_number(F.col("_member")))
-    return readings.where(F.col("value").isNotNull()).drop("_member", "metrics_json")
+    gauges = F.from_json(keep_numbers(F.col("metrics_json")), "map<string,double>")
+    readings = events.select("*", F.explode(gauges).alias("metric_name", "value"))
+    return readings.where(_is_finite(F.col("value"))).drop("metrics_json")
 
 
 def with_gauges(events: DataFrame, *names: str) -> DataFrame:
     """Replace ``metrics_json`` by one column per named gauge, null where there is no number."""
-    parsed = computed_once(events, _members=gauge_members())
-    gauges = {name: json_number(F.col("_members")[name]) for name in names}
-    return computed_once(parsed, **gauges).drop("_members", "metrics_json")
+    schema = StructType([StructField(name, DoubleType()) for name in names])
+    parsed = computed_once(events, _gauges=F.from_json(keep_numbers(F.col("metrics_json")), schema))
+    gauges = {name: F.col("_gauges")[name] for name in names}
+    finite = {name: F.when(_is_finite(value), value) for name, value in gauges.items()}
+    return parsed.withColumns(finite).drop("_gauges", "metrics_json")
+
+
+def _is_finite(value: Column) -> Column:
+    """A JSON number can be too large for a double, and would then spoil every sum it enters."""
+    return F.abs(value) < math.inf

@@ -1,19 +1,26 @@
 """Strict readers for base64, JSON and ISO-8601 text. Bad input gives null, never an error.
 
 Spark's own readers are more forgiving than a schema check can be: they skip blanks in base64,
-ignore whatever follows a JSON value, turn numbers into strings and read ``2024`` as a time.
+ignore whatever follows a JSON value, turn numbers into strings and read ``2024`` as a time. So the
+shape of a text is checked before it is read. Only JSON of an unexpected shape is taken apart as a
+variant, which costs several times as much.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import MILLISECOND, MINUTE, floor_time, micros
-
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+# Patterns for JSON values. None of them backtracks, so long or hostile text takes linear time.
+_SPACE = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+JSON_STRING = f'"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"'
+JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 _ISO_LOCAL = r"(?!0000)\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(?::\d\d(?:[.,]\d++)?+)?+"
-_ISO_OFFSET = r"(?:[Zz]|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?"
-_ISO_DATE_TIME = rf"\A({_ISO_LOCAL}){_ISO_OFFSET}\z"
+_ISO_OFFSET = r"[Zz]|[+-]\d\d(?::?\d\d)?+"
+_ISO_SECONDS_POSITION = 17
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -28,63 +35,65 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def decode_base64(text: Column) -> Column:
     """The bytes of standard, padded base64."""
-    well_formed = text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0)
-    return F.when(well_formed, F.unbase64(text))
-
+    decoded = F.try_to_binary(text, F.lit("base64"))
+    # A blank is skipped by the decoder, and so leaves fewer bytes than the length promises.
+    promised = F.floor(F.octet_length(F.rtrim(text, F.lit("="))) * 0.75)
+    return F.when((F.octet_length(text) % 4 == 0) & (F.octet_length(decoded) == promised), decoded)
 
-def parse_json(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value.
 
-    The text is parsed as the first element of an array that ends with the text's own hash, so
-    anything that trails the value breaks the array or displaces the hash.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    elements = F.try_parse_json(sealed).try_cast("array<variant>")
-    whole = F.aggregate(
-        F.array(elements),
-        F.lit(None).cast("variant"),
-        lambda _, pair: F.when(F.get(pair, 1).try_cast("long") == seal, F.get(pair, 0)),
+def parse_iso_instant(text: Column) -> Column:
+    """An ISO-8601 date and time as an instant cut to milliseconds; no offset means UTC."""
+    zoned = F.when(text.rlike(rf"\A{_ISO_LOCAL}(?:{_ISO_OFFSET})\z"), text).when(
+        text.rlike(rf"\A{_ISO_LOCAL}\z"), F.concat(text, F.lit("Z"))
     )
-    return whole
+    has_seconds = F.substring(text, _ISO_SECONDS_POSITION, 1) == ":"
+    complete = F.overlay(zoned, F.when(has_seconds, "").otherwise(":00"), _ISO_SECONDS_POSITION, 0)
+    moment = F.replace(F.upper(complete), F.lit(","), F.lit(".")).try_cast("timestamp_ltz")
+    return F.timestamp_millis(F.unix_millis(moment))
 
 
-def json_members(value: Column) -> Column:
-    """The members of a JSON object as a map of variants; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def key_shape(names: Sequence[str]) -> str:
+    """The pattern of a JSON key that is one of the plain ``names``, however it is escaped."""
+    escaped = ("".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in name) for name in names)
+    return '"(?:' + "|".join([*names, *escaped]) + ')"'
 
 
-def json_string(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def object_shape(values_by_key: Mapping[str, str]) -> str:
+    """The pattern of a JSON object in which every member fits one pair of patterns."""
+    member = "|".join(f"{key}{_SPACE}:{_SPACE}(?:{value})" for key, value in values_by_key.items())
+    return rf"\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?!\}})|(?=\}})))*+\}}"
 
 
-def json_number(value: Column) -> Column:
-    """The value of a finite JSON number; null for any other value, quoted numbers included."""
-    return F.to_json(value).try_cast("double")
+OBJECT_OF_NUMBERS = object_shape({JSON_STRING: JSON_NUMBER})
 
 
-def json_is_absent(value: Column) -> Column:
-    """Whether a member is missing or holds JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def has_shape(text: Column, shape: str) -> Column:
+    """Whether a text is exactly one JSON value of the given pattern."""
+    return text.rlike(rf"\A{_SPACE}(?:{shape}){_SPACE}\z")
 
 
-def holds_only_numbers(members: Column) -> Column:
-    """Whether ``members`` is an object whose values are all numbers; never null."""
-    numeric = F.forall(F.map_values(members), lambda value: json_number(value).isNotNull())
-    return F.coalesce(numeric, F.lit(False))
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; never null.
 
+    The text is parsed as the first element of an array that ends with the text's own hash, so
+    anything that trails the value breaks the array or displaces the hash.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(sealed), "$[1]", "long").eqNullSafe(seal)
 
-def parse_iso_instant(text: Column) -> Column:
-    """An ISO-8601 date and time as an instant cut to milliseconds; no offset means UTC."""
 
-    def group(number: int) -> Column:
-        return F.regexp_extract(text, _ISO_DATE_TIME, number)
+def keep_members(text: Column, wanted: Callable[[Column, Column], Column]) -> Column:
+    """A JSON object cut down to the ``wanted`` members; null if the text is not one object.
+
+    ``wanted`` is given a member's key and its value as JSON text.
+    """
+    members = F.try_parse_json(text).try_cast("map<string,variant>")
+    kept = F.map_filter(members, lambda key, value: wanted(key, F.to_json(value)))
+    return F.when(is_json(text), F.to_json(kept))
 
-    def digits(number: int) -> Column:
-        return F.coalesce(group(number).try_cast("long"), F.lit(0))
 
-    local = F.translate(group(1), "t,", "T.").try_cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), local)
-    offset_minutes = (digits(3) * 60 + digits(4)) * F.when(group(2) == "-", -1).otherwise(1)
-    return floor_time(F.timestamp_micros(elapsed - offset_minutes * micros(MINUTE)), MILLISECOND)
+def keep_numbers(text: Column) -> Column:
+    """A JSON object cut down to its numbers; null if the text is not one object."""
+    salvaged = keep_members(text, lambda _, value: has_shape(value, JSON_NUMBER))
+    return F.when(has_shape(text, OBJECT_OF_NUMBERS), text).when(text.isNotNull(), salvaged)

@@ -1,5 +1,6 @@
 """UTC time arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 # The partition column of every table that is stored by date.
 DATE_COLUMN = "event_date"
 
@@ -22,6 +25,15 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """A span of whole seconds, as windows and watermarks take it."""
+    return f"{span // SECOND} seconds"
+
+
+def from_epoch_micros(elapsed: int) -> datetime:
+    return EPOCH + timedelta(microseconds=elapsed)
+
+
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a time without a zone is taken to be UTC already."""
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
@@ -98,6 +110,11 @@ def hour_folder(value: Instant) -> dict[str, Column]:
     }
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """Whether a row of a table stored by date lies on one of ``dates``."""
+    return F.col(DATE_COLUMN).isin([F.lit(day.isoformat()).cast("date") for day in sorted(dates)])
+
+
 def since(events: DataFrame, start: datetime) -> DataFrame:
     """Events at or after ``start``. A table stored by date has its older folders pruned."""
     if DATE_COLUMN in events.columns:

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import computed_once, json_members, parse_json
+from fleetlake.functions.parsing import computed_once, has_shape, keep_members
 from fleetlake.functions.times import hour_folder, instant
-from fleetlake.ingest.wire import with_event_columns
+from fleetlake.ingest.wire import WIRE_SHAPE, with_event_columns
 from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
 from fleetlake.sources.raw_zone import RawZone
 
@@ -21,9 +21,12 @@ def export_events(lines: DataFrame) -> DataFrame:
     Nothing else is checked; staging drops what is incomplete. A row is filed under the hour that
     its line was exported in, so that it has a folder even without a readable time.
     """
-    objects = computed_once(lines, members=json_members(parse_json(F.col("record_json"))))
-    marked = F.to_json(F.col("members")[MALFORMED_KEY]).eqNullSafe("true")
-    events = with_event_columns(objects.where(F.col("members").isNotNull() & ~marked))
+    line = F.col("record_json")
+    mark = F.to_json(F.try_variant_get(F.try_parse_json(line), f"$.{MALFORMED_KEY}", "variant"))
+    salvaged = keep_members(line, lambda key, value: (key == "metrics") | value.startswith('"'))
+    usable = F.when(has_shape(line, WIRE_SHAPE), line).when(~mark.eqNullSafe("true"), salvaged)
+    objects = computed_once(lines, usable=usable).where(F.col("usable").isNotNull())
+    events = with_event_columns(objects, F.col("usable"))
     filed = events.withColumns(hour_folder("export_hour"))
     return filed.select("record_no", *EVENT_COLUMNS, *FOLDER_COLUMNS)
 

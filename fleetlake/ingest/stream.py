@@ -1,5 +1,7 @@
 """The stream consumer: from delivery batches to the hour folders of the raw zone."""
 
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,8 +11,19 @@ from fleetlake.ingest.batches import decode_once, store_batches
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.streaming.runner import start_batches
 
+logger = logging.getLogger(__name__)
 
-def start_ingest(records: DataFrame, raw: RawZone, every: timedelta | None = None) -> StreamingQuery:
+
+def log_stored(read_no: int) -> None:
+    logger.info("Stored read %d of the stream", read_no)
+
+
+def start_ingest(
+    records: DataFrame,
+    raw: RawZone,
+    every: timedelta | None = None,
+    on_stored: Callable[[int], None] = log_stored,
+) -> StreamingQuery:
     """Ingest a stream of records, storing each event, reject and batch count once.
 
     Progress is saved after the rows, so the first read after a start may have been stored before
@@ -18,9 +31,10 @@ def start_ingest(records: DataFrame, raw: RawZone, every: timedelta | None = Non
     """
     first_read = True
 
-    def store(read: DataFrame, _: int) -> None:
+    def store(read: DataFrame, read_no: int) -> None:
         nonlocal first_read
         store_batches(raw, decode_once(read), maybe_stored=first_read)
         first_read = False
+        on_stored(read_no)
 
     return start_batches(records, store, raw.progress_folder("ingest"), every)

@@ -1,24 +1,30 @@
 """Decode and validate stream records. The same expressions serve batch and streaming frames."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.events import is_complete
 from fleetlake.functions.parsing import (
+    JSON_STRING,
+    OBJECT_OF_NUMBERS,
     computed_once,
     decode_base64,
-    holds_only_numbers,
-    json_is_absent,
-    json_members,
-    json_string,
+    has_shape,
+    is_json,
+    key_shape,
+    object_shape,
     parse_iso_instant,
-    parse_json,
 )
-from fleetlake.schemas import EVENT_TYPES, OPTIONAL_FIELDS, REQUIRED_FIELDS, SEVERITIES
+from fleetlake.schemas import EVENT_TYPES, OPTIONAL_FIELDS, REQUIRED_FIELDS, SEVERITIES, WIRE_TEXTS
 
-_TEXT_FIELDS = (*REQUIRED_FIELDS, "error_code", "message")
+# An object that has only wire fields, each with its proper JSON type.
+WIRE_SHAPE = object_shape(
+    {
+        key_shape(REQUIRED_FIELDS): JSON_STRING,
+        key_shape(["error_code", "message"]): f"{JSON_STRING}|null",
+        key_shape(["metrics"]): f"{OBJECT_OF_NUMBERS}|null",
+    }
+)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -30,54 +36,36 @@ def decode_records(records: DataFrame) -> DataFrame:
     its own offset, and ``omits_optional`` tells whether an optional key was left out.
     """
     decoded = computed_once(records, _bytes=decode_base64(F.col("payload")))
-    text = F.try_validate_utf8(F.col("_bytes").cast("string"))
-    parsed = computed_once(computed_once(decoded, _text=text), _json=parse_json(F.col("_text")))
-    events = with_event_columns(computed_once(parsed, members=json_members(F.col("_json"))))
+    texts = computed_once(decoded, _text=F.try_validate_utf8(F.col("_bytes").cast("string")))
+    text = F.col("_text")
+    events = with_event_columns(texts, F.when(has_shape(text, WIRE_SHAPE), text))
+    known = F.col("event_type").isin(*EVENT_TYPES) & F.col("severity").isin(*SEVERITIES)
     reason = (
-        F.when(F.col("_bytes").isNull(), "decode")
-        .when(F.col("_json").isNull(), "json")
-        .when(~_meets_schema(), "schema")
+        F.when(is_complete() & known, None)
+        .when(F.col("_bytes").isNull(), "decode")
+        .when(is_json(text), "schema")
+        .otherwise("json")
     )
+    omitted = F.array_except(F.lit(list(OPTIONAL_FIELDS)), F.json_object_keys(text))
     checked = computed_once(events, reason=reason).withColumns(
         {
             "dt": F.substring("written_time", 1, 10),
             "hour": F.substring("written_time", 12, 2),
-            "omits_optional": F.size("members") < len(REQUIRED_FIELDS) + len(OPTIONAL_FIELDS),
+            "omits_optional": F.size(omitted) > 0,
         }
     )
-    return checked.drop("_bytes", "_text", "_json", "members", "written_time")
+    return checked.drop("_bytes", "_text", "written_time")
 
 
 def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
-def with_event_columns(objects: DataFrame) -> DataFrame:
-    """Add the columns of a stored event, read from the JSON object in ``members``.
+def with_event_columns(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the columns of a stored event, from a JSON object whose text fields are all strings.
 
-    A field that is missing, of another type or unreadable is null. ``written_time`` keeps the
-    text of the timestamp.
+    A field that is missing or unreadable is null. ``written_time`` keeps the timestamp's text.
     """
-    members = F.col("members")
-    texts = {name: json_string(members[name]) for name in _TEXT_FIELDS}
-    texts["written_time"] = texts.pop("timestamp")
-    events = computed_once(
-        computed_once(objects, **texts), timestamp=parse_iso_instant(F.col("written_time"))
-    )
-    gauges = members["metrics"]
-    return events.withColumn("metrics_json", F.when(~json_is_absent(gauges), F.to_json(gauges)))
-
-
-def _meets_schema() -> Column:
-    members = F.col("members")
-    known_keys = F.lit([*REQUIRED_FIELDS, *OPTIONAL_FIELDS])
-    checks = [
-        *(F.col(name).isNotNull() for name in REQUIRED_FIELDS),
-        F.col("event_type").isin(*EVENT_TYPES),
-        F.col("severity").isin(*SEVERITIES),
-        F.col("error_code").isNotNull() | json_is_absent(members["error_code"]),
-        F.col("message").isNotNull() | json_is_absent(members["message"]),
-        json_is_absent(members["metrics"]) | holds_only_numbers(json_members(members["metrics"])),
-        F.size(F.array_except(F.map_keys(members), known_keys)) == 0,
-    ]
-    return reduce(and_, checks)
+    fields = rows.select("*", F.inline(F.array(F.from_json(text, WIRE_TEXTS))))
+    named = fields.withColumnsRenamed({"timestamp": "written_time", "metrics": "metrics_json"})
+    return computed_once(named, timestamp=parse_iso_instant(F.col("written_time")))

@@ -25,9 +25,15 @@ def bursts_in_period(hourly: DataFrame, device: str = "device_id") -> DataFrame:
 
 
 def bursts_against_past(hourly: DataFrame) -> DataFrame:
-    """Bursts against the device's earlier hours with errors, as a live detector sees them."""
+    """Bursts against the device's earlier hours with errors, as a live detector sees them.
+
+    Each row also has the ``hours`` that it stands for and the sum of their counts' ``squares``, so
+    that one row without an ``hour_bucket`` can sum up the distant past.
+    """
     in_order = Window.partitionBy("device_id").orderBy("hour_bucket")
-    return _bursts(hourly, _baseline_over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = (F.sum(name).over(earlier) for name in ("hours", "error_count", "squares"))
+    return _bursts(hourly, Baseline(*sums))
 
 
 def bursts_against_trailing(

@@ -1,37 +1,40 @@
 """Keep one whole row per key.
 
-These are aggregations, so copies of a hot key are reduced in every input partition before the
-shuffle. The result is deterministic, because columns outside the given order break its ties.
+Spark applies a filter on the first row number within every input partition too, so the copies of a
+hot key are reduced before the shuffle. The result is deterministic, because columns outside the
+given order break its ties.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The least row of each key by ``order``, then by the other columns; nulls come first."""
-    return _pick(rows, key, order, F.min)
+    return _pick(rows, key, order, F.asc)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The greatest row of each key by ``order``, then by the other columns."""
-    return _pick(rows, key, order, F.max)
+    return _pick(rows, key, order, F.desc)
 
 
 def grouped_by_hash(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The same as ``groupBy(key).agg(...)``, faster where the aggregates hold text.
-
-    Spark sorts for such aggregates and looks at eight bytes first. Ids share their leading
-    characters, so a hash in front settles far more comparisons at that first look.
-    """
-    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
+    """The same as ``groupBy(key).agg(...)``, faster where Spark sorts because they hold text."""
+    return rows.groupBy(_hash(key), *key).agg(*aggregates).drop("_hash")
 
 
 def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
     compared = [*order, *(name for name in rows.columns if name not in (*key, *order))]
-    picked = grouped_by_hash(rows, key, extreme(F.struct(*compared)).alias("_row"))
-    return picked.select(*key, "_row.*").select(*rows.columns)
+    ranking = Window.partitionBy("_hash", *key).orderBy(*map(direction, compared))
+    ranked = rows.select("*", _hash(key)).withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where("_rank = 1").drop("_hash", "_rank")
+
+
+def _hash(key: Sequence[str]) -> Column:
+    """A sort looks at eight bytes first. Ids share their leading characters; hashes do not."""
+    return F.xxhash64(*key).alias("_hash")

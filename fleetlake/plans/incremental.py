@@ -2,10 +2,10 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, utc_date
+from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, on_dates, utc_date
 from fleetlake.operators.narrowing import narrow_to_keys
 from fleetlake.schemas import STAGING_COLUMNS
 from fleetlake.session import materialize_measured
@@ -68,7 +68,7 @@ def _upserted_dates(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame,
     )
     dates = {*changed["entered"], *changed["left"]}
     beaten = winners.where(F.col("rival_date").isNotNull()).select("event_id")
-    kept = stored.where(_on_dates(dates)).join(beaten, "event_id", "left_anti")
+    kept = stored.where(on_dates(dates)).join(beaten, "event_id", "left_anti")
     return kept.unionByName(winners.drop("rival_date")), dates
 
 
@@ -77,12 +77,8 @@ def _rivals(stored: DataFrame, arrival_dates: list[date]) -> DataFrame:
 
     On a date without arrivals no time can tie, so only the id and the time are read there.
     """
-    near = stored.where(_on_dates(arrival_dates))
-    far = stored.where(~_on_dates(arrival_dates)).select("event_id", "event_ts", DATE_COLUMN)
+    near = stored.where(on_dates(arrival_dates))
+    far = stored.where(~on_dates(arrival_dates)).select("event_id", "event_ts", DATE_COLUMN)
     return near.unionByName(far, allowMissingColumns=True).select(
         "event_id", F.struct(*STAGING_COLUMNS).alias("rival"), F.col(DATE_COLUMN).alias("rival_date")
     )
-
-
-def _on_dates(dates: list[date] | set[date]) -> Column:
-    return F.col(DATE_COLUMN).isin([F.lit(day.isoformat()).cast("date") for day in sorted(dates)])

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.events import hour_bucket, summed
+from fleetlake.functions.events import hour_bucket, is_complete, summed
 from fleetlake.functions.times import HOUR, MILLISECOND, whole_units_between
 from fleetlake.ingest.wire import is_valid
 from fleetlake.operators.narrowing import narrow_to_keys
@@ -14,7 +14,7 @@ from fleetlake.operators.quantiles import with_quantile_marks
 from fleetlake.operators.running import last_before, max_before, with_running
 from fleetlake.schemas import EVENT_COLUMNS
 from fleetlake.session import materialize
-from fleetlake.warehouse.staging import is_complete, is_future
+from fleetlake.warehouse.staging import is_future
 
 # A row that lands more than this after its event time counts as late.
 LATE_AFTER = HOUR

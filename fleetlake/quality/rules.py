@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.events import gauge_members, is_error, summed
-from fleetlake.functions.parsing import holds_only_numbers
+from fleetlake.functions.events import is_complete, is_error, summed
+from fleetlake.functions.parsing import OBJECT_OF_NUMBERS, has_shape
 from fleetlake.functions.times import hour_folder
 from fleetlake.operators.picks import grouped_by_hash
 from fleetlake.schemas import EVENT_TYPES, SEVERITIES
-from fleetlake.warehouse.staging import is_complete, is_future
+from fleetlake.warehouse.staging import is_future
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +43,6 @@ Rule = RowRule | UniqueRule
 
 def standard_rules(as_of: datetime) -> list[Rule]:
     home = hour_folder("timestamp")
-    has_gauges = F.col("metrics_json").isNotNull()
     return [
         RowRule("required_filled", ~is_complete()),
         RowRule("event_type_known", ~F.col("event_type").isin(*EVENT_TYPES)),
@@ -51,7 +50,7 @@ def standard_rules(as_of: datetime) -> list[Rule]:
         RowRule("not_future", is_future(as_of)),
         UniqueRule("event_id_unique", "event_id"),
         RowRule("error_has_code", is_error() & F.col("error_code").isNull()),
-        RowRule("metrics_numeric", has_gauges & ~holds_only_numbers(gauge_members())),
+        RowRule("metrics_numeric", ~has_shape(F.col("metrics_json"), OBJECT_OF_NUMBERS)),
         RowRule("filed_by_utc_hour", (home["dt"] != F.col("dt")) | (home["hour"] != F.col("hour"))),
     ]
 

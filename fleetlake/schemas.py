@@ -39,6 +39,8 @@ def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+WIRE_TEXTS = _struct(**dict.fromkeys((*REQUIRED_FIELDS, *OPTIONAL_FIELDS), _TEXT))
+
 RAW_EVENTS = _struct(**_EVENT, dt=_TEXT, hour=_TEXT, landed_at=_TIME)
 
 # The raw zone also says where a row came from: a delivery batch, or a line of a history export.

@@ -1,6 +1,6 @@
 """Register Parquet folders in the session's catalog, so that SQL users can find them by name."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +57,24 @@ def register_table(
     )
 
 
-def set_partitions(
-    spark: SparkSession, table: str, column: str, folders: Mapping[str, str]
-) -> None:
-    """Make ``folders``, keyed by the value of ``column``, the partitions of an external table."""
+def set_partitions(spark: SparkSession, table: str, column: str, folders: Sequence[str]) -> None:
+    """Make ``folders``, each named ``column=value``, the partitions of an external table."""
 
     def spec(value: str) -> str:
         return f"PARTITION ({quoted_name(column)} = {_text(value)})"
 
-    known = [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    known = [partition_value(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     if known:
         spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(spec, known))}")
     if folders:
-        located = (f"{spec(value)} LOCATION {_text(folder)}" for value, folder in folders.items())
+        located = (f"{spec(partition_value(path))} LOCATION {_text(path)}" for path in folders)
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(located)}")
 
 
+def partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _fits(
     spark: SparkSession,
     table: str,

@@ -1,10 +1,11 @@
 """Registered Parquet tables: those that jobs replace, and those that they only add to."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.functions.times import DATE_COLUMN
@@ -51,12 +52,22 @@ class Table:
     """A table whose content is replaced in one step, after the new files are complete.
 
     So the new rows may be computed from the table itself. With ``by_date`` it is partitioned by
-    ``event_date``, and single dates can be replaced.
+    ``event_date``, and single dates can be replaced. With a ``schema``, rows are brought to it
+    when they are written, and the table reads as empty until then.
     """
 
     zone: Zone
     name: str
     by_date: bool = False
+    schema: StructType | None = None
+
+    @classmethod
+    def declared(cls, zone: Zone, name: str, columns: str) -> "Table":
+        return cls(zone, name, schema=StructType.fromDDL(columns))
+
+    @classmethod
+    def daily(cls, zone: Zone, name: str, columns: str) -> "Table":
+        return cls(zone, name, True, StructType.fromDDL(f"{columns}, {DATE_COLUMN} date"))
 
     @property
     def versions(self) -> VersionLog:
@@ -78,9 +89,14 @@ class Table:
     def read(self) -> DataFrame:
         """The latest version; before the first, a table that others registered under the name."""
         version = self.versions.latest()
-        if version is None:
-            return self.zone.spark.table(self.full_name)
-        return read_version(self.versions, version).drop(WRITE_COLUMN)
+        if version is not None:
+            return read_version(self.versions, version)
+        if self.schema is not None and not self.exists():
+            return no_rows(self.zone.spark, self.schema)
+        return self.zone.spark.table(self.full_name)
+
+    def read_from(self, first: date) -> DataFrame:
+        return self.read().where(F.col(DATE_COLUMN) >= first)
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
@@ -88,18 +104,20 @@ class Table:
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: object) -> DataFrame:
         """Make ``rows`` the content of ``dates``; all other dates keep their files."""
-        staged = self.stage(rows, **notes)
-        previous = self.versions.get(staged.number - 1)
         replaced = {day.isoformat() for day in dates}
-        folders = previous.folders if previous else []
-        kept = [folder for folder in folders if _date_of(folder) not in replaced]
-        return self.publish(replace(staged, folders=[*kept, *staged.folders]))
+        return self._publish_beside(self.stage(rows, **notes), lambda day: day not in replaced)
+
+    def replace_from(self, rows: DataFrame, first: date, **notes: object) -> DataFrame:
+        """Make ``rows`` the content of ``first`` and all later dates."""
+        return self._publish_beside(self.stage(rows, **notes), lambda day: day < first.isoformat())
 
     def stage(self, rows: DataFrame, **notes: object) -> Version:
         """Write the files of the next version, which nobody sees until it is published."""
         number = self.versions.latest_number() + 1
         write = new_write_folder(number)
         target = self.zone.folder(self.name, write)
+        if self.schema is not None:
+            rows = rows.to(self.schema)
         if self.by_date:
             # Rebalancing gathers a small date into one file and splits a large one across tasks.
             rows.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(target)
@@ -113,15 +131,20 @@ class Table:
         """Switch readers and the catalog to a staged version, and return its rows."""
         self.versions.add(version)
         self._register(version)
-        return read_version(self.versions, version).drop(WRITE_COLUMN)
+        return read_version(self.versions, version)
+
+    def _publish_beside(self, staged: Version, is_kept: Callable[[str], bool]) -> DataFrame:
+        previous = self.versions.get(staged.number - 1)
+        folders = previous.folders if previous else []
+        kept = [folder for folder in folders if is_kept(catalog.partition_value(folder))]
+        return self.publish(replace(staged, folders=[*kept, *staged.folders]))
 
     def _register(self, version: Version) -> None:
         schema = StructType.fromJson(version.schema)
         folders = [self.zone.folder(self.name, folder) for folder in version.folders]
         if self.by_date:
             self.zone.register(self.name, schema, self.zone.folder(self.name), [DATE_COLUMN])
-            by_date = {_date_of(folder): folder for folder in folders}
-            catalog.set_partitions(self.zone.spark, self.full_name, DATE_COLUMN, by_date)
+            catalog.set_partitions(self.zone.spark, self.full_name, DATE_COLUMN, folders)
         else:
             self.zone.register(self.name, schema, folders[0])
 
@@ -158,15 +181,14 @@ class AppendTable:
 
 
 def read_version(log: VersionLog, version: Version) -> DataFrame:
-    """The rows in a version's folders, each with the name of the write that stored it."""
-    columns = StructType.fromJson(version.schema).fields
-    schema = StructType([*columns, StructField(WRITE_COLUMN, StringType())])
+    """The rows in a version's folders."""
+    schema = StructType.fromJson(version.schema)
     if not version.folders:
         return no_rows(log.spark, schema)
     folders = [files.child(log.folder, folder) for folder in version.folders]
-    reader = log.spark.read.schema(schema).option("basePath", log.folder)
-    return reader.parquet(*folders).select(*schema.names)
+    reader = log.spark.read.schema(with_write_column(schema)).option("basePath", log.folder)
+    return reader.parquet(*folders).selectExpr(*map(catalog.quoted_name, schema.names))
 
 
-def _date_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def with_write_column(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(WRITE_COLUMN, StringType())])

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from fleetlake.sources import files
 
-# Each write is a folder ``write=<number>-<random>``, so a read can tell older rows from newer.
+# Each write is a folder ``write=<number>-<random>``, which Spark reads like a partition.
 WRITE_COLUMN = "write"
 
 

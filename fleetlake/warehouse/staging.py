@@ -8,21 +8,17 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.events import is_complete
 from fleetlake.functions.times import HOUR, instant
 from fleetlake.operators.narrowing import narrow_to_keys
 from fleetlake.operators.picks import least_per_key
-from fleetlake.schemas import EVENT_COLUMNS, REQUIRED_FIELDS, STAGING_COLUMNS
+from fleetlake.schemas import EVENT_COLUMNS, STAGING_COLUMNS
 from fleetlake.sources.extract import read_table
 
 # How far a device's clock may run ahead before its events are set aside.
 FUTURE_TOLERANCE = HOUR
 
 
-def is_complete() -> Column:
-    """Whether a raw row has all required fields; empty text counts as present."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in REQUIRED_FIELDS))
-
-
 def is_future(as_of: datetime) -> Column:
     return F.col("timestamp") > instant(as_of + FUTURE_TOLERANCE)
 
