@@ -5,9 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fleetlake.functions.parsing import computed_once, keep_numbers
+from fleetlake.functions.parsing import computed_once, json_numbers
 from fleetlake.functions.times import HOUR, floor_time, instant
 from fleetlake.schemas import REQUIRED_FIELDS
 
@@ -61,15 +60,14 @@ def error_rate() -> Column:
 
 def gauge_readings(events: DataFrame) -> DataFrame:
     """One row per top-level number in ``metrics_json``, as ``metric_name`` and ``value``."""
-    gauges = F.from_json(keep_numbers(F.col("metrics_json")), "map<string,double>")
+    gauges = json_numbers(F.col("metrics_json"))
     readings = events.select("*", F.explode(gauges).alias("metric_name", "value"))
     return readings.where(_is_finite(F.col("value"))).drop("metrics_json")
 
 
 def with_gauges(events: DataFrame, *names: str) -> DataFrame:
     """Replace ``metrics_json`` by one column per named gauge, null where there is no number."""
-    schema = StructType([StructField(name, DoubleType()) for name in names])
-    parsed = computed_once(events, _gauges=F.from_json(keep_numbers(F.col("metrics_json")), schema))
+    parsed = computed_once(events, _gauges=json_numbers(F.col("metrics_json")))
     gauges = {name: F.col("_gauges")[name] for name in names}
     finite = {name: F.when(_is_finite(value), value) for name, value in gauges.items()}
     return parsed.withColumns(finite).drop("_gauges", "metrics_json")

@@ -6,7 +6,7 @@ shape of a text is checked before it is read. Only JSON of an unexpected shape i
 variant, which costs several times as much.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,17 +83,14 @@ def is_json(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(sealed), "$[1]", "long").eqNullSafe(seal)
 
 
-def keep_members(text: Column, wanted: Callable[[Column, Column], Column]) -> Column:
-    """A JSON object cut down to the ``wanted`` members; null if the text is not one object.
-
-    ``wanted`` is given a member's key and its value as JSON text.
-    """
+def json_members(text: Column) -> Column:
+    """A JSON object as a map from each key to its value's JSON text; null for any other text."""
     members = F.try_parse_json(text).try_cast("map<string,variant>")
-    kept = F.map_filter(members, lambda key, value: wanted(key, F.to_json(value)))
-    return F.when(is_json(text), F.to_json(kept))
+    return F.when(is_json(text), F.transform_values(members, lambda _, value: F.to_json(value)))
 
 
-def keep_numbers(text: Column) -> Column:
-    """A JSON object cut down to its numbers; null if the text is not one object."""
-    salvaged = keep_members(text, lambda _, value: has_shape(value, JSON_NUMBER))
-    return F.when(has_shape(text, OBJECT_OF_NUMBERS), text).when(text.isNotNull(), salvaged)
+def json_numbers(text: Column) -> Column:
+    """Like ``json_members``, with each number as a double and any other value as null."""
+    numbers = "map<string,double>"
+    salvaged = json_members(text).try_cast(numbers)
+    return F.when(has_shape(text, OBJECT_OF_NUMBERS), F.from_json(text, numbers)).otherwise(salvaged)

@@ -2,10 +2,10 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import computed_once, has_shape, keep_members
+from fleetlake.functions.parsing import computed_once, has_shape, json_members
 from fleetlake.functions.times import hour_folder, instant
 from fleetlake.ingest.wire import WIRE_SHAPE, with_event_columns
 from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
@@ -21,13 +21,19 @@ def export_events(lines: DataFrame) -> DataFrame:
     Nothing else is checked; staging drops what is incomplete. A row is filed under the hour that
     its line was exported in, so that it has a folder even without a readable time.
     """
-    line = F.col("record_json")
-    mark = F.to_json(F.try_variant_get(F.try_parse_json(line), f"$.{MALFORMED_KEY}", "variant"))
-    salvaged = keep_members(line, lambda key, value: (key == "metrics") | value.startswith('"'))
-    usable = F.when(has_shape(line, WIRE_SHAPE), line).when(~mark.eqNullSafe("true"), salvaged)
-    objects = computed_once(lines, usable=usable).where(F.col("usable").isNotNull())
-    events = with_event_columns(objects, F.col("usable"))
-    filed = events.withColumns(hour_folder("export_hour"))
+    line, regular, members = F.col("record_json"), F.col("regular"), F.col("members")
+    shaped = computed_once(lines, regular=has_shape(line, WIRE_SHAPE))
+    parsed = computed_once(shaped, members=F.when(~regular, json_members(line)))
+    unmarked = members.isNotNull() & ~members[MALFORMED_KEY].eqNullSafe("true")
+    events = with_event_columns(parsed.where(regular | unmarked), line)
+
+    def is_string(key: str) -> Column:
+        return members[key].startswith('"')
+
+    typed = {name: F.when(regular | is_string(name), F.col(name)) for name in EVENT_COLUMNS}
+    quoted = F.when(is_string("metrics"), members["metrics"])
+    typed["metrics_json"] = F.coalesce(quoted, "metrics_json")
+    filed = events.withColumns(typed | hour_folder("export_hour"))
     return filed.select("record_no", *EVENT_COLUMNS, *FOLDER_COLUMNS)
 
 

@@ -62,7 +62,7 @@ def is_valid() -> Column:
 
 
 def with_event_columns(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the columns of a stored event, from a JSON object whose text fields are all strings.
+    """Add the columns of a stored event, read from a JSON object without checking its types.
 
     A field that is missing or unreadable is null. ``written_time`` keeps the timestamp's text.
     """

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fleetlake.functions.events import totals_since
 from fleetlake.functions.times import since

@@ -78,7 +78,8 @@ def frequent_messages(events: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("messages"),
         )
     )
-    merged = summaries.agg(
+    # Grouping by a constant gives no row without messages; Spark fails on merging no summaries.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
         F.sum("messages").alias("total_messages"),
     )

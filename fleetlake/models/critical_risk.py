@@ -40,7 +40,7 @@ def train_risk_model(activity: DataFrame, day: date) -> DataFrame:
         F.col("had_critical").alias("label"),
         F.lit(1).alias("weight"),
     )
-    return fit_logistic(examples, FEATURES, RIDGE)
+    return fit_logistic(examples, FEATURES, RIDGE, newton=True)
 
 
 def critical_risks(activity: DataFrame, model: DataFrame, day: date) -> DataFrame:

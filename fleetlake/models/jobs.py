@@ -1,56 +1,90 @@
-"""Train a model on clean events, store it as a table, and apply the stored copy."""
+"""The daily model jobs. Each takes clean events and the time of the run, and returns its results.
+
+A job that learns a model stores it as a table of ``zone``, and applies the stored copy.
+"""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import instant, since
-from fleetlake.models import code_guesses, critical_risk, error_factors, gauge_anomalies, templates
+from fleetlake.functions.events import is_error
+from fleetlake.functions.times import DAY, WEEK, as_utc, instant, since
+from fleetlake.models.code_guesses import guess_accuracy, guess_codes, learn_clues
+from fleetlake.models.critical_risk import critical_risks, daily_activity, train_risk_model
+from fleetlake.models.error_factors import factor_counts, fitted_rates, learn_effects
+from fleetlake.models.gauge_anomalies import anomaly_scores, gauge_points, learn_baselines
+from fleetlake.models.peer_groups import gauge_levels, peer_groups
+from fleetlake.models.templates import assign_templates, mine_templates
+from fleetlake.models.volume import volume_forecast
 from fleetlake.session import materialize
 from fleetlake.sources.tables import Table, Zone
 
 logger = logging.getLogger(__name__)
 
 
-def forecast_critical_events(zone: Zone, events: DataFrame, day: date) -> DataFrame:
-    """Each device's probability of a critical event on ``day``, from the events before it."""
-    activity = materialize(critical_risk.daily_activity(events))
-    model = Table(zone, "model_critical_risk").replace(critical_risk.train_risk_model(activity, day))
-    return critical_risk.critical_risks(activity, model, day)
+def forecast_critical_events(zone: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Each device's probability of a critical event on the day of ``as_of``, from earlier days."""
+    day, activity = as_utc(as_of).date(), materialize(daily_activity(events))
+    model = Table(zone, "model_critical_risk").replace(train_risk_model(activity, day))
+    return critical_risks(activity, model, day)
+
+
+def forecast_volume(_: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Each facility's events in the hours of the day of ``as_of``, from earlier days."""
+    return volume_forecast(events, as_utc(as_of).date())
+
 
+def explain_error_rates(zone: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
+    """The week's observed and fitted errors by firmware, device type and region."""
+    counts = materialize(factor_counts(since(events, as_of - WEEK)))
+    return fitted_rates(counts, Table(zone, "model_error_factors").replace(learn_effects(counts)))
 
-def explain_error_rates(zone: Zone, events: DataFrame) -> DataFrame:
-    """Observed and fitted errors for each combination of firmware, device type and region."""
-    counts = materialize(error_factors.factor_counts(events))
-    effects = Table(zone, "model_error_factors").replace(error_factors.learn_effects(counts))
-    return error_factors.fitted_rates(counts, effects)
 
+def group_peers(_: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Each device's mean gauges over the week, and its peer group."""
+    grouped = peer_groups(gauge_levels(since(events, as_of - WEEK)))
+    return grouped.toDF("device_id", "mean_cpu", "mean_mem", "mean_temp", "cluster_id")
 
-def impute_error_codes(zone: Zone, errors: DataFrame, trained_before: datetime) -> DataFrame:
-    """Learn from the earlier errors that have a code, and propose one for all the others.
+
+def impute_error_codes(
+    zone: Zone, events: DataFrame, as_of: datetime, held_out: timedelta = 2 * DAY
+) -> DataFrame:
+    """Learn from the older errors that have a code, and propose one for all the others.
 
     Those of them that do have a code measure the model; see the table ``model_code_accuracy``.
     """
-    teaches = F.col("error_code").isNotNull() & (F.col("event_ts") < instant(trained_before))
-    clues = Table(zone, "model_code_clues").replace(code_guesses.learn_clues(errors.where(teaches)))
-    guessed = code_guesses.guess_codes(errors.where(~teaches), clues)
+    columns = ("event_id", "event_ts", "error_code", "message")
+    errors = materialize(events.where(is_error()).select(*columns))
+    teaches = F.col("error_code").isNotNull() & (F.col("event_ts") < instant(as_of - held_out))
+    clues = Table(zone, "model_code_clues").replace(learn_clues(errors.where(teaches)))
+    guessed = guess_codes(errors.where(~teaches), clues)
     proposals = materialize(guessed.select("event_id", "error_code", "predicted_code"))
-    report = Table(zone, "model_code_accuracy").replace(code_guesses.guess_accuracy(proposals))
+    report = Table(zone, "model_code_accuracy").replace(guess_accuracy(proposals))
     logger.info("Guessed the codes of held-out errors: %s", report.first().asDict())
     return proposals
 
 
-def score_gauge_anomalies(zone: Zone, events: DataFrame, scored_from: datetime) -> DataFrame:
-    """Learn each device's baseline from its events before ``scored_from``, and score the rest."""
-    earlier = gauge_anomalies.gauge_points(events.where(F.col("event_ts") < instant(scored_from)))
-    baselines = Table(zone, "model_gauge_baselines").replace(gauge_anomalies.learn_baselines(earlier))
-    recent = gauge_anomalies.gauge_points(since(events, scored_from))
-    return gauge_anomalies.anomaly_scores(recent, baselines)
+def score_gauge_anomalies(zone: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Score the events of the last 24 hours against each device's earlier ones."""
+    earlier = gauge_points(events.where(F.col("event_ts") < instant(as_of - DAY)))
+    baselines = Table(zone, "model_gauge_baselines").replace(learn_baselines(earlier))
+    return anomaly_scores(gauge_points(since(events, as_of - DAY)), baselines)
+
+
+def label_messages(zone: Zone, events: DataFrame, _: datetime) -> DataFrame:
+    """Discover the templates of all messages, and give each event its own."""
+    templates = Table(zone, "model_message_templates").replace(mine_templates(events))
+    return assign_templates(events, templates)
 
 
-def label_messages(zone: Zone, events: DataFrame) -> DataFrame:
-    """Discover the templates of the events' messages, and give each event its own."""
-    known = Table(zone, "model_message_templates").replace(templates.mine_templates(events))
-    return templates.assign_templates(events, known)
+DAILY_MODELS = {
+    "critical_risks": forecast_critical_events,
+    "volume_forecast": forecast_volume,
+    "error_factors": explain_error_rates,
+    "peer_groups": group_peers,
+    "proposed_codes": impute_error_codes,
+    "gauge_anomalies": score_gauge_anomalies,
+    "message_templates": label_messages,
+}

@@ -13,15 +13,19 @@ from fleetlake.session import materialize_measured
 
 INTERCEPT = "intercept"
 
-# Newton's method needs few passes over the data, but a matrix of all pairs of terms in each task.
-MAX_NEWTON_TERMS = 512
+MAX_NEWTON_STEPS = 25
 
 
-def fit_logistic(examples: DataFrame, terms: Sequence[str], ridge: float) -> DataFrame:
+def fit_logistic(
+    examples: DataFrame, terms: Sequence[str], ridge: float, *, newton: bool = False
+) -> DataFrame:
     """Learn an ``effect`` for each ``term`` from rows of ``features``, ``label`` and ``weight``.
 
     ``terms`` names the features. ``ridge`` pulls their effects towards 0 with the weight of about
     that many examples, which keeps them finite for a term that only ever had one outcome.
+
+    With few terms, ``newton`` needs fewer passes over the rows than L-BFGS and settles the last
+    digits too. It can overshoot under a weak ridge, and then L-BFGS takes over.
     """
     weight = F.col("weight")
     examples, seen = materialize_measured(
@@ -31,8 +35,9 @@ def fit_logistic(examples: DataFrame, terms: Sequence[str], ridge: float) -> Dat
     )
     positive, negative = seen["positive"], seen["negative"]
     if positive and negative:
-        model = _learner(len(terms), ridge, positive, negative).fit(examples)
-        effects = [model.intercept, *model.coefficients.toArray()]
+        # Each method averages its loss in its own way, so the ridge is scaled to match.
+        settled = newton and _by_newton(examples, ridge / positive + ridge / negative)
+        effects = settled or _by_lbfgs(examples, ridge / (positive + negative))
     else:
         effects = [math.log((positive + 0.5) / (negative + 0.5)), *(0.0 for _ in terms)]
     learned = pa.table({"term": [INTERCEPT, *terms], "effect": effects})
@@ -43,16 +48,16 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _learner(
-    terms: int, ridge: float, positive: float, negative: float
-) -> GeneralizedLinearRegression | LogisticRegression:
-    """Each learner averages its loss in its own way, so the penalty is scaled to match."""
-    total = positive + negative
-    if terms <= MAX_NEWTON_TERMS:
-        penalty = ridge * total / (positive * negative)
-        return GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4
-        )
-    return LogisticRegression(
-        weightCol="weight", regParam=ridge / total, standardization=False, maxIter=1000, tol=1e-12
-    )
+def _by_newton(examples: DataFrame, penalty: float) -> list[float] | None:
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=penalty, maxIter=MAX_NEWTON_STEPS
+    ).fit(examples)
+    settled = model.summary.numIterations < MAX_NEWTON_STEPS
+    return [model.intercept, *model.coefficients.toArray()] if settled else None
+
+
+def _by_lbfgs(examples: DataFrame, penalty: float) -> list[float]:
+    model = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-12
+    ).fit(examples)
+    return [model.intercept, *model.coefficients.toArray()]

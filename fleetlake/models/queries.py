@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.times import DAY, WEEK, midnight
-from fleetlake.models import jobs, peer_groups, volume
+from fleetlake.models import jobs, volume
 from fleetlake.session import materialize
 from fleetlake.sources.extract import AS_OF
 from fleetlake.sources.lake import Lake
@@ -17,15 +17,14 @@ def critical_error_forecast(
 ) -> DataFrame:
     """Each device's risk of a critical event on the last whole day, beside what happened."""
     events = extract_events(spark, data_dir, as_of, "device_id", "event_type", "severity")
-    day = (midnight(as_of) - DAY).date()
-    return jobs.forecast_critical_events(Lake.scratch(spark).curated, events, day)
+    return jobs.forecast_critical_events(Lake.scratch(spark).curated, events, as_of - DAY)
 
 
 def error_rate_factors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The week's error rate as explained by firmware, device type and region."""
     columns = ("event_type", "device_type", "facility_id", "firmware_version")
     events = extract_events(spark, data_dir, as_of, *columns, since=as_of - WEEK)
-    return jobs.explain_error_rates(Lake.scratch(spark).curated, events)
+    return jobs.explain_error_rates(Lake.scratch(spark).curated, events, as_of)
 
 
 def device_behavior_clusters(
@@ -33,8 +32,7 @@ def device_behavior_clusters(
 ) -> DataFrame:
     """Each device's mean gauges over the week, and its peer group."""
     events = extract_events(spark, data_dir, as_of, "device_id", "metrics_json", since=as_of - WEEK)
-    grouped = peer_groups.peer_groups(peer_groups.gauge_levels(events))
-    return grouped.toDF("device_id", "mean_cpu", "mean_mem", "mean_temp", "cluster_id")
+    return jobs.group_peers(Lake.scratch(spark).curated, events, as_of)
 
 
 def hourly_volume_forecast(
@@ -49,17 +47,17 @@ def hourly_volume_forecast(
 
 def error_code_imputation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A proposed code for the errors that have none, and for all those of the last two days."""
-    errors = materialize(extract_errors(spark, data_dir, as_of, "error_code", "message"))
-    return jobs.impute_error_codes(Lake.scratch(spark).curated, errors, as_of - 2 * DAY)
+    errors = extract_errors(spark, data_dir, as_of, "event_type", "error_code", "message")
+    return jobs.impute_error_codes(Lake.scratch(spark).curated, errors, as_of)
 
 
 def metric_anomaly_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How unusual the gauges of each event of the last 24 hours are for its device."""
     events = materialize(extract_events(spark, data_dir, as_of, "device_id", "metrics_json"))
-    return jobs.score_gauge_anomalies(Lake.scratch(spark).curated, events, as_of - DAY)
+    return jobs.score_gauge_anomalies(Lake.scratch(spark).curated, events, as_of)
 
 
 def log_template_mining(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every event with the discovered template of its message."""
     events = materialize(extract_events(spark, data_dir, as_of, "message").drop("event_ts"))
-    return jobs.label_messages(Lake.scratch(spark).curated, events)
+    return jobs.label_messages(Lake.scratch(spark).curated, events, as_of)

@@ -38,7 +38,8 @@ def compact_raw_zone(raw: RawZone, rows_per_file: int = ROWS_PER_FILE) -> DataFr
             F.ceil(F.count("*") / rows_per_file).alias("_files"),
         )
     )
-    write_hour_folders(_one_task_per_file(refiled, folders).select(*schema.names), target)
+    gathered = _one_task_per_file(refiled, folders).select(*schema.names)
+    write_hour_folders(gathered, target, rows_per_file)
 
     rewritten = spark.read.schema(schema).parquet(target)
     written, measured = materialize_measured(

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, on_dates, utc_date
 from fleetlake.operators.narrowing import narrow_to_keys
-from fleetlake.schemas import STAGING_COLUMNS
 from fleetlake.session import materialize_measured
 from fleetlake.sources.tables import Table, Zone
-from fleetlake.warehouse.staging import clean_events, is_future
+from fleetlake.warehouse.staging import COPY_ORDER, clean_events, is_future
 
 
 def incremental_facts(zone: Zone) -> Table:
@@ -60,7 +59,7 @@ def _upserted_dates(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame,
     """The dates that ``arrivals`` change, and all rows that those dates hold afterwards."""
     arrivals, arrived = materialize_measured(arrivals, dates=F.collect_set(DATE_COLUMN))
     rivals = narrow_to_keys(_rivals(stored, arrived["dates"]), arrivals, "event_id")
-    wins = F.col("rival").isNull() | (F.struct(*STAGING_COLUMNS) < F.col("rival"))
+    wins = F.col("rival").isNull() | (F.struct(*COPY_ORDER) < F.col("rival"))
     winners, changed = materialize_measured(
         arrivals.join(rivals, "event_id", "left").where(wins).drop("rival"),
         entered=F.collect_set(DATE_COLUMN),
@@ -80,5 +79,5 @@ def _rivals(stored: DataFrame, arrival_dates: list[date]) -> DataFrame:
     near = stored.where(on_dates(arrival_dates))
     far = stored.where(~on_dates(arrival_dates)).select("event_id", "event_ts", DATE_COLUMN)
     return near.unionByName(far, allowMissingColumns=True).select(
-        "event_id", F.struct(*STAGING_COLUMNS).alias("rival"), F.col(DATE_COLUMN).alias("rival_date")
+        "event_id", F.struct(*COPY_ORDER).alias("rival"), F.col(DATE_COLUMN).alias("rival_date")
     )

@@ -89,5 +89,6 @@ class RawZone(Zone):
         return self.spark.table(table)
 
 
-def write_hour_folders(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder, mode="append", partitionBy=FOLDER_COLUMNS, compression="snappy")
+def write_hour_folders(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder, mode="append", partitionBy=FOLDER_COLUMNS, compression="snappy")

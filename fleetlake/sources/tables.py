@@ -46,6 +46,13 @@ class Zone:
         """Where a stream that writes to this zone keeps its offsets and state."""
         return self.folder("progress", job)
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders of all tables that only versions before their newest ``keep`` use."""
+        if not files.exists(self.spark, self.location):
+            return []
+        tables = map(self.folder, files.subfolders(self.spark, self.location))
+        return [old for table in tables for old in VersionLog(self.spark, table).superseded(keep)]
+
 
 @dataclass(frozen=True)
 class Table:

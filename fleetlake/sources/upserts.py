@@ -1,5 +1,6 @@
 """A table that keeps the least row of each key, and is too large to rewrite for every upsert."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -25,6 +26,7 @@ class UpsertTable:
     name: str
     schema: StructType
     key: str
+    order: Sequence[str]
 
     @property
     def versions(self) -> VersionLog:
@@ -33,10 +35,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         version = self._latest()
         rows = self._rows(version)
-        return least_per_key(rows, [self.key]) if len(version.folders) > 1 else rows
+        return least_per_key(rows, [self.key], self.order) if len(version.folders) > 1 else rows
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows. Of a key's rows the least wins, comparing their columns in turn."""
+        """Add rows. Of a key's rows the least wins, comparing the columns of ``order`` in turn."""
         before = self._latest()
         sizes = before.notes["rows"]
         outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
@@ -44,7 +46,7 @@ class UpsertTable:
         absorbed = self._rows(replace(before, folders=before.folders[kept:]))
 
         written, write = Observation(), new_write_folder(before.number + 1)
-        merged = least_per_key(absorbed.unionByName(rows), [self.key])
+        merged = least_per_key(absorbed.unionByName(rows), [self.key], self.order)
         counted = merged.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self.zone.folder(self.name, write))
 
@@ -65,12 +67,13 @@ class UpsertTable:
         folders = [zone.folder(self.name, folder) for folder in version.folders]
         catalog.set_partitions(zone.spark, zone.full_name(writes), WRITE_COLUMN, folders)
         columns = ", ".join(map(catalog.quoted_name, self.schema.names))
+        order = ", ".join(map(catalog.quoted_name, self.order))
         zone.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {zone.full_name(self.name)} AS
             SELECT {columns} FROM (
                 SELECT *, row_number() OVER (
-                    PARTITION BY {catalog.quoted_name(self.key)} ORDER BY {columns}
+                    PARTITION BY {catalog.quoted_name(self.key)} ORDER BY {order}
                 ) AS _rank
                 FROM {zone.full_name(writes)}
             ) WHERE _rank = 1

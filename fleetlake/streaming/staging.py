@@ -9,11 +9,11 @@ from fleetlake.schemas import EVENT_COLUMNS, STAGING_EVENTS
 from fleetlake.sources.tables import Zone
 from fleetlake.sources.upserts import UpsertTable
 from fleetlake.streaming.runner import start_batches
-from fleetlake.warehouse.staging import usable_copies
+from fleetlake.warehouse.staging import COPY_ORDER, usable_copies
 
 
 def live_events(zone: Zone) -> UpsertTable:
-    return UpsertTable(zone, "live_events_clean", STAGING_EVENTS, "event_id")
+    return UpsertTable(zone, "live_events_clean", STAGING_EVENTS, "event_id", COPY_ORDER)
 
 
 def start_staging_upsert(

@@ -18,6 +18,9 @@ from fleetlake.sources.extract import read_table
 # How far a device's clock may run ahead before its events are set aside.
 FUTURE_TOLERANCE = HOUR
 
+# Of an event's copies the least is kept, comparing these columns in turn.
+COPY_ORDER = ("event_ts", *(name for name in STAGING_COLUMNS[1:] if name != "event_ts"))
+
 
 def is_future(as_of: datetime) -> Column:
     return F.col("timestamp") > instant(as_of + FUTURE_TOLERANCE)
@@ -44,9 +47,9 @@ def clean_events(
     for are never read, and ids without a matching copy can be dropped before the shuffle.
     """
     returned = ("event_id", "event_ts", *columns) if columns else STAGING_COLUMNS
-    compared = {*returned, "event_type"} if event_types else returned
-    deciding = STAGING_COLUMNS[: max(map(STAGING_COLUMNS.index, compared)) + 1]
-    copies = usable_copies(raw, as_of).select(*deciding)
+    needed = (*returned[1:], "event_type") if event_types else returned[1:]
+    deciding = COPY_ORDER[: max(map(COPY_ORDER.index, needed)) + 1]
+    copies = usable_copies(raw, as_of).select("event_id", *deciding)
 
     conditions = []
     if since is not None:
@@ -54,12 +57,12 @@ def clean_events(
     if event_types:
         conditions.append(F.col("event_type").isin(*event_types))
     if not conditions:
-        return least_per_key(copies, ["event_id"]).select(*returned)
+        return least_per_key(copies, ["event_id"], deciding).select(*returned)
 
     wanted = reduce(and_, conditions)
     matching = raw.withColumnRenamed("timestamp", "event_ts").where(wanted)
     contenders = narrow_to_keys(copies, matching, "event_id")
-    return least_per_key(contenders, ["event_id"]).where(wanted).select(*returned)
+    return least_per_key(contenders, ["event_id"], deciding).where(wanted).select(*returned)
 
 
 def extract_events(
