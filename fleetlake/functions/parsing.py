@@ -35,10 +35,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def decode_base64(text: Column) -> Column:
     """The bytes of standard, padded base64."""
-    decoded = F.try_to_binary(text, F.lit("base64"))
-    # A blank is skipped by the decoder, and so leaves fewer bytes than the length promises.
-    promised = F.floor(F.octet_length(F.rtrim(text, F.lit("="))) * 0.75)
-    return F.when((F.octet_length(text) % 4 == 0) & (F.octet_length(decoded) == promised), decoded)
+    padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    # The decoder accepts blanks and missing padding, but then the length promises another size.
+    promised = F.octet_length(text) * 0.75 - padding
+    decoded = F.array(F.try_to_binary(text, F.lit("base64")))
+    return F.get(F.filter(decoded, lambda data: F.octet_length(data) == promised), 0)
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -92,5 +93,5 @@ def json_members(text: Column) -> Column:
 def json_numbers(text: Column) -> Column:
     """Like ``json_members``, with each number as a double and any other value as null."""
     numbers = "map<string,double>"
-    salvaged = json_members(text).try_cast(numbers)
-    return F.when(has_shape(text, OBJECT_OF_NUMBERS), F.from_json(text, numbers)).otherwise(salvaged)
+    plain, salvaged = F.from_json(text, numbers), json_members(text).try_cast(numbers)
+    return F.when(has_shape(text, OBJECT_OF_NUMBERS), plain).otherwise(salvaged)

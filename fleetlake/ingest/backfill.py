@@ -1,5 +1,6 @@
 """Load history exports, which are JSON lines that were never validated, into the raw zone."""
 
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from fleetlake.functions.parsing import computed_once, has_shape, json_members
 from fleetlake.functions.times import hour_folder, instant
 from fleetlake.ingest.wire import WIRE_SHAPE, with_event_columns
 from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
+from fleetlake.session import spread
+from fleetlake.sources import files
 from fleetlake.sources.raw_zone import RawZone
 
 # The key with which the exporter marks a line that it could not write properly.
@@ -22,7 +25,7 @@ def export_events(lines: DataFrame) -> DataFrame:
     its line was exported in, so that it has a folder even without a readable time.
     """
     line, regular, members = F.col("record_json"), F.col("regular"), F.col("members")
-    shaped = computed_once(lines, regular=has_shape(line, WIRE_SHAPE))
+    shaped = computed_once(spread(lines), regular=has_shape(line, WIRE_SHAPE))
     parsed = computed_once(shaped, members=F.when(~regular, json_members(line)))
     unmarked = members.isNotNull() & ~members[MALFORMED_KEY].eqNullSafe("true")
     events = with_event_columns(parsed.where(regular | unmarked), line)
@@ -47,8 +50,20 @@ def load_export(raw: RawZone, lines: DataFrame, export: str) -> DataFrame:
     of_export = F.col("export") == export
     of_load = of_export & (F.col("landed_at") == load["landed_at"])
 
-    missing = lines.join(raw.read_events().where(of_export), "record_no", "left_anti")
-    raw.append_events(export_events(missing).withColumns(load))
-    written = raw.read_events().where(of_load).groupBy(*load, *FOLDER_COLUMNS)
+    dates = lines.agg(F.collect_set(hour_folder("export_hour")["dt"])).first()[0]
+    if not _is_first_attempt(raw, export):
+        # Compaction may have moved the stored lines to any folder.
+        lines = lines.join(raw.read_events().where(of_export), "record_no", "left_anti")
+    raw.append_events(export_events(lines).withColumns(load))
+    written = raw.read_events(dates).where(of_load).groupBy(*load, *FOLDER_COLUMNS)
     raw.backfill_counters.append(written.agg(F.count("*").alias("row_count")))
     return raw.backfill_counters.read().where(of_load).select(*FOLDER_COLUMNS, "row_count")
+
+
+def _is_first_attempt(raw: RawZone, export: str) -> bool:
+    """Leave a mark before any row is stored, so that only later attempts search the zone."""
+    mark = raw.folder("progress", "exports", hashlib.sha256(export.encode()).hexdigest())
+    if files.exists(raw.spark, mark):
+        return False
+    files.write_new_text(raw.spark, mark, export)
+    return True

@@ -58,7 +58,7 @@ def store_batches(raw: RawZone, decoded: DataFrame, *, maybe_stored: bool) -> No
     """
     events = accepted_events(decoded).withColumn("landed_at", F.current_timestamp())
     rejects, counters = rejected_records(decoded), batch_counters(decoded)
-    if maybe_stored and (raw.has_events() or raw.quarantine.exists() or raw.batch_counters.exists()):
+    if maybe_stored and _holds_anything(raw):
         first, last, dates = decoded.agg(
             F.min("batch_id"), F.max("batch_id"), F.collect_set(F.when(is_valid(), F.col("dt")))
         ).first()
@@ -78,6 +78,10 @@ def store_batches(raw: RawZone, decoded: DataFrame, *, maybe_stored: bool) -> No
     )
 
 
+def _holds_anything(raw: RawZone) -> bool:
+    return raw.has_events() or raw.quarantine.exists() or raw.batch_counters.exists()
+
+
 def _with_neighbours(dates: list[str]) -> set[str]:
     """The dates and those next to them, where compaction may have moved a row to its UTC hour."""
     days = {date.fromisoformat(day).toordinal() + step for day in dates for step in (-1, 0, 1)}

@@ -16,6 +16,7 @@ from fleetlake.functions.parsing import (
     parse_iso_instant,
 )
 from fleetlake.schemas import EVENT_TYPES, OPTIONAL_FIELDS, REQUIRED_FIELDS, SEVERITIES, WIRE_TEXTS
+from fleetlake.session import spread
 
 # An object that has only wire fields, each with its proper JSON type.
 WIRE_SHAPE = object_shape(
@@ -35,7 +36,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     mean something only for valid records. ``dt`` and ``hour`` are as the device wrote them, in
     its own offset, and ``omits_optional`` tells whether an optional key was left out.
     """
-    decoded = computed_once(records, _bytes=decode_base64(F.col("payload")))
+    shared_out = records if records.isStreaming else spread(records)
+    decoded = computed_once(shared_out, _bytes=decode_base64(F.col("payload")))
     texts = computed_once(decoded, _text=F.try_validate_utf8(F.col("_bytes").cast("string")))
     text = F.col("_text")
     events = with_event_columns(texts, F.when(has_shape(text, WIRE_SHAPE), text))

@@ -23,7 +23,8 @@ def errors_at_event_time(events: DataFrame) -> DataFrame:
         errors=F.sum("error_count"),
     )
     rate_of_others = F.try_divide(
-        (fleet["errors"] or 0) - F.col("error_count"), (fleet["events"] or 0) - F.col("total_events")
+        (fleet["errors"] or 0) - F.col("error_count"),
+        (fleet["events"] or 0) - F.col("total_events"),
     )
     return versions.withColumns(
         {"error_rate": error_rate(), "relative_risk": F.try_divide(error_rate(), rate_of_others)}

@@ -23,7 +23,7 @@ class Fleet(ABC):
 
     @abstractmethod
     def events(self, start: datetime) -> DataFrame:
-        """Events from ``start`` on, with at least the device key, ``event_ts`` and ``event_type``."""
+        """Events from ``start`` on, with at least the device key, time and type."""
 
     @abstractmethod
     def errors(self, start: datetime, *details: str) -> DataFrame:

@@ -83,11 +83,10 @@ def frequent_messages(events: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
         F.sum("messages").alias("total_messages"),
     )
-    leading = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(math.ceil(2 / share)))
-    return (
-        merged.select(F.inline(leading).alias("message", "estimated_count"), "total_messages")
-        .where(F.col("estimated_count") >= F.floor(share * F.col("total_messages")))
-    )
+    most_reported = F.lit(math.ceil(2 / share))
+    leading = F.call_function("approx_top_k_estimate", F.col("summary"), most_reported)
+    counts = merged.select(F.inline(leading).alias("message", "estimated_count"), "total_messages")
+    return counts.where(F.col("estimated_count") >= F.floor(share * F.col("total_messages")))
 
 
 def _percentiles(value: Column, accuracy: int, suffix: str = "") -> list[Column]:

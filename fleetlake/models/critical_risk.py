@@ -56,17 +56,17 @@ def _examples(activity: DataFrame, first: date, last: date) -> DataFrame:
     """The features and the outcome of each day in the range, for the devices known by then."""
     age = F.date_diff("day", DATE_COLUMN)
     periods = {"yesterday": age == 1, "usually": age.between(1, HISTORY_DAYS)}
-    features = [
-        F.log1p(F.coalesce(F.avg(F.when(within, F.col(count))), F.lit(0))).alias(f"{count}_{period}")
+    means = {
+        f"{count}_{period}": F.avg(F.when(within, F.col(count)))
         for count in _COUNTS
         for period, within in periods.items()
-    ]
+    }
     return (
         activity.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .where(age >= 0)
         .groupBy("device_id", "day")
         .agg(
-            *features,
+            *(F.log1p(F.zeroifnull(mean)).alias(name) for name, mean in means.items()),
             F.bool_or((age == 0) & (F.col("criticals") > 0)).alias("had_critical"),
             F.bool_or(age > 0).alias("known"),
         )

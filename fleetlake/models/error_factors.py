@@ -27,7 +27,8 @@ def factor_counts(events: DataFrame) -> DataFrame:
 def learn_effects(counts: DataFrame) -> DataFrame:
     """The effect on the log-odds of an error of each term, such as ``region=eu``."""
     named = counts.withColumn("terms", _terms())
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS).fit(named)
+    one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS)
+    encoder = one_hot.fit(named)
     errors = F.col("error_count")
     outcomes = F.stack(F.lit(2), F.lit(1), errors, F.lit(0), F.col("total_events") - errors)
     examples = encoder.transform(named).select("features", outcomes.alias("label", "weight"))

@@ -20,7 +20,8 @@ def gauge_levels(events: DataFrame) -> DataFrame:
     """The mean of each core gauge, for the devices that report all of them."""
     # Rounding in a sum must not make equal, constant gauges look different.
     means = [
-        F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name) for name in CORE_GAUGES
+        F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name)
+        for name in CORE_GAUGES
     ]
     return with_gauges(events, *CORE_GAUGES).groupBy("device_id").agg(*means).dropna()
 

@@ -37,7 +37,7 @@ def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _with_skeletons(texts: DataFrame) -> DataFrame:
-    """Add ``skeleton``: the more widely shared half of a message's words, with null for the rest."""
+    """Add ``skeleton``: the more widely shared half of a message's words, the rest null."""
     place = ["length", "position", "word"]
     words = texts.select("id", F.size("words").alias("length"), _each_word())
     supports = (

@@ -6,7 +6,7 @@ come and go. The rhythm is that of the whole week, since a facility keeps its wo
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import HOUR, epoch_micros, micros, start_of_date, utc_date, utc_hour
@@ -24,31 +24,35 @@ _HOURS = 24
 
 def volume_forecast(events: DataFrame, day: date) -> DataFrame:
     """For the facilities active in the week before ``day``, its 24 hours: forecast and actual."""
-    age, count = F.col("age"), F.col("count")
-    hourly = (
-        events.withColumn("age", F.date_diff(F.lit(day), utc_date("event_ts")))
-        .where(age.between(0, HISTORY_DAYS))
-        .groupBy("facility_id", "age", utc_hour("event_ts").alias("seen_hour"))
-        .count()
-    )
-    same_hour, past = F.col("seen_hour") == F.col("hour"), age > 0
-    weights = [DAILY_DECAY**days for days in range(HISTORY_DAYS)]
-    weighted = count * F.pow(DAILY_DECAY, age - 1) / sum(weights)
-    slots = (
-        hourly.repartition("facility_id")
-        .withColumn("hour", F.explode(F.lit(list(range(_HOURS)))))
-        .groupBy("facility_id", "hour")
+    age = F.date_diff(F.lit(day), utc_date("event_ts"))
+    by_age = F.array(*(F.count_if(F.col("age") == days) for days in range(HISTORY_DAYS + 1)))
+    weights = {days: DAILY_DECAY**days for days in range(1, HISTORY_DAYS + 1)}
+    counts, hour = F.col("by_age"), F.col("hour")
+    level = sum(F.sum(counts[days]) * weight for days, weight in weights.items())
+    usual = sum(counts[days] for days in weights)
+    seen = F.struct(usual.alias("usual"), counts[0].alias("actual"))
+    facilities = (
+        events.withColumn("age", age)
+        .where(F.col("age").between(0, HISTORY_DAYS))
+        .groupBy("facility_id", utc_hour("event_ts").alias("hour"))
+        .agg(by_age.alias("by_age"))
+        .groupBy("facility_id")
         .agg(
-            F.sum(F.when(past, weighted.cast("decimal(28,9)"))).cast("double").alias("level"),
-            (F.sum(F.when(past & same_hour, count).otherwise(0)) + RHYTHM_PRIOR).alias("usual"),
-            F.sum(F.when(~past & same_hour, count).otherwise(0)).alias("actual_events"),
+            (level / sum(weights.values())).alias("level"),
+            F.sum(usual).alias("week"),
+            F.map_from_entries(F.collect_list(F.struct(hour, seen))).alias("hours"),
         )
+        .where(F.col("week") > 0)
     )
-    rhythm = F.col("usual") / F.sum("usual").over(Window.partitionBy("facility_id"))
-    start = epoch_micros(start_of_date(F.lit(day))) + F.col("hour") * micros(HOUR)
-    return slots.where(F.col("level").isNotNull()).select(
+
+    def of_hour(count: str) -> Column:
+        return F.coalesce(F.col("hours")[hour][count], F.lit(0))
+
+    rhythm = (of_hour("usual") + RHYTHM_PRIOR) / (F.col("week") + _HOURS * RHYTHM_PRIOR)
+    start = epoch_micros(start_of_date(F.lit(day))) + hour * micros(HOUR)
+    return facilities.withColumn("hour", F.explode(F.lit(list(range(_HOURS))))).select(
         "facility_id",
         F.timestamp_micros(start).alias("hour_bucket"),
         (F.col("level") * rhythm).alias("forecast_events"),
-        "actual_events",
+        of_hour("actual").alias("actual_events"),
     )

@@ -12,7 +12,7 @@ from fleetlake.session import materialize
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """One row per ``node`` on an edge between two nodes, with the least node of its ``component``."""
+    """One row per ``node`` that is linked to another, with the least node of its ``component``."""
     pointing_down = edges.where(F.col(source) != F.col(target)).select(
         F.greatest(source, target).alias("high"), F.least(source, target).alias("low")
     )

@@ -1,20 +1,24 @@
-"""Discard rows before a shuffle when only few of their keys matter."""
+"""Save a shuffle where a side has been counted and is small; otherwise change nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS_SETTING = "spark.fleetlake.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def fits_broadcast(spark: SparkSession, keys: int) -> bool:
+    """Whether that many rows of a few bytes each may be sent to every executor."""
+    return keys <= int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_rows: int, *key: str) -> DataFrame:
     """Keep every row whose ``key`` occurs in ``wanted``, and perhaps others.
 
-    ``wanted`` is counted first. Up to the limit, eight-byte hashes of its keys are broadcast and
-    filter ``rows`` during the scan. Beyond it all rows are kept, so this only ever saves work.
+    If ``wanted_rows`` are few enough, eight-byte hashes of their keys are broadcast and filter
+    ``rows`` during the scan. Otherwise all rows are kept, so this only ever saves work.
     """
-    setting = rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, None)
-    if wanted.count() > int(setting or DEFAULT_MAX_BROADCAST_KEYS):
+    if not fits_broadcast(rows.sparkSession, wanted_rows):
         return rows
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")

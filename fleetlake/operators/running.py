@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from fleetlake.session import materialize_measured
 
-MIN_SLICE_ROWS_SETTING = "spark.fleetlake.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+# Unless this setting names a size, a few slices make up one task's share of the rows.
+SLICE_ROWS_SETTING = "spark.fleetlake.sliceRows"
+SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 25_000
 
 # Bounds the sample, and with it the cut points and slice summaries, which are broadcast.
 MAX_SLICES = 20_000
-SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 8
 
 
@@ -116,9 +117,9 @@ def _key_of(key: Sequence[str]) -> Column:
 
 
 def _slice_rows(spark: SparkSession, total_rows: int) -> int:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, math.ceil(total_rows / min(tasks * SLICES_PER_TASK, MAX_SLICES)))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_TASK
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or max(total_rows // slices, MIN_SLICE_ROWS)
+    return max(int(wanted), math.ceil(total_rows / MAX_SLICES))
 
 
 def _cut_points(
@@ -126,16 +127,15 @@ def _cut_points(
 ) -> tuple[DataFrame | None, int]:
     """Sorted cut points for each key that needs any, and the greatest number that one key has."""
     slice_rows = _slice_rows(rows.sparkSession, total_rows)
-    if total_rows <= slice_rows:
+    if total_rows <= slice_rows * SLICES_PER_TASK:
         return None, 0
     sample = rows.sample(fraction=min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
     positions = sample.groupBy(_key_of(key).alias("_key")).agg(
         F.sort_array(F.collect_list(F.struct(*order))).alias("positions")
     )
     spaced = F.filter("positions", lambda _, index: (index > 0) & (index % SAMPLES_PER_SLICE == 0))
-    cuts = positions.where(F.size("positions") > SAMPLES_PER_SLICE).select(
-        "_key", spaced.alias("_cuts")
-    )
+    fills_a_task = F.size("positions") > SAMPLES_PER_SLICE * SLICES_PER_TASK
+    cuts = positions.where(fills_a_task).select("_key", spaced.alias("_cuts"))
     cuts, measured = materialize_measured(cuts, most=F.max(F.size("_cuts")))
     return cuts, measured["most"] or 0
 
@@ -159,6 +159,7 @@ def _carried_into_slices(
     summaries = sliced.groupBy("_key", "_slice").agg(
         *(r.summarize(r.value, F.struct(*order)).alias(name) for name, r in columns.items())
     )
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("_key").orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = [r.fold(F.col(name)).over(earlier).alias(name) for name, r in columns.items()]
     return summaries.select("_key", "_slice", F.struct(*carried).alias("_carried"))

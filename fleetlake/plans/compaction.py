@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import hour_folder
+from fleetlake.operators.narrowing import fits_broadcast
 from fleetlake.schemas import FOLDER_COLUMNS
-from fleetlake.session import materialize, materialize_measured
+from fleetlake.session import materialize_measured
 from fleetlake.sources import files
 from fleetlake.sources.raw_zone import EVENTS, RawZone, write_hour_folders
 from fleetlake.sources.versions import Version, new_write_folder
@@ -32,13 +33,14 @@ def compact_raw_zone(raw: RawZone, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     target = files.child(raw.compactions.folder, *version.folders)
 
     refiled = _refiled(spark.read.schema(schema).parquet(source))
-    folders = materialize(
+    folders, planned = materialize_measured(
         refiled.groupBy(*FOLDER_COLUMNS).agg(
             F.count_if("_moved").alias("moved_in"),
             F.ceil(F.count("*") / rows_per_file).alias("_files"),
-        )
+        ),
+        large=F.count_if(F.col("_files") > 1),
     )
-    gathered = _one_task_per_file(refiled, folders).select(*schema.names)
+    gathered = _one_task_per_file(refiled, folders, planned["large"]).select(*schema.names)
     write_hour_folders(gathered, target, rows_per_file)
 
     rewritten = spark.read.schema(schema).parquet(target)
@@ -66,11 +68,10 @@ def _refiled(events: DataFrame) -> DataFrame:
     return events.withColumns({**home, "_moved": moved, "_origin": origin})
 
 
-def _one_task_per_file(refiled: DataFrame, folders: DataFrame) -> DataFrame:
-    """Gather each folder in one task, or in as many as it needs files.
-
-    Only folders of several files are broadcast: at most one for every file's worth of rows.
-    """
+def _one_task_per_file(refiled: DataFrame, folders: DataFrame, large_folders: int) -> DataFrame:
+    """Gather each folder in one task, or in as many as it needs files."""
     large = folders.where(F.col("_files") > 1).select(*FOLDER_COLUMNS, "_files")
-    sized = refiled.join(F.broadcast(large), list(FOLDER_COLUMNS), "left")
+    if fits_broadcast(refiled.sparkSession, large_folders):
+        large = F.broadcast(large)
+    sized = refiled.join(large, list(FOLDER_COLUMNS), "left")
     return sized.repartition(*FOLDER_COLUMNS, F.pmod("_origin", "_files"))

@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, on_dates, utc_date
-from fleetlake.operators.narrowing import narrow_to_keys
+from fleetlake.operators.narrowing import fits_broadcast, narrow_to_keys
 from fleetlake.session import materialize_measured
-from fleetlake.sources.tables import Table, Zone
+from fleetlake.sources.tables import PiecedTable, Zone
 from fleetlake.warehouse.staging import COPY_ORDER, clean_events, is_future
 
+# A date that has been added to this often is rewritten in one piece.
+MAX_PIECES = 32
 
-def incremental_facts(zone: Zone) -> Table:
+
+def incremental_facts(zone: Zone) -> PiecedTable:
     """The clean events with ``event_date`` and ``load_no``, the load that first delivered each."""
-    return Table(zone, "fct_events_incremental", by_date=True)
+    return PiecedTable(zone, "fct_events_incremental")
 
 
 def load_increment(
-    table: Table, raw: DataFrame, landed_before: datetime, as_of: datetime
+    table: PiecedTable, raw: DataFrame, landed_before: datetime, as_of: datetime
 ) -> DataFrame:
     """Upsert the raw rows that landed since the last load and before ``landed_before``.
 
     The table ends up as a full rebuild would leave it: a late copy replaces the stored event if
-    it would have been chosen, even when that moves the event to another date. Only dates that
-    change are written. How far loading got is saved in the same step as the rows, so a load that
-    is repeated, or stopped and started again, is applied once.
+    it would have been chosen, even when that moves the event to another date. New events are
+    added beside the stored ones, and a date is rewritten only if it loses a row. How far loading
+    got is saved in the same step as the rows, so a load that is repeated is applied once.
     """
     progress = table.notes()
     reached = {
@@ -46,7 +49,7 @@ def load_increment(
         # Rows that the last load set aside as future-stamped may have come due since.
         unseen |= is_future(last_as_of)
     arrivals = _as_facts(landed.where(unseen), as_of, reached["load_no"])
-    return table.replace_dates(*_upserted_dates(table.read(), arrivals), **reached)
+    return table.replace_dates(*_upserted_dates(table, arrivals), **reached)
 
 
 def _as_facts(raw: DataFrame, as_of: datetime, load_no: int) -> DataFrame:
@@ -55,18 +58,24 @@ def _as_facts(raw: DataFrame, as_of: datetime, load_no: int) -> DataFrame:
     )
 
 
-def _upserted_dates(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, set[date]]:
-    """The dates that ``arrivals`` change, and all rows that those dates hold afterwards."""
-    arrivals, arrived = materialize_measured(arrivals, dates=F.collect_set(DATE_COLUMN))
-    rivals = narrow_to_keys(_rivals(stored, arrived["dates"]), arrivals, "event_id")
+def _upserted_dates(table: PiecedTable, arrivals: DataFrame) -> tuple[DataFrame, set[date]]:
+    """The rows to write for ``arrivals``, and the dates whose stored rows they replace."""
+    stored = table.read()
+    arrivals, new = materialize_measured(
+        arrivals, dates=F.collect_set(DATE_COLUMN), rows=F.count("*")
+    )
+    rivals = narrow_to_keys(_rivals(stored, new["dates"]), arrivals, new["rows"], "event_id")
     wins = F.col("rival").isNull() | (F.struct(*COPY_ORDER) < F.col("rival"))
-    winners, changed = materialize_measured(
+    winners, lost = materialize_measured(
         arrivals.join(rivals, "event_id", "left").where(wins).drop("rival"),
-        entered=F.collect_set(DATE_COLUMN),
-        left=F.collect_set("rival_date"),
+        dates=F.collect_set("rival_date"),
+        rows=F.count("rival_date"),
     )
-    dates = {*changed["entered"], *changed["left"]}
     beaten = winners.where(F.col("rival_date").isNotNull()).select("event_id")
+    if fits_broadcast(stored.sparkSession, lost["rows"]):
+        beaten = F.broadcast(beaten)
+    scattered = (day for day, pieces in table.pieces().items() if pieces >= MAX_PIECES)
+    dates = {*lost["dates"], *scattered}
     kept = stored.where(on_dates(dates)).join(beaten, "event_id", "left_anti")
     return kept.unionByName(winners.drop("rival_date")), dates
 

@@ -35,7 +35,9 @@ def compare_stored_counts(
     return compare_counts(staging.events_clean.read(), curated.fct_events.read(), threshold)
 
 
-def verify_load(staging: StagingZone, curated: CuratedZone, threshold: float = MAX_COUNT_GAP) -> Row:
+def verify_load(
+    staging: StagingZone, curated: CuratedZone, threshold: float = MAX_COUNT_GAP
+) -> Row:
     """Compare the stored tables, and raise ``CountGapError`` if they are too far apart."""
     counts = compare_stored_counts(staging, curated, threshold).first()
     if not counts.ok:

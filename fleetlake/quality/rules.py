@@ -66,7 +66,8 @@ def rule_report(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def tally(rule: Rule) -> Column:
         suspect = rule.broken if isinstance(rule, RowRule) else F.col(rule.column).isNotNull()
-        return F.struct(F.lit(rule.name).alias("rule_name"), F.count_if(suspect).alias("failed_rows"))
+        failed_rows = F.count_if(suspect).alias("failed_rows")
+        return F.struct(F.lit(rule.name).alias("rule_name"), failed_rows)
 
     suspects = (
         raw.groupBy("dt")

@@ -93,6 +93,12 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan of too few files among all cores, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones fill idle executors.
 

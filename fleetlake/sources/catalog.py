@@ -1,9 +1,9 @@
 """Register Parquet folders in the session's catalog, so that SQL users can find them by name."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.sources import files
@@ -17,13 +17,11 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {_text(location)}")
 
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    """The folder of a registered table; None if there is no such table."""
+def describe_table(spark: SparkSession, table: str) -> dict | None:
+    """A table's ``type``, ``location``, ``columns`` and more; None if there is no such table."""
     if not spark.catalog.tableExists(table):
         return None
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-    locations = described.where(F.col("col_name") == "Location").collect()
-    return locations[-1].data_type if locations else None
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
 def register_table(
@@ -37,12 +35,15 @@ def register_table(
 
     A table whose columns or partitions no longer fit is declared anew, which touches no file.
     """
-    if spark.catalog.tableExists(table):
+    if described := describe_table(spark, table):
         # The catalog owns the files of a managed table, and would delete them along with it.
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        if described["type"] != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         registered = spark.table(table).schema
-        if _fits(spark, table, registered, schema, location, partition_by):
+        # Partitions keep their own folders when a table moves.
+        moves_whole = not partition_by or files.qualified(spark, described["location"]) == location
+        same_partitions = described.get("partition_columns", []) == list(partition_by)
+        if moves_whole and same_partitions and _extends(schema, registered):
             added = StructType([field for field in schema if field.name not in registered.names])
             if added.fields:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_columns(added)})")
@@ -57,17 +58,18 @@ def register_table(
     )
 
 
-def set_partitions(spark: SparkSession, table: str, column: str, folders: Sequence[str]) -> None:
-    """Make ``folders``, each named ``column=value``, the partitions of an external table."""
+def set_partitions(spark: SparkSession, table: str, folders: Sequence[str], depth: int = 1) -> None:
+    """Make ``folders`` the partitions of an external table that has ``depth`` partition columns."""
 
-    def spec(value: str) -> str:
-        return f"PARTITION ({quoted_name(column)} = {_text(value)})"
+    def spec(folder: str) -> str:
+        named = (name.split("=") for name in folder.split("/")[-depth:])
+        return f"PARTITION ({', '.join(f'{column} = {_text(value)}' for column, value in named)})"
 
-    known = [partition_value(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    known = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     if known:
         spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(spec, known))}")
     if folders:
-        located = (f"{spec(partition_value(path))} LOCATION {_text(path)}" for path in folders)
+        located = (f"{spec(folder)} LOCATION {_text(folder)}" for folder in folders)
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(located)}")
 
 
@@ -75,22 +77,9 @@ def partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _fits(
-    spark: SparkSession,
-    table: str,
-    registered: StructType,
-    schema: StructType,
-    location: str,
-    partition_by: Sequence[str],
-) -> bool:
+def _extends(schema: StructType, registered: StructType) -> bool:
     types = {field.name: field.dataType.simpleString() for field in schema}
-    if any(types.get(field.name) != field.dataType.simpleString() for field in registered):
-        return False
-    partitions = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
-    if partitions != list(partition_by):
-        return False
-    # Partitions keep their own folders when a table moves.
-    return not partitions or table_location(spark, table) == files.qualified(spark, location)
+    return all(types.get(field.name) == field.dataType.simpleString() for field in registered)
 
 
 def _columns(schema: StructType) -> str:

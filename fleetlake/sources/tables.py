@@ -1,5 +1,6 @@
 """Registered Parquet tables: those that jobs replace, and those that they only add to."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -151,11 +152,33 @@ class Table:
         folders = [self.zone.folder(self.name, folder) for folder in version.folders]
         if self.by_date:
             self.zone.register(self.name, schema, self.zone.folder(self.name), [DATE_COLUMN])
-            catalog.set_partitions(self.zone.spark, self.full_name, DATE_COLUMN, folders)
+            catalog.set_partitions(self.zone.spark, self.full_name, folders)
         else:
             self.zone.register(self.name, schema, folders[0])
 
 
+@dataclass(frozen=True)
+class PiecedTable(Table):
+    """A table by date in which ``replace_dates`` may also add rows to the dates that it keeps.
+
+    A date is then made of several pieces, which the catalog tells apart by the column ``write``.
+    """
+
+    by_date: bool = True
+
+    def pieces(self) -> Counter[date]:
+        version = self.versions.latest()
+        folders = version.folders if version else []
+        return Counter(date.fromisoformat(catalog.partition_value(folder)) for folder in folders)
+
+    def _register(self, version: Version) -> None:
+        schema = with_write_column(StructType.fromJson(version.schema))
+        partition_by = [WRITE_COLUMN, DATE_COLUMN]
+        self.zone.register(self.name, schema, self.zone.folder(self.name), partition_by)
+        folders = [self.zone.folder(self.name, folder) for folder in version.folders]
+        catalog.set_partitions(self.zone.spark, self.full_name, folders, len(partition_by))
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows, such as the audit trail. It reads as empty until first written."""

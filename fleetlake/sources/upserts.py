@@ -63,9 +63,9 @@ class UpsertTable:
 
     def _register(self, version: Version) -> None:
         zone, writes = self.zone, f"{self.name}_writes"
-        zone.register(writes, with_write_column(self.schema), zone.folder(self.name), [WRITE_COLUMN])
+        zone.register(writes, with_write_column(self.schema), self.versions.folder, [WRITE_COLUMN])
         folders = [zone.folder(self.name, folder) for folder in version.folders]
-        catalog.set_partitions(zone.spark, zone.full_name(writes), WRITE_COLUMN, folders)
+        catalog.set_partitions(zone.spark, zone.full_name(writes), folders)
         columns = ", ".join(map(catalog.quoted_name, self.schema.names))
         order = ", ".join(map(catalog.quoted_name, self.order))
         zone.spark.sql(

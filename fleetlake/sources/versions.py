@@ -59,7 +59,7 @@ class VersionLog:
         files.write_new_text(self.spark, self._path(version.number), json.dumps(asdict(version)))
 
     def superseded(self, keep: int = 2) -> list[str]:
-        """The older writes that none of the newest ``keep`` versions uses, for storage to expire."""
+        """The older writes that none of the newest ``keep`` versions uses."""
         latest = self.latest_number()
         kept = [self.get(number) for number in range(max(latest - keep, 0) + 1, latest + 1)]
         if not kept:

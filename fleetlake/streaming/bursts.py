@@ -26,7 +26,7 @@ def burst_alerts(zone: Zone) -> Table:
 
 
 def error_baselines(zone: Zone) -> Table:
-    """Per device, a row for each hour that may still change and one, without an hour, for the rest."""
+    """Per device, a row for each hour that may still change, and one for all earlier hours."""
     columns = (
         "device_id string, hour_bucket timestamp, "
         "hours bigint, error_count bigint, squares decimal(38,0)"
@@ -58,8 +58,9 @@ def start_burst_alerts(
                 open_from=open_from,
                 next_open_from=max(open_from, reach["day"].isoformat()),
             )
-        found = bursts_against_past(baselines.read()).withColumn(DATE_COLUMN, utc_date("hour_bucket"))
-        alerts.replace_from(found, date.fromisoformat(baselines.notes()["open_from"]))
+        found = bursts_against_past(baselines.read())
+        dated = found.withColumn(DATE_COLUMN, utc_date("hour_bucket"))
+        alerts.replace_from(dated, date.fromisoformat(baselines.notes()["open_from"]))
 
     hourly = (
         timely_events(raw.where(is_error()), "device_id")

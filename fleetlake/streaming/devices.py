@@ -37,14 +37,14 @@ def start_device_state(
 
     def store(read: DataFrame, _: int) -> None:
         latest = grouped_by_hash(
-            table.read().unionByName(read),
+            table.read().unionByName(_reported_states(read)),
             ["device_id"],
             F.max(F.struct(*_SEEN)).alias("seen"),
             F.max(F.struct(*_FAILED)).alias("failed"),
         )
         table.replace(latest.select("device_id", "seen.*", "failed.*"))
 
-    return start_batches(_reported_states(records), store, zone.progress_folder(table.name), every)
+    return start_batches(records, store, zone.progress_folder(table.name), every)
 
 
 def _reported_states(records: DataFrame) -> DataFrame:

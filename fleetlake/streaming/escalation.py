@@ -40,8 +40,8 @@ def escalation_pairs(raw: DataFrame) -> DataFrame:
     tasks, and lets an error meet only the warnings of its own slot and the one before.
     """
     warnings = _side(raw, "warning").withColumn("warning_slot", slot_number("warning_ts", MAX_LEAD))
-    own_slot = slot_number("error_ts", MAX_LEAD)
-    errors = _side(raw, "error").withColumn("error_slot", F.explode(F.array(own_slot - 1, own_slot)))
+    slot = slot_number("error_ts", MAX_LEAD)
+    errors = _side(raw, "error").withColumn("error_slot", F.explode(F.array(slot - 1, slot)))
     warned, failed = F.col("warning_ts"), F.col("error_ts")
     follows = [
         F.col("warning_device") == F.col("error_device"),

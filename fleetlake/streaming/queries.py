@@ -13,6 +13,8 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Zone
 from fleetlake.streaming import bursts, devices, escalation, sessions, silence, staging, windows
 
+LiveJob = Callable[[DataFrame, Zone], StreamingQuery]
+
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The clean events, kept by upserts instead of a rebuild."""
@@ -68,9 +70,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.device_state(zone).read().drop("last_sequence_no", "last_error_sequence_no")
 
 
-def _caught_up(
-    job: Callable[[DataFrame, Zone], StreamingQuery], spark: SparkSession, data_dir: str, source: str
-) -> Zone:
+def _caught_up(job: LiveJob, spark: SparkSession, data_dir: str, source: str) -> Zone:
     zone = Lake.scratch(spark).curated
     job(stream_table(spark, data_dir, source), zone).awaitTermination()
     return zone

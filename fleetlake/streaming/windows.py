@@ -52,7 +52,9 @@ def start_hourly_counts(
     """Keep each facility's events and errors per hour, correcting an hour as late rows land."""
     events = timely_events(raw, "facility_id", "event_type")
     counts = _windowed(events, ["facility_id"], "timestamp", HOUR, HOUR, *event_totals())
-    named = counts.withColumnsRenamed({"window_start": "hour_bucket", "total_events": "event_count"})
+    named = counts.withColumnsRenamed(
+        {"window_start": "hour_bucket", "total_events": "event_count"}
+    )
     return _start_upserts(named, hourly_counts(zone), ["facility_id", "hour_bucket"], every)
 
 

@@ -21,6 +21,8 @@ FUTURE_TOLERANCE = HOUR
 # Of an event's copies the least is kept, comparing these columns in turn.
 COPY_ORDER = ("event_ts", *(name for name in STAGING_COLUMNS[1:] if name != "event_ts"))
 
+_MAX_NARROWED_SHARE = 0.25
+
 
 def is_future(as_of: datetime) -> Column:
     return F.col("timestamp") > instant(as_of + FUTURE_TOLERANCE)
@@ -43,25 +45,26 @@ def clean_events(
 
     ``columns`` picks what to return beside ``event_id`` and ``event_ts``, and ``since`` and
     ``event_types`` pick events. The result is the same as selecting from all clean events, which
-    the optimizer could not push below the choice of a copy. Here columns after the last one asked
-    for are never read, and ids without a matching copy can be dropped before the shuffle.
+    the optimizer could not push below the choice of a copy. Here the columns that follow the last
+    one asked for are never read, and little of the unwanted copies is shuffled.
     """
     returned = ("event_id", "event_ts", *columns) if columns else STAGING_COLUMNS
-    needed = (*returned[1:], "event_type") if event_types else returned[1:]
-    deciding = COPY_ORDER[: max(map(COPY_ORDER.index, needed)) + 1]
-    copies = usable_copies(raw, as_of).select("event_id", *deciding)
-
-    conditions = []
+    conditions = {}
     if since is not None:
-        conditions.append(F.col("event_ts") >= instant(since))
+        conditions["event_ts"] = F.col("event_ts") >= instant(since)
     if event_types:
-        conditions.append(F.col("event_type").isin(*event_types))
+        conditions["event_type"] = F.col("event_type").isin(*event_types)
+    deciding = _copy_order_through(*returned[1:], *conditions)
+    copies = usable_copies(raw, as_of).select("event_id", *deciding)
     if not conditions:
         return least_per_key(copies, ["event_id"], deciding).select(*returned)
 
-    wanted = reduce(and_, conditions)
-    matching = raw.withColumnRenamed("timestamp", "event_ts").where(wanted)
-    contenders = narrow_to_keys(copies, matching, "event_id")
+    # An unwanted copy can still beat a wanted one, but the tested columns settle that.
+    wanted = reduce(and_, conditions.values())
+    untested = deciding[len(_copy_order_through(*conditions)) :]
+    contenders = _ids_with_a_match(copies, raw, wanted).withColumns(
+        {name: F.when(wanted, F.col(name)) for name in untested}
+    )
     return least_per_key(contenders, ["event_id"], deciding).where(wanted).select(*returned)
 
 
@@ -86,3 +89,16 @@ def extract_errors(
     """The clean error events of an extract."""
     raw = read_table(spark, data_dir, "raw_events")
     return clean_events(raw, as_of, *columns, since=since, event_types=["error"])
+
+
+def _copy_order_through(*columns: str) -> tuple[str, ...]:
+    return COPY_ORDER[: max(map(COPY_ORDER.index, columns)) + 1]
+
+
+def _ids_with_a_match(copies: DataFrame, raw: DataFrame, wanted: Column) -> DataFrame:
+    """Drop the events without any ``wanted`` copy, provided that these are the great majority."""
+    rows = raw.withColumnRenamed("timestamp", "event_ts")
+    total, matching = rows.agg(F.count("*"), F.count_if(wanted)).first()
+    if matching > total * _MAX_NARROWED_SHARE:
+        return copies
+    return narrow_to_keys(copies, rows.where(wanted), matching, "event_id")

@@ -120,8 +120,9 @@ def _raw_events(chance):
 def _any_wire_event(chance):
     pick = chance.choice
     at = NOW + pick([0, 11, 12, 13, 23]) * HOUR + pick([0 * MS, MS / 2, MS, 5 * MINUTE])
+    ids = ["evt-looping", f"evt-s{chance.randrange(150)}", f"evt-t{chance.random()}"]
     fields = {
-        "event_id": pick(["evt-looping", f"evt-s{chance.randrange(150)}", f"evt-t{chance.random()}"]),
+        "event_id": pick(ids),
         "device_id": pick(["hub", pick(DEVICES)]),
         "timestamp": at.isoformat() + pick(["Z", "Z", "", "+05:30", "-11:00"]),
         "event_type": pick(["info", "error"]),
@@ -147,8 +148,9 @@ def _any_wire_event(chance):
         {"_malformed": "true"},
     ]
     whole = wire(**fields)
-    broken = [wire(**fields | pick(flaws)), pick([whole[:-1], whole + "}", f"[{whole}]", "", "null"])]
-    return pick([whole, whole, whole, *broken])
+    flawed = wire(**fields | pick(flaws))
+    mangled = pick([whole[:-1], whole + "}", f"[{whole}]", "", "null"])
+    return pick([whole, whole, whole, flawed, mangled])
 
 
 def _stream_records(chance):
@@ -156,8 +158,8 @@ def _stream_records(chance):
     for number in range(600):
         arrived_at = NOW + 11 * HOUR + (number // 100) * 30 * MINUTE
         shard = number % 2
-        place = {"shard_id": f"shard-{shard}", "arrived_at": arrived_at}
-        records.append(record(3 * number, _any_wire_event(chance), number // 70 * 2 + shard, **place))
+        place = {"shard_id": f"shard-{shard}", "batch_id": number // 70 * 2 + shard}
+        records.append(record(3 * number, _any_wire_event(chance), arrived_at=arrived_at, **place))
     for spoiled in chance.sample(records, 25) + records[100:140]:
         spoiled["payload"] = chance.choice([None, "e30", "e3 0=", "e30=e30=", encoded(b'"\xff"')])
     return records
@@ -165,8 +167,9 @@ def _stream_records(chance):
 
 def _backfill_records(chance):
     lines = [None, *(_any_wire_event(chance) for _ in range(300))]
+    exported = NOW - 11 * DAY
     return [
-        {"record_no": number, "export_hour": NOW - 11 * DAY + number % 3 * HOUR, "record_json": line}
+        {"record_no": number, "export_hour": exported + number % 3 * HOUR, "record_json": line}
         for number, line in enumerate(lines)
     ]
 
@@ -205,10 +208,10 @@ def _dead_letters(chance):
 
 
 def _monitor_points(chance):
-    names = ["invocations", "errors", "records_processed", "records_rejected", "dlq_depth", "Errors"]
+    names = ["invocations", "errors", "records_processed", "records_rejected", "dlq_depth"]
     return [
         {
-            "metric_name": chance.choice(names),
+            "metric_name": chance.choice([*names, "Errors"]),
             "source_id": chance.choice(["shard-0", "shard-1", ""]),
             "point_ts": _moment(chance),
             "metric_value": chance.choice([None, 0, 1, 25, 50, 51]),

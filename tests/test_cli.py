@@ -53,5 +53,6 @@ def test_ingest_refuses_to_start_without_a_raw_zone(spark, tmp_path):
 def test_a_query_is_evaluated_at_the_given_time(spark, tmp_path):
     extract = write_extract(tmp_path, raw_events=[error(NOW - 30 * DAY), error(error_code="later")])
     output = str(tmp_path / "result")
-    main(["query", "top_error_codes", "--extract", extract, "--output", output, "--as-of=2024-01-02"])
+    options = ["--extract", extract, "--output", output, "--as-of=2024-01-02"]
+    main(["query", "top_error_codes", *options])
     assert rows_of(spark.read.parquet(output)) == [("E1", 1)]

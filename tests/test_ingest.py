@@ -1,4 +1,4 @@
-"""Ingest, backfill and redrive store every record once, whatever fails. All payloads are made up."""
+"""Ingest, backfill and redrive store every record once, whatever fails. Payloads are made up."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -80,7 +80,7 @@ def test_a_second_redrive_writes_nothing_even_after_compaction_moved_rows(spark,
         span = {"first_sequence_no": first, "last_sequence_no": last}
         return {"message_id": name, "shard_id": "shard-1", **span, "failed_at": NOW}
 
-    listed = [notice("one", 1, 4), notice("one", 1, 4), notice("both", 0, 8), notice("gone", 20, 30)]
+    listed = [notice("one", 1, 4)] * 2 + [notice("both", 0, 8), notice("gone", 20, 30)]
     notices = frame(spark, DEAD_LETTERS, listed)
     records = frame(spark, STREAM_RECORDS, [*FIRST_BATCH, *SECOND_BATCH, record(9, wire(), 3)])
     for _ in range(2):

@@ -100,7 +100,7 @@ def test_events_in_several_reads_give_the_batch_result(lake, feed, odd, start, s
 
 
 @pytest.mark.parametrize(("start", "stored_in", "expected"), RECORD_JOBS.values(), ids=RECORD_JOBS)
-def test_records_in_any_order_give_the_batch_result(lake, tmp_path, odd, start, stored_in, expected):
+def test_shuffled_records_give_the_batch_result(lake, tmp_path, odd, start, stored_in, expected):
     tables, data_dir = odd
     reads = [tables["stream_records"][part::3] for part in range(3)]
     run_in_reads(start, lake.curated, Feed(lake.spark, tmp_path, STREAM_RECORDS), reads)

@@ -73,7 +73,8 @@ def test_critical_risk_beats_a_constant_and_never_looks_at_the_forecast_day(spar
         return rows_of(jobs.forecast_critical_events(lake.curated, clean_frame(spark, known), NOW))
 
     def critical_on(day):
-        return {r["device_id"] for r in rows if (r["timestamp"], r["severity"]) == (day, "critical")}
+        critical = (row for row in rows if row["severity"] == "critical")
+        return {row["device_id"] for row in critical if row["timestamp"] == day}
 
     risks, blind = forecast(rows), forecast([row for row in rows if row["timestamp"] < NOW])
     assert len(risks) == 241 and {device for device, _, had in risks if had} == critical_on(NOW)
@@ -85,8 +86,13 @@ def test_critical_risk_beats_a_constant_and_never_looks_at_the_forecast_day(spar
 
 @pytest.mark.parametrize("newton", [False, True])
 def test_a_bad_release_is_told_apart_from_the_hardware_it_runs_on(spark, monkeypatch, newton):
-    monkeypatch.setattr(error_factors, "fit_logistic", partial(logistic.fit_logistic, newton=newton))
-    cells = [("rare", "", "", 3, 0), ("doomed", "meter", "eu", 40, 40), ("new", "meter", "us", 900, 0)]
+    fit = partial(logistic.fit_logistic, newton=newton)
+    monkeypatch.setattr(error_factors, "fit_logistic", fit)
+    cells = [
+        ("rare", "", "", 3, 0),
+        ("doomed", "meter", "eu", 40, 40),
+        ("new", "meter", "us", 900, 0),
+    ]
     for firmware, kind, region in product(["good", "bad"], ["meter", "flaky"], ["eu", "us"]):
         events = 900_000 if (firmware == "good") == (kind == "flaky") else 50_000
         odds = math.exp(-5 + 0.7 * (firmware == "bad") + 2 * (kind == "flaky"))
@@ -96,7 +102,8 @@ def test_a_bad_release_is_told_apart_from_the_hardware_it_runs_on(spark, monkeyp
 
     effects = error_factors.learn_effects(counts)
     effect = dict(rows_of(effects))
-    assert effect["firmware_version=bad"] - effect["firmware_version=good"] == pytest.approx(0.7, 0.01)
+    harm = effect["firmware_version=bad"] - effect["firmware_version=good"]
+    assert harm == pytest.approx(0.7, rel=0.01)
     seen, expected = Counter(), Counter()
     for *values, events, errors, rate in rows_of(error_factors.fitted_rates(counts, effects)):
         assert 0 < rate < 1
@@ -150,9 +157,11 @@ def test_codes_are_guessed_from_the_whole_message_then_its_words_then_frequency(
         "empty like null": ("SEC", "", "SEC"),
     }
     rows = [error(NOW - 3 * DAY, error_code=code, message=text) for code, text in taught]
-    rows += [error(event_id=name, error_code=c, message=text) for name, (c, text, _) in asked.items()]
+    for name, (code, text, _) in asked.items():
+        rows.append(error(event_id=name, error_code=code, message=text))
     guessed = jobs.impute_error_codes(lake.curated, clean_frame(spark, [*rows, event()]), NOW)
-    assert rows_of(guessed) == sorted((name, code, guess) for name, (code, _, guess) in asked.items())
+    expected = [(name, code, guess) for name, (code, _, guess) in asked.items()]
+    assert rows_of(guessed) == sorted(expected)
     assert rows_of(Table(lake.curated, "model_code_accuracy").read()) == [(4, 0.75)]
 
 
@@ -182,18 +191,19 @@ def test_anomaly_scores_are_mahalanobis_distances_of_devices_with_a_sound_baseli
         return pytest.approx(offset @ np.linalg.inv(np.cov(normal.T)) @ offset, rel=1e-5)
 
     scored = jobs.score_gauge_anomalies(lake.curated, clean_frame(spark, rows), NOW)
-    assert [(name, score, flag == (score > 16.27)) for name, _, _, score, flag in rows_of(scored)] == [
-        ("odd mix/sound", distance("odd mix"), True),
-        ("usual/sound", distance("usual"), True),
+    assert rows_of(scored, "event_id", "score") == [
+        ("odd mix/sound", distance("odd mix")),
+        ("usual/sound", distance("usual")),
     ]
+    assert all(flag == (score > 16.27) for score, flag in rows_of(scored, "score", "is_anomaly"))
 
 
 def test_templates_are_recovered_whatever_their_values_look_like(spark, chance):
     values = {
-        "port": lambda: str(chance.randrange(4)),
-        "number": lambda: str(chance.randrange(10**6)),
-        "name": lambda: chance.choice(["ada", "bo", "cy", "di", "ed"]),
-        "token": lambda: "".join(chance.choices("abcdefgh", k=12)),
+        "{port}": lambda: str(chance.randrange(4)),
+        "{number}": lambda: str(chance.randrange(10**6)),
+        "{name}": lambda: chance.choice(["ada", "bo", "cy", "di", "ed"]),
+        "{token}": lambda: "".join(chance.choices("abcdefgh", k=12)),
     }
     forms = [
         "no carrier on port {port} for {number} ms",
@@ -213,7 +223,7 @@ def test_templates_are_recovered_whatever_their_values_look_like(spark, chance):
     ]
     expected = {"": "", "uplink \t steady ": "uplink steady"}
     for form in chance.choices(forms, k=3000):
-        words = [(word, values.get(word[1:-1]) if word[0] == "{" else None) for word in form.split()]
+        words = [(word, values.get(word)) for word in form.split()]
         message = " ".join(value() if value else word for word, value in words)
         expected[message] = " ".join("<*>" if value else word for word, value in words)
     mined = templates.mine_templates(table(spark, message=[None, *expected, *expected]))

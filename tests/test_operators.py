@@ -14,7 +14,7 @@ from fleetlake.operators.joins import asof_join, range_join, winning_periods
 from fleetlake.operators.picks import greatest_per_key, least_per_key
 from fleetlake.operators.quantiles import with_quantile_marks
 from fleetlake.operators.running import (
-    MIN_SLICE_ROWS_SETTING,
+    SLICE_ROWS_SETTING,
     last_before,
     max_before,
     sum_before,
@@ -29,7 +29,7 @@ KEYS = ["hot", "hot", "hot", None, "", "a", "b"]
 
 @pytest.fixture(autouse=True)
 def small_slices(spark):
-    with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "16"}):
+    with default_settings(spark, {SLICE_ROWS_SETTING: "10"}):
         yield
 
 
@@ -99,7 +99,8 @@ def test_range_join_handles_any_length_and_sign(spark, chance):
     far = 2**63 - 1
     points = [(chance.choice("ab"), at) for at in [-far - 1, *range(-150, 150), far]]
     starts = [chance.randrange(-170, 170) for _ in range(60)]
-    ranges = [(chance.choice("abc"), at, at + chance.choice([-1, 0, 3, 4, 15, 99])) for at in starts]
+    lengths = [-1, 0, 3, 4, 15, 99]
+    ranges = [(chance.choice("abc"), at, at + chance.choice(lengths)) for at in starts]
     ranges += [("a", -far - 1, far), ("b", 0, far)]
     joined = range_join(
         from_rows(spark, points, "key", "at"),
@@ -128,7 +129,8 @@ def test_overlapping_periods_become_a_timeline_of_winners(spark, chance):
     winner = None
     for at in range(330):
         winner = timeline.get(at, winner)
-        valid = [(start, n) for _, start, n, end in periods if start <= at and (end is None or at < end)]
+        started = [period[1:] for period in periods if period[1] <= at]
+        valid = [(start, n) for start, n, end in started if end is None or at < end]
         assert winner == max(valid, default=(None, None))[1]
 
 

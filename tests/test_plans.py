@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlake.plans import compaction, device_merge, hourly
+from fleetlake.plans import compaction, device_merge, hourly, incremental
 from fleetlake.plans.dashboard import panel_totals, refresh_dashboard
 from fleetlake.plans.incremental import incremental_facts, load_increment
 from fleetlake.plans.verify import CountGapError, compare_counts
@@ -125,6 +125,16 @@ def test_an_increment_moves_an_event_and_leaves_other_dates_unwritten(spark, lak
     assert table.versions.latest_number() == 2 and oldest in table.versions.latest().folders
 
 
+def test_late_events_are_added_beside_a_date_until_it_has_too_many_pieces(spark, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PIECES", 2)
+    raw = raw_frame(spark, [event(NOW - DAY, landed_at=NOW + hours * HOUR) for hours in range(3)])
+    table = incremental_facts(lake.curated)
+    for loads, pieces in ((1, 1), (2, 2), (3, 1)):
+        load_increment(table, raw, NOW + loads * HOUR, NOW)
+        assert table.pieces() == {(NOW - DAY).date(): pieces}
+        assert len(rows_of(spark.table(table.full_name))) == loads
+
+
 def test_compaction_refiles_rows_and_splits_only_large_folders(spark, lake):
     busy = [event(NOW)] * 60
     for rows in (busy, [event(NOW + HOUR, hour="00")], [event(None, hour="07"), event(NOW + HOUR)]):
@@ -141,7 +151,11 @@ def test_compaction_refiles_rows_and_splits_only_large_folders(spark, lake):
 
 def test_compaction_keeps_the_old_files_in_use_if_rows_went_missing(landed, monkeypatch):
     write, before = compaction.write_hour_folders, rows_of(landed.raw.read_events())
-    monkeypatch.setattr(compaction, "write_hour_folders", lambda rows, *to: write(rows.limit(3), *to))
+
+    def write_too_few(rows, *target):
+        write(rows.limit(3), *target)
+
+    monkeypatch.setattr(compaction, "write_hour_folders", write_too_few)
     with pytest.raises(compaction.CompactionError, match="Rewrote 3 rows"):
         compaction.compact_raw_zone(landed.raw)
     assert rows_of(landed.raw.read_events()) == before

@@ -92,8 +92,8 @@ def test_scratch_data_goes_to_the_shared_folder_which_a_cluster_must_name(spark)
 
 
 def test_users_can_check_rules_of_their_own(spark):
-    raw = raw_frame(spark, [event(message="same"), event(message="same"), event(), event(message="")])
-    rules = [RowRule("has_message", F.col("message").isNull()), UniqueRule("new_message", "message")]
-    assert rows_of(rule_report(raw, rules).drop("dt")) == [("has_message", 4, 1), ("new_message", 4, 2)]
+    raw = raw_frame(spark, [event(message=text) for text in ("same", "same", None, "")])
+    rules = [RowRule("filled", F.col("message").isNull()), UniqueRule("new", "message")]
+    assert rows_of(rule_report(raw, rules).drop("dt")) == [("filled", 4, 1), ("new", 4, 2)]
     with pytest.raises(ValueError, match="name of its own"):
         rule_report(raw, rules * 2)

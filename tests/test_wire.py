@@ -33,7 +33,7 @@ VERDICTS = {
     "very many gauges": (wire(metrics={str(n): n for n in range(20_000)}), None),
     "empty": ("", "json"),
     "not UTF-8": (wire().encode().replace(b"meter", b"m\xe9ter"), "json"),
-    "byte order mark": ("﻿" + wire(), "json"),
+    "byte order mark": ("\ufeff" + wire(), "json"),
     "cut off": (wire()[:-1], "json"),
     "two values": (wire() + wire(), "json"),
     "two values with a comma": (f"{wire()},0", "json"),
@@ -101,7 +101,7 @@ def test_randomly_damaged_events_are_judged_as_pythons_json_parser_judges_them(s
     bodies = []
     for _ in range(6000):
         at = chance.randrange(len(whole) + 1)
-        inserted = chance.choice(["", *'{}[]",:\\ \n\t0.-+eu\x00\x7f ', "null", "true"])
+        inserted = chance.choice(["", *'{}[]",:\\ \n\t0.-+eu\x00\x7f\u2028', "null", "true"])
         damaged = whole[:at] + inserted + whole[at + chance.randrange(3) :]
         bodies.append(damaged.replace('"@"', '"2024-01-31T08:15:00Z"'))
     expected = list(map(reason_by_python, bodies))
@@ -141,8 +141,9 @@ def test_iso_times_become_instants_cut_to_milliseconds(spark):
         moment = moment.astimezone(UTC) if moment.tzinfo else moment
         return moment.replace(tzinfo=None, microsecond=moment.microsecond // 1000 * 1000)
 
-    parsed = table(spark, text=readable + unreadable).select("text", parse_iso_instant(F.col("text")))
-    assert dict(rows_of(parsed)) == {text: cut(text) for text in readable} | dict.fromkeys(unreadable)
+    texts = table(spark, text=readable + unreadable)
+    parsed = dict(rows_of(texts, "text", parse_iso_instant(F.col("text"))))
+    assert parsed == {text: cut(text) for text in readable} | dict.fromkeys(unreadable)
 
 
 def test_an_event_is_filed_under_the_hour_that_its_device_wrote(spark):
