@@ -25,7 +25,7 @@ def export_events(lines: DataFrame) -> DataFrame:
     its line was exported in, so that it has a folder even without a readable time.
     """
     line, regular, members = F.col("record_json"), F.col("regular"), F.col("members")
-    shaped = computed_once(spread(lines), regular=has_shape(line, WIRE_SHAPE))
+    shaped = computed_once(lines, regular=has_shape(line, WIRE_SHAPE))
     parsed = computed_once(shaped, members=F.when(~regular, json_members(line)))
     unmarked = members.isNotNull() & ~members[MALFORMED_KEY].eqNullSafe("true")
     events = with_event_columns(parsed.where(regular | unmarked), line)
@@ -51,7 +51,9 @@ def load_export(raw: RawZone, lines: DataFrame, export: str) -> DataFrame:
     of_load = of_export & (F.col("landed_at") == load["landed_at"])
 
     dates = lines.agg(F.collect_set(hour_folder("export_hour")["dt"])).first()[0]
-    if not _is_first_attempt(raw, export):
+    if _is_first_attempt(raw, export):
+        lines = spread(lines)
+    else:
         # Compaction may have moved the stored lines to any folder.
         lines = lines.join(raw.read_events().where(of_export), "record_no", "left_anti")
     raw.append_events(export_events(lines).withColumns(load))

@@ -11,6 +11,7 @@ from fleetlake.ingest.redrive import redrive
 from fleetlake.ingest.stream import start_ingest
 from fleetlake.ingest.wire import decode_records
 from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
+from fleetlake.session import spread
 from fleetlake.sources.extract import AS_OF, read_table, stream_table
 from fleetlake.sources.lake import Lake
 
@@ -41,11 +42,11 @@ def dead_letter_redrive(
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid stream records, and return them with the reason."""
     quarantine = Lake.scratch(spark).raw.quarantine
-    decoded = decode_records(read_table(spark, data_dir, "stream_records"))
+    decoded = decode_records(spread(read_table(spark, data_dir, "stream_records")))
     quarantine.append(rejected_records(decoded))
     return quarantine.read().select("sequence_no", "batch_id", "reason", "payload")
 
 
 def ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingest makes of each delivery batch."""
-    return batch_counters(decode_records(read_table(spark, data_dir, "stream_records")))
+    return batch_counters(decode_records(spread(read_table(spark, data_dir, "stream_records"))))

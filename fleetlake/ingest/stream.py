@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.ingest.batches import decode_once, store_batches
+from fleetlake.session import spread
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.streaming.runner import start_batches
 
@@ -33,7 +34,7 @@ def start_ingest(
 
     def store(read: DataFrame, read_no: int) -> None:
         nonlocal first_read
-        store_batches(raw, decode_once(read), maybe_stored=first_read)
+        store_batches(raw, decode_once(spread(read)), maybe_stored=first_read)
         first_read = False
         on_stored(read_no)
 

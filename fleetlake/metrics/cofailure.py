@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MINUTE, floor_div, slot_number
 from fleetlake.operators.graph import connected_components
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.running import with_row_numbers
 from fleetlake.session import materialize
 
@@ -38,11 +39,8 @@ def cofailure_groups(errors: DataFrame, min_minutes: int = MIN_SHARED_MINUTES) -
     groups = linked.groupBy("component").agg(
         F.min("first_device").alias("group_id"), F.sum("devices").alias("group_size")
     )
-    return (
-        devices.join(linked, "pattern")
-        .join(groups, "component")
-        .select("device_id", "link_count", "group_id", "group_size")
-    )
+    grouped = join_summary(devices.join(linked, "pattern"), groups, ["component"])
+    return grouped.select("device_id", "link_count", "group_id", "group_size")
 
 
 def _failure_patterns(errors: DataFrame, min_minutes: int) -> DataFrame:
@@ -54,7 +52,7 @@ def _failure_patterns(errors: DataFrame, min_minutes: int) -> DataFrame:
     failures = errors.select("device_id", "facility_id", minute).distinct()
     shared = failures.groupBy(*_CELL).count().where(F.col("count") > 1)
     return (
-        failures.join(shared, _CELL, "left_semi")
+        join_summary(failures, shared, _CELL, "left_semi")
         .groupBy("device_id")
         .agg(F.sort_array(F.collect_list(F.struct(*_CELL))).alias("cells"))
         .where(F.size(F.array_distinct("cells.minute")) >= min_minutes)
@@ -82,7 +80,7 @@ def _linked_words(kinds: DataFrame, min_minutes: int) -> DataFrame:
     )
     # A crowded cell is shared out among several tasks, each of which sees all of its words.
     shares = words.groupBy(*_CELL).agg(F.ceil(F.count("*") / _WORDS_PER_TASK).alias("shares"))
-    shared_out = words.join(shares, _CELL)
+    shared_out = join_summary(words, shares, _CELL)
     own = shared_out.select(
         *_CELL,
         F.pmod(F.xxhash64("word"), "shares").alias("share"),
@@ -111,7 +109,8 @@ def _link_counts(links: DataFrame, kinds: DataFrame) -> DataFrame:
     reached = F.aggregate(
         "sizes", _long(0), lambda total, kind: total + F.bit_get("bits", kind.bit) * kind.devices
     )
-    return links.join(sizes, "word").groupBy("kind").agg((F.sum(reached) - 1).alias("link_count"))
+    sized = join_summary(links, sizes, ["word"])
+    return sized.groupBy("kind").agg((F.sum(reached) - 1).alias("link_count"))
 
 
 def _spanning_edges(links: DataFrame) -> DataFrame:

@@ -65,23 +65,27 @@ def change_impact(events: DataFrame, window: timedelta = DAY) -> DataFrame:
         from_version=last_before(F.col("firmware_version")),
     )
     edges = F.array(*(shifted("event_ts", step * window) for step in (-1, 0, 1)))
+    # Lets the rows of a device whose clock is stuck on one instant be cut into slices too.
+    tie_break = F.xxhash64("event_id").alias("tie_break")
     probes = ordered.where(F.col("firmware_version") != F.col("from_version")).select(
         "device_id",
         "from_version",
         F.col("firmware_version").alias("to_version"),
         F.posexplode(edges).alias("edge", "at"),
+        tie_break,
     )
     tallies = ordered.select(
         "device_id",
         F.col("event_ts").alias("at"),
         F.lit(1).alias("event"),
         is_error().cast("int").alias("error"),
+        tie_break,
     )
     # A probe has no ``event``, so it sorts ahead of the events at its own time.
     counted = with_running(
         tallies.unionByName(probes, allowMissingColumns=True),
         ["device_id"],
-        ["at", "event"],
+        ["at", "event", "tie_break"],
         events=sum_before(F.col("event")),
         errors=sum_before(F.col("error")),
     )

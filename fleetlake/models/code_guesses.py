@@ -9,6 +9,7 @@ may grow as large as the messages are varied.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.picks import greatest_per_key
 
 _CLUE = ["level", "clue"]
@@ -32,7 +33,7 @@ def guess_codes(errors: DataFrame, clues: DataFrame) -> DataFrame:
     known = _with_clues(texts).join(clues, _CLUE)
     evidence = known.select("digest", "level", "reliability", "predicted_code")
     guesses = greatest_per_key(evidence, ["digest"], ["level", "reliability"])
-    guessed = masked.withColumn("digest", _digest()).join(guesses, "digest", "left")
+    guessed = join_summary(masked.withColumn("digest", _digest()), guesses, ["digest"], "left")
     return guessed.select(*errors.columns, "predicted_code")
 
 

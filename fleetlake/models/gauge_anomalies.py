@@ -1,6 +1,8 @@
 """Score events by how far their mix of CPU, memory and temperature is from the device's normal."""
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ def gauge_points(events: DataFrame) -> DataFrame:
 
 def learn_baselines(points: DataFrame) -> DataFrame:
     """Means, deviations and correlations of the devices that have enough varied points."""
+    # Rounding can leave a stuck gauge with a deviation just above 0, so its range is tested.
+    varies = reduce(and_, (F.min(name) < F.max(name) for name in CORE_GAUGES))
     moments = points.groupBy("device_id").agg(
         F.count("*").alias("points"),
+        varies.alias("varies"),
         *(F.avg(name).alias(f"mean_{name}") for name in CORE_GAUGES),
         *(F.stddev(name).alias(f"std_{name}") for name in CORE_GAUGES),
         *(
@@ -34,8 +39,8 @@ def learn_baselines(points: DataFrame) -> DataFrame:
             for a, b in _PAIRS
         ),
     )
-    enough = F.col("points") >= MIN_BASELINE_POINTS
-    return moments.where(enough & (_determinant() >= MIN_DETERMINANT))
+    enough = F.col("varies") & (F.col("points") >= MIN_BASELINE_POINTS)
+    return moments.where(enough & (_determinant() >= MIN_DETERMINANT)).drop("varies")
 
 
 def anomaly_scores(points: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetlake.session import concurrently, materialize_measured
 PEER_GROUPS = 4
 
 # K-means can settle far from the best grouping, so the best of several starts is kept.
-STARTS = 6
+STARTS = 4
 
 
 def gauge_levels(events: DataFrame) -> DataFrame:

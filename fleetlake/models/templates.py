@@ -9,6 +9,7 @@ none are left. Every step is a count or a join on words; messages are never comp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_summary
 from fleetlake.session import materialize, materialize_measured
 
 WILDCARD = "<*>"
@@ -41,7 +42,7 @@ def _with_skeletons(texts: DataFrame) -> DataFrame:
     place = ["length", "position", "word"]
     words = texts.select("id", F.size("words").alias("length"), _each_word())
     supports = (
-        words.join(words.groupBy(*place).count(), place)
+        join_summary(words, words.groupBy(*place).count(), place)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "count")))["count"].alias("supports"))
     )
@@ -63,7 +64,8 @@ def _blank_values(texts: DataFrame) -> DataFrame:
         .groupBy("group")
         .agg(F.collect_list("position").alias("blanks"))
     )
-    blanked = grouped.join(varying, "group", "left").select("message", _blanked().alias("words"))
+    marked = join_summary(grouped, varying, ["group"], "left")
+    blanked = marked.select("message", _blanked().alias("words"))
     return blanked.withColumn("draft", _digest("words"))
 
 
@@ -94,9 +96,9 @@ def _sibling_places(forms: DataFrame) -> DataFrame:
     )
     varying = siblings.where(F.col("has_value") | (F.col("variants") >= MIN_VARIANTS))
     best = F.max(F.struct("has_value", "variants", "position"))["position"]
+    removable = places.where(F.col("word").isNotNull() & (F.col("fixed") > 1))
     return (
-        places.where(F.col("word").isNotNull() & (F.col("fixed") > 1))
-        .join(varying, ["rest", "position"])
+        join_summary(removable, varying, ["rest", "position"])
         .groupBy("id")
         .agg(F.array(best).alias("blanks"))
     )

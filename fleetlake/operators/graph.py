@@ -8,6 +8,7 @@ joins, so a node with very many neighbours is not gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_summary
 from fleetlake.session import materialize
 
 
@@ -34,12 +35,13 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least node of its neighbourhood."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    pointed = join_summary(links, least, ["low"], "left")
+    return pointed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    pointed = links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
-    return pointed.distinct()
+    pointed = join_summary(links, least, ["high"])
+    return pointed.select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -1,4 +1,4 @@
-"""Joins on time and on ranges, built so that a key's rows are never paired all with all."""
+"""Joins in which a hot key is shared among tasks and its rows are never paired all with all."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,17 @@ from fleetlake.operators.running import last_before, with_row_numbers, with_runn
 _BITS_PER_LEVEL = 2
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same ``key``, without giving a hot key to one task.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The aggregate would
+    be joined where it was computed, so it is shuffled once more.
+    """
+    return rows.join(summary.hint("rebalance"), list(key), how)
+
+
 def asof_join(
     rows: DataFrame,
     candidates: DataFrame,

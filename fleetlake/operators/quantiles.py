@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import floor_div
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.running import sum_before, with_running
 
 
@@ -26,4 +27,4 @@ def with_quantile_marks(
     for name, quantile in quantiles.items():
         position = -floor_div(-F.col("_size") * quantile.numerator, quantile.denominator)
         marks[name] = F.when(position.between(below + 1, below + F.col("count")), F.col(value))
-    return ranked.join(sizes, list(key)).withColumns(marks).drop("_below", "_size")
+    return join_summary(ranked, sizes, key).withColumns(marks).drop("_below", "_size")

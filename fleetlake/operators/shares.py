@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_summary
 from fleetlake.session import materialize_measured
 
 
@@ -19,7 +20,7 @@ def with_totals(counts: DataFrame, value: str, /, **groups: Sequence[str]) -> Da
     for name, key in groups.items():
         if key:
             totals = stored.groupBy(*key).agg(F.sum(value).alias(name))
-            totalled = totalled.join(totals, list(key))
+            totalled = join_summary(totalled, totals, key)
         else:
             totalled = totalled.withColumn(name, F.lit(measured["total"] or 0))
     return totalled

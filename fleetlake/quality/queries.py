@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.ingest.wire import decode_records
 from fleetlake.quality import operations, profiles
 from fleetlake.quality.rules import rule_report, standard_rules
+from fleetlake.session import spread
 from fleetlake.sources.extract import AS_OF, read_runs, read_table
 from fleetlake.sources.lake import Lake
 
@@ -18,7 +19,8 @@ def audit_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def dq_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of dirt in each hour of the stream."""
-    return profiles.stream_profile(decode_records(read_table(spark, data_dir, "stream_records")))
+    records = spread(read_table(spark, data_dir, "stream_records"))
+    return profiles.stream_profile(decode_records(records))
 
 
 def dq_rule_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

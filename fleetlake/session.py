@@ -94,7 +94,7 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan of too few files among all cores, ahead of costly work on each row."""
+    """Share out a plain scan of too few files among all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

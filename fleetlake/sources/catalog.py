@@ -1,7 +1,7 @@
 """Register Parquet folders in the session's catalog, so that SQL users can find them by name."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -58,18 +58,31 @@ def register_table(
     )
 
 
-def set_partitions(spark: SparkSession, table: str, folders: Sequence[str], depth: int = 1) -> None:
-    """Make ``folders`` the partitions of an external table that has ``depth`` partition columns."""
+def set_partitions(
+    spark: SparkSession,
+    table: str,
+    folders: Sequence[str],
+    *,
+    depth: int = 1,
+    moved: Collection[str] = (),
+) -> None:
+    """Make ``folders`` the partitions of an external table that has ``depth`` partition columns.
+
+    A partition that the table has already is left alone, unless its folder is among the ``moved``.
+    """
 
     def spec(folder: str) -> str:
         named = (name.split("=") for name in folder.split("/")[-depth:])
         return f"PARTITION ({', '.join(f'{column} = {_text(value)}' for column, value in named)})"
 
-    known = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    if known:
-        spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(spec, known))}")
-    if folders:
-        located = (f"{spec(folder)} LOCATION {_text(folder)}" for folder in folders)
+    known = {spec(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if gone := known - set(map(spec, folders)):
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+    for folder in moved:
+        if spec(folder) in known:
+            spark.sql(f"ALTER TABLE {table} {spec(folder)} SET LOCATION {_text(folder)}")
+    if added := [folder for folder in folders if spec(folder) not in known]:
+        located = (f"{spec(folder)} LOCATION {_text(folder)}" for folder in added)
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(located)}")
 
 

@@ -42,6 +42,11 @@ class RawZone(Zone):
             return self.folder(EVENTS)
         return files.child(self.compactions.folder, compacted.folders[0])
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The zone's own ``events`` folder counts as the version before the first compaction."""
+        replaced = self.compactions.latest_number() >= max(keep, 1)
+        return super().superseded(keep) + ([self.folder(EVENTS)] if replaced else [])
+
     def has_events(self) -> bool:
         folder = self.events_folder()
         return files.exists(self.spark, folder) and any(

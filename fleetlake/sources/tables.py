@@ -152,7 +152,10 @@ class Table:
         folders = [self.zone.folder(self.name, folder) for folder in version.folders]
         if self.by_date:
             self.zone.register(self.name, schema, self.zone.folder(self.name), [DATE_COLUMN])
-            catalog.set_partitions(self.zone.spark, self.full_name, folders)
+            # The job may have stopped before it had registered the previous version.
+            recent = version.written_since(version.number - 1)
+            moved = [self.zone.folder(self.name, folder) for folder in recent]
+            catalog.set_partitions(self.zone.spark, self.full_name, folders, moved=moved)
         else:
             self.zone.register(self.name, schema, folders[0])
 
@@ -176,7 +179,7 @@ class PiecedTable(Table):
         partition_by = [WRITE_COLUMN, DATE_COLUMN]
         self.zone.register(self.name, schema, self.zone.folder(self.name), partition_by)
         folders = [self.zone.folder(self.name, folder) for folder in version.folders]
-        catalog.set_partitions(self.zone.spark, self.full_name, folders, len(partition_by))
+        catalog.set_partitions(self.zone.spark, self.full_name, folders, depth=len(partition_by))
 
 
 @dataclass(frozen=True)

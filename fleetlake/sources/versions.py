@@ -26,6 +26,10 @@ class Version:
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
 
+    def written_since(self, number: int) -> list[str]:
+        """Those of the folders that version ``number`` or a later one wrote."""
+        return [folder for folder in self.folders if folder >= _write_prefix(number)]
+
 
 @dataclass(frozen=True)
 class VersionLog:

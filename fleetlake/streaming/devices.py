@@ -10,6 +10,7 @@ from fleetlake.functions.events import is_error
 from fleetlake.functions.times import shifted
 from fleetlake.ingest.wire import decode_records, is_valid
 from fleetlake.operators.picks import grouped_by_hash
+from fleetlake.session import spread
 from fleetlake.sources.tables import Table, Zone
 from fleetlake.streaming.runner import start_batches
 from fleetlake.warehouse.staging import FUTURE_TOLERANCE
@@ -37,7 +38,7 @@ def start_device_state(
 
     def store(read: DataFrame, _: int) -> None:
         latest = grouped_by_hash(
-            table.read().unionByName(_reported_states(read)),
+            table.read().unionByName(_reported_states(spread(read))),
             ["device_id"],
             F.max(F.struct(*_SEEN)).alias("seen"),
             F.max(F.struct(*_FAILED)).alias("failed"),

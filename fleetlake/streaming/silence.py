@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import (
     DATE_COLUMN,
+    EPOCH,
     epoch_micros,
     from_epoch_micros,
     instant,
@@ -65,8 +66,10 @@ def start_silence_alerts(
 
 
 def _active_periods(devices: DataFrame, signs: DataFrame) -> DataFrame:
-    heard = F.col("last_heard_at")
-    before = devices.select("device_id", heard.alias("started_at"), heard.alias("ended_at"))
+    """A device's past is one period, so that an old sign which comes again changes nothing."""
+    before = devices.select(
+        "device_id", instant(EPOCH).alias("started_at"), F.col("last_heard_at").alias("ended_at")
+    )
     spans = before.unionByName(slot_spans(signs, _KEY, "landed_at", SILENCE))
     return with_next_start(merge_spans(spans, _KEY, SILENCE), _KEY)
 

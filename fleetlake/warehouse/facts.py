@@ -4,14 +4,17 @@ No join here is hinted. Spark broadcasts the device dimension while its measured
 otherwise shuffles, splitting the partitions of a device that sends much of the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import is_error, summed
 from fleetlake.functions.times import DATE_COLUMN, utc_date
-from fleetlake.operators.joins import asof_join, winning_periods
+from fleetlake.operators.joins import asof_join, join_summary, winning_periods
 from fleetlake.warehouse.dimensions import TRACKED
 
+# While no device has more versions than this, each event simply searches those of its device.
+MAX_LISTED_VERSIONS = 64
+
 
 def event_facts(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Clean events keyed to the current version of their device, however old they are."""
@@ -28,18 +31,12 @@ def point_in_time_facts(events: DataFrame, devices: DataFrame) -> DataFrame:
 
     Where versions overlap, the one opened last wins, then the one with the greatest key.
     """
+    events = events.select("event_id", "device_id", "event_ts", "event_type")
     periods = devices.select("device_id", "valid_from", "device_sk", *TRACKED, "valid_to")
-    changes = winning_periods(periods, ["device_id"], "valid_from", "valid_to")
-    matched = asof_join(
-        events.select("event_id", "device_id", "event_ts", "event_type"),
-        changes,
-        ["device_id"],
-        F.col("event_ts"),
-        F.col("changed_at"),
-        inclusive=True,
-    )
-    version = [f"match.winner.{name}" for name in ("device_sk", *TRACKED)]
-    return matched.select("event_id", "device_id", "event_ts", "event_type", *version)
+    longest = periods.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
+    look_up = _valid_in_list if longest <= MAX_LISTED_VERSIONS else _valid_on_timeline
+    version = [f"version.{name}" for name in ("device_sk", *TRACKED)]
+    return look_up(events, periods).select(*events.columns, *version)
 
 
 def daily_facility_totals(events: DataFrame, errors: DataFrame, devices: DataFrame) -> DataFrame:
@@ -61,6 +58,26 @@ def daily_facility_totals(events: DataFrame, errors: DataFrame, devices: DataFra
     )
 
 
+def _valid_in_list(events: DataFrame, periods: DataFrame) -> DataFrame:
+    histories = periods.groupBy("device_id").agg(
+        F.collect_list(F.struct(*periods.columns[1:])).alias("history")
+    )
+
+    def is_valid(period: Column) -> Column:
+        at = F.col("event_ts")
+        return (period.valid_from <= at) & (period.valid_to.isNull() | (at < period.valid_to))
+
+    joined = join_summary(events, histories, ["device_id"], "left")
+    return joined.withColumn("version", F.array_max(F.filter("history", is_valid)))
+
+
+def _valid_on_timeline(events: DataFrame, periods: DataFrame) -> DataFrame:
+    changes = winning_periods(periods, ["device_id"], "valid_from", "valid_to")
+    times = F.col("event_ts"), F.col("changed_at")
+    matched = asof_join(events, changes, ["device_id"], *times, inclusive=True)
+    return matched.withColumn("version", F.col("match.winner"))
+
+
 def _keyed(events: DataFrame, devices: DataFrame, *details: str) -> DataFrame:
     current = devices.where("is_current").select("device_id", "device_sk")
     return events.join(current, "device_id").select(

@@ -126,6 +126,8 @@ def test_a_silence_alert_opens_without_its_device_and_closes_when_that_is_back(l
     assert alerts_after(event(alert_at + SECOND)) == [(alert_at, None)]
     dirty = event(None, device_id="quiet", event_id=None, landed_at=NOW + 3 * DAY)
     assert alerts_after(dirty) == [(alert_at, NOW + 3 * DAY)]
+    redelivered = event(NOW, device_id="quiet")
+    assert alerts_after(redelivered) == [(alert_at, NOW + 3 * DAY)]
 
 
 def test_a_late_error_joins_two_sessions_across_midnight(lake, feed):

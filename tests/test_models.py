@@ -11,7 +11,15 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from fleetlake.models import error_factors, jobs, logistic, peer_groups, queries, templates
+from fleetlake.models import (
+    error_factors,
+    gauge_anomalies,
+    jobs,
+    logistic,
+    peer_groups,
+    queries,
+    templates,
+)
 from fleetlake.sources.tables import Table
 from tests.odd_extract import odd_tables
 from tests.support import (
@@ -198,6 +206,16 @@ def test_anomaly_scores_are_mahalanobis_distances_of_devices_with_a_sound_baseli
     assert all(flag == (score > 16.27) for score, flag in rows_of(scored, "score", "is_anomaly"))
 
 
+def test_rounding_across_tasks_does_not_make_a_stuck_gauge_look_varied(spark, chance):
+    rows = [
+        event(device_id=str(size), metrics_json=gauges(chance.random(), chance.random(), size / 10))
+        for size in range(30, 90)
+        for _ in range(size)
+    ]
+    points = gauge_anomalies.gauge_points(clean_frame(spark, rows).repartition(7))
+    assert rows_of(gauge_anomalies.learn_baselines(points), "device_id") == []
+
+
 def test_templates_are_recovered_whatever_their_values_look_like(spark, chance):
     values = {
         "{port}": lambda: str(chance.randrange(4)),

@@ -144,6 +144,8 @@ def test_compaction_refiles_rows_and_splits_only_large_folders(spark, lake):
     report = rows_of(compaction.compact_raw_zone(lake.raw, rows_per_file=10).drop("dt"))
     assert report[0][:3] == ("00", 60, 0) and report[0][3] > 1
     assert report[1:] == [("01", 2, 1, 1), ("07", 1, 0, 1)]
+    assert lake.raw.superseded(keep=2) == []
+    assert lake.raw.superseded(keep=1) == [lake.raw.folder("events")]
     assert rows_of(compaction.compact_raw_zone(lake.raw), "moved_in", "file_count") == [(0, 1)] * 3
     registered = spark.table(lake.raw.full_name("events"))
     assert rows_of(registered, *EVENT_COLUMNS, "landed_at") == before

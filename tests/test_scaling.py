@@ -3,18 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.ingest.batches import accepted_events
 from fleetlake.ingest.wire import decode_records
 from fleetlake.metrics import panels, queries
 from fleetlake.metrics.fleet import StarFleet
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.narrowing import MAX_BROADCAST_KEYS_SETTING
 from fleetlake.plans.hourly import rebuild_tables
 from fleetlake.session import default_settings
 from fleetlake.sources.extract import read_table
 from fleetlake.sources.lake import Lake
 from fleetlake.warehouse.facts import event_facts
-from tests.support import NOW, plan_of
+from tests.support import NOW, plan_of, rows_of
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_KEYS_SETTING: "0"}
 
@@ -60,3 +62,17 @@ def test_a_payload_is_parsed_once_and_in_the_jvm(spark, data_dir, capsys):
     plan = plan_of(accepted_events(decoded), capsys)
     assert plan.count("from_json(") == plan.count("unbase64(") == 1
     assert "Python" not in plan
+
+
+def test_a_hot_key_is_joined_to_its_own_summary_by_several_tasks(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 999) key")
+    scaled_down = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with default_settings(spark, NOTHING_IS_SMALL | scaled_down):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        placed = rows_of(joined, "id", "key", "count", F.spark_partition_id())
+    assert len({task for _, key, count, task in placed if (key, count) == (0, 10_000)}) > 3

@@ -7,6 +7,7 @@ from fleetlake.functions.times import instant
 from fleetlake.operators.narrowing import MAX_BROADCAST_KEYS_SETTING
 from fleetlake.schemas import DIM_DEVICES, REQUIRED_FIELDS
 from fleetlake.session import default_settings
+from fleetlake.warehouse import facts
 from fleetlake.warehouse.dimensions import device_states, merge_devices
 from fleetlake.warehouse.facts import error_facts, event_facts
 from fleetlake.warehouse.staging import clean_events
@@ -96,3 +97,12 @@ def test_facts_carry_the_current_key_however_old_the_event(spark):
     events, keyed = clean_frame(spark, rows), ("event_id", "device_sk")
     assert rows_of(event_facts(events, devices), *keyed) == [("old", 2), ("shouting", 2)]
     assert rows_of(error_facts(events, devices), *keyed) == [("old", 2)]
+
+
+def test_long_histories_are_searched_another_way_with_the_same_result(spark, monkeypatch):
+    tables = odd_tables()
+    events = clean_events(raw_frame(spark, tables["raw_events"]), NOW)
+    devices = frame(spark, DIM_DEVICES, tables["prior_dim_devices"])
+    from_lists = rows_of(facts.point_in_time_facts(events, devices))
+    monkeypatch.setattr(facts, "MAX_LISTED_VERSIONS", 1)
+    assert rows_of(facts.point_in_time_facts(events, devices)) == from_lists
