@@ -72,14 +72,14 @@ def with_running(
     Rows that tie on ``order`` are taken in any order and are never cut apart, so end ``order``
     with a unique column. The input is materialized, which runs it at once.
     """
-    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    stored, measured = materialize_measured(rows.withColumn("_slice", F.lit(0)), rows=F.count("*"))
     cuts, most_cuts = _cut_points(stored, key, order, measured["rows"])
     if not most_cuts:
-        return _fold(stored, key, order, columns)
+        return _fold(stored, key, order, columns).drop("_slice")
 
     sliced = _assign_slices(stored, order, key, cuts, most_cuts)
     carried = _carried_into_slices(sliced.where(F.col("_cuts").isNotNull()), order, columns)
-    within = _fold(sliced.drop("_cuts", "_key"), [*key, "_slice"], order, columns)
+    within = _fold(sliced.drop("_cuts", "_key"), key, order, columns)
     joined = within.withColumn("_key", _key_of(key)).join(
         F.broadcast(carried), ["_key", "_slice"], "left"
     )
@@ -102,7 +102,7 @@ def _fold(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
     earlier = (
-        Window.partitionBy(*([F.xxhash64(*key), *key] if key else []))
+        Window.partitionBy(F.xxhash64(*key, "_slice"), *key, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -144,8 +144,7 @@ def _assign_slices(
     rows: DataFrame, order: Sequence[str], key: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Set ``_slice`` to the number of the key's cut points up to the row, by binary search."""
-    sliced = rows.withColumns({"_key": _key_of(key), "_slice": F.lit(0)})
-    sliced = sliced.join(F.broadcast(cuts), "_key", "left")
+    sliced = rows.withColumn("_key", _key_of(key)).join(F.broadcast(cuts), "_key", "left")
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.try_element_at("_cuts", further) <= F.struct(*order)

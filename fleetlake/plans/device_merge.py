@@ -34,7 +34,8 @@ def update_devices(
     table: Table, events: DataFrame, run_at: datetime, *, keep_absent: bool = True
 ) -> DataFrame:
     """Merge clean ``events`` into the dimension, and switch to the result once it is complete."""
-    return table.publish(stage_devices(table, events, run_at, keep_absent=keep_absent))
+    table.publish(stage_devices(table, events, run_at, keep_absent=keep_absent))
+    return table.read()
 
 
 def replay_daily_merges(table: Table, events: DataFrame, until: datetime, days: int) -> DataFrame:

@@ -6,10 +6,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlake.plans.device_merge import stage_devices
 from fleetlake.plans.verify import MAX_COUNT_GAP, verify_load
@@ -97,32 +95,27 @@ def rebuild_tables(
     earlier content, and merging the same events twice changes nothing, so a rerun is safe.
     """
 
-    def publish(table: Table, version: Version) -> DataFrame:
-        rows = table.publish(version)
-        on_published(table)
-        return rows
+    def replace_layer(tables: list[Table], *stages: Callable[[], Version]) -> None:
+        for table, version in zip(tables, concurrently(lake.spark, *stages), strict=True):
+            table.publish(version)
+            on_published(table)
 
     lake.create_databases()
-    staging, curated = lake.staging.events_clean, lake.curated
-    events = publish(staging, staging.stage(clean_events(raw, as_of)))
-
-    facilities, firmware, merged = concurrently(
-        lake.spark,
-        lambda: curated.dim_facilities.stage(facility_dimension(events)),
-        lambda: curated.dim_firmware.stage(firmware_dimension(events)),
-        lambda: stage_devices(curated.dim_devices, events, as_of, keep_absent=False),
+    staging, facilities, firmware, devices, all_events, errors = star_tables(lake)
+    replace_layer([staging], lambda: staging.stage(clean_events(raw, as_of)))
+    events = staging.read()
+    replace_layer(
+        [facilities, firmware, devices],
+        lambda: facilities.stage(facility_dimension(events)),
+        lambda: firmware.stage(firmware_dimension(events)),
+        lambda: stage_devices(devices, events, as_of, keep_absent=False),
     )
-    publish(curated.dim_facilities, facilities)
-    publish(curated.dim_firmware, firmware)
-    devices = publish(curated.dim_devices, merged)
-
-    all_events, errors = concurrently(
-        lake.spark,
-        lambda: curated.fct_events.stage(event_facts(events, devices)),
-        lambda: curated.fct_errors.stage(error_facts(events, devices)),
+    merged = devices.read()
+    replace_layer(
+        [all_events, errors],
+        lambda: all_events.stage(event_facts(events, merged)),
+        lambda: errors.stage(error_facts(events, merged)),
     )
-    publish(curated.fct_events, all_events)
-    publish(curated.fct_errors, errors)
 
 
 def star_tables(lake: Lake) -> list[Table]:
@@ -133,14 +126,11 @@ def star_tables(lake: Lake) -> list[Table]:
 
 
 def table_counts(lake: Lake) -> DataFrame:
-    """The name, zone and stored row count of each of the six tables."""
+    """The name, zone and row count of each of the six tables, as SQL users find them."""
 
-    def counted(table: Table) -> DataFrame:
+    def counted(table: Table) -> str:
         zone = "staging" if table.zone is lake.staging else "curated"
-        return table.read().select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(zone).alias("zone"),
-            F.count("*").alias("row_count"),
-        )
+        labels = f"'{table.name}' AS table_name, '{zone}' AS zone"
+        return f"SELECT {labels}, count(*) AS row_count FROM {table.full_name}"
 
-    return reduce(DataFrame.union, map(counted, star_tables(lake)))
+    return lake.spark.sql(" UNION ALL ".join(map(counted, star_tables(lake))))

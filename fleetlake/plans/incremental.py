@@ -49,7 +49,8 @@ def load_increment(
         # Rows that the last load set aside as future-stamped may have come due since.
         unseen |= is_future(last_as_of)
     arrivals = _as_facts(landed.where(unseen), as_of, reached["load_no"])
-    return table.replace_dates(*_upserted_dates(table, arrivals), **reached)
+    table.replace_dates(*_upserted_dates(table, arrivals), **reached)
+    return table.read()
 
 
 def _as_facts(raw: DataFrame, as_of: datetime, load_no: int) -> DataFrame:

@@ -1,7 +1,10 @@
 """The few file system calls that the jobs need, on any storage that Spark can read."""
 
 import uuid
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -58,6 +61,12 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another job has written {path}")
 
 
-def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path, settings = _hadoop(spark.sparkContext)
+    located = hadoop_path(path)
+    return located.getFileSystem(settings), located
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -108,16 +108,18 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        return self.publish(self.stage(rows, **notes))
+        version = self.stage(rows, **notes)
+        self.publish(version)
+        return read_version(self.versions, version)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: object) -> DataFrame:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: object) -> None:
         """Make ``rows`` the content of ``dates``; all other dates keep their files."""
         replaced = {day.isoformat() for day in dates}
-        return self._publish_beside(self.stage(rows, **notes), lambda day: day not in replaced)
+        self._publish_beside(self.stage(rows, **notes), lambda day: day not in replaced)
 
-    def replace_from(self, rows: DataFrame, first: date, **notes: object) -> DataFrame:
+    def replace_from(self, rows: DataFrame, first: date, **notes: object) -> None:
         """Make ``rows`` the content of ``first`` and all later dates."""
-        return self._publish_beside(self.stage(rows, **notes), lambda day: day < first.isoformat())
+        self._publish_beside(self.stage(rows, **notes), lambda day: day < first.isoformat())
 
     def stage(self, rows: DataFrame, **notes: object) -> Version:
         """Write the files of the next version, which nobody sees until it is published."""
@@ -135,17 +137,16 @@ class Table:
             folders = [write]
         return Version(number, folders, rows.schema.jsonValue(), notes)
 
-    def publish(self, version: Version) -> DataFrame:
-        """Switch readers and the catalog to a staged version, and return its rows."""
+    def publish(self, version: Version) -> None:
+        """Switch readers to a staged version, and then the catalog."""
         self.versions.add(version)
         self._register(version)
-        return read_version(self.versions, version)
 
-    def _publish_beside(self, staged: Version, is_kept: Callable[[str], bool]) -> DataFrame:
+    def _publish_beside(self, staged: Version, is_kept: Callable[[str], bool]) -> None:
         previous = self.versions.get(staged.number - 1)
         folders = previous.folders if previous else []
         kept = [folder for folder in folders if is_kept(catalog.partition_value(folder))]
-        return self.publish(replace(staged, folders=[*kept, *staged.folders]))
+        self.publish(replace(staged, folders=[*kept, *staged.folders]))
 
     def _register(self, version: Version) -> None:
         schema = StructType.fromJson(version.schema)
