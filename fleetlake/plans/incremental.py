@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, on_dates, utc_date
 from fleetlake.operators.narrowing import fits_broadcast, narrow_to_keys
 from fleetlake.session import materialize_measured
-from fleetlake.sources.tables import PiecedTable, Zone
+from fleetlake.sources.tables import PiecedTable, Zone, gathered_by_date
 from fleetlake.warehouse.staging import COPY_ORDER, clean_events, is_future
 
 # A date that has been added to this often is rewritten in one piece.
@@ -38,7 +38,8 @@ def load_increment(
     }
     landed = raw.where(F.col("landed_at") < instant(landed_before))
     if not progress:
-        return table.replace(_as_facts(landed, as_of, reached["load_no"]), **reached)
+        first_load = _as_facts(landed, as_of, reached["load_no"])
+        return table.replace(gathered_by_date(first_load), **reached)
 
     loaded_before = datetime.fromisoformat(progress["landed_before"])
     if as_utc(landed_before) <= loaded_before:
@@ -78,7 +79,7 @@ def _upserted_dates(table: PiecedTable, arrivals: DataFrame) -> tuple[DataFrame,
     scattered = (day for day, pieces in table.pieces().items() if pieces >= MAX_PIECES)
     dates = {*lost["dates"], *scattered}
     kept = stored.where(on_dates(dates)).join(beaten, "event_id", "left_anti")
-    return kept.unionByName(winners.drop("rival_date")), dates
+    return kept.unionByName(gathered_by_date(winners.drop("rival_date"))), dates
 
 
 def _rivals(stored: DataFrame, arrival_dates: list[date]) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fleetlake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What the jobs ask of any session that they run in, unless it has chosen otherwise.
@@ -67,17 +69,21 @@ def shared_folder(spark: SparkSession) -> str:
     and then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        if not (in_use or "").startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fleetlake-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path within the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/fleetlake-{uuid.uuid4().hex}"
+    return files.child(shared_folder(spark), f"fleetlake-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

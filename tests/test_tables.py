@@ -1,6 +1,7 @@
 """Stored tables switch in one step, stay in line with the catalog, and never lose a file."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.quality.rules import RowRule, UniqueRule, rule_report
-from fleetlake.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
+from fleetlake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.sources.tables import Table
 from fleetlake.sources.upserts import UpsertTable
@@ -91,6 +92,17 @@ def test_scratch_data_goes_to_the_shared_folder_which_a_cluster_must_name(spark)
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_checkpoints_go_to_the_folder_that_the_session_names_now(spark, tmp_path):
+    usual = shared_folder(spark)
+    spark.conf.set(SHARED_FOLDER_SETTING, tmp_path.as_uri())
+    try:
+        rows = materialize(materialize(spark.range(2)))
+    finally:
+        spark.conf.set(SHARED_FOLDER_SETTING, usual)
+    assert len(list(tmp_path.iterdir())) == 1 and list(tmp_path.glob("*/rdd-*"))
+    assert rows_of(rows) == [(0,), (1,)]
+
+
 def test_users_can_check_rules_of_their_own(spark):
     raw = raw_frame(spark, [event(message=text) for text in ("same", "same", None, "")])
     rules = [RowRule("filled", F.col("message").isNull()), UniqueRule("new", "message")]
