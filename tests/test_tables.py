@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,11 +95,11 @@ def test_scratch_data_goes_to_the_shared_folder_which_a_cluster_must_name(spark)
 
 def test_checkpoints_go_to_the_folder_that_the_session_names_now(spark, tmp_path):
     usual = shared_folder(spark)
-    spark.conf.set(SHARED_FOLDER_SETTING, tmp_path.as_uri())
+    SparkSession.builder.config(SHARED_FOLDER_SETTING, tmp_path.as_uri()).getOrCreate()
     try:
         rows = materialize(materialize(spark.range(2)))
     finally:
-        spark.conf.set(SHARED_FOLDER_SETTING, usual)
+        SparkSession.builder.config(SHARED_FOLDER_SETTING, usual).getOrCreate()
     assert len(list(tmp_path.iterdir())) == 1 and list(tmp_path.glob("*/rdd-*"))
     assert rows_of(rows) == [(0,), (1,)]
 
