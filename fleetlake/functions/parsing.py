@@ -93,5 +93,7 @@ def json_members(text: Column) -> Column:
 def json_numbers(text: Column) -> Column:
     """Like ``json_members``, with each number as a double and any other value as null."""
     numbers = "map<string,double>"
-    plain, salvaged = F.from_json(text, numbers), json_members(text).try_cast(numbers)
-    return F.when(has_shape(text, OBJECT_OF_NUMBERS), plain).otherwise(salvaged)
+    plain = F.array(F.when(has_shape(text, OBJECT_OF_NUMBERS), F.from_json(text, numbers)))
+    # The quick reader would keep every value of a repeated key, where only the last one counts.
+    sound = F.filter(plain, lambda read: F.size(F.array_distinct(F.map_keys(read))) == F.size(read))
+    return F.coalesce(F.get(sound, 0), json_members(text).try_cast(numbers))

@@ -1,7 +1,6 @@
 """Stored tables switch in one step, stay in line with the catalog, and never lose a file."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest

@@ -158,6 +158,7 @@ def test_an_event_is_filed_under_the_hour_that_its_device_wrote(spark):
     [
         ('{"a": 1, "b": "2", "c": true, "d": [3], "e": -2.5e1}', [("a", 1.0), ("e", -25.0)]),
         ('{"a": 1e999, "b": 2}', [("b", 2.0)]),
+        ('{"a": 1, "b": 2, "a": 3}', [("a", 3.0), ("b", 2.0)]),
         ('{"a": 1} {"b": 2}', []),
         ('[{"a": 1}]', []),
     ],
