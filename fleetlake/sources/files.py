@@ -14,33 +14,33 @@ def child(folder: str, *names: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme."""
-    storage, located = _locate(spark, path)
+    storage, located = locate(spark, path)
     return storage.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    storage, located = _locate(spark, path)
+    storage, located = locate(spark, path)
     return storage.exists(located)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    storage, located = _locate(spark, path)
+    storage, located = locate(spark, path)
     return storage.isFile(located)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    storage, located = _locate(spark, folder)
+    storage, located = locate(spark, folder)
     entries = storage.listStatus(located)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    storage, located = _locate(spark, folder)
+    storage, located = locate(spark, folder)
     storage.mkdirs(located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    storage, located = _locate(spark, path)
+    storage, located = locate(spark, path)
     stream = storage.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,19 +49,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all; refuse to replace one."""
-    storage, located = _locate(spark, path)
+    storage, located = locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if storage.exists(located) or not storage.rename(draft, located):
         raise FileExistsError(f"Another job has written {path}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as Hadoop writes it."""
     hadoop_path, settings = _hadoop(spark.sparkContext)
     located = hadoop_path(path)
     return located.getFileSystem(settings), located
