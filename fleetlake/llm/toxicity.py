@@ -10,6 +10,7 @@ difference of their logits (Garg et al., "Counterfactual Fairness in Text Classi
 Robustness", 2019).
 """
 
+import math
 import re
 import warnings
 from collections import Counter, defaultdict
@@ -45,10 +46,15 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
 
 # A term is considered if it is this many times as common in toxic texts as in others.
 _MIN_LIFT = 3.0
+
+# Insults come in company, so a plain fit gives each only part of the blame. A term that is hardly
+# ever seen in clean texts is therefore also shown by itself, once for every ten of its texts.
+_MAX_CLEAN_SHARE, _SOLO_WEIGHT = 0.05, 0.1
+
 _MAX_SWEEPS, _TOLERANCE = 2000, 1e-3
 
 
@@ -63,7 +69,7 @@ class Training:
 
     max_examples: int = 100_000
     max_terms: int = 10_000
-    sparsity: float = 0.5
+    sparsity: float = 0.3
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -130,10 +136,16 @@ def train(
             clean=F.count_if(F.col("label") == 0),
             toxic=F.count_if(F.col("label") == 1),
         )
-        terms = _telling_terms(examples, training.max_terms, **counted)
+        telling = _telling_terms(examples, training.max_terms, **counted)
+        terms = [row.term for row in telling]
         patterns = _patterns(examples, _Lexicon(terms), training.max_examples)
         swaps = _swaps(examples, _Lexicon(terms), training.identity_terms)
-    intercept, weights = _fit(patterns, swaps, len(terms), training)
+    solos = [
+        Row(terms=[number], texts=_SOLO_WEIGHT * (toxic + clean), toxic=_SOLO_WEIGHT * toxic)
+        for number, (_, toxic, clean) in enumerate(telling)
+        if (clean + 1) / (toxic + clean + 2) <= _MAX_CLEAN_SHARE
+    ]
+    intercept, weights = _fit(patterns + solos, swaps, len(terms), training)
     return ToxicityModel(intercept, {t: float(w) for t, w in zip(terms, weights) if w > 0})
 
 
@@ -143,7 +155,7 @@ def _words(text: str) -> set[str]:
 
 def _terms(words: set[str]) -> set[str]:
     """The words, and stems such as ``idio-`` by which the forms of a word share evidence."""
-    return words.union(*({f"{w[:n]}-" for w in words if len(w) >= n} for n in _STEM_LENGTHS))
+    return words.union(*({f"{w[:n]}-" for w in words if len(w) > n} for n in _STEM_LENGTHS))
 
 
 class _Lexicon:
@@ -159,8 +171,11 @@ class _Lexicon:
         return sorted(self._numbers[term] for term in terms if term in self._numbers)
 
 
-def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> list[str]:
-    """The terms that lean most clearly to toxic texts, by a likelihood ratio, clearest first."""
+def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> list[Row]:
+    """Each ``term`` that leans to toxic texts, with its ``toxic`` and ``clean`` ones, clearest first.
+
+    The likelihood ratio must earn the term its place by the Bayesian information criterion.
+    """
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in regroup(batches, "bytes", BLOCK_BYTES):
@@ -186,8 +201,8 @@ def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> li
         for name, texts in (("toxic", toxic), ("clean", clean))
     )
     leaning = F.col("toxic") / toxic >= _MIN_LIFT * F.col("clean") / clean
-    chosen = counts.where(leaning & (F.col("toxic") > 1)).orderBy(ratio.desc(), "term").limit(most)
-    return [row.term for row in chosen.collect()]
+    supported = (F.col("toxic") > 1) & (2 * ratio > math.log(toxic + clean))
+    return counts.where(leaning & supported).orderBy(ratio.desc(), "term").limit(most).collect()
 
 
 def _patterns(examples: DataFrame, lexicon: _Lexicon, most: int) -> list[Row]:
