@@ -4,28 +4,31 @@ Spark splits the texts into the tokenizer's words. Each distinct word of the cor
 once, and a join takes its ids back to where it stood. Decoding joins ids to their pieces.
 
 So that the join does not move a row for every word of the corpus, consecutive documents form a
-block, which lists its distinct words and says for each position which of them stands there. Only
-those lists are shuffled. A very frequent word thus takes one row per block, like any other.
+block, which gives each of its distinct words a slot and notes the slot of every position. The
+positions stay where they are. The words go to the shards of the word table, and their ids return
+to their slots. A very frequent word thus travels once per block, like any other.
 """
 
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from pyspark.sql.types import ArrayType, IntegerType, StructType
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fleetlake.llm.parcels import pack, unpack
-from fleetlake.llm.words import row_bytes, text_or_empty
-from fleetlake.llm.workers import as_cell, as_lists, offsets_of, regroup, ship_package
+from fleetlake.llm.parcels import MAIL, Inbox, mail, pack, unpack
+from fleetlake.llm.words import row_bytes, shards_for, text_or_empty
+from fleetlake.llm.workers import as_blobs, as_cell, as_lists, in_slices, offsets_of, regroup, ship_package
 from fleetlake.sources.workspace import Workspace
 
 DEFAULT_BLOCK_BYTES = 16 << 20
@@ -35,6 +38,7 @@ _CODE_POINTS = (range(0x21, 0xD800), range(0xE000, 0x40000))
 
 # The bytes that stand for themselves in pieces. The others are written from U+0100 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_STAND_INS = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE_BYTES}))}
 
 
 class ByteBpe:
@@ -45,19 +49,18 @@ class ByteBpe:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._parts = json.loads(definition)
-        self._added = {token["content"]: token["id"] for token in self._parts["added_tokens"]}
-        splitter = self._parts["pre_tokenizer"] or {}
+        parts = json.loads(definition)
         expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         options = ("single_word", "lstrip", "rstrip")
         if (
-            self._parts["model"]["type"] != "BPE"
-            or self._parts["normalizer"]
-            or not expected.items() <= splitter.items()
-            or any(token[option] for token in self._parts["added_tokens"] for option in options)
+            parts["model"]["type"] != "BPE"
+            or parts["normalizer"]
+            or not expected.items() <= (parts["pre_tokenizer"] or {}).items()
+            or any(token[option] for token in parts["added_tokens"] for option in options)
         ):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
+        self._definition, self._vocabulary = definition, parts["model"]["vocab"]
+        self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -74,51 +77,49 @@ class ByteBpe:
 
         Rows whose ids repeat or are null are encoded like any others. Other columns are ignored.
         """
-        ship_package(docs.sparkSession)
+        spark = docs.sparkSession
+        ship_package(spark)
         split = docs.select(
             F.col(id_col).alias("id"),
             self.words(text_or_empty(text_col)).alias("words"),
             row_bytes(text_col).alias("bytes"),
         )
-        workspace = Workspace(docs.sparkSession)
-        blocks = workspace.store_bucketed(_blocks(split, block_bytes), "block")
-        slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        with Workspace(docs.sparkSession) as passing:
-            word_table = passing.store(self._encode_words(slots.select("word").distinct()))
-            filled = workspace.store(slots.join(word_table, "word").drop("word"))
+        blocks = Workspace(spark).store_bucketed(_blocks(split, block_bytes), "block")
+        shards = shards_for(blocks.groupBy().sum("bytes").first()[0])
+        merger = spark.sparkContext.broadcast(_Merger(self._definition, self._added))
+
+        def send_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+                yield mail(row["block"], _words_by_shard(row["words"], shards))
 
+        word_table = blocks.select("block", "words").mapInArrow(send_words, MAIL).groupBy("receiver")
+        word_ids = word_table.applyInArrow(lambda got: _encode_shard(got, merger.value), MAIL)
         schema = StructType().add("id", split.schema["id"].dataType)
         return (
-            blocks.drop("words")
+            blocks.select("block", "ids", "positions")
             .groupBy("block")
-            .cogroup(filled.groupBy("block"))
-            .applyInArrow(_fill_positions, schema.add("token_ids", ArrayType(IntegerType())))
+            .cogroup(word_ids.groupBy("receiver"))
+            .applyInArrow(_join_positions, schema.add("token_ids", ArrayType(IntegerType())))
             .withColumnRenamed("id", id_col)
         )
 
     def decode(
-        self,
-        encoded: DataFrame,
-        ids_col: str = "token_ids",
-        text_col: str = "text",
-        keep_ids: bool = True,
+        self, encoded: DataFrame, ids_col: str = "token_ids", text_col: str = "text"
     ) -> DataFrame:
         """Add or replace ``text_col`` with the text that each row's ids spell; empty for null.
 
-        Null and unknown ids are passed over, and bytes that are no UTF-8 become U+FFFD. The pieces
-        are broadcast, so the ids stay in their task and in their order, and nothing is shuffled.
+        Null and unknown ids are passed over, and bytes that are no UTF-8 become U+FFFD. The table
+        of pieces is broadcast and joined to each batch of ids, so nothing is shuffled.
         """
         ship_package(encoded.sparkSession)
-        ids = F.coalesce(F.col(ids_col), F.array()).alias("token_id")
-        # A row travels with its first id only, which also marks where its pieces begin.
-        row = F.struct("*").withField(text_col, F.lit(""))
-        tokens = encoded.select(ids, F.array(row if keep_ids else row.dropFields(ids_col)).alias("row"))
-        tokens = tokens.select(F.inline(F.arrays_zip("token_id", "row")))
-        pieces = tokens.join(F.broadcast(self.pieces(encoded.sparkSession)), "token_id", "left")
-        schema = StructType().add("row", tokens.schema["row"].dataType).add("text", "string")
-        texts = pieces.select("row", "piece").mapInArrow(_concatenate, schema)
-        decoded = F.col("row").withField(text_col, F.col("text"))
-        return texts.select(decoded.alias("row")).select("row.*")
+        pieces = encoded.sparkSession.sparkContext.broadcast(self.pieces())
+
+        @F.arrow_udf("string")
+        def spell(ids: pa.Array) -> pa.Array:
+            texts = [text for part in in_slices(ids) for text in _join_pieces(part, pieces.value)]
+            return pa.array(texts, pa.string())
+
+        return encoded.withColumn(text_col, spell(ids_col))
 
     def words(self, text: Column) -> Column:
         """The text cut into added tokens and the words within which pieces merge."""
@@ -136,32 +137,32 @@ class ByteBpe:
         )
         return F.when(text.rlike(added), F.flatten(runs)).otherwise(split(text))
 
-    def pieces(self, spark: SparkSession) -> DataFrame:
+    def pieces(self) -> pa.RecordBatch:
         """Each ``token_id`` with the bytes of its ``piece``."""
-        hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        to_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
+        to_bytes = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
         pieces = {
             token_id: piece.translate(to_bytes).encode("latin-1")
-            for piece, token_id in self._parts["model"]["vocab"].items()
+            for piece, token_id in self._vocabulary.items()
             if piece not in self._added
         } | {token_id: content.encode() for content, token_id in self._added.items()}
-        table = {"token_id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}
-        return spark.createDataFrame(pa.table(table))
+        ids = pa.array(list(pieces), pa.int32())
+        return pa.record_batch({"token_id": ids, "piece": list(pieces.values())})
+
 
-    def _encode_words(self, words: DataFrame) -> DataFrame:
-        definition = words.sparkSession.sparkContext.broadcast(self._definition)
+class _Merger:
+    """Applies the tokenizer's merges to single words. They are loaded where they are first used."""
+
+    def __init__(self, definition: str, added: dict[str, int]):
+        self._definition = definition
+        self._added = {content.encode(): [token_id] for content, token_id in added.items()}
 
-        @F.arrow_udf("array<int>")
-        def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merger = Tokenizer.from_str(definition.value)
-            merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-            merger.no_truncation()
-            merger.no_padding()
-            for batch in batches:
-                ids = [merger.encode(w, add_special_tokens=False).ids for w in batch.to_pylist()]
-                yield pa.array(ids, pa.list_(pa.int32()))
+    def ids(self, word: bytes) -> list[int]:
+        spelled = word.decode("latin-1").translate(_STAND_INS)
+        return self._added.get(word) or [token.id for token in self._model.tokenize(spelled)]
 
-        return words.withColumn("token_ids", merge("word"))
+    @cached_property
+    def _model(self) -> models.BPE:
+        return Tokenizer.from_str(self._definition).model
 
 
 @cache
@@ -183,20 +184,22 @@ def _word_pattern() -> str:
         return rf"\p{{{category}}}[\p{{Cn}}&&[{ranges}]]"
 
     letter, number, space = like("a", "L"), like("1", "N"), r"\p{IsWhite_Space}"
+    # The first two alternatives only find ASCII words and punctuation sooner than the rest would.
     return (
+        r" ?[a-zA-Z]++(?=[\x00-\x7F])|[.,](?= )|"
         rf"'(?:s|t|re|ve|m|ll|d)| ?(?:[{letter}]+|[{number}]+|[^{space}{letter}{number}]+)"
         rf"|{space}+(?![^{space}])|{space}+"
     )
 
 
 def _blocks(split: DataFrame, block_bytes: int) -> DataFrame:
-    """Per ``block``: its documents' ``ids``, distinct ``words``, and their ``positions``."""
+    """Per ``block``: its documents' ``ids`` and ``bytes``, its ``words``, and their ``positions``."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_block, regroup(batches, "bytes", block_bytes))
 
-    schema = StructType().add("ids", ArrayType(split.schema["id"].dataType))
-    schema = schema.add("words", ArrayType(StringType())).add("positions", "binary")
+    schema = StructType().add("ids", ArrayType(split.schema["id"].dataType)).add("bytes", "long")
+    schema = schema.add("words", "binary").add("positions", "binary")
     return split.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
@@ -211,38 +214,58 @@ def _block(rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "ids": as_cell(rows["id"].combine_chunks()),
-            "words": as_cell(coded.dictionary.take(order)),
+            "bytes": [pc.sum(rows["bytes"]).as_py()],
+            "words": [pack(*_as_numbers(coded.dictionary.take(order)))],
             "positions": [pack(slots, pc.list_value_length(split).to_numpy())],
         }
     )
 
 
-def _fill_positions(block: pa.Table, filled: pa.Table) -> pa.Table:
+def _as_numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, and the length of each."""
+    joined = pc.binary_join(as_cell(words.cast(pa.binary())), b"")[0].as_py()
+    return np.frombuffer(joined, np.uint8), pc.binary_length(words).to_numpy()
+
+
+def _words_by_shard(parcel: bytes, shards: int) -> Iterator[tuple[int, bytes]]:
+    """For each shard of the word table, a parcel of its words in this block and their slots."""
+    letters, lengths = unpack(parcel)
+    words = as_blobs(letters.astype(np.uint8), lengths)
+    hashes = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
+    owners = np.fromiter(hashes, np.int64) % shards
+    order = np.argsort(owners, kind="stable")
+    for slots in np.split(order, np.flatnonzero(np.diff(owners[order], prepend=-1)))[1:]:
+        yield int(owners[slots[0]]), pack(slots, *_as_numbers(words.take(slots)))
+
+
+def _encode_shard(received: pa.Table, merger: _Merger) -> pa.Table:
+    """Encode each distinct word of a shard once, and return its ids to every slot that has it."""
+    inbox = Inbox(received, 3)
+    slots, letters, lengths = inbox.columns
+    words = as_blobs(letters.astype(np.uint8), lengths).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(list(map(merger.ids, distinct)), pa.list_(pa.int32())).take(words.indices)
+
+    def answer(part: slice) -> bytes:
+        return pack(slots[part], ids[part].flatten().to_numpy(), ids[part].value_lengths().to_numpy())
+
+    shard = received["receiver"][0].as_py()
+    return pa.table(mail(shard, ((block, answer(part)) for block, part in inbox.parts())))
+
+
+def _join_positions(block: pa.Table, received: pa.Table) -> pa.Table:
     """The documents of a block, with the ids of the word that stands at each position."""
-    slots, lengths = unpack(block["positions"][0].as_py())
-    of_words = filled.sort_by("slot")["token_ids"].combine_chunks().take(slots)
-    counts = np.diff(of_words.offsets.to_numpy()[offsets_of(lengths)])
-    ids = block["ids"].combine_chunks().flatten()
-    return pa.table({"id": ids, "token_ids": as_lists(of_words.flatten(), counts)})
-
-
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each ``row`` up to the next, which may lie in a later batch."""
-
-    def finished(rows: pa.Array, spelled: list[bytearray]) -> pa.RecordBatch:
-        texts = [content.decode(errors="replace") for content in spelled]
-        return pa.record_batch({"row": rows, "text": pa.array(texts, pa.string())})
-
-    open_row, spelled = [], [bytearray()]
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
-        runs = as_lists(batch["piece"].fill_null(b""), np.diff([0, *starts, len(batch)]))
-        continued, *begun = pc.binary_join(runs, b"").to_pylist()
-        spelled[-1] += continued
-        if begun:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(starts)])
-            spelled = [*spelled[: len(open_row)], *map(bytearray, begun)]
-            yield finished(rows[:-1], spelled[:-1])
-            open_row, spelled = [rows[-1:]], spelled[-1:]
-    if open_row:
-        yield finished(open_row[0], spelled)
+    slots, ids, lengths = Inbox(received, 3).columns
+    of_slots = as_lists(ids.astype(np.int32), lengths).take(np.argsort(slots))
+    positions, words_per_text = unpack(block["positions"][0].as_py())
+    of_positions = of_slots.take(positions)
+    ids_per_text = np.diff(of_positions.offsets.to_numpy()[offsets_of(words_per_text)])
+    token_ids = as_lists(of_positions.flatten(), ids_per_text)
+    return pa.table({"id": block["ids"].combine_chunks().flatten(), "token_ids": token_ids})
+
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> list[str]:
+    matches = pc.index_in(ids.flatten(), pieces["token_id"])
+    found = pieces["piece"].take(matches).fill_null(b"")
+    spelled = pc.binary_join(as_lists(found, ids.value_lengths().fill_null(0).to_numpy()), b"")
+    return [content.decode(errors="replace") for content in spelled.to_pylist()]

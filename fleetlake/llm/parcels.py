@@ -90,11 +90,14 @@ class Inbox:
         """For each value of one column, where the values of its sender begin in another."""
         return np.repeat(offsets_of(self._lengths[in_column])[:-1], self._lengths[for_column])
 
+    def parts(self) -> Iterator[tuple[int, slice]]:
+        """Each sender, and its slice of the first column."""
+        offsets = offsets_of(self._lengths[0])
+        return zip(self._senders, map(slice, offsets, offsets[1:]))
+
     def reply(self, sender: int, *answers: np.ndarray) -> pa.RecordBatch:
         """Mail everyone their part of ``answers``, which line up with the first column."""
-        offsets = offsets_of(self._lengths[0])
-        parts = zip(self._senders, offsets, offsets[1:])
-        return mail(sender, ((to, pack(*(a[lo:hi] for a in answers))) for to, lo, hi in parts))
+        return mail(sender, ((to, pack(*(a[part] for a in answers))) for to, part in self.parts()))
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

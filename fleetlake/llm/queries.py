@@ -46,7 +46,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they spell."""
     docs = read_table(spark, data_dir, "documents")
-    return stages.round_trip(docs, tokenizer_dir, keep_ids=False)
+    return stages.round_trip(docs, tokenizer_dir).drop("token_ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
