@@ -10,7 +10,7 @@ from fleetlake.ingest.batches import decode_once, store_batches
 from fleetlake.ingest.wire import is_valid
 from fleetlake.operators.joins import range_join
 from fleetlake.operators.narrowing import narrow_to_keys
-from fleetlake.session import materialize_measured
+from fleetlake.session import materialize
 from fleetlake.sources.raw_zone import RawZone
 
 # How long the dead-letter queue keeps a notice.
@@ -28,10 +28,8 @@ def redrive(raw: RawZone, notices: DataFrame, records: DataFrame, as_of: datetim
     retained = notices.where(F.col("failed_at") >= instant(as_of - NOTICE_RETENTION))
     ranges = retained.select(*_RANGE).distinct()
     positions = records.select("shard_id", "sequence_no")
-    covered, found = materialize_measured(
-        range_join(positions, ranges, ["shard_id"], "sequence_no", *_RANGE[1:]), rows=F.count("*")
-    )
-    candidates = narrow_to_keys(records, covered, found["rows"], "sequence_no")
+    covered = materialize(range_join(positions, ranges, ["shard_id"], "sequence_no", *_RANGE[1:]))
+    candidates = narrow_to_keys(records, covered, "sequence_no")
     decoded = decode_once(candidates.join(covered, "sequence_no", "left_semi"))
     store_batches(raw, decoded, maybe_stored=True)
 

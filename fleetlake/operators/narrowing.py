@@ -1,24 +1,44 @@
-"""Save a shuffle where a side has been counted and is small; otherwise change nothing."""
+"""Keep rows out of a shuffle by a Bloom filter of the keys that they could meet there.
 
-from pyspark.sql import DataFrame, SparkSession
+The filter has a fixed greatest size, so it can be broadcast without counting anything first. With
+too many keys it merely lets more rows through.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS_SETTING = "spark.fleetlake.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
+# A key sets four bits of one 64-bit word. Which ones is read from its hash at these places.
+_BIT_CHOICES = (40, 46, 52, 58)
+
 
 def fits_broadcast(spark: SparkSession, keys: int) -> bool:
     """Whether that many rows of a few bytes each may be sent to every executor."""
-    return keys <= int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    return keys <= _max_broadcast_keys(spark)
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Keep every row whose ``key`` occurs in ``wanted``, and perhaps some others."""
+    return split_by_keys(rows, wanted, *key)[0]
+
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``wanted``, and those whose key surely does not."""
+    words = _max_broadcast_keys(rows.sparkSession)
+    if not words:
+        return rows, rows.limit(0)
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in _BIT_CHOICES)
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(hashed, F.lit(words))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return tuple(rows.join(F.broadcast(bloom), passes, how) for how in ("left_semi", "left_anti"))
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_rows: int, *key: str) -> DataFrame:
-    """Keep every row whose ``key`` occurs in ``wanted``, and perhaps others.
 
-    If ``wanted_rows`` are few enough, eight-byte hashes of their keys are broadcast and filter
-    ``rows`` during the scan. Otherwise all rows are kept, so this only ever saves work.
-    """
-    if not fits_broadcast(rows.sparkSession, wanted_rows):
-        return rows
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+def _max_broadcast_keys(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))

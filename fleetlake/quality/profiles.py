@@ -13,7 +13,6 @@ from fleetlake.operators.narrowing import narrow_to_keys
 from fleetlake.operators.quantiles import with_quantile_marks
 from fleetlake.operators.running import last_before, max_before, with_running
 from fleetlake.schemas import EVENT_COLUMNS
-from fleetlake.session import materialize_measured
 from fleetlake.warehouse.staging import is_future
 
 # A row that lands more than this after its event time counts as late.
@@ -76,11 +75,9 @@ def stream_profile(decoded: DataFrame) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The event ids whose copies disagree, with the names of the columns in which they do."""
     rows = raw.where(F.col("event_id").isNotNull())
-    repeated, found = materialize_measured(
-        rows.groupBy("event_id").count().where(F.col("count") > 1), ids=F.count("*")
-    )
+    repeated = rows.groupBy("event_id").count().where(F.col("count") > 1)
     versions = (
-        narrow_to_keys(rows, repeated, found["ids"], "event_id")
+        narrow_to_keys(rows, repeated, "event_id")
         .groupBy(*EVENT_COLUMNS)
         .agg(F.count("*").alias("copies"))
     )

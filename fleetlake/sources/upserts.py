@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake.operators.narrowing import split_by_keys
 from fleetlake.operators.picks import least_per_key
 from fleetlake.sources import catalog
 from fleetlake.sources.tables import Zone, read_version, with_write_column
@@ -33,9 +34,14 @@ class UpsertTable:
         return VersionLog(self.zone.spark, self.zone.folder(self.name))
 
     def read(self) -> DataFrame:
+        """The settled rows. Of the first, largest write only keys written again are shuffled."""
         version = self._latest()
-        rows = self._rows(version)
-        return least_per_key(rows, [self.key], self.order) if len(version.folders) > 1 else rows
+        first = self._rows(replace(version, folders=version.folders[:1]))
+        if len(version.folders) < 2:
+            return first
+        later = self._rows(replace(version, folders=version.folders[1:]))
+        contested, settled = split_by_keys(first, later, self.key)
+        return settled.unionByName(least_per_key(contested.union(later), [self.key], self.order))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows. Of a key's rows the least wins, comparing the columns of ``order`` in turn."""
@@ -68,14 +74,17 @@ class UpsertTable:
         catalog.set_partitions(zone.spark, zone.full_name(writes), folders)
         columns = ", ".join(map(catalog.quoted_name, self.schema.names))
         order = ", ".join(map(catalog.quoted_name, self.order))
+        key, first = catalog.quoted_name(self.key), catalog.partition_value(version.folders[0])
+        rows = zone.full_name(writes)
+        later_keys = f"(SELECT {key} FROM {rows} WHERE {WRITE_COLUMN} <> '{first}')"
         zone.spark.sql(
             f"""
-            CREATE VIEW IF NOT EXISTS {zone.full_name(self.name)} AS
+            CREATE OR REPLACE VIEW {zone.full_name(self.name)} AS
+            SELECT {columns} FROM {rows} LEFT ANTI JOIN {later_keys} USING ({key})
+            UNION ALL
             SELECT {columns} FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {catalog.quoted_name(self.key)} ORDER BY {order}
-                ) AS _rank
-                FROM {zone.full_name(writes)}
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank
+                FROM {rows} LEFT SEMI JOIN {later_keys} USING ({key})
             ) WHERE _rank = 1
             """
         )

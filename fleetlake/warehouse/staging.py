@@ -21,8 +21,6 @@ FUTURE_TOLERANCE = HOUR
 # Of an event's copies the least is kept, comparing these columns in turn.
 COPY_ORDER = ("event_ts", *(name for name in STAGING_COLUMNS[1:] if name != "event_ts"))
 
-_MAX_NARROWED_SHARE = 0.25
-
 
 def is_future(as_of: datetime) -> Column:
     return F.col("timestamp") > instant(as_of + FUTURE_TOLERANCE)
@@ -62,7 +60,8 @@ def clean_events(
     # An unwanted copy can still beat a wanted one, but the tested columns settle that.
     wanted = reduce(and_, conditions.values())
     untested = deciding[len(_copy_order_through(*conditions)) :]
-    contenders = _ids_with_a_match(copies, raw, wanted).withColumns(
+    matching = raw.withColumnRenamed("timestamp", "event_ts").where(wanted)
+    contenders = narrow_to_keys(copies, matching, "event_id").withColumns(
         {name: F.when(wanted, F.col(name)) for name in untested}
     )
     return least_per_key(contenders, ["event_id"], deciding).where(wanted).select(*returned)
@@ -93,12 +92,3 @@ def extract_errors(
 
 def _copy_order_through(*columns: str) -> tuple[str, ...]:
     return COPY_ORDER[: max(map(COPY_ORDER.index, columns)) + 1]
-
-
-def _ids_with_a_match(copies: DataFrame, raw: DataFrame, wanted: Column) -> DataFrame:
-    """Drop the events without any ``wanted`` copy, provided that these are the great majority."""
-    rows = raw.withColumnRenamed("timestamp", "event_ts")
-    total, matching = rows.agg(F.count("*"), F.count_if(wanted)).first()
-    if matching > total * _MAX_NARROWED_SHARE:
-        return copies
-    return narrow_to_keys(copies, rows.where(wanted), matching, "event_id")

@@ -10,7 +10,7 @@ from fleetlake.ingest.wire import decode_records
 from fleetlake.metrics import panels, queries
 from fleetlake.metrics.fleet import StarFleet
 from fleetlake.operators.joins import join_summary
-from fleetlake.operators.narrowing import MAX_BROADCAST_KEYS_SETTING
+from fleetlake.operators.narrowing import MAX_BROADCAST_KEYS_SETTING, split_by_keys
 from fleetlake.plans.hourly import rebuild_tables
 from fleetlake.session import default_settings
 from fleetlake.sources.extract import read_table
@@ -76,3 +76,22 @@ def test_a_hot_key_is_joined_to_its_own_summary_by_several_tasks(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         placed = rows_of(joined, "id", "key", "count", F.spark_partition_id())
     assert len({task for _, key, count, task in placed if (key, count) == (0, 10_000)}) > 3
+
+
+def test_planning_a_panel_starts_no_job(spark, data_dir):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "only plans")
+    try:
+        for query in (queries.error_rate_by_device, queries.top_error_codes, queries.recent_errors):
+            query(spark, data_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_a_key_filter_of_fixed_size_keeps_every_wanted_row_and_few_others(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    with default_settings(spark, {MAX_BROADCAST_KEYS_SETTING: "200"}):
+        perhaps, surely_not = split_by_keys(rows, wanted, "id")
+    assert perhaps.where("id % 100 = 0").count() == 1000
+    assert 100_000 - surely_not.count() == perhaps.count() < 3000
