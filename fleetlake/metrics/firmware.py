@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import error_rate, event_totals, is_error
-from fleetlake.functions.times import DAY, past_days, shifted, utc_date
+from fleetlake.functions.times import DAY, HOUR, floor_time, past_days, shifted, utc_date
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.picks import greatest_per_key
 from fleetlake.operators.running import last_before, sum_before, with_running
 from fleetlake.operators.shares import with_totals
 from fleetlake.session import materialize_measured
+from fleetlake.sources.workspace import Workspace
+
+_DEVICE_HOUR = ["device_id", "hour"]
 
 
 def errors_at_event_time(events: DataFrame) -> DataFrame:
@@ -57,30 +61,30 @@ def change_impact(events: DataFrame, window: timedelta = DAY) -> DataFrame:
 
     Events are not paired with changes, which would be quadratic for a device that keeps changing.
     Each change reads its device's running counts at three times, and a window is the difference.
+    The counts run over hourly totals, and over single events only in the hours of those times.
     """
-    ordered = with_running(
-        events.select("device_id", "event_ts", "event_id", "firmware_version", "event_type"),
-        ["device_id"],
-        ["event_ts", "event_id"],
-        from_version=last_before(F.col("firmware_version")),
-    )
+    workspace, hour = Workspace(events.sparkSession), floor_time("event_ts", HOUR).alias("hour")
+    details = ("event_ts", "event_id", "firmware_version", "event_type")
+    events = events.select("device_id", hour, *details)
+    hours = workspace.store(events.groupBy(*_DEVICE_HOUR, "firmware_version").agg(*event_totals()))
     edges = F.array(*(shifted("event_ts", step * window) for step in (-1, 0, 1)))
     # Lets the rows of a device whose clock is stuck on one instant be cut into slices too.
     tie_break = F.xxhash64("event_id").alias("tie_break")
-    probes = ordered.where(F.col("firmware_version") != F.col("from_version")).select(
+    change = ("device_id", "from_version", "to_version", tie_break)
+    changes = _version_changes(events, hours, workspace)
+    probes = workspace.store(changes.select(*change, F.posexplode(edges).alias("edge", "at")))
+    probed = probes.select("device_id", floor_time("at", HOUR).alias("hour")).distinct()
+    whole_hours = hours.join(probed, _DEVICE_HOUR, "left_anti").select(
         "device_id",
-        "from_version",
-        F.col("firmware_version").alias("to_version"),
-        F.posexplode(edges).alias("edge", "at"),
-        tie_break,
+        F.col("hour").alias("at"),
+        F.col("total_events").alias("event"),
+        F.col("error_count").alias("error"),
+        F.lit(0).alias("tie_break"),
     )
-    tallies = ordered.select(
-        "device_id",
-        F.col("event_ts").alias("at"),
-        F.lit(1).alias("event"),
-        is_error().cast("int").alias("error"),
-        tie_break,
+    single_events = join_summary(events, probed, _DEVICE_HOUR, "left_semi").select(
+        "device_id", "event_ts", F.lit(1), is_error().cast("int"), tie_break
     )
+    tallies = whole_hours.union(single_events)
     # A probe has no ``event``, so it sorts ahead of the events at its own time.
     counted = with_running(
         tallies.unionByName(probes, allowMissingColumns=True),
@@ -105,3 +109,24 @@ def change_impact(events: DataFrame, window: timedelta = DAY) -> DataFrame:
         .withColumn("rate_before", F.try_divide("errors_before", "events_before"))
         .withColumn("rate_after", F.try_divide("errors_after", "events_after"))
     )
+
+
+def _version_changes(events: DataFrame, hours: DataFrame, workspace: Workspace) -> DataFrame:
+    """The events whose ``to_version`` differs from the ``from_version`` of the event before.
+
+    An hour that has the same single version as the hours on either side of it is not looked into.
+    """
+    version = F.col("firmware_version")
+    spans = hours.groupBy(*_DEVICE_HOUR).agg(
+        F.min(version).alias("low"), F.max(version).alias("high")
+    )
+    around = Window.partitionBy("device_id").orderBy("hour").rowsBetween(-1, 1)
+    varies = F.min("low").over(around) != F.max("high").over(around)
+    unsettled = workspace.store(spans.withColumn("varies", varies).where("varies"))
+    ordered = with_running(
+        events.join(unsettled, _DEVICE_HOUR, "left_semi"),
+        ["device_id"],
+        ["event_ts", "event_id"],
+        from_version=last_before(version),
+    )
+    return ordered.where(version != F.col("from_version")).withColumn("to_version", version)

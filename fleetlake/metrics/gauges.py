@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.events import gauge_readings, hour_bucket, with_gauges
 from fleetlake.functions.times import DAY, micros, micros_between, slot_number
-from fleetlake.operators.joins import asof_join
+from fleetlake.operators.joins import asof_join, join_summary
 from fleetlake.operators.narrowing import narrow_to_keys
-from fleetlake.session import materialize_measured
+from fleetlake.sources.workspace import Workspace
 
 # A reading older than this says nothing about an error.
 MAX_READING_AGE = timedelta(minutes=30)
@@ -33,14 +33,13 @@ def readings_before_errors(
     errors: DataFrame, events: DataFrame, max_age: timedelta = MAX_READING_AGE
 ) -> DataFrame:
     """Each error with the CPU and memory of its device's last event that reported both."""
-    errors, counted = materialize_measured(
-        errors.select("event_id", "device_id", "event_ts", "error_code"), errors=F.count("*")
-    )
+    errors = errors.select("event_id", "device_id", "event_ts", "error_code")
+    errors = Workspace(errors.sparkSession).store(errors)
     # Only events in an error's own slot of time or the one before can match, so others go unparsed.
-    slot = slot_number("event_ts", max_age)
-    searched = errors.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    slotted = events.withColumn("slot", slot)
-    nearby = narrow_to_keys(slotted, searched, 2 * counted["errors"], "device_id", "slot")
+    slot, place = slot_number("event_ts", max_age), ["device_id", "slot"]
+    searched = errors.select("device_id", F.explode(F.array(slot - 1, slot)).alias("slot"))
+    slotted = narrow_to_keys(events.withColumn("slot", slot), searched, *place)
+    nearby = join_summary(slotted, searched.distinct(), place, "left_semi")
     readings = with_gauges(nearby, "cpu_pct", "mem_pct").dropna(subset=["cpu_pct", "mem_pct"])
     matched = asof_join(
         errors,

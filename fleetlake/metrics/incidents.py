@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import is_critical
-from fleetlake.functions.times import epoch_micros, floor_time
+from fleetlake.functions.times import HOUR, floor_time, slot_number
 from fleetlake.operators.episodes import episodes
-from fleetlake.operators.joins import asof_join
+from fleetlake.operators.joins import join_summary
+from fleetlake.sources.workspace import Workspace
 
 # Errors of a device that lie at most this far apart belong to one incident.
 INCIDENT_GAP = timedelta(minutes=5)
@@ -30,23 +31,39 @@ def incidents(errors: DataFrame, normal: DataFrame, gap: timedelta = INCIDENT_GA
         }
     )
     measures = {"error_count": F.sum, "critical_count": F.sum, "first": F.min}
-    # With time reversed, the latest event before an incident's end is the first one after it.
-    recovered = asof_join(
-        episodes(measured, ["device_id"], "event_ts", gap, measures),
-        normal.select("device_id", "event_ts"),
-        ["device_id"],
-        -epoch_micros("ended_at"),
-        -epoch_micros("event_ts"),
-        inclusive=False,
+    found = episodes(measured, ["device_id"], "event_ts", gap, measures)
+    found = Workspace(errors.sparkSession).store(found)
+    timeline = found.unionByName(_possible_recoveries(found, normal), allowMissingColumns=True)
+    # Going back in time, an incident comes ahead of a normal event at its very end.
+    later = (
+        Window.partitionBy("device_id")
+        .orderBy(F.coalesce("ended_at", "normal_at").desc(), "normal_at")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return recovered.select(
+    recovered = timeline.withColumn("recovered_at", F.min("normal_at").over(later))
+    return recovered.where(F.col("ended_at").isNotNull()).select(
         "device_id",
         "started_at",
         "ended_at",
         "error_count",
         "critical_count",
         F.col("first.error_code").alias("first_error_code"),
-        F.col("match.event_ts").alias("recovered_at"),
+        "recovered_at",
+    )
+
+
+def _possible_recoveries(found: DataFrame, normal: DataFrame) -> DataFrame:
+    """Of a device's normal events in each hour, the first, and the first after each incident."""
+    ends = found.groupBy("device_id", slot_number("ended_at", HOUR).alias("hour")).agg(
+        F.collect_list("ended_at").alias("ends")
+    )
+    hourly = normal.select("device_id", "event_ts", slot_number("event_ts", HOUR).alias("hour"))
+    passed = F.size(F.filter("ends", lambda end: end < F.col("event_ts")))
+    return (
+        join_summary(hourly, ends, ["device_id", "hour"], "left")
+        .groupBy("device_id", "hour", passed)
+        .agg(F.min("event_ts").alias("normal_at"))
+        .select("device_id", "normal_at")
     )
 
 

@@ -21,6 +21,7 @@ from fleetlake.metrics.fleet import RawFleet
 from fleetlake.sources.extract import AS_OF, read_table
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Table
+from fleetlake.sources.workspace import Workspace
 from fleetlake.warehouse.dimensions import TRACKED
 from fleetlake.warehouse.staging import clean_events, extract_errors, extract_events
 
@@ -115,9 +116,10 @@ def device_availability(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def error_incidents(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each device's runs of errors, and when it reported normally again."""
     raw = read_table(spark, data_dir, "raw_events")
+    events = clean_events(raw, as_of, "device_id", "event_type")
     return incidents.incidents(
         clean_events(raw, as_of, "device_id", "severity", "error_code", event_types=["error"]),
-        clean_events(raw, as_of, "device_id", event_types=incidents.NORMAL_TYPES),
+        events.where(events.event_type.isin(*incidents.NORMAL_TYPES)),
     )
 
 
@@ -194,7 +196,7 @@ def firmware_change_impact(
 ) -> DataFrame:
     """Error rates in the 24 hours before and after each kind of firmware change."""
     events = extract_events(spark, data_dir, as_of, "device_id", "event_type", "firmware_version")
-    return firmware.change_impact(events)
+    return firmware.change_impact(Workspace(spark).store(events))
 
 
 def metric_hourly_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import is_error, summed
-from fleetlake.functions.times import DATE_COLUMN, utc_date
-from fleetlake.operators.joins import asof_join, join_summary, winning_periods
+from fleetlake.functions.times import DATE_COLUMN, epoch_micros, utc_date
+from fleetlake.operators.joins import winning_periods
+from fleetlake.sources.workspace import Workspace
 from fleetlake.warehouse.dimensions import TRACKED
 
-# While no device has more versions than this, each event simply searches those of its device.
-MAX_LISTED_VERSIONS = 64
+# Time is cut into this many eras with about equally many changes of devices.
+ERAS = 16
 
 
 def event_facts(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -29,14 +30,36 @@ def error_facts(events: DataFrame, devices: DataFrame) -> DataFrame:
 def point_in_time_facts(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Clean events keyed to the device version that was valid when they happened, if any.
 
-    Where versions overlap, the one opened last wins, then the one with the greatest key.
+    Where versions overlap, the one opened last wins, then the one with the greatest key. They are
+    first flattened into periods that do not overlap, and an event meets only those periods of its
+    device that touch its own era.
     """
     events = events.select("event_id", "device_id", "event_ts", "event_type")
-    periods = devices.select("device_id", "valid_from", "device_sk", *TRACKED, "valid_to")
-    longest = periods.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
-    look_up = _valid_in_list if longest <= MAX_LISTED_VERSIONS else _valid_on_timeline
-    version = [f"version.{name}" for name in ("device_sk", *TRACKED)]
-    return look_up(events, periods).select(*events.columns, *version)
+    versions = devices.select("device_id", "valid_from", "device_sk", *TRACKED, "valid_to")
+    changes, found = Workspace(events.sparkSession).store_measured(
+        winning_periods(versions, ["device_id"], "valid_from", "valid_to"),
+        cuts=F.percentile_approx(epoch_micros("changed_at"), [n / ERAS for n in range(1, ERAS)]),
+    )
+    cuts = set(found["cuts"] or [])
+
+    def era(time: str) -> Column:
+        return sum(((epoch_micros(time) >= cut).cast("int") for cut in cuts), F.lit(0))
+
+    ends = changes.select(
+        "device_id", (F.col("change_no") - 1).alias("change_no"), F.col("changed_at").alias("until")
+    )
+    touched = F.sequence(era("changed_at"), F.coalesce(era("until"), F.lit(len(cuts))))
+    periods = (
+        changes.where(F.col("winner").isNotNull())
+        .join(ends, ["device_id", "change_no"], "left")
+        .select(F.col("device_id").alias("of"), "changed_at", "until", "winner", F.explode(touched))
+        .withColumnRenamed("col", "era")
+    )
+    at, until = F.col("event_ts"), F.col("until")
+    holds = (F.col("changed_at") <= at) & (until.isNull() | (at < until))
+    meets = (F.col("device_id") == F.col("of")) & (era("event_ts") == F.col("era"))
+    version = [f"winner.{name}" for name in ("device_sk", *TRACKED)]
+    return events.join(periods, meets & holds, "left").select(*events.columns, *version)
 
 
 def daily_facility_totals(events: DataFrame, errors: DataFrame, devices: DataFrame) -> DataFrame:
@@ -58,26 +81,6 @@ def daily_facility_totals(events: DataFrame, errors: DataFrame, devices: DataFra
     )
 
 
-def _valid_in_list(events: DataFrame, periods: DataFrame) -> DataFrame:
-    histories = periods.groupBy("device_id").agg(
-        F.collect_list(F.struct(*periods.columns[1:])).alias("history")
-    )
-
-    def is_valid(period: Column) -> Column:
-        at = F.col("event_ts")
-        return (period.valid_from <= at) & (period.valid_to.isNull() | (at < period.valid_to))
-
-    joined = join_summary(events, histories, ["device_id"], "left")
-    return joined.withColumn("version", F.array_max(F.filter("history", is_valid)))
-
-
-def _valid_on_timeline(events: DataFrame, periods: DataFrame) -> DataFrame:
-    changes = winning_periods(periods, ["device_id"], "valid_from", "valid_to")
-    times = F.col("event_ts"), F.col("changed_at")
-    matched = asof_join(events, changes, ["device_id"], *times, inclusive=True)
-    return matched.withColumn("version", F.col("match.winner"))
-
-
 def _keyed(events: DataFrame, devices: DataFrame, *details: str) -> DataFrame:
     current = devices.where("is_current").select("device_id", "device_sk")
     return events.join(current, "device_id").select(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.times import DATE_COLUMN, DAY, HOUR
 from fleetlake.plans.device_merge import replay_daily_merges, update_devices
-from fleetlake.session import materialize
 from fleetlake.sources.extract import AS_OF, read_table
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Table
+from fleetlake.sources.workspace import Workspace
 from fleetlake.warehouse import dimensions, facts
 from fleetlake.warehouse.dimensions import TRACKED
-from fleetlake.warehouse.staging import extract_errors, extract_events
+from fleetlake.warehouse.staging import extract_events
 
 
 def stg_events_clean(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -72,18 +72,16 @@ def device_history_rebuild(
 
 def fct_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build and store the event facts, keyed to the merged dimension."""
-    lake, details = Lake.scratch(spark), ("event_type", "severity", "metrics_json")
-    events = materialize(extract_events(spark, data_dir, as_of, "device_id", *TRACKED, *details))
-    devices = update_devices(_saved_devices(lake, data_dir), events, as_of, keep_absent=False)
-    return lake.curated.fct_events.replace(facts.event_facts(events, devices)).drop(DATE_COLUMN)
+    lake = Lake.scratch(spark)
+    staged = _events_and_devices(lake, data_dir, as_of, "severity", "metrics_json")
+    return lake.curated.fct_events.replace(facts.event_facts(*staged)).drop(DATE_COLUMN)
 
 
 def fct_errors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build and store the error facts, keyed to the merged dimension."""
-    columns = ("device_id", "event_type", "error_code", "message")
-    errors = extract_errors(spark, data_dir, as_of, *columns)
-    keyed = facts.error_facts(errors, dim_devices_scd2(spark, data_dir, as_of))
-    return Lake.scratch(spark).curated.fct_errors.replace(keyed).drop(DATE_COLUMN)
+    lake = Lake.scratch(spark)
+    staged = _events_and_devices(lake, data_dir, as_of, "error_code", "message")
+    return lake.curated.fct_errors.replace(facts.error_facts(*staged)).drop(DATE_COLUMN)
 
 
 def fct_events_point_in_time(
@@ -97,3 +95,12 @@ def fct_events_point_in_time(
 def _saved_devices(lake: Lake, data_dir: str) -> Table:
     lake.curated.dim_devices.replace(read_table(lake.spark, data_dir, "prior_dim_devices"))
     return lake.curated.dim_devices
+
+
+def _events_and_devices(
+    lake: Lake, data_dir: str, as_of: datetime, *details: str
+) -> tuple[DataFrame, DataFrame]:
+    """Clean the events once into Parquet, and merge the few columns it needs into the dimension."""
+    columns = ("device_id", "event_type", *TRACKED, *details)
+    events = Workspace(lake.spark).store(extract_events(lake.spark, data_dir, as_of, *columns))
+    return events, update_devices(_saved_devices(lake, data_dir), events, as_of, keep_absent=False)

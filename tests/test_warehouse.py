@@ -99,10 +99,10 @@ def test_facts_carry_the_current_key_however_old_the_event(spark):
     assert rows_of(error_facts(events, devices), *keyed) == [("old", 2)]
 
 
-def test_long_histories_are_searched_another_way_with_the_same_result(spark, monkeypatch):
-    tables = odd_tables()
-    events = clean_events(raw_frame(spark, tables["raw_events"]), NOW)
-    devices = frame(spark, DIM_DEVICES, tables["prior_dim_devices"])
-    from_lists = rows_of(facts.point_in_time_facts(events, devices))
-    monkeypatch.setattr(facts, "MAX_LISTED_VERSIONS", 1)
-    assert rows_of(facts.point_in_time_facts(events, devices)) == from_lists
+def test_events_find_their_version_in_a_long_history_with_gaps(spark):
+    starts = [NOW - (300 - number) * HOUR for number in range(300)]
+    history = [version(n, valid_from=at, valid_to=at + HOUR / 2) for n, at in enumerate(starts)]
+    times = {at: n for n, at in enumerate(starts)} | {at - MS: None for at in starts}
+    events = clean_frame(spark, map(event, times))
+    keyed = facts.point_in_time_facts(events, frame(spark, DIM_DEVICES, history))
+    assert rows_of(keyed, "event_ts", "device_sk") == sorted(times.items())
