@@ -14,7 +14,7 @@ from fleetlake.functions.events import is_critical, is_error
 from fleetlake.functions.times import DATE_COLUMN, DAY, utc_date
 from fleetlake.models.logistic import INTERCEPT, fit_logistic, probability
 
-TRAINING_DAYS = 7
+DEFAULT_TRAINING_DAYS = 7
 HISTORY_DAYS = 7
 RIDGE = 2.0
 
@@ -32,10 +32,15 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def train_risk_model(activity: DataFrame, day: date) -> DataFrame:
-    """The effect of each feature, learned only from the days before ``day``."""
+def train_risk_model(
+    activity: DataFrame, day: date, training_days: int = DEFAULT_TRAINING_DAYS
+) -> DataFrame:
+    """The effect of each feature, learned from the outcomes of ``training_days`` before ``day``.
+
+    That bounds the labelled examples to so many for each device.
+    """
     past = activity.where(F.col(DATE_COLUMN) < day)
-    examples = _examples(past, day - TRAINING_DAYS * DAY, day - DAY).select(
+    examples = _examples(past, day - training_days * DAY, day - DAY).select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("had_critical").alias("label"),
         F.lit(1).alias("weight"),

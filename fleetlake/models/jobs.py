@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from fleetlake.functions.events import is_error
 from fleetlake.functions.times import DAY, WEEK, as_utc, instant, since
 from fleetlake.models.code_guesses import guess_accuracy, guess_codes, learn_clues
-from fleetlake.models.critical_risk import critical_risks, daily_activity, train_risk_model
+from fleetlake.models.critical_risk import (
+    DEFAULT_TRAINING_DAYS,
+    critical_risks,
+    daily_activity,
+    train_risk_model,
+)
 from fleetlake.models.error_factors import factor_counts, fitted_rates, learn_effects
 from fleetlake.models.gauge_anomalies import anomaly_scores, gauge_points, learn_baselines
 from fleetlake.models.peer_groups import gauge_levels, peer_groups
@@ -24,10 +29,16 @@ from fleetlake.sources.tables import Table, Zone
 logger = logging.getLogger(__name__)
 
 
-def forecast_critical_events(zone: Zone, events: DataFrame, as_of: datetime) -> DataFrame:
-    """Each device's probability of a critical event on the day of ``as_of``, from earlier days."""
+def forecast_critical_events(
+    zone: Zone, events: DataFrame, as_of: datetime, training_days: int = DEFAULT_TRAINING_DAYS
+) -> DataFrame:
+    """Each device's probability of a critical event on the day of ``as_of``.
+
+    The model learns from the outcomes of the ``training_days`` before that day.
+    """
     day, activity = as_utc(as_of).date(), materialize(daily_activity(events))
-    model = Table(zone, "model_critical_risk").replace(train_risk_model(activity, day))
+    learned = train_risk_model(activity, day, training_days)
+    model = Table(zone, "model_critical_risk").replace(learned)
     return critical_risks(activity, model, day)
 
 

@@ -9,11 +9,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.models.convergence import report_if_cut_short
 from fleetlake.session import materialize_measured
 
 INTERCEPT = "intercept"
 
-MAX_NEWTON_STEPS = 25
+MAX_NEWTON_STEPS = 100
+MAX_LBFGS_STEPS = 1000
 
 
 def fit_logistic(
@@ -25,7 +27,7 @@ def fit_logistic(
     that many examples, which keeps them finite for a term that only ever had one outcome.
 
     With few terms, ``newton`` needs fewer passes over the rows than L-BFGS and settles the last
-    digits too. It can overshoot under a weak ridge, and then L-BFGS takes over.
+    digits too, but it needs a firm ridge. A fit that runs out of steps issues a warning.
     """
     weight = F.col("weight")
     examples, seen = materialize_measured(
@@ -34,12 +36,13 @@ def fit_logistic(
         negative=F.coalesce(F.sum(weight * (1 - F.col("label"))), F.lit(0.0)),
     )
     positive, negative = seen["positive"], seen["negative"]
-    if positive and negative:
-        # Each method averages its loss in its own way, so the ridge is scaled to match.
-        settled = newton and _by_newton(examples, ridge / positive + ridge / negative)
-        effects = settled or _by_lbfgs(examples, ridge / (positive + negative))
-    else:
+    # Each method averages its loss in its own way, so the ridge is scaled to match.
+    if not (positive and negative):
         effects = [math.log((positive + 0.5) / (negative + 0.5)), *(0.0 for _ in terms)]
+    elif newton:
+        effects = _by_newton(examples, ridge / positive + ridge / negative)
+    else:
+        effects = _by_lbfgs(examples, ridge / (positive + negative))
     learned = pa.table({"term": [INTERCEPT, *terms], "effect": effects})
     return examples.sparkSession.createDataFrame(learned).coalesce(1)
 
@@ -48,16 +51,21 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _by_newton(examples: DataFrame, penalty: float) -> list[float] | None:
+def _by_newton(examples: DataFrame, penalty: float) -> list[float]:
     model = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=penalty, maxIter=MAX_NEWTON_STEPS
     ).fit(examples)
-    settled = model.summary.numIterations < MAX_NEWTON_STEPS
-    return [model.intercept, *model.coefficients.toArray()] if settled else None
+    report_if_cut_short("Newton's method", model.summary.numIterations, MAX_NEWTON_STEPS)
+    return [model.intercept, *model.coefficients.toArray()]
 
 
 def _by_lbfgs(examples: DataFrame, penalty: float) -> list[float]:
     model = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=1000, tol=1e-12
+        weightCol="weight",
+        regParam=penalty,
+        standardization=False,
+        maxIter=MAX_LBFGS_STEPS,
+        tol=1e-12,
     ).fit(examples)
+    report_if_cut_short("L-BFGS", model.summary.totalIterations, MAX_LBFGS_STEPS)
     return [model.intercept, *model.coefficients.toArray()]

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import CORE_GAUGES, with_gauges
+from fleetlake.models.convergence import report_if_cut_short
 from fleetlake.session import concurrently, materialize_measured
 
 PEER_GROUPS = 4
 
 # K-means can settle far from the best grouping, so the best of several starts is kept.
 STARTS = 4
+MAX_STEPS = 200
 
 
 def gauge_levels(events: DataFrame) -> DataFrame:
@@ -41,10 +43,9 @@ def peer_groups(levels: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     points = levels.withColumn("features", array_to_vector(F.array(*scaled)))
 
     # Every step of the start adds a new point, so that all groups are used if that is possible.
-    starts = [
-        KMeans(k=groups, predictionCol="cluster_id", initSteps=groups - 1, maxIter=200, seed=seed)
-        for seed in range(STARTS)
-    ]
+    method = partial(KMeans, k=groups, predictionCol="cluster_id", initSteps=groups - 1)
+    starts = [method(maxIter=MAX_STEPS, seed=seed) for seed in range(STARTS)]
     fitted = concurrently(levels.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fitted, key=lambda model: model.summary.trainingCost)
+    report_if_cut_short("K-means", best.summary.numIter, MAX_STEPS)
     return best.transform(points).drop("features")

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.times import DAY, WEEK, midnight
 from fleetlake.models import jobs, volume
-from fleetlake.session import materialize
+from fleetlake.models.critical_risk import DEFAULT_TRAINING_DAYS
 from fleetlake.sources.extract import AS_OF
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.workspace import Workspace
 from fleetlake.warehouse.staging import extract_errors, extract_events
 
 
 def critical_error_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    training_days: int = DEFAULT_TRAINING_DAYS,
 ) -> DataFrame:
     """Each device's risk of a critical event on the last whole day, beside what happened."""
     events = extract_events(spark, data_dir, as_of, "device_id", "event_type", "severity")
-    return jobs.forecast_critical_events(Lake.scratch(spark).curated, events, as_of - DAY)
+    zone = Lake.scratch(spark).curated
+    return jobs.forecast_critical_events(zone, events, as_of - DAY, training_days)
 
 
 def error_rate_factors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -53,11 +58,12 @@ def error_code_imputation(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def metric_anomaly_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How unusual the gauges of each event of the last 24 hours are for its device."""
-    events = materialize(extract_events(spark, data_dir, as_of, "device_id", "metrics_json"))
+    events = extract_events(spark, data_dir, as_of, "device_id", "metrics_json")
+    events = Workspace(spark).store(events)
     return jobs.score_gauge_anomalies(Lake.scratch(spark).curated, events, as_of)
 
 
 def log_template_mining(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every event with the discovered template of its message."""
-    events = materialize(extract_events(spark, data_dir, as_of, "message").drop("event_ts"))
+    events = Workspace(spark).store(extract_events(spark, data_dir, as_of, "message"))
     return jobs.label_messages(Lake.scratch(spark).curated, events, as_of)

@@ -4,12 +4,13 @@ import json
 import math
 import random
 from collections import Counter
-from functools import partial
 from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from fleetlake.models import (
     error_factors,
@@ -20,7 +21,9 @@ from fleetlake.models import (
     queries,
     templates,
 )
+from fleetlake.models.convergence import ConvergenceWarning
 from fleetlake.sources.tables import Table
+from fleetlake.warehouse.expected_sql import CLEAN
 from tests.odd_extract import odd_tables
 from tests.support import (
     DAY,
@@ -32,6 +35,7 @@ from tests.support import (
     error,
     event,
     rows_of,
+    run_sql,
     table,
     write_extract,
 )
@@ -92,10 +96,70 @@ def test_critical_risk_beats_a_constant_and_never_looks_at_the_forecast_day(spar
     assert_same_rows([row[:2] for row in risks], [row[:2] for row in blind])
 
 
-@pytest.mark.parametrize("newton", [False, True])
-def test_a_bad_release_is_told_apart_from_the_hardware_it_runs_on(spark, monkeypatch, newton):
-    fit = partial(logistic.fit_logistic, newton=newton)
-    monkeypatch.setattr(error_factors, "fit_logistic", fit)
+@pytest.mark.parametrize(
+    ("newton", "limit"), [(True, "MAX_NEWTON_STEPS"), (False, "MAX_LBFGS_STEPS")]
+)
+def test_a_regression_finds_the_odds_or_reports_that_it_was_cut_short(
+    spark, monkeypatch, newton, limit
+):
+    cells = table(spark, x=[0.0, 0.0, 1.0, 1.0], label=[0, 1, 0, 1], weight=[900, 100, 500, 500])
+    examples = cells.withColumn("features", array_to_vector(F.array("x")))
+    effects = dict(rows_of(logistic.fit_logistic(examples, ["x"], 0.01, newton=newton)))
+    assert effects == pytest.approx({"intercept": -math.log(9), "x": math.log(9)}, rel=0.01)
+    monkeypatch.setattr(logistic, limit, 1)
+    with pytest.warns(ConvergenceWarning):
+        logistic.fit_logistic(examples, ["x"], 0.01, newton=newton)
+
+
+def test_groups_that_have_not_settled_are_reported(spark, chance, monkeypatch):
+    monkeypatch.setattr(peer_groups, "MAX_STEPS", 1)
+    with pytest.warns(ConvergenceWarning):
+        peer_groups.peer_groups(
+            levels(spark, [[chance.random() for _ in "xyz"] for _ in range(50)])
+        )
+
+
+def test_forecasts_of_a_sample_fleet_beat_their_plain_rivals(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+
+    def squared_error(pairs):
+        return sum((guess - outcome) ** 2 for guess, outcome in pairs)
+
+    risks = rows_of(queries.critical_error_forecast(spark, data_dir), "probability", "had_critical")
+    yesterday = "severity = 'critical' AND event_ts::DATE = '2024-01-29'"
+    critical = run_sql(data_dir, f"SELECT DISTINCT device_id FROM {CLEAN} WHERE {yesterday}")
+    share = len(critical) / len(risks)
+    assert squared_error(risks) <= 0.95 * squared_error((share, outcome) for _, outcome in risks)
+
+    week = "event_ts::DATE BETWEEN '2024-01-23' AND '2024-01-29'"
+    flat = run_sql(
+        data_dir, f"SELECT facility_id, count(*) / 168 FROM {CLEAN} WHERE {week} GROUP BY 1"
+    )
+    flat = dict(zip(*flat.to_pydict().values()))
+    hours = rows_of(queries.hourly_volume_forecast(spark, data_dir))
+    rival = squared_error((flat[row[0]], row[-1]) for row in hours)
+    assert squared_error(row[-2:] for row in hours) <= 0.8 * rival
+
+
+def test_factors_and_codes_of_a_sample_fleet_fit_what_was_seen(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert_errors_add_up(queries.error_rate_factors(spark, data_dir))
+    by_masked_message = f"""
+        WITH errors AS (
+            SELECT error_code, regexp_replace(coalesce(message, ''), '[0-9]', '', 'g') AS form,
+                event_ts < '2024-01-29' AS teaches
+            FROM {CLEAN} WHERE event_type = 'error' AND error_code IS NOT NULL)
+        SELECT avg((error_code = coalesce(usual, (SELECT mode(error_code) FROM errors)))::INT)
+        FROM errors LEFT JOIN (
+            SELECT form, mode(error_code) AS usual FROM errors WHERE teaches GROUP BY 1)
+        USING (form)
+        WHERE NOT teaches"""
+    guesses = rows_of(queries.error_code_imputation(spark, data_dir).dropna())
+    rival = run_sql(data_dir, by_masked_message)[0][0].as_py()
+    assert fmean(code == guess for _, code, guess in guesses) >= 0.9 * rival
+
+
+def test_a_bad_release_is_told_apart_from_the_hardware_it_runs_on(spark):
     cells = [
         ("rare", "", "", 3, 0),
         ("doomed", "meter", "eu", 40, 40),
@@ -112,8 +176,12 @@ def test_a_bad_release_is_told_apart_from_the_hardware_it_runs_on(spark, monkeyp
     effect = dict(rows_of(effects))
     harm = effect["firmware_version=bad"] - effect["firmware_version=good"]
     assert harm == pytest.approx(0.7, rel=0.01)
+    assert_errors_add_up(error_factors.fitted_rates(counts, effects))
+
+
+def assert_errors_add_up(fitted):
     seen, expected = Counter(), Counter()
-    for *values, events, errors, rate in rows_of(error_factors.fitted_rates(counts, effects)):
+    for *values, events, errors, rate in rows_of(fitted):
         assert 0 < rate < 1
         seen.update(dict.fromkeys(enumerate(values), errors))
         expected.update(dict.fromkeys(enumerate(values), events * rate))
