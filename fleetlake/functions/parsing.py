@@ -21,6 +21,7 @@ JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _ISO_LOCAL = r"(?!0000)\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(?::\d\d(?:[.,]\d++)?+)?+"
 _ISO_OFFSET = r"[Zz]|[+-]\d\d(?::?\d\d)?+"
 _ISO_SECONDS_POSITION = 17
+_ISO_BASIC_MINUTE = r"\A(\d{4})(\d\d)(\d\d[Tt ]\d\d)(\d\d)(?!:)"
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -42,8 +43,16 @@ def decode_base64(text: Column) -> Column:
     return F.get(F.filter(decoded, lambda data: F.octet_length(data) == promised), 0)
 
 
+def in_extended_format(text: Column) -> Column:
+    """Write ``20240131T081500`` as ``2024-01-31T08:15:00``; any other text stays as it is."""
+    to_minute = F.regexp_replace(text, _ISO_BASIC_MINUTE, "$1-$2-$3:$4")
+    to_second = F.regexp_replace(to_minute, r"\A(.{4}-.{8}:\d\d)(?=\d)", "$1:")
+    return F.when(F.substring(text, 5, 1) == "-", text).otherwise(to_second)
+
+
 def parse_iso_instant(text: Column) -> Column:
     """An ISO-8601 date and time as an instant cut to milliseconds; no offset means UTC."""
+    text = in_extended_format(text)
     zoned = F.when(text.rlike(rf"\A{_ISO_LOCAL}(?:{_ISO_OFFSET})\z"), text).when(
         text.rlike(rf"\A{_ISO_LOCAL}\z"), F.concat(text, F.lit("Z"))
     )

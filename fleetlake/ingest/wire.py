@@ -10,6 +10,7 @@ from fleetlake.functions.parsing import (
     computed_once,
     decode_base64,
     has_shape,
+    in_extended_format,
     is_json,
     key_shape,
     object_shape,
@@ -47,10 +48,11 @@ def decode_records(records: DataFrame) -> DataFrame:
         .otherwise("json")
     )
     omitted = F.array_except(F.lit(list(OPTIONAL_FIELDS)), F.json_object_keys(text))
+    written = in_extended_format(F.col("written_time"))
     checked = computed_once(events, reason=reason).withColumns(
         {
-            "dt": F.substring("written_time", 1, 10),
-            "hour": F.substring("written_time", 12, 2),
+            "dt": F.substring(written, 1, 10),
+            "hour": F.substring(written, 12, 2),
             "omits_optional": F.size(omitted) > 0,
         }
     )

@@ -128,6 +128,9 @@ def test_iso_times_become_instants_cut_to_milliseconds(spark):
         "2024-01-31T23:15-0800",
         "2024-01-31T23:15:07+01",
         "2024-02-29T08:15",
+        "20240131T081500Z",
+        "20240131T0815-0800",
+        "20240131T081507,25+05",
         "1969-12-31T23:59:59.9995Z",
         "1500-03-01T00:00:00Z",
         "9999-12-31T23:59:59Z",
@@ -135,6 +138,7 @@ def test_iso_times_become_instants_cut_to_milliseconds(spark):
     unreadable = ["", "2024", "2024-01-31", "1706688900", "now", "31/01/2024 10:15"]
     unreadable += ["2024-1-3T8:15:00", "2024-13-01T00:00:00", "2024-01-31T25:00:00Z"]
     unreadable += ["2024-01-31T08:15:00Z\n", " 2024-01-31T08:15:00", "2024-01-31T08:15:00 UTC"]
+    unreadable += ["20240131", "20240131T08150Z", "20240230T081500Z", "20240131T0815:00"]
 
     def cut(text):
         moment = datetime.fromisoformat(text)
@@ -146,8 +150,9 @@ def test_iso_times_become_instants_cut_to_milliseconds(spark):
     assert parsed == {text: cut(text) for text in readable} | dict.fromkeys(unreadable)
 
 
-def test_an_event_is_filed_under_the_hour_that_its_device_wrote(spark):
-    records = frame(spark, STREAM_RECORDS, [record(1, wire(timestamp="2024-02-01T03:10:00+05:30"))])
+@pytest.mark.parametrize("written", ["2024-02-01T03:10:00+05:30", "20240201T031000+0530"])
+def test_an_event_is_filed_under_the_hour_that_its_device_wrote(spark, written):
+    records = frame(spark, STREAM_RECORDS, [record(1, wire(timestamp=written))])
     assert rows_of(decode_records(records), "timestamp", "dt", "hour") == [
         (datetime(2024, 1, 31, 21, 40), "2024-02-01", "03")
     ]
