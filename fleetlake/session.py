@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,8 +83,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path within the shared folder that no other run uses."""
-    return files.child(shared_folder(spark), f"fleetlake-{uuid.uuid4().hex}")
+    """A path within the shared folder that no other run uses. It goes when the application ends."""
+    application_folder = files.child(shared_folder(spark), _run_name())
+    storage, located = files.locate(spark, application_folder)
+    if not storage.exists(located):
+        storage.mkdirs(located)
+        storage.deleteOnExit(located)
+    return files.child(application_folder, uuid.uuid4().hex)
+
+
+@cache
+def _run_name() -> str:
+    return f"fleetlake-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

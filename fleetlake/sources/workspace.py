@@ -33,16 +33,13 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = files.qualified(spark, scratch_folder(spark))
-        self._storage, self._located = files.locate(spark, self._folder)
-        self._storage.mkdirs(self._located)
-        self._storage.deleteOnExit(self._located)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._storage.delete(self._located, True)
-        self._storage.cancelDeleteOnExit(self._located)
+        storage, located = files.locate(self._spark, self._folder)
+        storage.delete(located, True)
 
     def new_path(self) -> str:
         return files.child(self._folder, uuid.uuid4().hex)
