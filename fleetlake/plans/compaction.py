@@ -1,77 +1,129 @@
-"""Rewrite the raw zone into few, large files, each row in the folder of its own UTC hour."""
+"""Rewrite the raw zone's hours that have small files, or that lose or gain misfiled rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.times import hour_folder
-from fleetlake.operators.narrowing import fits_broadcast
 from fleetlake.schemas import FOLDER_COLUMNS
-from fleetlake.session import materialize_measured
 from fleetlake.sources import files
-from fleetlake.sources.raw_zone import EVENTS, RawZone, write_hour_folders
+from fleetlake.sources.raw_zone import EVENTS, RawZone, hour_of, hour_path, write_hour_folders
 from fleetlake.sources.versions import Version, new_write_folder
+from fleetlake.sources.workspace import Workspace
 
-# Well over 100 MB of Parquet at the usual size of an event.
-ROWS_PER_FILE = 5_000_000
+# A folder may have one file for every so many bytes. New files are made about twice as large.
+MIN_FILE_BYTES = 64 << 20
 
 
 class CompactionError(RuntimeError):
-    """The rewritten files do not hold as many rows as the zone, which stays as it was."""
+    """The rewritten files do not hold as many rows as those they replace, which stay in use."""
+
 
+def compact_raw_zone(raw: RawZone, min_file_bytes: int = MIN_FILE_BYTES) -> DataFrame:
+    """Compact what needs it, and report ``row_count``, ``moved_in`` and ``file_count`` per folder.
 
-def compact_raw_zone(raw: RawZone, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Compact the zone and report ``row_count``, ``moved_in`` and ``file_count`` per folder.
+    A row belongs in the folder of its UTC hour, or stays where it is if it has no timestamp. No row
+    is changed. New files are written beside the old ones and counted before readers switch to
+    them, so a stop at any point loses nothing. Ingest and live jobs can go on meanwhile.
 
-    The new files are written beside the old ones and counted before the zone switches to them, so
-    a stop at any point loses nothing. Pause ingest meanwhile: rows that land during the rewrite
-    fail the count. Rows without a timestamp stay in their folder, and no row is changed.
+    Small files overstate how much room their rows need, so what was written is measured again.
     """
-    spark, schema, source = raw.spark, raw.stored_schema(), raw.events_folder()
-    files.make_folder(spark, source)
-    number = raw.compactions.latest_number() + 1
-    version = Version(number, [files.child(new_write_folder(number), EVENTS)])
-    target = files.child(raw.compactions.folder, *version.folders)
-
-    refiled = _refiled(spark.read.schema(schema).parquet(source))
-    folders, planned = materialize_measured(
-        refiled.groupBy(*FOLDER_COLUMNS).agg(
-            F.count_if("_moved").alias("moved_in"),
-            F.ceil(F.count("*") / rows_per_file).alias("_files"),
-        ),
-        large=F.count_if(F.col("_files") > 1),
+    schema, moved_in = raw.register_events().schema, None
+    while True:
+        folders = _survey(raw, schema)
+        moved_in = moved_in or folders.select(*FOLDER_COLUMNS, "moved_in")
+        allowed = F.ceil(F.col("bytes") / min_file_bytes)
+        untidy = (F.col("file_count") > allowed) | (F.col("moved_in") + F.col("moved_out") > 0)
+        # Beside a compacted copy, landed files are visible only until the next compaction.
+        hours = folders.where(untidy | F.col("is_mixed")).collect()
+        if not hours:
+            report = folders.join(moved_in.toDF(*FOLDER_COLUMNS, "gained"), list(FOLDER_COLUMNS))
+            gained = F.col("gained").alias("moved_in")
+            return report.select(*FOLDER_COLUMNS, "row_count", gained, "file_count")
+        newest = folders.agg(F.max("changed_millis")).first()[0]
+        _rewrite(raw, schema, hours, newest or 0, 2 * min_file_bytes)
+        raw.register_events()
+
+
+def _survey(raw: RawZone, schema: StructType) -> DataFrame:
+    """Per folder: its rows and files, the rows that move, and the ``bytes`` that belong in it."""
+    home = _home()
+    shares = (
+        raw.read_events(schema=schema, with_metadata=True)
+        .groupBy(
+            *FOLDER_COLUMNS,
+            *(value.alias(f"home_{name}") for name, value in home.items()),
+            "_metadata.file_path",
+            "_metadata.file_size",
+            _landed_millis().alias("changed_millis"),
+        )
+        .count()
     )
-    gathered = _one_task_per_file(refiled, folders, planned["large"]).select(*schema.names)
-    write_hour_folders(gathered, target, rows_per_file)
-
-    rewritten = spark.read.schema(schema).parquet(target)
-    written, measured = materialize_measured(
-        rewritten.groupBy(*FOLDER_COLUMNS).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("_metadata.file_name").alias("file_count"),
-        ),
-        rows=F.coalesce(F.sum("row_count"), F.lit(0)),
+    in_file = F.sum("count").over(Window.partitionBy("file_path"))
+    moves = (F.col("home_dt") != F.col("dt")) | (F.col("home_hour") != F.col("hour"))
+    moved = F.sum(F.when(moves, F.col("count")))
+    held = shares.groupBy(*FOLDER_COLUMNS).agg(
+        F.sum("count").alias("row_count"),
+        F.count_distinct("file_path").alias("file_count"),
+        moved.alias("moved_out"),
+        F.max("changed_millis").alias("changed_millis"),
+        F.count("changed_millis").between(1, F.count("*") - 1).alias("is_mixed"),
     )
-    expected = raw.read_events().count()
-    if measured["rows"] != expected:
-        raise CompactionError(f"Rewrote {measured['rows']} rows, but the zone holds {expected}")
-    raw.compactions.add(version)
-    raw.register_events()
-    report = written.join(folders, list(FOLDER_COLUMNS))
-    return report.select(*FOLDER_COLUMNS, "row_count", "moved_in", "file_count")
-
-
-def _refiled(events: DataFrame) -> DataFrame:
-    """Set each row's rightful folder, whether it moves, and a number that tells it from copies."""
-    home = {name: F.coalesce(value, name) for name, value in hour_folder("timestamp").items()}
-    moved = (home["dt"] != F.col("dt")) | (home["hour"] != F.col("hour"))
+    due = (
+        shares.withColumn("bytes", F.col("file_size") * (F.col("count") / in_file))
+        .groupBy(*(F.col(f"home_{name}").alias(name) for name in home))
+        .agg(F.sum("bytes").alias("bytes"), moved.alias("moved_in"))
+    )
+    folders = held.join(due, list(FOLDER_COLUMNS), "full").fillna(0).withColumn("path", hour_path())
+    return Workspace(raw.spark).store(folders)
+
+
+def _rewrite(
+    raw: RawZone, schema: StructType, hours: list[Row], newest_millis: int, file_bytes: int
+) -> None:
+    """Publish new copies of ``hours``, made of all the files that they had by the given time."""
+    previous = raw.compactions.latest() or Version(0, [], notes={"covers_millis": 0, "emptied": []})
+    covers = max(newest_millis, previous.notes["covers_millis"])
+    paths, write = {hour.path for hour in hours}, new_write_folder(previous.number + 1)
+    target = files.child(raw.compactions.folder, write)
+
+    def replaced() -> DataFrame:
+        rows = raw.read_events({hour.dt for hour in hours}, schema, with_metadata=True)
+        return rows.where(hour_path().isin(paths) & (F.zeroifnull(_landed_millis()) <= covers))
+
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return events.withColumns({**home, "_moved": moved, "_origin": origin})
+    refiled = replaced().withColumns({**_home(), "_origin": origin})
+    gathered = refiled.repartition(*FOLDER_COLUMNS, F.pmod("_origin", _files(hours, file_bytes)))
+    write_hour_folders(gathered.drop("_metadata", "_origin"), target)
+
+    # The old files are listed anew, in case an earlier write has only just become visible.
+    written, expected = raw.spark.read.schema(schema).parquet(target).count(), replaced().count()
+    if written != expected:
+        raise CompactionError(f"Rewrote {written} rows in place of {expected}")
+    kept = [folder for folder in previous.folders if hour_of(folder) not in paths]
+    added = [files.child(write, hour.path) for hour in hours if hour.bytes]
+    emptied = {*previous.notes["emptied"], *(hour.path for hour in hours if not hour.bytes)}
+    notes = {"covers_millis": covers, "emptied": sorted(emptied)}
+    raw.compactions.add(Version(previous.number + 1, kept + added, schema.jsonValue(), notes))
+
+
+def _home() -> dict[str, Column]:
+    return {name: F.coalesce(value, name) for name, value in hour_folder("timestamp").items()}
 
 
-def _one_task_per_file(refiled: DataFrame, folders: DataFrame, large_folders: int) -> DataFrame:
-    """Gather each folder in one task, or in as many as it needs files."""
-    large = folders.where(F.col("_files") > 1).select(*FOLDER_COLUMNS, "_files")
-    if fits_broadcast(refiled.sparkSession, large_folders):
-        large = F.broadcast(large)
-    sized = refiled.join(large, list(FOLDER_COLUMNS), "left")
-    return sized.repartition(*FOLDER_COLUMNS, F.pmod("_origin", "_files"))
+def _landed_millis() -> Column:
+    """When a row's file was written, unless compaction wrote it."""
+    is_landed = F.substring_index("_metadata.file_path", "/", -4).startswith(f"{EVENTS}/")
+    return F.when(is_landed, F.unix_millis("_metadata.file_modification_time"))
+
+
+def _files(hours: list[Row], file_bytes: int) -> Column:
+    """How many files, and so tasks, share a row's folder."""
+    large = [hour for hour in hours if hour.bytes > file_bytes]
+    counts = F.map_from_arrays(
+        F.lit([hour.path for hour in large]).cast("array<string>"),
+        F.lit([math.ceil(hour.bytes / file_bytes) for hour in large]).cast("array<int>"),
+    )
+    return F.coalesce(F.try_element_at(counts, hour_path()), F.lit(1))

@@ -23,6 +23,9 @@ from fleetlake.warehouse.staging import clean_events
 
 logger = logging.getLogger(__name__)
 
+# Gives the raw events. Each attempt calls it, so that a failure to open them is audited too.
+OpenRaw = Callable[[], DataFrame]
+
 # Called with each table as soon as its new content is in use.
 OnPublished = Callable[[Table], None]
 
@@ -48,11 +51,24 @@ def log_published(table: Table) -> None:
 
 
 def run_hourly(
-    lake: Lake, as_of: datetime, *, retries: int = 1, threshold: float = MAX_COUNT_GAP
+    lake: Lake,
+    as_of: datetime,
+    *,
+    open_raw: OpenRaw | None = None,
+    retries: int = 1,
+    threshold: float = MAX_COUNT_GAP,
 ) -> Run:
-    """Register what is new in the raw zone, rebuild the tables, and fail unless they verify."""
-    lake.raw.register_events()
-    run = with_retries(lambda: audited_rebuild(lake, lake.raw.read_events(), as_of), retries)
+    """Rebuild the tables, audit every attempt, and fail unless the tables verify.
+
+    The raw events are those of ``open_raw``, or else those of the lake's raw zone, where what is
+    new is registered first.
+    """
+
+    def open_zone() -> DataFrame:
+        lake.raw.register_events()
+        return lake.raw.read_events()
+
+    run = with_retries(lambda: audited_rebuild(lake, open_raw or open_zone, as_of), retries)
     verify_load(lake.staging, lake.curated, threshold)
     return run
 
@@ -68,11 +84,12 @@ def with_retries(attempt: Callable[[], Run], retries: int) -> Run:
 
 
 def audited_rebuild(
-    lake: Lake, raw: DataFrame, as_of: datetime, on_published: OnPublished = log_published
+    lake: Lake, open_raw: OpenRaw, as_of: datetime, on_published: OnPublished = log_published
 ) -> Run:
     """Rebuild the tables and append one audit row, also before passing a failure on."""
     run = Run()
     try:
+        raw = open_raw()
         run.raw_records_read = raw.count()
         rebuild_tables(lake, raw, as_of, on_published)
         run.clean_records_written = lake.staging.events_clean.read().count()

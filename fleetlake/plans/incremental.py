@@ -1,94 +1,135 @@
-"""Keep a table of clean events by date up to date from newly landed rows only."""
+"""Keep a table of clean events by date up to date from newly landed rows only.
 
+A load only adds files: its new events, marked where they replace a stored one, and the
+future-stamped rows that a later load must look at again. Readers leave the replaced events out,
+and ``merge_pieces`` drops them for good whenever it suits the operator.
+"""
+
+from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.events import is_complete
 from fleetlake.functions.times import DATE_COLUMN, as_utc, instant, on_dates, utc_date
-from fleetlake.operators.narrowing import fits_broadcast, narrow_to_keys
-from fleetlake.session import materialize_measured
-from fleetlake.sources.tables import PiecedTable, Zone, gathered_by_date
+from fleetlake.operators.narrowing import narrow_to_keys, split_by_keys
+from fleetlake.operators.picks import greatest_per_key
+from fleetlake.schemas import EVENT_COLUMNS, STAGING_COLUMNS
+from fleetlake.sources import catalog
+from fleetlake.sources.tables import PiecedTable, Table, Zone, read_version
+from fleetlake.sources.workspace import Workspace
 from fleetlake.warehouse.staging import COPY_ORDER, clean_events, is_future
 
-# A date that has been added to this often is rewritten in one piece.
-MAX_PIECES = 32
-
-
-def incremental_facts(zone: Zone) -> PiecedTable:
-    """The clean events with ``event_date`` and ``load_no``, the load that first delivered each."""
-    return PiecedTable(zone, "fct_events_incremental")
+NAME = "fct_events_incremental"
 
 
-def load_increment(
-    table: PiecedTable, raw: DataFrame, landed_before: datetime, as_of: datetime
-) -> DataFrame:
-    """Upsert the raw rows that landed since the last load and before ``landed_before``.
+@dataclass(frozen=True)
+class IncrementalFacts:
+    """The clean events with ``event_date`` and ``load_no``, the load that first delivered each.
 
-    The table ends up as a full rebuild would leave it: a late copy replaces the stored event if
-    it would have been chosen, even when that moves the event to another date. New events are
-    added beside the stored ones, and a date is rewritten only if it loses a row. How far loading
-    got is saved in the same step as the rows, so a load that is repeated is applied once.
+    SQL users find them in the view ``fct_events_incremental``.
     """
-    progress = table.notes()
-    reached = {
-        "load_no": progress.get("load_no", 0) + 1,
-        "landed_before": as_utc(landed_before).isoformat(),
-        "as_of": as_utc(as_of).isoformat(),
-    }
-    landed = raw.where(F.col("landed_at") < instant(landed_before))
-    if not progress:
-        first_load = _as_facts(landed, as_of, reached["load_no"])
-        return table.replace(gathered_by_date(first_load), **reached)
-
-    loaded_before = datetime.fromisoformat(progress["landed_before"])
-    if as_utc(landed_before) <= loaded_before:
-        return table.read()
-    unseen = F.col("landed_at") >= instant(loaded_before)
-    last_as_of = datetime.fromisoformat(progress["as_of"])
-    if as_utc(as_of) > last_as_of:
-        # Rows that the last load set aside as future-stamped may have come due since.
-        unseen |= is_future(last_as_of)
-    arrivals = _as_facts(landed.where(unseen), as_of, reached["load_no"])
-    table.replace_dates(*_upserted_dates(table, arrivals), **reached)
-    return table.read()
-
-
-def _as_facts(raw: DataFrame, as_of: datetime, load_no: int) -> DataFrame:
-    return clean_events(raw, as_of).withColumns(
-        {DATE_COLUMN: utc_date("event_ts"), "load_no": F.lit(load_no)}
-    )
-
-
-def _upserted_dates(table: PiecedTable, arrivals: DataFrame) -> tuple[DataFrame, set[date]]:
-    """The rows to write for ``arrivals``, and the dates whose stored rows they replace."""
-    stored = table.read()
-    arrivals, new = materialize_measured(
-        arrivals, dates=F.collect_set(DATE_COLUMN), rows=F.count("*")
-    )
-    rivals = narrow_to_keys(_rivals(stored, new["dates"]), arrivals, new["rows"], "event_id")
-    wins = F.col("rival").isNull() | (F.struct(*COPY_ORDER) < F.col("rival"))
-    winners, lost = materialize_measured(
-        arrivals.join(rivals, "event_id", "left").where(wins).drop("rival"),
-        dates=F.collect_set("rival_date"),
-        rows=F.count("rival_date"),
-    )
-    beaten = winners.where(F.col("rival_date").isNotNull()).select("event_id")
-    if fits_broadcast(stored.sparkSession, lost["rows"]):
-        beaten = F.broadcast(beaten)
-    scattered = (day for day, pieces in table.pieces().items() if pieces >= MAX_PIECES)
-    dates = {*lost["dates"], *scattered}
-    kept = stored.where(on_dates(dates)).join(beaten, "event_id", "left_anti")
-    return kept.unionByName(gathered_by_date(winners.drop("rival_date"))), dates
 
-
-def _rivals(stored: DataFrame, arrival_dates: list[date]) -> DataFrame:
-    """The stored events, with as much of each as a comparison with an arrival can need.
-
-    On a date without arrivals no time can tie, so only the id and the time are read there.
+    zone: Zone
+
+    @property
+    def stored(self) -> PiecedTable:
+        """Every row that a load has added; one that beat a stored row has its ``replaced_date``."""
+        return PiecedTable(self.zone, f"{NAME}_rows")
+
+    @property
+    def pending(self) -> Table:
+        """The landed rows that were stamped too far ahead to be loaded yet."""
+        return Table(self.zone, f"{NAME}_pending")
+
+    def loaded_before(self) -> datetime | None:
+        """All rows that landed before this time have been seen."""
+        reached = self.stored.notes().get("landed_before")
+        return datetime.fromisoformat(reached) if reached else None
+
+    def read(self) -> DataFrame:
+        """The events that no later load has replaced."""
+        stored = self.stored.read()
+        marks = stored.where(F.col("replaced_date").isNotNull()).select("event_id")
+        contested, settled = split_by_keys(stored, marks, "event_id")
+        latest = greatest_per_key(contested, ["event_id"], ["load_no"])
+        return settled.unionByName(latest).drop("replaced_date")
+
+    def load(self, raw: DataFrame, landed_before: datetime, as_of: datetime) -> None:
+        """Upsert the raw rows that landed since the last load and before ``landed_before``.
+
+        The table ends up as a full rebuild would leave it: a late copy replaces the stored event if
+        it would have been chosen, even when that moves the event to another date. How far loading
+        got is saved in the same step as the rows, so a load that is repeated is applied once.
+        """
+        progress, start = self.stored.notes(), self.loaded_before()
+        if start and as_utc(landed_before) <= start:
+            self._register()
+            return
+        landed = raw.where(F.col("landed_at") < instant(landed_before))
+        if start:
+            waiting = self.pending.versions.get(progress["pending"])
+            unseen = landed.where(F.col("landed_at") >= instant(start)).select(*EVENT_COLUMNS)
+            landed = unseen.unionByName(read_version(self.pending.versions, waiting))
+
+        load_no = progress.get("load_no", 0) + 1
+        arrivals = clean_events(landed, as_of).withColumns(
+            {DATE_COLUMN: utc_date("event_ts"), "load_no": F.lit(load_no)}
+        )
+        early = landed.where(is_complete() & is_future(as_of))
+        self.pending.replace(early.select(*EVENT_COLUMNS).distinct())
+        reached = {
+            "load_no": load_no,
+            "landed_before": as_utc(landed_before).isoformat(),
+            "pending": self.pending.versions.latest_number(),
+        }
+        with Workspace(self.zone.spark) as workspace:
+            winners = arrivals.withColumn("replaced_date", _no_date())
+            if start:
+                winners = _winners(arrivals, self.stored.read(), workspace)
+            self.stored.replace_dates(winners, [], **reached)
+        self._register()
+
+    def merge_pieces(self, min_pieces: int = 2) -> list[date]:
+        """Drop all replaced rows, and gather each date that has ``min_pieces`` in one piece.
+
+        Return the dates that were rewritten for this.
+        """
+        marks = self.stored.read().where(F.col("replaced_date").isNotNull())
+        gaining, losing = marks.agg(*map(F.collect_set, (DATE_COLUMN, "replaced_date"))).first()
+        scattered = (day for day, pieces in self.stored.pieces().items() if pieces >= min_pieces)
+        if dates := sorted({*gaining, *losing, *scattered}):
+            merged = self.read().where(on_dates(dates)).withColumn("replaced_date", _no_date())
+            self.stored.replace_dates(merged, dates, **self.stored.notes())
+        return dates
+
+    def _register(self) -> None:
+        rows = self.stored.full_name
+        columns = ", ".join([*STAGING_COLUMNS, DATE_COLUMN, "load_no"])
+        current = f"""
+            SELECT {columns} FROM {rows} AS stored LEFT ANTI JOIN {rows} AS later
+            ON later.replaced_date IS NOT NULL
+                AND later.event_id = stored.event_id AND later.load_no > stored.load_no"""
+        catalog.register_view(self.zone.spark, self.zone.full_name(NAME), current)
+
+
+def _no_date() -> Column:
+    return F.lit(None).cast("date")
+
+
+def _winners(arrivals: DataFrame, stored: DataFrame, workspace: Workspace) -> DataFrame:
+    """The arrivals that are new or beat the stored copy of their event.
+
+    On a date without arrivals no time can tie, so only ids and times are read there.
     """
-    near = stored.where(on_dates(arrival_dates))
-    far = stored.where(~on_dates(arrival_dates)).select("event_id", "event_ts", DATE_COLUMN)
-    return near.unionByName(far, allowMissingColumns=True).select(
-        "event_id", F.struct(*COPY_ORDER).alias("rival"), F.col(DATE_COLUMN).alias("rival_date")
+    arrivals, seen = workspace.store_measured(arrivals, dates=F.collect_set(DATE_COLUMN))
+    near = on_dates(seen["dates"])
+    far = stored.where(~near).select("event_id", "event_ts", DATE_COLUMN, "load_no")
+    copies = stored.where(near).unionByName(far, allowMissingColumns=True)
+    contested = narrow_to_keys(copies, arrivals, "event_id")
+    rivals = greatest_per_key(contested, ["event_id"], ["load_no"]).select(
+        "event_id", F.struct(*COPY_ORDER).alias("rival"), F.col(DATE_COLUMN).alias("replaced_date")
     )
+    wins = F.col("rival").isNull() | (F.struct(*COPY_ORDER) < F.col("rival"))
+    return arrivals.join(rivals, "event_id", "left").where(wins).drop("rival")

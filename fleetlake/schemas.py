@@ -76,6 +76,10 @@ BATCH_COUNTERS = _struct(
 
 BACKFILL_COUNTERS = _struct(export=_TEXT, landed_at=_TIME, dt=_TEXT, hour=_TEXT, row_count=_LONG)
 
+EXPORT_COUNTERS = _struct(
+    export=_TEXT, load_no=IntegerType(), dt=_TEXT, hour=_TEXT, line_count=_LONG, skipped_lines=_LONG
+)
+
 DEAD_LETTERS = _struct(
     message_id=_TEXT,
     shard_id=_TEXT,
@@ -88,6 +92,9 @@ DEAD_LETTERS = _struct(
 
 MONITOR_POINTS = _struct(metric_name=_TEXT, source_id=_TEXT, point_ts=_TIME, metric_value=_LONG)
 
+# The points that ingest publishes also name their delivery batch.
+INGEST_POINTS = StructType([*MONITOR_POINTS.fields, StructField("batch_id", _LONG)])
+
 DIM_DEVICES = _struct(
     device_sk=_LONG,
     device_id=_TEXT,

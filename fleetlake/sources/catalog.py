@@ -13,8 +13,13 @@ def quoted_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def quoted_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {_text(location)}")
+    name, folder = quoted_name(database), quoted_text(location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {folder}")
 
 
 def describe_table(spark: SparkSession, table: str) -> dict | None:
@@ -47,14 +52,14 @@ def register_table(
             added = StructType([field for field in schema if field.name not in registered.names])
             if added.fields:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_columns(added)})")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted_text(location)}")
             return
         spark.sql(f"DROP TABLE {table}")
     names = ", ".join(quoted_name(name) for name in partition_by)
     partitioned = f"PARTITIONED BY ({names})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {table} ({_columns(schema)}) USING parquet {partitioned} "
-        f"LOCATION {_text(location)}"
+        f"LOCATION {quoted_text(location)}"
     )
 
 
@@ -72,24 +77,54 @@ def set_partitions(
     """
 
     def spec(folder: str) -> str:
-        named = (name.split("=") for name in folder.split("/")[-depth:])
-        return f"PARTITION ({', '.join(f'{column} = {_text(value)}' for column, value in named)})"
+        return _partition_spec(folder.split("/")[-depth:])
 
     known = {spec(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     if gone := known - set(map(spec, folders)):
         spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
     for folder in moved:
         if spec(folder) in known:
-            spark.sql(f"ALTER TABLE {table} {spec(folder)} SET LOCATION {_text(folder)}")
+            spark.sql(f"ALTER TABLE {table} {spec(folder)} SET LOCATION {quoted_text(folder)}")
     if added := [folder for folder in folders if spec(folder) not in known]:
-        located = (f"{spec(folder)} LOCATION {_text(folder)}" for folder in added)
+        located = (f"{spec(folder)} LOCATION {quoted_text(folder)}" for folder in added)
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(located)}")
 
 
+def add_partitions(spark: SparkSession, table: str, folders: Collection[str]) -> None:
+    """Add partitions that lie in the table's own folder, each named like ``a=1/b=2``."""
+    if folders:
+        specs = (_partition_spec(folder.split("/")) for folder in sorted(folders))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view. It takes over the name of an external table, whose files stay."""
+    if (describe_table(spark, name) or {}).get("type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def table_property(spark: SparkSession, table: str, location: str, name: str) -> str | None:
+    """A property of the table, provided that there is such a table at ``location``."""
+    described = describe_table(spark, table) or {}
+    if "location" not in described or files.qualified(spark, described["location"]) != location:
+        return None
+    return described.get("table_properties", {}).get(name)
+
+
+def set_table_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({quoted_text(name)} = {quoted_text(value)})")
+
+
 def partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _partition_spec(names: Sequence[str]) -> str:
+    named = (name.split("=") for name in names)
+    return f"PARTITION ({', '.join(f'{column} = {quoted_text(value)}' for column, value in named)})"
+
+
 def _extends(schema: StructType, registered: StructType) -> bool:
     types = {field.name: field.dataType.simpleString() for field in schema}
     return all(types.get(field.name) == field.dataType.simpleString() for field in registered)
@@ -97,7 +132,3 @@ def _extends(schema: StructType, registered: StructType) -> bool:
 
 def _columns(schema: StructType) -> str:
     return schema.toNullable().toDDL()
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -39,6 +39,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    storage, located = locate(spark, source)
+    if not storage.rename(located, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def check_writable(spark: SparkSession, folder: str) -> None:
+    """Create a hidden file in the folder and remove it again, or raise the storage's error."""
+    storage, trial = locate(spark, child(folder, f".trial-{uuid.uuid4().hex}"))
+    storage.create(trial, False).close()
+    storage.delete(trial, False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, located = locate(spark, path)
     stream = storage.open(located)

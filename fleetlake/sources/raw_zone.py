@@ -1,68 +1,120 @@
-"""The raw zone: events as they arrived, in Snappy Parquet under ``events/dt=.../hour=...``."""
+"""The raw zone: events as they arrived, in Snappy Parquet under ``events/dt=.../hour=...``.
+
+Rows always land in ``events``, where live jobs watch for them. Compaction writes new copies of
+single hours under ``compacted``. For readers such a copy takes the place of the files that had
+landed in its hour by then.
+"""
 
 from collections.abc import Collection
+from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake import schemas
+from fleetlake.functions.times import HOUR, as_utc
 from fleetlake.schemas import FOLDER_COLUMNS
 from fleetlake.session import default_settings
-from fleetlake.sources import files
+from fleetlake.sources import catalog, files
 from fleetlake.sources.frames import no_rows
-from fleetlake.sources.tables import AppendTable, Zone
-from fleetlake.sources.versions import VersionLog
+from fleetlake.sources.tables import AppendTable, Zone, with_write_column
+from fleetlake.sources.versions import WRITE_COLUMN, Version, VersionLog
 
 EVENTS = "events"
 
+# A file can become visible this long after its time of change: commits take time, clocks differ.
+WRITE_MARGIN = HOUR
+
+# The table property that says when the landed files were last looked through.
+_REGISTERED_AT = "fleetlake.registered_at"
+
 
 class RawZone(Zone):
-    """The events, the records that were refused, and the counts of each load."""
+    """The events, the records and batches that were refused, and the counts of each load."""
 
     @property
     def quarantine(self) -> AppendTable:
         return AppendTable(self, "quarantine", schemas.QUARANTINE)
 
+    @property
+    def dead_letters(self) -> AppendTable:
+        return AppendTable(self, "dead_letters", schemas.DEAD_LETTERS)
+
     @property
     def batch_counters(self) -> AppendTable:
         return AppendTable(self, "batch_counters", schemas.BATCH_COUNTERS)
 
+    @property
+    def monitor_points(self) -> AppendTable:
+        return AppendTable(self, "monitor_points", schemas.INGEST_POINTS)
+
     @property
     def backfill_counters(self) -> AppendTable:
         return AppendTable(self, "backfill_counters", schemas.BACKFILL_COUNTERS)
 
+    @property
+    def export_counters(self) -> AppendTable:
+        return AppendTable(self, "export_counters", schemas.EXPORT_COUNTERS)
+
     @property
     def compactions(self) -> VersionLog:
+        """A version names the compacted hours, and notes the newest landed file that they cover."""
         return VersionLog(self.spark, self.folder("compacted"))
 
     def events_folder(self) -> str:
-        """The ``events`` folder in use: the zone's own, or that of the latest compaction."""
-        compacted = self.compactions.latest()
-        if compacted is None:
-            return self.folder(EVENTS)
-        return files.child(self.compactions.folder, compacted.folders[0])
+        return self.folder(EVENTS)
 
     def superseded(self, keep: int = 2) -> list[str]:
-        """The zone's own ``events`` folder counts as the version before the first compaction."""
-        replaced = self.compactions.latest_number() >= max(keep, 1)
-        return super().superseded(keep) + ([self.folder(EVENTS)] if replaced else [])
+        """Also the landed files that each of the newest ``keep`` compactions has a copy of."""
+        oldest = self.compactions.get(self.compactions.latest_number() - max(keep, 1) + 1)
+        if oldest is None:
+            return super().superseded(keep)
+        landed = self.spark.read.schema(schemas.RAW_ZONE).parquet(self.events_folder())
+        copied = landed.where(_is_copied(oldest)).select("_metadata.file_path").distinct()
+        return super().superseded(keep) + sorted(row[0] for row in copied.toLocalIterator())
 
     def has_events(self) -> bool:
         folder = self.events_folder()
-        return files.exists(self.spark, folder) and any(
-            name.startswith("dt=") for name in files.subfolders(self.spark, folder)
-        )
+        landed = files.subfolders(self.spark, folder) if files.exists(self.spark, folder) else []
+        return any(name.startswith("dt=") for name in landed) or bool(self.compactions.latest())
 
     def read_events(
-        self, dates: Collection[str] | None = None, schema: StructType = schemas.RAW_ZONE
+        self,
+        dates: Collection[str] | None = None,
+        schema: StructType = schemas.RAW_ZONE,
+        *,
+        written_since: datetime | None = None,
+        as_landed: bool = False,
+        with_metadata: bool = False,
     ) -> DataFrame:
-        """The events with their declared schema. Given ``dates``, no other folder is listed."""
-        root = self.events_folder()
-        wanted = [root] if dates is None else [files.child(root, f"dt={day}") for day in dates]
-        present = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not present:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*present)
+        """The events with their declared schema, and on request their file's ``_metadata``.
+
+        Given ``dates``, no other folder is listed. Given ``written_since``, files that are surely
+        older are not opened. ``as_landed`` reads the landed files as if there were no compaction.
+        """
+        root, version = self.events_folder(), None if as_landed else self.compactions.latest()
+        days = None if dates is None else {f"dt={day}" for day in dates}
+        wanted = [root] if days is None else [files.child(root, day) for day in sorted(days)]
+        landed = [folder for folder in wanted if files.exists(self.spark, folder)]
+        compacted = [
+            files.child(self.compactions.folder, folder)
+            for folder in (version.folders if version else [])
+            if days is None or folder.split("/")[1] in days
+        ]
+
+        def read(base: str, folders: list[str]) -> DataFrame:
+            reader = self._reader(written_since).schema(schema).option("basePath", base)
+            return reader.parquet(*folders)
+
+        parts = [read(self.compactions.folder, compacted)] if compacted else []
+        if landed:
+            rows = read(root, landed)
+            parts.append(rows.where(f"NOT ({_is_copied(version)})") if version else rows)
+        columns = [*map(catalog.quoted_name, schema.names), *["_metadata"] * with_metadata]
+        selected = [part.select(*columns) for part in parts] or [no_rows(self.spark, schema)]
+        return reduce(DataFrame.union, selected)
 
     def append_events(self, rows: DataFrame) -> None:
         """Add rows to the folders of their ``dt`` and ``hour``, keeping what is there.
@@ -71,29 +123,94 @@ class RawZone(Zone):
         """
         write_hour_folders(rows.hint("rebalance", *FOLDER_COLUMNS), self.events_folder())
 
-    def stored_schema(self) -> StructType:
-        """Every column that any file has, then the folder names as text."""
-        if not self.has_events():
-            return schemas.RAW_ZONE
-        merged = self.spark.read.option("mergeSchema", True).parquet(self.events_folder())
-        columns = merged.drop(*FOLDER_COLUMNS).schema.fields
-        return StructType([*columns, *(schemas.RAW_ZONE[name] for name in FOLDER_COLUMNS)])
+    def check_writable(self, folder: str) -> None:
+        """Raise the storage's error if it refuses new files in a folder ``dt=.../hour=...``."""
+        files.check_writable(self.spark, files.child(self.events_folder(), folder))
 
-    def register_events(self) -> DataFrame:
-        """Register the folders as the table ``events``, or bring that table up to date.
+    def register_events(self, only_new: bool = True) -> DataFrame:
+        """Register the folders as ``events``, or bring that up to date.
 
         New folders become partitions, and columns that newer files add become columns of the
-        table, which older files read as null. No file is rewritten.
+        table, which older files read as null. No file is rewritten. With ``only_new``, files from
+        before the last registration are not opened again.
+
+        Once hours have been compacted, ``events`` is a view of ``events_landed`` and
+        ``events_compacted``.
         """
-        folder, table = self.events_folder(), self.full_name(EVENTS)
+        version = self.compactions.latest()
+        schema = self._register_landed(f"{EVENTS}_landed" if version else EVENTS, version, only_new)
+        if version:
+            self._register_view(version, schema)
+        return self.spark.table(self.full_name(EVENTS))
+
+    def _reader(self, written_since: datetime | None) -> DataFrameReader:
+        if written_since is None:
+            return self.spark.read
+        oldest = (as_utc(written_since) - WRITE_MARGIN).strftime("%Y-%m-%dT%H:%M:%S")
+        return self.spark.read.options(modifiedAfter=oldest, timeZone="UTC")
+
+    def _register_landed(self, name: str, version: Version | None, only_new: bool) -> StructType:
+        folder, table, started = self.events_folder(), self.full_name(name), datetime.now(UTC)
         files.make_folder(self.spark, folder)
-        self.register(EVENTS, self.stored_schema(), folder, FOLDER_COLUMNS)
-        # File counts per partition would be stale after the next append, so none are gathered.
-        with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            self.spark.catalog.recoverPartitions(table)
-        return self.spark.table(table)
-
-
-def write_hour_folders(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder, mode="append", partitionBy=FOLDER_COLUMNS, compression="snappy")
+        noted = only_new and catalog.table_property(self.spark, table, folder, _REGISTERED_AT)
+        since = datetime.fromisoformat(noted) if noted else None
+        new_files = self._reader(since).schema(schemas.RAW_ZONE).parquet(folder).inputFiles()
+
+        known = [self.spark.table(table).schema] if since else []
+        known += [StructType.fromJson(version.schema)] if version else []
+        if new_files:
+            known.append(self._reader(since).option("mergeSchema", True).parquet(folder).schema)
+        schema = _merged(known or [schemas.RAW_ZONE])
+        self.register(name, schema, folder, FOLDER_COLUMNS)
+        if since:
+            catalog.add_partitions(self.spark, table, {hour_of(path, 1) for path in new_files})
+        else:
+            # File counts per partition would be stale after the next append, so none are gathered.
+            with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(table)
+        catalog.set_table_property(self.spark, table, _REGISTERED_AT, started.isoformat())
+        self.spark.catalog.refreshTable(table)
+        return schema
+
+    def _register_view(self, version: Version, schema: StructType) -> None:
+        name, folder = f"{EVENTS}_compacted", self.compactions.folder
+        self.register(name, with_write_column(schema), folder, [WRITE_COLUMN, *FOLDER_COLUMNS])
+        hours = [files.child(folder, hour) for hour in version.folders]
+        catalog.set_partitions(self.spark, self.full_name(name), hours, depth=3)
+        select = f"SELECT {', '.join(map(catalog.quoted_name, schema.names))} FROM"
+        landed = f"{select} {self.full_name(f'{EVENTS}_landed')} WHERE NOT ({_is_copied(version)})"
+        both = f"{landed} UNION ALL {select} {self.full_name(name)}"
+        catalog.register_view(self.spark, self.full_name(EVENTS), both)
+
+
+def write_hour_folders(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, mode="append", partitionBy=FOLDER_COLUMNS, compression="snappy")
+
+
+def hour_path() -> Column:
+    """A row's folder, as ``dt=.../hour=...``."""
+    return F.concat(F.lit("dt="), "dt", F.lit("/hour="), "hour")
+
+
+def hour_of(path: str, levels_below: int = 0) -> str:
+    """The part ``dt=.../hour=...`` of the path of an hour's folder, or of something below it."""
+    return "/".join(path.split("/")[-2 - levels_below :][:2])
+
+
+def _is_copied(version: Version) -> str:
+    """SQL for whether a compaction has a copy of a landed file, which Spark then never opens."""
+    rewritten = [*map(hour_of, version.folders), *version.notes["emptied"]]
+    hours = ", ".join(map(catalog.quoted_text, rewritten))
+    return (
+        f"unix_millis(_metadata.file_modification_time) <= {version.notes['covers_millis']} AND "
+        f"substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) IN ({hours})"
+    )
+
+
+def _merged(known: list[StructType]) -> StructType:
+    """Every column once, with the type that it first had, and then the folder names as text."""
+    columns = {}
+    for field in (field for schema in known for field in schema):
+        if field.name not in FOLDER_COLUMNS:
+            columns.setdefault(field.name, field)
+    return StructType([*columns.values(), *(schemas.RAW_ZONE[name] for name in FOLDER_COLUMNS)])

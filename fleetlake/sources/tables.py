@@ -129,7 +129,7 @@ class Table:
         if self.schema is not None:
             rows = rows.to(self.schema)
         if self.by_date:
-            self._arranged(rows).write.partitionBy(DATE_COLUMN).parquet(target)
+            gathered_by_date(rows).write.partitionBy(DATE_COLUMN).parquet(target)
             folders = [f"{write}/{name}" for name in files.subfolders(self.zone.spark, target)]
         else:
             rows.write.parquet(target)
@@ -141,9 +141,6 @@ class Table:
         self.versions.add(version)
         self._register(version)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return gathered_by_date(rows)
-
     def _publish_beside(self, staged: Version, is_kept: Callable[[str], bool]) -> None:
         previous = self.versions.get(staged.number - 1)
         folders = previous.folders if previous else []
@@ -168,8 +165,6 @@ class PiecedTable(Table):
     """A table by date in which ``replace_dates`` may also add rows to the dates that it keeps.
 
     A date is then made of several pieces, which the catalog tells apart by the column ``write``.
-    Rows are written as they come, so that those read from the table need no shuffle. Pass all
-    others through ``gathered_by_date``.
     """
 
     by_date: bool = True
@@ -179,9 +174,6 @@ class PiecedTable(Table):
         folders = version.folders if version else []
         return Counter(date.fromisoformat(catalog.partition_value(folder)) for folder in folders)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _register(self, version: Version) -> None:
         schema = with_write_column(StructType.fromJson(version.schema))
         partition_by = [WRITE_COLUMN, DATE_COLUMN]

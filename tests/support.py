@@ -2,9 +2,11 @@
 
 import base64
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -128,6 +130,19 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def data_files(folder):
+    """The Parquet files below a folder of a lake."""
+    return sorted(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
+def spoil_as_old(paths):
+    """Make files unreadable and a week old, so that only a job that skips them can succeed."""
+    week_ago = (datetime.now(UTC) - 7 * DAY).timestamp()
+    for path in paths:
+        path.write_text("deliberately damaged for the test")
+        os.utime(path, (week_ago, week_ago))
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

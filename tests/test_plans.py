@@ -1,22 +1,30 @@
 """The batch jobs: what they store and register, and how they come back from a failure."""
 
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlake.plans import compaction, device_merge, hourly, incremental
+from fleetlake.plans import compaction, device_merge, hourly
 from fleetlake.plans.dashboard import panel_totals, refresh_dashboard
-from fleetlake.plans.incremental import incremental_facts, load_increment
+from fleetlake.plans.incremental import IncrementalFacts
 from fleetlake.plans.verify import CountGapError, compare_counts
-from fleetlake.schemas import DIM_DEVICES, EVENT_COLUMNS
+from fleetlake.schemas import DIM_DEVICES, EVENT_COLUMNS, RAW_EVENTS
+from fleetlake.sources.extract import read_table, stream_files
+from fleetlake.streaming import windows
+from fleetlake.warehouse.staging import clean_events
 from tests.support import (
     DAY,
     HOUR,
     NOW,
     clean_frame,
+    data_files,
     error,
     event,
     frame,
     raw_frame,
     rows_of,
+    spoil_as_old,
     version,
 )
 
@@ -61,6 +69,13 @@ def test_every_failed_attempt_is_audited_and_the_last_error_is_passed_on(landed,
     assert not landed.curated.fct_events.exists()
 
 
+def test_a_damaged_raw_file_leaves_a_failed_row_for_each_attempt(landed):
+    spoil_as_old(data_files(landed.raw.events_folder())[:1])
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        hourly.run_hourly(landed, NOW)
+    assert rows_of(landed.curated.etl_runs.read(), *AUDITED) == [("failed", 0, 0, 0)] * 2
+
+
 def test_a_run_fails_when_doubled_versions_multiply_the_facts(spark, landed):
     landed.curated.dim_devices.replace(frame(spark, DIM_DEVICES, [version(1), version(2)]))
     with pytest.raises(CountGapError, match="has 2 events but the facts have 3"):
@@ -112,46 +127,120 @@ def test_an_increment_moves_an_event_and_leaves_other_dates_unwritten(spark, lak
         event(NOW - 5 * DAY, event_id="moved", landed_at=NOW),
         event(NOW + 2 * HOUR, event_id="comes due", landed_at=NOW - HOUR),
     ]
-    table, raw = incremental_facts(lake.curated), raw_frame(spark, rows)
-    assert len(rows_of(load_increment(table, raw, NOW, as_of=NOW))) == 2
-    oldest = table.versions.latest().folders[0]
+    facts, raw = IncrementalFacts(lake.curated), raw_frame(spark, rows)
+    facts.load(raw, NOW, as_of=NOW)
+    assert len(rows_of(facts.read())) == 2
+    first_folders = facts.stored.versions.latest().folders
     for _ in range(2):
-        load_increment(table, raw, NOW + HOUR, as_of=NOW + HOUR)
-    assert rows_of(spark.table(table.full_name), "event_id", "event_date", "load_no") == [
+        facts.load(raw_frame(spark, rows[1::2]), NOW + HOUR, as_of=NOW + HOUR)
+    assert_facts(
+        facts,
         ("comes due", NOW.date(), 2),
         ("moved", (NOW - 5 * DAY).date(), 2),
         ("untouched", (NOW - 9 * DAY).date(), 1),
+    )
+    latest = facts.stored.versions.latest()
+    assert latest.number == 2 and set(first_folders) < set(latest.folders)
+    assert set(facts.stored.pieces().values()) == {1}
+
+
+def assert_facts(facts, *expected):
+    registered = facts.zone.spark.table(facts.zone.full_name("fct_events_incremental"))
+    assert rows_of(registered) == rows_of(facts.read())
+    assert rows_of(registered, "event_id", "event_date", "load_no") == list(expected)
+
+
+def test_loads_only_add_pieces_and_merging_drops_the_replaced_rows(spark, lake):
+    rows = [
+        event(NOW - hours * DAY, event_id="e", landed_at=NOW + hours * HOUR) for hours in range(3)
+    ]
+    rows += [event(NOW - 9 * DAY, event_id=f"late {n}", landed_at=NOW + n * HOUR) for n in range(2)]
+    facts, day = IncrementalFacts(lake.curated), (NOW - 9 * DAY).date()
+    for loads in (1, 2, 3):
+        facts.load(raw_frame(spark, rows), NOW + loads * HOUR, NOW)
+    expected = [("e", (NOW - 2 * DAY).date(), 3), ("late 0", day, 1), ("late 1", day, 2)]
+    assert_facts(facts, *expected)
+    assert facts.stored.pieces()[day] == 2 and facts.stored.read().count() == 5
+
+    assert len(facts.merge_pieces()) == 4 and facts.merge_pieces() == []
+    assert_facts(facts, *expected)
+    assert facts.stored.pieces()[day] == 1 and facts.stored.read().count() == 3
+
+
+def test_loads_of_a_fleet_write_only_their_changes_and_equal_a_rebuild(spark, lake, data_root):
+    raw, facts = read_table(spark, data_root / "sf0.01", "raw_events"), IncrementalFacts(
+        lake.curated
+    )
+    cuts = [
+        cut.replace(tzinfo=UTC) for cut in (NOW - 99 * DAY, NOW - 2 * DAY, NOW - DAY, NOW + DAY)
     ]
-    assert table.versions.latest_number() == 2 and oldest in table.versions.latest().folders
+    for start, end in zip(cuts, cuts[1:]):
+        landed = raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+        before = set(data_files(facts.stored.versions.folder))
+        facts.load(landed, end, NOW)
+        written = set(data_files(facts.stored.versions.folder)) - before
+        assert 0 < spark.read.parquet(*map(str, written)).count() <= landed.count()
+    assert rows_of(facts.read().drop("event_date", "load_no")) == rows_of(clean_events(raw, NOW))
+
+
+def test_files_from_before_a_time_are_not_opened(spark, landed):
+    spoil_as_old(data_files(landed.raw.events_folder()))
+    landed.raw.append_events(raw_frame(spark, [event(event_id="new")]))
+    assert rows_of(landed.raw.read_events(written_since=datetime.now(UTC)), "event_id") == [
+        ("new",)
+    ]
+
+
+def test_compaction_refiles_rows_and_rewrites_only_untidy_folders(spark, lake):
+    raw, misfiled = lake.raw, [event(NOW + HOUR, hour="00"), event(NOW + HOUR, hour="05")]
+    for rows in ([event(NOW)] * 60, misfiled, [event(None, hour="07"), event(NOW + HOUR)]):
+        raw.append_events(raw_frame(spark, rows))
+    before = rows_of(raw.register_events(), *EVENT_COLUMNS, "landed_at")
+
+    report = rows_of(compaction.compact_raw_zone(raw).drop("dt"))
+    assert report == [("00", 60, 0, 1), ("01", 3, 2, 1), ("07", 1, 0, 1)]
+    written = data_files(raw.compactions.folder)
+    assert [path.parent.name for path in written] == ["hour=00", "hour=01"]
+    assert raw.superseded(keep=2) == [] and len(raw.superseded(keep=1)) == 4
+
+    spoil_as_old(path for path in data_files(raw.events_folder()) if path.parent.name != "hour=07")
+    assert rows_of(compaction.compact_raw_zone(raw), "moved_in", "file_count") == [(0, 1)] * 3
+    assert data_files(raw.compactions.folder) == written
+    for events in (spark.table(raw.full_name("events")), raw.read_events()):
+        assert rows_of(events, *EVENT_COLUMNS, "landed_at") == before
+
 
+def test_compaction_splits_a_folder_by_its_bytes_and_not_by_its_rows(spark, lake):
+    def misfiled(at, count, message):
+        one = raw_frame(spark, [event(at, hour="09")])
+        many = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        return many.withColumn("message", message).drop("n")
 
-def test_late_events_are_added_beside_a_date_until_it_has_too_many_pieces(spark, lake, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_PIECES", 2)
-    raw = raw_frame(spark, [event(NOW - DAY, landed_at=NOW + hours * HOUR) for hours in range(3)])
-    table = incremental_facts(lake.curated)
-    for loads, pieces in ((1, 1), (2, 2), (3, 1)):
-        load_increment(table, raw, NOW + loads * HOUR, NOW)
-        assert table.pieces() == {(NOW - DAY).date(): pieces}
-        assert len(rows_of(spark.table(table.full_name))) == loads
+    lake.raw.append_events(misfiled(NOW, 200_000, F.lit("the same")))
+    lake.raw.append_events(misfiled(NOW + HOUR, 20_000, F.sha2(F.col("n").cast("string"), 512)))
+    report = compaction.compact_raw_zone(lake.raw, min_file_bytes=100_000)
+    files_by_rows = dict(rows_of(report, "row_count", "file_count"))
+    assert files_by_rows[200_000] == 1 and files_by_rows[20_000] > 1
 
 
-def test_compaction_refiles_rows_and_splits_only_large_folders(spark, lake):
-    busy = [event(NOW)] * 60
-    for rows in (busy, [event(NOW + HOUR, hour="00")], [event(None, hour="07"), event(NOW + HOUR)]):
-        lake.raw.append_events(raw_frame(spark, rows))
-    before = rows_of(lake.raw.read_events(), *EVENT_COLUMNS, "landed_at")
+def test_a_live_job_counts_rows_from_before_and_after_a_compaction_once(spark, lake):
+    def land_and_count():
+        lake.raw.append_events(raw_frame(spark, [event(NOW)]))
+        stream = stream_files(spark, lake.raw.events_folder(), RAW_EVENTS)
+        windows.start_hourly_counts(stream, lake.curated).awaitTermination()
+        registered = lake.raw.register_events().count()
+        return registered, windows.hourly_counts(lake.curated).read().first().event_count
 
-    report = rows_of(compaction.compact_raw_zone(lake.raw, rows_per_file=10).drop("dt"))
-    assert report[0][:3] == ("00", 60, 0) and report[0][3] > 1
-    assert report[1:] == [("01", 2, 1, 1), ("07", 1, 0, 1)]
-    assert lake.raw.superseded(keep=2) == []
-    assert lake.raw.superseded(keep=1) == [lake.raw.folder("events")]
-    assert rows_of(compaction.compact_raw_zone(lake.raw), "moved_in", "file_count") == [(0, 1)] * 3
-    registered = spark.table(lake.raw.full_name("events"))
-    assert rows_of(registered, *EVENT_COLUMNS, "landed_at") == before
+    lake.raw.append_events(raw_frame(spark, [event(NOW)]))
+    for events in (2, 3):
+        assert land_and_count() == (events, events)
+        assert rows_of(compaction.compact_raw_zone(lake.raw), "row_count", "file_count") == [
+            (events, 1)
+        ]
 
 
 def test_compaction_keeps_the_old_files_in_use_if_rows_went_missing(landed, monkeypatch):
+    landed.raw.append_events(landed.raw.read_events())
     write, before = compaction.write_hour_folders, rows_of(landed.raw.read_events())
 
     def write_too_few(rows, *target):

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from fleetlake.quality.rules import RowRule, UniqueRule, rule_report
 from fleetlake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
+from fleetlake.sources import files
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.sources.tables import Table
 from fleetlake.sources.upserts import UpsertTable
-from tests.support import HOUR, NOW, event, raw_frame, rows_of, table
+from fleetlake.sources.workspace import Workspace
+from tests.support import HOUR, NOW, data_files, event, raw_frame, rows_of, spoil_as_old, table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (22, 23, 24))
 
@@ -73,11 +75,26 @@ def test_upserts_keep_the_least_row_and_merge_only_small_writes(spark, lake):
     assert folders[0] == bulk and len(folders) <= 4
 
 
-def test_registering_again_finds_new_folders_and_columns(spark, lake):
+def test_registering_again_finds_new_folders_and_columns_in_new_files_only(spark, lake):
     lake.raw.append_events(raw_frame(spark, [event(NOW + 7 * HOUR)]))
     assert "signal" not in lake.raw.register_events().columns
+    (old,) = data_files(lake.raw.events_folder())
+    intact = old.read_bytes()
+    spoil_as_old([old])
     lake.raw.append_events(raw_frame(spark, [event(NOW + 8 * HOUR)]).withColumn("signal", F.lit(3)))
-    assert rows_of(lake.raw.register_events(), "hour", "signal") == [("07", None), ("08", 3)]
+    registered = lake.raw.register_events()
+    old.write_bytes(intact)
+    assert rows_of(registered, "hour", "signal") == [("07", None), ("08", 3)]
+
+
+def test_a_workspace_removes_its_own_tables_and_leaves_none_in_the_catalog(spark):
+    other = Workspace(spark).store(spark.range(2))
+    with Workspace(spark) as workspace:
+        bucketed = workspace.store_bucketed(spark.range(3), "id")
+        assert rows_of(bucketed.groupBy("id").count()) == [(0, 1), (1, 1), (2, 1)]
+        paths = bucketed.inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert rows_of(other) == [(0,), (1,)] and spark.catalog.listTables("default") == []
 
 
 def test_a_zone_needs_a_location(spark):
