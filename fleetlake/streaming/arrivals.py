@@ -1,12 +1,10 @@
 """Which rows of the raw stream the live jobs count, and counting each of them once.
 
 The stream is expected in the order of ``landed_at``. Event time can then lag only so far behind
-the newest event seen, which is what lets the jobs forget old state without losing a row.
+the newest event seen, which is what lets the jobs forget old state without losing a row. The
+module ``order`` puts stored rows in that order, and checks it for streams.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +20,22 @@ MAX_DISORDER = MAX_DELAY + FUTURE_TOLERANCE + SECOND
 
 
 def timely_events(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct ``event_id``, ``timestamp`` and ``columns`` of the rows that land in time."""
+    """Each distinct ``event_id``, ``timestamp`` and ``columns`` of the rows that land in time.
+
+    A row is passed on by the read that first has it. This is an aggregation because that reduces
+    copies before the shuffle; with ``dropDuplicates`` a device that resends one event in a loop
+    would flood a single task. In a stream, the current time is that of the read.
+    """
     in_time = F.col("timestamp").between(
         shifted("landed_at", -MAX_DELAY), shifted("landed_at", FUTURE_TOLERANCE)
     )
-    copies = raw.where(is_complete() & in_time).select("event_id", "timestamp", *columns)
-    thinned = _without_nearby_copies(copies)
-    return thinned.withWatermark("timestamp", interval(MAX_DISORDER)).dropDuplicates()
-
-
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch.
-
-    A stream's ``dropDuplicates`` shuffles every row, so a device that resends one event in a loop
-    would otherwise flood a single task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    key = ["event_id", "timestamp", *columns]
+    return (
+        raw.where(is_complete() & in_time)
+        .select(*key, F.current_timestamp().alias("read_at"))
+        .withWatermark("timestamp", interval(MAX_DISORDER))
+        .groupBy(*key)
+        .agg((F.min("read_at") == F.max("read_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

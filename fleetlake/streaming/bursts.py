@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.functions.events import is_error, summed
+from fleetlake.functions.events import hour_bucket, is_error, summed
 from fleetlake.functions.stats import square
-from fleetlake.functions.times import DATE_COLUMN, EPOCH, HOUR, interval, shifted, utc_date
+from fleetlake.functions.times import DATE_COLUMN, EPOCH, shifted, utc_date
 from fleetlake.metrics.bursts import bursts_against_past
 from fleetlake.session import materialize_measured
 from fleetlake.sources.tables import Table, Zone
@@ -44,16 +44,17 @@ def start_burst_alerts(
     """
     alerts, baselines = burst_alerts(zone), error_baselines(zone)
 
-    def store(changed: DataFrame, read_no: int) -> None:
-        changed, reach = materialize_measured(
-            changed, day=F.max(utc_date(shifted("hour_bucket", -MAX_DISORDER)))
+    def store(errors: DataFrame, read_no: int) -> None:
+        added, reach = materialize_measured(
+            errors.groupBy("device_id", hour_bucket("timestamp")).count(),
+            day=F.max(utc_date(shifted("hour_bucket", -MAX_DISORDER))),
         )
         if reach["day"] is None:
             return
         if not holds_read(baselines, read_no):
             open_from = baselines.notes().get("next_open_from", EPOCH.date().isoformat())
             baselines.replace(
-                _updated(baselines.read(), changed, date.fromisoformat(open_from)),
+                _updated(baselines.read(), added, date.fromisoformat(open_from)),
                 read_no=read_no,
                 open_from=open_from,
                 next_open_from=max(open_from, reach["day"].isoformat()),
@@ -62,22 +63,25 @@ def start_burst_alerts(
         dated = found.withColumn(DATE_COLUMN, utc_date("hour_bucket"))
         alerts.replace_from(dated, date.fromisoformat(baselines.notes()["open_from"]))
 
-    hourly = (
-        timely_events(raw.where(is_error()), "device_id")
-        .groupBy("device_id", F.window("timestamp", interval(HOUR)))
-        .agg(F.count("*").alias("error_count"))
-        .select("device_id", F.col("window.start").alias("hour_bucket"), "error_count")
-    )
-    return start_batches(hourly, store, zone.progress_folder(alerts.name), every)
+    errors = timely_events(raw.where(is_error()), "device_id")
+    return start_batches(errors, store, zone.progress_folder(alerts.name), every)
 
 
-def _updated(stored: DataFrame, changed: DataFrame, open_from: date) -> DataFrame:
-    """Take in the changed hours, and sum up each device's hours before ``open_from``."""
-    fresh = changed.withColumns({"hours": F.lit(1), "squares": square("error_count")})
+def _updated(stored: DataFrame, added: DataFrame, open_from: date) -> DataFrame:
+    """Add the new errors to their hours, and sum up each device's hours before ``open_from``."""
+    is_summed = F.col("hour_bucket").isNull()
+    single_hours = (
+        stored.where(~is_summed)
+        .select("device_id", "hour_bucket", "error_count")
+        .union(added)
+        .groupBy("device_id", "hour_bucket")
+        .agg(*summed("error_count"))
+        .withColumns({"hours": F.lit(1), "squares": square("error_count")})
+    )
     open_hour = F.when(utc_date("hour_bucket") >= open_from, F.col("hour_bucket"))
     return (
-        stored.join(changed, ["device_id", "hour_bucket"], "left_anti")
-        .unionByName(fresh)
+        stored.where(is_summed)
+        .unionByName(single_hours)
         .groupBy("device_id", open_hour.alias("hour_bucket"))
         .agg(*summed("hours", "error_count", "squares"))
     )

@@ -7,53 +7,115 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fleetlake.functions.times import interval, slot_number, whole_units_between
-from fleetlake.sources.tables import AppendTable, Zone
-from fleetlake.streaming.arrivals import timely_events
-from fleetlake.streaming.runner import start
+from fleetlake.functions.events import is_error
+from fleetlake.functions.times import (
+    DATE_COLUMN,
+    SECOND,
+    shifted,
+    slot_number,
+    utc_date,
+    whole_units_between,
+)
+from fleetlake.operators.narrowing import narrow_to_keys
+from fleetlake.sources.tables import AppendTable, PiecedTable, Zone
+from fleetlake.sources.workspace import Workspace
+from fleetlake.streaming.arrivals import MAX_DISORDER, timely_events
+from fleetlake.streaming.runner import start_batches
+from fleetlake.streaming.sinks import holds_read
 
 # An error that comes at most this long after a warning counts as its escalation.
 MAX_LEAD = timedelta(minutes=10)
 
+# How many tasks share the warnings that a device sends within one second.
+_LANES = 16
+
 
 def escalations(zone: Zone) -> AppendTable:
     columns = (
         "device_id string, warning_id string, warning_ts timestamp, "
-        "error_id string, error_ts timestamp, lead_seconds bigint"
+        "error_id string, error_ts timestamp, lead_seconds bigint, read_no bigint"
     )
     return AppendTable(zone, "live_escalations", StructType.fromDDL(columns))
 
 
+def recent_events(zone: Zone) -> PiecedTable:
+    """The warnings and errors of the dates that a late row can still reach."""
+    columns = "event_id string, timestamp timestamp, device_id string, event_type string"
+    return PiecedTable.daily(zone, "live_escalation_events", columns)
+
+
 def start_escalations(raw: DataFrame, zone: Zone, every: timedelta | None = None) -> StreamingQuery:
     """Append each pair once, as soon as the later of its two rows has landed."""
-    table = escalations(zone)
-    table.create()
-    pairs = escalation_pairs(raw).select(*table.schema.names)
-    writer = pairs.writeStream.format("parquet").option("path", table.folder)
-    return start(zone.spark, writer, zone.progress_folder(table.name), every)
+    table, recent = escalations(zone), recent_events(zone)
+    first_read = True
 
+    def store(read: DataFrame, read_no: int) -> None:
+        nonlocal first_read
+        with Workspace(zone.spark) as workspace:
+            fresh, reach = workspace.store_measured(
+                read.withColumn(DATE_COLUMN, utc_date("timestamp")),
+                day=F.max(utc_date(shifted("timestamp", -MAX_DISORDER - MAX_LEAD))),
+            )
+            if reach["day"] is None or holds_read(recent, read_no):
+                return
+            pairs = _new_pairs(fresh, recent.read()).withColumn("read_no", F.lit(read_no))
+            if first_read and table.exists():
+                appended = table.read().where(F.col("read_no") == read_no)
+                pairs = pairs.join(appended, table.schema.names, "left_anti")
+            table.append(pairs)
+            expired = [day for day in recent.pieces() if day < reach["day"]]
+            recent.replace_dates(fresh, expired, read_no=read_no)
+            first_read = False
 
-def escalation_pairs(raw: DataFrame) -> DataFrame:
-    """Join the stream's warnings to its errors.
+    relevant = raw.where(F.col("event_type").isin("warning", "error"))
+    events = timely_events(relevant, "device_id", "event_type")
+    return start_batches(events, store, zone.progress_folder(table.name), every)
 
-    The join key includes a time slot as long as the lead. That spreads a busy device over many
-    tasks, and lets an error meet only the warnings of its own slot and the one before.
+
+def _new_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a warning and an error of which at least one is ``fresh``.
+
+    Rows are first summed up by the second, and meet only where two such groups have a pair. So the
+    work follows the number of pairs, and those of a busy device are spread over many tasks.
     """
-    warnings = _side(raw, "warning").withColumn("warning_slot", slot_number("warning_ts", MAX_LEAD))
-    slot = slot_number("error_ts", MAX_LEAD)
-    errors = _side(raw, "error").withColumn("error_slot", F.explode(F.array(slot - 1, slot)))
+    events = fresh.withColumn("fresh", F.lit(True)).unionByName(
+        narrow_to_keys(earlier, fresh, "device_id").withColumn("fresh", F.lit(False))
+    )
+    warnings = _side(events.where(~is_error()), "warning", _LANES)
+    errors = _side(events.where(is_error()), "error", lanes=1)
+
+    slot = slot_number("first_error", MAX_LEAD)
+    met = (
+        _groups(warnings, "warning")
+        .withColumn("slot", slot_number("first_warning", MAX_LEAD))
+        .join(
+            _groups(errors, "error").withColumn("slot", F.explode(F.array(slot - 1, slot))),
+            ["device_id", "slot"],
+        )
+        .where(F.col("warning_group.fresh") | F.col("error_group.fresh"))
+        .where(F.col("last_error") > F.col("first_warning"))
+        .where(F.col("first_error") <= shifted("last_warning", MAX_LEAD))
+    )
     warned, failed = F.col("warning_ts"), F.col("error_ts")
-    follows = [
-        F.col("warning_device") == F.col("error_device"),
-        F.col("warning_slot") == F.col("error_slot"),
-        failed > warned,
-        failed <= warned + F.expr(f"INTERVAL {interval(MAX_LEAD)}"),
-    ]
-    return warnings.join(errors, follows).withColumns(
-        {"device_id": F.col("warning_device"), "lead_seconds": whole_units_between(warned, failed)}
+    return (
+        met.join(errors, ["device_id", "error_group"])
+        .join(warnings.hint("merge"), ["device_id", "warning_group"])
+        .where((failed > warned) & (failed <= shifted(warned, MAX_LEAD)))
+        .withColumn("lead_seconds", whole_units_between(warned, failed))
+    )
+
+
+def _side(events: DataFrame, name: str, lanes: int) -> DataFrame:
+    group = F.struct(
+        slot_number("timestamp", SECOND).alias("second"),
+        F.pmod(F.xxhash64("event_id"), F.lit(lanes)).alias("lane"),
+        "fresh",
     )
+    named = ("device_id", f"{name}_id", f"{name}_ts", f"{name}_group")
+    return events.select("device_id", "event_id", "timestamp", group).toDF(*named)
 
 
-def _side(raw: DataFrame, event_type: str) -> DataFrame:
-    events = timely_events(raw.where(F.col("event_type") == event_type), "device_id")
-    return events.toDF(f"{event_type}_id", f"{event_type}_ts", f"{event_type}_device")
+def _groups(side: DataFrame, name: str) -> DataFrame:
+    return side.groupBy("device_id", f"{name}_group").agg(
+        F.min(f"{name}_ts").alias(f"first_{name}"), F.max(f"{name}_ts").alias(f"last_{name}")
+    )

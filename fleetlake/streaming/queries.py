@@ -1,76 +1,84 @@
 """Run the live jobs over an extract until they have caught up, and return what they stored."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import DATE_COLUMN
-from fleetlake.sources.extract import AS_OF, stream_table
+from fleetlake.sources.extract import AS_OF, read_table, stream_table
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Zone
 from fleetlake.streaming import bursts, devices, escalation, sessions, silence, staging, windows
+from fleetlake.streaming.order import replay
 
-LiveJob = Callable[[DataFrame, Zone], StreamingQuery]
+LiveJob = Callable[[DataFrame, Zone, timedelta | None], StreamingQuery]
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The clean events, kept by upserts instead of a rebuild."""
     job = partial(staging.start_staging_upsert, as_of=as_of)
-    return staging.live_events(_caught_up(job, spark, data_dir, "raw_events")).read()
+    return staging.live_events(_replayed(job, Lake.scratch(spark).staging, data_dir)).read()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's events and errors per hour."""
-    zone = _caught_up(windows.start_hourly_counts, spark, data_dir, "raw_events")
+    zone = _replayed(windows.start_hourly_counts, Lake.scratch(spark).curated, data_dir)
     return windows.hourly_counts(zone).read().drop(DATE_COLUMN)
 
 
 def stream_sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each firmware's error rate over an hour, every 15 minutes."""
-    zone = _caught_up(windows.start_sliding_error_rates, spark, data_dir, "raw_events")
+    zone = _replayed(windows.start_sliding_error_rates, Lake.scratch(spark).curated, data_dir)
     return windows.sliding_error_rates(zone).read().drop(DATE_COLUMN)
 
 
 def stream_reject_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received and rejected records per five minutes, with the alarm."""
-    zone = _caught_up(windows.start_reject_alarm, spark, data_dir, "stream_records")
+    zone = _caught_up(windows.start_reject_alarm, spark, data_dir)
     return windows.reject_windows(zone).read().drop(DATE_COLUMN)
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every silence of more than 30 minutes, closed or still open."""
-    zone = _caught_up(silence.start_silence_alerts, spark, data_dir, "raw_events")
+    zone = _replayed(silence.start_silence_alerts, Lake.scratch(spark).curated, data_dir)
     return silence.silence_alerts(zone).read().drop(DATE_COLUMN)
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every hour that lies far above the device's earlier hours."""
-    zone = _caught_up(bursts.start_burst_alerts, spark, data_dir, "raw_events")
+    zone = _replayed(bursts.start_burst_alerts, Lake.scratch(spark).curated, data_dir)
     return bursts.burst_alerts(zone).read().drop(DATE_COLUMN)
 
 
 def stream_error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each episode of one error code on one device."""
-    zone = _caught_up(sessions.start_error_sessions, spark, data_dir, "raw_events")
+    zone = _replayed(sessions.start_error_sessions, Lake.scratch(spark).curated, data_dir)
     return sessions.error_sessions(zone).read().drop(DATE_COLUMN)
 
 
 def stream_warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning with the errors that followed it within ten minutes."""
-    zone = _caught_up(escalation.start_escalations, spark, data_dir, "raw_events")
+    zone = _replayed(escalation.start_escalations, Lake.scratch(spark).curated, data_dir)
     return escalation.escalations(zone).read()
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's attributes, last event and last error."""
-    zone = _caught_up(devices.start_device_state, spark, data_dir, "stream_records")
+    zone = _caught_up(devices.start_device_state, spark, data_dir)
     return devices.device_state(zone).read().drop("last_sequence_no", "last_error_sequence_no")
 
 
-def _caught_up(job: LiveJob, spark: SparkSession, data_dir: str, source: str) -> Zone:
+def _replayed(job: LiveJob, zone: Zone, data_dir: str) -> Zone:
+    """Run a job over the raw events, in several reads and in the order of landing."""
+    replay(read_table(zone.spark, data_dir, "raw_events"), lambda raw, every: job(raw, zone, every))
+    return zone
+
+
+def _caught_up(job: LiveJob, spark: SparkSession, data_dir: str) -> Zone:
+    """Run a job over the stream records, whose order does not matter to it."""
     zone = Lake.scratch(spark).curated
-    job(stream_table(spark, data_dir, source), zone).awaitTermination()
+    job(stream_table(spark, data_dir, "stream_records"), zone, None).awaitTermination()
     return zone

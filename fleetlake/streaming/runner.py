@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import MILLISECOND
 from fleetlake.session import default_settings
@@ -29,18 +29,12 @@ def start_batches(
     progress_folder: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Call ``store`` with the new or changed rows of each read, and the number of that read."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    return start(changes.sparkSession, writer, progress_folder, every)
-
+    """Call ``store`` with the new or changed rows of each read, and the number of that read.
 
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    progress_folder: str,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Start a stream that reads ``every`` so often, or else stops once it has read all there is."""
+    The stream reads ``every`` so often, or else stops once it has read all there is.
+    """
+    spark = changes.sparkSession
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:

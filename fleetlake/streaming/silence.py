@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import (
     DATE_COLUMN,
-    EPOCH,
     epoch_micros,
     from_epoch_micros,
     instant,
@@ -17,8 +16,9 @@ from fleetlake.functions.times import (
 )
 from fleetlake.metrics.availability import SILENCE
 from fleetlake.operators.episodes import merge_spans, slot_spans, with_next_start
-from fleetlake.session import materialize_measured
+from fleetlake.session import materialize, materialize_measured
 from fleetlake.sources.tables import Table, Zone
+from fleetlake.streaming.order import OutOfOrderError
 from fleetlake.streaming.runner import start_batches
 from fleetlake.streaming.sinks import holds_read
 
@@ -32,7 +32,8 @@ def silence_alerts(zone: Zone) -> Table:
 
 
 def last_heard(zone: Zone) -> Table:
-    return Table.declared(zone, "live_last_heard", "device_id string, last_heard_at timestamp")
+    columns = "device_id string, first_heard_at timestamp, last_heard_at timestamp"
+    return Table.declared(zone, "live_last_heard", columns)
 
 
 def start_silence_alerts(
@@ -42,36 +43,53 @@ def start_silence_alerts(
 
     The clock is the newest landing of any device, so an alert opens without waiting for its own
     device. A read is reduced to half-hour slots before the shuffle, which keeps a device that
-    sends much of the stream from slowing one task.
+    sends much of the stream from slowing one task. A sign that comes again changes nothing, but one
+    that would alter a device's past fails the job.
     """
     alerts, devices = silence_alerts(zone), last_heard(zone)
 
     def store(signs: DataFrame, read_no: int) -> None:
         if holds_read(devices, read_no):
             return
-        periods, clock = materialize_measured(
-            _active_periods(devices.read(), signs), now=F.max(epoch_micros("ended_at"))
+        spans, heard = materialize_measured(
+            slot_spans(signs, _KEY, "landed_at", SILENCE),
+            first=F.min(epoch_micros("started_at")),
+            last=F.max(epoch_micros("ended_at")),
         )
-        if clock["now"] is None:
+        if heard["last"] is None:
             return
+        before = devices.notes().get("now", heard["first"])
+        now = max(before, heard["last"])
+        periods = materialize(_active_periods(devices.read(), spans))
         # The alerts go first: they are computed from the state as it was before this read.
         if not holds_read(alerts, read_no):
-            silences = _silences(periods, from_epoch_micros(clock["now"]))
-            _replace_open_alerts(alerts, silences, read_no=read_no, now=clock["now"])
-        latest = periods.where(F.col("resumed_at").isNull())
-        devices.replace(latest.withColumnRenamed("ended_at", "last_heard_at"), read_no=read_no)
+            if heard["first"] < before:
+                _refuse_unknown_past(signs, devices.read(), alerts.read(), before)
+            silences = _silences(periods, from_epoch_micros(now))
+            _replace_open_alerts(alerts, silences, read_no=read_no, now=now)
+        known = periods.groupBy(_KEY).agg(
+            F.min("started_at").alias("first_heard_at"), F.max("ended_at").alias("last_heard_at")
+        )
+        devices.replace(known, read_no=read_no, now=now)
 
     signs = raw.where(F.col("device_id").isNotNull()).select("device_id", "landed_at")
     return start_batches(signs, store, zone.progress_folder(alerts.name), every)
 
 
-def _active_periods(devices: DataFrame, signs: DataFrame) -> DataFrame:
+def _active_periods(devices: DataFrame, spans: DataFrame) -> DataFrame:
     """A device's past is one period, so that an old sign which comes again changes nothing."""
-    before = devices.select(
-        "device_id", instant(EPOCH).alias("started_at"), F.col("last_heard_at").alias("ended_at")
-    )
-    spans = before.unionByName(slot_spans(signs, _KEY, "landed_at", SILENCE))
-    return with_next_start(merge_spans(spans, _KEY, SILENCE), _KEY)
+    past = devices.toDF("device_id", "started_at", "ended_at")
+    return with_next_start(merge_spans(past.unionByName(spans), _KEY, SILENCE), _KEY)
+
+
+def _refuse_unknown_past(signs: DataFrame, devices: DataFrame, alerts: DataFrame, now: int) -> None:
+    """Fail if a sign from behind the clock precedes its device's first, or lies in a silence."""
+    at, clock = F.col("landed_at"), instant(from_epoch_micros(now))
+    old = signs.where(at < clock)
+    too_early = old.join(devices, _KEY).where(at < F.col("first_heard_at"))
+    silent = (at > F.col("last_heard_at")) & (at < F.coalesce("resumed_at", clock))
+    if sign := too_early.first() or old.join(alerts, _KEY).where(silent).first():
+        raise OutOfOrderError(f"A row of {sign.device_id} came after rows that landed later")
 
 
 def _silences(periods: DataFrame, now: datetime) -> DataFrame:

@@ -1,23 +1,24 @@
 """Live counts in time windows: events per facility, errors per firmware, and rejected records.
 
-Spark keeps the running counts and hands over those that changed, which replace the stored ones.
+Each read changes only the dates of the windows that it has rows for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.functions.events import error_rate, event_totals
+from fleetlake.functions.events import error_rate, event_totals, summed
 from fleetlake.functions.times import DATE_COLUMN, HOUR, interval, on_dates, utc_date
 from fleetlake.ingest.wire import decode_records, is_valid
 from fleetlake.quality.operations import MONITOR_WINDOW, reject_alarm
+from fleetlake.session import materialize_measured
 from fleetlake.sources.tables import Table, Zone
 from fleetlake.streaming.arrivals import timely_events
 from fleetlake.streaming.runner import start_batches
-from fleetlake.streaming.sinks import upsert_by_date
+from fleetlake.streaming.sinks import holds_read, upsert_by_date
 
 RATE_WINDOW = HOUR
 RATE_STEP = timedelta(minutes=15)
@@ -50,23 +51,27 @@ def start_hourly_counts(
     raw: DataFrame, zone: Zone, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each facility's events and errors per hour, correcting an hour as late rows land."""
+
+    def count(events: DataFrame) -> DataFrame:
+        counts = _windowed(events, ["facility_id"], "timestamp", HOUR, HOUR, *event_totals())
+        names = {"window_start": "hour_bucket", "total_events": "event_count"}
+        return counts.withColumnsRenamed(names)
+
     events = timely_events(raw, "facility_id", "event_type")
-    counts = _windowed(events, ["facility_id"], "timestamp", HOUR, HOUR, *event_totals())
-    named = counts.withColumnsRenamed(
-        {"window_start": "hour_bucket", "total_events": "event_count"}
-    )
-    return _start_upserts(named, hourly_counts(zone), ["facility_id", "hour_bucket"], every)
+    return _start_adding(events, count, hourly_counts(zone), ["event_count", "error_count"], every)
 
 
 def start_sliding_error_rates(
     raw: DataFrame, zone: Zone, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each firmware's error rate over an hour that starts at every quarter."""
-    key = ["firmware_version"]
-    events = timely_events(raw, *key, "event_type")
-    counts = _windowed(events, key, "timestamp", RATE_WINDOW, RATE_STEP, *event_totals())
-    rates = counts.withColumn("error_rate", error_rate())
-    return _start_upserts(rates, sliding_error_rates(zone), [*key, "window_start"], every)
+    key, table = ["firmware_version"], sliding_error_rates(zone)
+
+    def count(events: DataFrame) -> DataFrame:
+        return _windowed(events, key, "timestamp", RATE_WINDOW, RATE_STEP, *event_totals())
+
+    events, counts = timely_events(raw, *key, "event_type"), ["total_events", "error_count"]
+    return _start_adding(events, count, table, counts, every, error_rate=error_rate())
 
 
 def start_reject_alarm(
@@ -102,10 +107,22 @@ def _windowed(
     return totals.withColumns({"window_start": start, DATE_COLUMN: utc_date(start)}).drop("window")
 
 
-def _start_upserts(
-    changes: DataFrame, table: Table, key: Sequence[str], every: timedelta | None
+def _start_adding(
+    events: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    table: Table,
+    counts: Sequence[str],
+    every: timedelta | None,
+    **derived: Column,
 ) -> StreamingQuery:
-    def store(changed: DataFrame, _: int) -> None:
-        upsert_by_date(table, changed, key)
+    """Add the ``counts`` of each read's events to the stored ones, once."""
+
+    def store(read: DataFrame, read_no: int) -> None:
+        added, touched = materialize_measured(count(read), dates=F.collect_set(DATE_COLUMN))
+        if not touched["dates"] or holds_read(table, read_no):
+            return
+        stored = table.read().where(on_dates(touched["dates"])).select(added.columns)
+        totals = stored.union(added).groupBy(added.drop(*counts).columns).agg(*summed(*counts))
+        table.replace_dates(totals.withColumns(derived), touched["dates"], read_no=read_no)
 
-    return start_batches(changes, store, table.zone.progress_folder(table.name), every)
+    return start_batches(events, store, table.zone.progress_folder(table.name), every)

@@ -1,5 +1,7 @@
 """The live jobs over several reads, with a stop after each and reads that are delivered twice."""
 
+import os
+import random
 from functools import partial
 
 import pytest
@@ -10,18 +12,27 @@ from fleetlake.sources.tables import Table
 from fleetlake.sources.versions import VersionLog
 from fleetlake.streaming import bursts, devices, escalation, sessions, silence, staging, windows
 from fleetlake.streaming import expected_sql as sql
+from fleetlake.streaming.order import (
+    OutOfOrderError,
+    await_without_loss,
+    check_file_order,
+    replay,
+)
 from fleetlake.streaming.sinks import holds_read
 from tests.odd_extract import odd_tables
 from tests.support import (
     DAY,
     HOUR,
     MINUTE,
+    MS,
     NOW,
     SECOND,
     Feed,
     assert_matches_sql,
+    data_files,
     error,
     event,
+    raw_frame,
     record,
     rows_of,
     run_sql,
@@ -77,7 +88,7 @@ def run_in_reads(start, zone, feed, reads):
 
     for number, rows in enumerate(reads):
         stream = feed.deliver(rows)
-        if number == 1 and start is not escalation.start_escalations:
+        if number == 1:
             with pytest.MonkeyPatch.context() as patch:
                 patch.setattr(VersionLog, "add", add_and_stop)
                 with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -128,6 +139,8 @@ def test_a_silence_alert_opens_without_its_device_and_closes_when_that_is_back(l
     assert alerts_after(dirty) == [(alert_at, NOW + 3 * DAY)]
     redelivered = event(NOW, device_id="quiet")
     assert alerts_after(redelivered) == [(alert_at, NOW + 3 * DAY)]
+    with pytest.raises(StreamingQueryException, match="came after rows that landed later"):
+        alerts_after(event(NOW + DAY, device_id="quiet"))
 
 
 def test_a_late_error_joins_two_sessions_across_midnight(lake, feed):
@@ -176,3 +189,44 @@ def test_a_stream_that_lost_its_progress_does_not_write_on(lake):
     assert holds_read(table, 4) and not holds_read(table, 5)
     with pytest.raises(RuntimeError, match="progress was lost"):
         holds_read(table, 0)
+
+
+def test_a_replay_of_shuffled_rows_takes_several_reads_and_forgets_old_state(spark, lake, odd):
+    tables, data_dir = odd
+    shuffled = random.Random(0).sample(tables["raw_events"], len(tables["raw_events"]))
+    rows = raw_frame(spark, shuffled).repartition(5)
+    query = replay(rows, lambda raw, every: windows.start_hourly_counts(raw, lake.curated, every))
+    reads = [read for read in query.recentProgress if read.numInputRows]
+    assert len(reads) == 3 and reads[-1].stateOperators[0].numRowsRemoved > 0
+    assert_holds(windows.hourly_counts(lake.curated), data_dir, sql.STREAM_HOURLY_COUNTS)
+
+
+def test_rows_out_of_landing_order_are_never_lost_in_silence(spark, lake, feed):
+    def count(*rows):
+        await_without_loss(windows.start_hourly_counts(feed.deliver(rows), lake.curated))
+
+    count(event(NOW))
+    count(event(NOW + HOUR))
+    check_file_order(spark, str(feed.folder))
+    with pytest.raises(OutOfOrderError, match="1 events came too far out of landing order"):
+        count(event(NOW - 3 * DAY))
+    with pytest.raises(OutOfOrderError, match="2.parquet has rows that landed before"):
+        check_file_order(spark, str(feed.folder))
+    os.utime(feed.folder / "2.parquet", (0, 0))
+    check_file_order(spark, str(feed.folder))
+
+
+def test_the_work_of_pairing_follows_the_pairs_and_is_shared_among_tasks(lake, feed):
+    def pairs_after(*rows):
+        query = escalation.start_escalations(feed.deliver(rows), lake.curated)
+        assert query.awaitTermination(timeout=120)
+        return escalation.escalations(lake.curated).read().count()
+
+    errors = [error(NOW + n * MS) for n in range(50_000)]
+    warnings = [event(NOW + MINUTE + n * MS, event_type="warning") for n in range(50_000)]
+    assert pairs_after(*errors, *warnings) == 0
+    assert pairs_after(*(error(NOW + 5 * MINUTE) for _ in range(4))) == 200_000
+    sizes = [
+        path.stat().st_size for path in data_files(escalation.escalations(lake.curated).folder)
+    ]
+    assert max(sizes) < 0.7 * sum(sizes)
