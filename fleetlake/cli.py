@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fleetlake import schemas
 from fleetlake.functions.times import as_utc
 from fleetlake.ingest.backfill import load_export
+from fleetlake.ingest.export_files import load_export_files
 from fleetlake.ingest.redrive import redrive
 from fleetlake.ingest.stream import start_ingest
 from fleetlake.models.jobs import DAILY_MODELS
@@ -20,8 +21,9 @@ from fleetlake.plans.compaction import compact_raw_zone
 from fleetlake.plans.dashboard import panel_totals, refresh_dashboard
 from fleetlake.plans.device_merge import replay_daily_merges
 from fleetlake.plans.hourly import run_hourly, table_counts
-from fleetlake.plans.incremental import incremental_facts, load_increment
+from fleetlake.plans.incremental import IncrementalFacts
 from fleetlake.plans.verify import MAX_COUNT_GAP, verify_load
+from fleetlake.quality.operations import consumer_health, reject_rates
 from fleetlake.quality.rules import rule_report, standard_rules
 from fleetlake.session import build_session
 from fleetlake.sources.extract import stream_files
@@ -30,6 +32,7 @@ from fleetlake.sources.lake import CuratedZone, Lake, StagingZone
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.sources.tables import Table, Zone
 from fleetlake.streaming import bursts, devices, escalation, sessions, silence, staging, windows
+from fleetlake.streaming.order import await_without_loss, check_file_order
 
 ZONES = {"raw": RawZone, "staging": StagingZone, "curated": CuratedZone}
 
@@ -46,6 +49,9 @@ LIVE_JOBS = {
     "reject-alarm": (windows.start_reject_alarm, schemas.STREAM_RECORDS, "curated"),
     "device-state": (devices.start_device_state, schemas.STREAM_RECORDS, "curated"),
 }
+JOBS_IN_ANY_ORDER = ("clean-events", "reject-alarm", "device-state")
+
+MONITOR_REPORTS = {"rejects": reject_rates, "health": consumer_health}
 
 
 class Commands:
@@ -57,25 +63,29 @@ class Commands:
     def ingest(self) -> None:
         """Consume stream records into the raw zone."""
         raw, records = self._zone("raw"), self._stream(schemas.STREAM_RECORDS)
-        start_ingest(records, raw, self.options.every).awaitTermination()
+        attempts = self.options.attempts or None
+        start_ingest(records, raw, self.options.every, attempts=attempts).awaitTermination()
 
     def backfill(self) -> DataFrame:
         """Load a history export into the raw zone."""
+        if self.options.format == "jsonl":
+            return load_export_files(self._zone("raw"), self.options.source)
         lines = self._read(self.options.source, schemas.BACKFILL_RECORDS)
         return load_export(self._zone("raw"), lines, self.options.name or self.options.source)
 
     def redrive(self) -> DataFrame:
         """Ingest again the batches that ended in the dead-letter queue."""
-        notices = self._read(self.options.notices, schemas.DEAD_LETTERS)
+        raw, path = self._zone("raw"), self.options.notices
+        notices = self._read(path, schemas.DEAD_LETTERS) if path else raw.dead_letters.read()
         records = self._read(self.options.records, schemas.STREAM_RECORDS)
-        return redrive(self._zone("raw"), notices, records, self.as_of)
+        return redrive(raw, notices, records, self.as_of)
 
     def register(self) -> None:
-        """Make the raw zone's new folders and columns known to the catalog."""
-        self._zone("raw").register_events()
+        """Make all of the raw zone's folders and columns known to the catalog."""
+        self._zone("raw").register_events(only_new=False)
 
     def compact(self) -> DataFrame:
-        """Rewrite the raw zone into few files, each row under its own hour."""
+        """Rewrite the raw hours that have small files or misfiled rows."""
         return compact_raw_zone(self._zone("raw"))
 
     def hourly(self) -> DataFrame:
@@ -90,8 +100,19 @@ class Commands:
 
     def increment(self) -> None:
         """Upsert the newly landed raw rows into the incremental facts."""
-        table, raw = incremental_facts(self._zone("curated")), self._zone("raw").read_events()
-        load_increment(table, raw, self.options.landed_before, self.as_of)
+        facts = IncrementalFacts(self._zone("curated"))
+        raw = self._zone("raw").read_events(written_since=facts.loaded_before())
+        facts.load(raw, self.options.landed_before, self.as_of)
+
+    def merge(self) -> None:
+        """Drop the replaced rows of the incremental facts, and gather their scattered dates."""
+        for day in IncrementalFacts(self._zone("curated")).merge_pieces(self.options.min_pieces):
+            print(day)
+
+    def monitor(self) -> DataFrame:
+        """Show the reject alarm or the consumer's health, from the points that ingest stored."""
+        report = MONITOR_REPORTS[self.options.report](self._zone("raw").monitor_points.read())
+        return report.orderBy("window_start", ascending=False)
 
     def replay(self) -> None:
         """Catch the device dimension up with missed daily merges."""
@@ -112,7 +133,9 @@ class Commands:
     def live(self) -> None:
         """Keep a live table or its alerts current."""
         start, schema, zone = LIVE_JOBS[self.options.job]
-        start(self._stream(schema), self._zone(zone), self.options.every).awaitTermination()
+        if self.options.files_per_read and self.options.job not in JOBS_IN_ANY_ORDER:
+            check_file_order(self.spark, self.options.source)
+        await_without_loss(start(self._stream(schema), self._zone(zone), self.options.every))
 
     def train(self) -> DataFrame:
         """Train a model on the staged events, and store its results under its name."""
@@ -173,12 +196,15 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=command)
         return added.add_argument
 
-    add(Commands.ingest, _stream_options())
+    option = add(Commands.ingest, _stream_options())
+    about = "deliveries before a batch is left to the dead letters; 0 stops instead (default: 3)"
+    option("--attempts", type=int, default=3, help=about)
     option = add(Commands.backfill)
-    option("--source", required=True, help="Parquet table of exported lines")
-    option("--name", help="tells this export from others (default: the source's path)")
+    option("--source", required=True, help="Parquet table of lines, or folder of hourly files")
+    option("--format", choices=("parquet", "jsonl"), default="parquet", help="(default: parquet)")
+    option("--name", help="tells a Parquet export from others (default: its path)")
     option = add(Commands.redrive)
-    option("--notices", required=True, help="Parquet table of dead-letter notices")
+    option("--notices", help="Parquet table of dead-letter notices (default: those of ingest)")
     option("--records", required=True, help="Parquet table of the records still in the stream")
     add(Commands.register)
     add(Commands.compact)
@@ -187,6 +213,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.verify, _gate_options())
     option = add(Commands.increment)
     option("--landed-before", type=_time, required=True, help="all earlier rows have been stored")
+    option = add(Commands.merge)
+    option("--min-pieces", type=int, default=24, help="of a date to gather it (default: 24)")
+    add(Commands.monitor)("report", choices=MONITOR_REPORTS)
     option = add(Commands.replay)
     option("--days", type=int, required=True, help="merges to run, the last at --as-of")
     option = add(Commands.dashboard)

@@ -51,7 +51,7 @@ def load_export(raw: RawZone, lines: DataFrame, export: str) -> DataFrame:
     of_load = of_export & (F.col("landed_at") == load["landed_at"])
 
     dates = lines.agg(F.collect_set(hour_folder("export_hour")["dt"])).first()[0]
-    if _is_first_attempt(raw, export):
+    if is_first_attempt(raw, export):
         lines = spread(lines)
     else:
         # Compaction may have moved the stored lines to any folder.
@@ -62,7 +62,7 @@ def load_export(raw: RawZone, lines: DataFrame, export: str) -> DataFrame:
     return raw.backfill_counters.read().where(of_load).select(*FOLDER_COLUMNS, "row_count")
 
 
-def _is_first_attempt(raw: RawZone, export: str) -> bool:
+def is_first_attempt(raw: RawZone, export: str) -> bool:
     """Leave a mark before any row is stored, so that only later attempts search the zone."""
     mark = raw.folder("progress", "exports", hashlib.sha256(export.encode()).hexdigest())
     if files.exists(raw.spark, mark):

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.ingest import monitor
 from fleetlake.ingest.wire import decode_records, is_valid
 from fleetlake.operators.picks import greatest_per_key, grouped_by_hash
 from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, QUARANTINE
@@ -47,11 +48,12 @@ def batch_counters(decoded: DataFrame) -> DataFrame:
 def decode_once(records: DataFrame) -> DataFrame:
     """Decode records for several uses, keeping the payload only where it will be quarantined."""
     decoded = decode_records(records).withColumn("payload", F.when(~is_valid(), F.col("payload")))
-    return materialize(decoded.select(*QUARANTINE.names, *EVENT_COLUMNS, *FOLDER_COLUMNS))
+    kept = (*QUARANTINE.names, "shard_id", *EVENT_COLUMNS, *FOLDER_COLUMNS)
+    return materialize(decoded.select(*kept))
 
 
 def store_batches(raw: RawZone, decoded: DataFrame, *, maybe_stored: bool) -> None:
-    """Append the events, rejects and counts of whole batches to the raw zone.
+    """Append the events, rejects, counts and monitor points of whole batches to the raw zone.
 
     If the batches are ``maybe_stored`` already, wholly or in part, only what is missing is added.
     A write that fails raises its error, so that the batches are delivered again.
@@ -76,6 +78,7 @@ def store_batches(raw: RawZone, decoded: DataFrame, *, maybe_stored: bool) -> No
         lambda: raw.quarantine.append(rejects.hint("rebalance")),
         lambda: raw.batch_counters.append(counters),
     )
+    monitor.publish_stored(raw, decoded, maybe_published=maybe_stored)
 
 
 def _holds_anything(raw: RawZone) -> bool:

@@ -66,6 +66,19 @@ SELECT batch_id, received, coalesce(events, 0) AS processed, rejected,
     received - rejected - processed AS duplicates, coalesce(folders, 0) AS hour_groups
 FROM delivered LEFT JOIN stored USING (batch_id)"""
 
+INGEST_MONITOR_FEED = f"""
+WITH calls AS (
+    SELECT DISTINCT ON (batch_id) batch_id, shard_id AS source_id,
+        make_timestamp(epoch_us(arrived_at)) AS point_ts
+    FROM stream_records ORDER BY batch_id, sequence_no DESC),
+judged AS (
+    SELECT *,
+        sum(rejected) OVER (PARTITION BY time_bucket(INTERVAL 5 MINUTE, point_ts)) > 50 AS alarm
+    FROM calls JOIN ({INGEST_BATCH_COUNTERS}) USING (batch_id))
+SELECT batch_id, unnest(['invocations', 'records_processed', 'records_rejected']) AS metric_name,
+    source_id, point_ts, unnest([1, processed, rejected]) AS metric_value, alarm
+FROM judged"""
+
 BACKFILL_RAW = f"""
 WITH docs AS (
     SELECT record_no, make_timestamp(epoch_us(export_hour)) AS exported,

@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.functions.times import DAY
+from fleetlake.functions.times import DAY, floor_time
 from fleetlake.ingest.backfill import load_export
 from fleetlake.ingest.batches import batch_counters, rejected_records
 from fleetlake.ingest.redrive import redrive
 from fleetlake.ingest.stream import start_ingest
 from fleetlake.ingest.wire import decode_records
-from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
+from fleetlake.operators.joins import join_summary
+from fleetlake.quality.operations import MONITOR_WINDOW, reject_rates
+from fleetlake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, MONITOR_POINTS
 from fleetlake.session import spread
 from fleetlake.sources.extract import AS_OF, read_table, stream_table
 from fleetlake.sources.lake import Lake
@@ -50,3 +52,13 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingest makes of each delivery batch."""
     return batch_counters(decode_records(spread(read_table(spark, data_dir, "stream_records"))))
+
+
+def ingest_monitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the stream, and return the points that it published, each with its window's alarm."""
+    raw = Lake.scratch(spark).raw
+    start_ingest(stream_table(spark, data_dir, "stream_records"), raw).awaitTermination()
+    points = raw.monitor_points.read()
+    windowed = points.withColumn("window_start", floor_time("point_ts", MONITOR_WINDOW))
+    judged = join_summary(windowed, reject_rates(points), ["window_start"])
+    return judged.select("batch_id", *MONITOR_POINTS.names, "alarm")

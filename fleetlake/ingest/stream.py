@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.ingest.batches import decode_once, store_batches
+from fleetlake.ingest.dead_letters import deliver_batches
 from fleetlake.session import spread
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.streaming.runner import start_batches
@@ -24,17 +25,25 @@ def start_ingest(
     raw: RawZone,
     every: timedelta | None = None,
     on_stored: Callable[[int], None] = log_stored,
+    attempts: int | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of records, storing each event, reject and batch count once.
 
     Progress is saved after the rows, so the first read after a start may have been stored before
     a stop. Only that read is compared with what the zone holds; the others are plain appends.
+
+    A write that fails stops the stream, and is tried again after a restart. Given ``attempts``, a
+    batch is instead delivered that often, then left to the dead letters, and the stream goes on.
     """
     first_read = True
 
     def store(read: DataFrame, read_no: int) -> None:
         nonlocal first_read
-        store_batches(raw, decode_once(spread(read)), maybe_stored=first_read)
+        decoded = decode_once(spread(read))
+        if attempts is None:
+            store_batches(raw, decoded, maybe_stored=first_read)
+        else:
+            deliver_batches(raw, decoded, attempts, maybe_stored=first_read)
         first_read = False
         on_stored(read_no)
 

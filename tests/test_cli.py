@@ -4,8 +4,9 @@ import pytest
 
 from fleetlake.cli import main
 from fleetlake.plans.verify import CountGapError
+from fleetlake.schemas import RAW_EVENTS
 from fleetlake.sources.extract import table_path
-from tests.support import DAY, NOW, error, rows_of, write_extract
+from tests.support import DAY, NOW, Feed, error, rows_of, write_extract
 
 
 def test_the_jobs_run_one_after_another_on_the_same_lake(spark, data_root, tmp_path, capsys):
@@ -25,12 +26,15 @@ def test_the_jobs_run_one_after_another_on_the_same_lake(spark, data_root, tmp_p
     run("live", "hourly-counts", "--source", str(tmp_path / "raw" / "events"))
     run("live", "device-state", "--source", source("stream_records"))
     run("redrive", "--notices", source("dead_letters"), "--records", source("stream_records"))
+    run("redrive", "--records", source("stream_records"))
+    assert "2024-01-31" in run("monitor", "rejects")
     run("compact")
     assert "fct_errors" in run("hourly")
     assert "silent_devices" in run("dashboard", "--monitor-points", source("monitor_points"))
     assert "required_filled" in run("quality")
     assert "forecast_events" in run("train", "volume_forecast")
     run("increment", "--landed-before=2999-01-01")
+    run("merge")
     run("replay", "--days=2")
     assert "dim_devices/write=0000000001" in run("superseded", "--keep=1")
 
@@ -40,11 +44,24 @@ def test_the_jobs_run_one_after_another_on_the_same_lake(spark, data_root, tmp_p
     assert spark.table("cli_curated.fct_events_incremental").count() == clean > 0
     assert spark.table("cli_curated.live_device_state").count() > 0
 
+    # The events are years old by the time they land here, and are left to the hourly job.
+    assert not spark.catalog.tableExists("cli_curated.live_hourly_counts")
+
     main(["verify", *zones])
     with pytest.raises(CountGapError):
         main(["verify", *zones, "--threshold=-1"])
 
 
+def test_a_live_job_counts_files_one_read_at_a_time(spark, tmp_path_factory):
+    feed = Feed(spark, tmp_path_factory.mktemp("feed"), RAW_EVENTS)
+    for at in (NOW - 3 * DAY, NOW):
+        feed.deliver([error(at), error(at)])
+    lake = [f"--root={tmp_path_factory.mktemp('lake')}", "--curated-database=cli_live"]
+    main(["live", "hourly-counts", f"--source={feed.folder}", "--files-per-read=1", *lake])
+    counts = rows_of(spark.table("cli_live.live_hourly_counts"), "hour_bucket", "error_count")
+    assert counts == [(NOW - 3 * DAY, 2), (NOW, 2)]
+
+
 def test_ingest_refuses_to_start_without_a_raw_zone(spark, tmp_path):
     with pytest.raises(SystemExit, match="raw zone has no location"):
         main(["ingest", "--source", str(tmp_path)])

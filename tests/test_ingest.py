@@ -1,5 +1,7 @@
 """Ingest, backfill and redrive store every record once, whatever fails. Payloads are made up."""
 
+import gzip
+from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.ingest.backfill import load_export
+from fleetlake.ingest.export_files import load_export_files
 from fleetlake.ingest.redrive import redrive
 from fleetlake.ingest.stream import start_ingest
 from fleetlake.plans.compaction import compact_raw_zone
+from fleetlake.quality.operations import consumer_health, reject_rates
 from fleetlake.schemas import BACKFILL_RECORDS, DEAD_LETTERS, STREAM_RECORDS
 from fleetlake.sources.raw_zone import RawZone
 from fleetlake.sources.tables import AppendTable
@@ -35,6 +39,7 @@ def assert_both_batches_stored_once(raw):
         (8, "json", encoded("{")),
     ]
     assert rows_of(raw.batch_counters.read()) == [(1, 4, 2, 1, 1, 2), (2, 2, 1, 1, 0, 1)]
+    assert rows_of(reject_rates(raw.monitor_points.read())) == [(NOW + 9 * HOUR, 3, 2, False)]
 
 
 def data_files(raw):
@@ -113,3 +118,68 @@ def test_loading_an_export_again_adds_only_its_missing_lines(spark, lake):
         ("january", 2, None, '"n/a"'),
         ("january", 3, "dev-1", None),
     ]
+
+
+def test_a_batch_for_a_refused_folder_is_left_to_the_dead_letters_and_redriven(
+    spark, lake, tmp_path
+):
+    raw, feed = lake.raw, Feed(spark, tmp_path, STREAM_RECORDS)
+    # A broken link in the place of the folder makes the storage refuse it.
+    obstacle = Path(urlparse(raw.events_folder()).path, "dt=2024-02-01", "hour=03")
+    obstacle.parent.mkdir(parents=True)
+    obstacle.symlink_to(tmp_path / "nowhere")
+    stream = feed.deliver(FIRST_BATCH + SECOND_BATCH)
+    with pytest.raises(StreamingQueryException, match="storage is down"):
+        start_ingest(stream, raw, on_stored=fail, attempts=2).awaitTermination()
+    assert rows_of(consumer_health(raw.monitor_points.read()), "invocations", "errors") == [(3, 2)]
+    start_ingest(stream, raw, attempts=2).awaitTermination()
+
+    (notice,) = raw.dead_letters.read().collect()
+    assert (notice.first_sequence_no, notice.last_sequence_no, notice.attempts) == (1, 4, 2)
+    assert "hour=03" in notice.error_text and rows_of(raw.read_events(), "batch_id") == [(2,)]
+    obstacle.unlink()
+    records = frame(spark, STREAM_RECORDS, FIRST_BATCH + SECOND_BATCH)
+    redrive(raw, raw.dead_letters.read(), records, datetime.now(UTC))
+    assert_both_batches_stored_once(raw)
+
+
+def test_a_write_that_fails_once_is_delivered_again_without_a_notice(lake, tmp_path, monkeypatch):
+    append, outcomes = RawZone.append_events, [fail]
+
+    def append_and_fail_once(raw, rows):
+        append(raw, rows)
+        if outcomes:
+            outcomes.pop()()
+
+    monkeypatch.setattr(RawZone, "append_events", append_and_fail_once)
+    stream = Feed(lake.spark, tmp_path, STREAM_RECORDS).deliver(FIRST_BATCH + SECOND_BATCH)
+    start_ingest(stream, lake.raw, attempts=3).awaitTermination()
+    assert_both_batches_stored_once(lake.raw)
+    assert not lake.raw.dead_letters.exists()
+
+
+def test_ingest_goes_on_when_its_monitor_points_cannot_be_stored(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(RawZone, "monitor_points", property(fail))
+    stream = Feed(lake.spark, tmp_path, STREAM_RECORDS).deliver(SECOND_BATCH)
+    start_ingest(stream, lake.raw).awaitTermination()
+    assert rows_of(lake.raw.read_events(), "message") == [("again",)]
+
+
+def test_export_files_are_loaded_once_even_after_a_stop(lake, tmp_path):
+    def load():
+        return rows_of(load_export_files(lake.raw, str(tmp_path)).drop("dt"))
+
+    early, late = tmp_path / "2024-01-19T07", tmp_path / "2024-01-19" / "08"
+    early.mkdir()
+    (early / "a.jsonl").write_bytes(f"{wire()}\n\n{wire()}\r\n".encode() + b"\xff{\n")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(AppendTable, "append", fail)
+        with pytest.raises(StreamingQueryException, match="storage is down"):
+            load()
+    assert load() == [(1, "07", 4, 2)]
+
+    late.mkdir(parents=True)
+    (early / "b.jsonl.gz").write_bytes(gzip.compress(wire().encode()))
+    (late / "a.jsonl").write_text(wire(_malformed=True))
+    assert load() == load() == [(1, "07", 4, 2), (2, "07", 1, 0), (2, "08", 1, 1)]
+    assert rows_of(lake.raw.read_events(), "dt", "hour") == [("2024-01-19", "07")] * 3
