@@ -4,6 +4,9 @@ Only distinct messages are looked at, and the evidence is variety: a fixed word
 messages of its template, while a value tells them apart. First each message gives up its rarer
 words wherever similar messages disagree. Then templates that differ in one place are merged until
 none are left. Every step is a count or a join on words; messages are never compared in pairs.
+
+A message is known by its first line, in lower case. Further lines, such as a stack trace, count as
+one more value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,7 @@ MIN_VARIANTS = 3
 
 
 def mine_templates(messages: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct ``message``; a missing message counts as empty."""
+    """The ``template`` of each distinct first line, as ``message``; null counts as empty."""
     texts = _numbered(messages.select(_message().alias("message")).distinct())
     words = texts.withColumn("words", F.regexp_extract_all("message", F.lit(r"\S+"), 0))
     drafts = materialize(_blank_values(materialize(_with_skeletons(words))))
@@ -30,8 +33,10 @@ def mine_templates(messages: DataFrame) -> DataFrame:
 
 def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
     """Each event with its ``template`` and a ``template_id`` that stays the same between runs."""
-    assigned = events.withColumn("message", _message()).join(templates, "message", "left")
-    template = F.coalesce("template", "message")
+    more_lines = F.when(F.col("message").rlike(r"\A\s*+[^\n]++\s++\S"), WILDCARD)
+    headed = events.withColumns({"message": _message(), "more_lines": more_lines})
+    assigned = headed.join(templates, "message", "left")
+    template = F.concat_ws(" ", F.coalesce("template", "message"), "more_lines")
     return assigned.select(
         "event_id", F.xxhash64(template).alias("template_id"), template.alias("template")
     )
@@ -110,7 +115,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _message() -> Column:
-    return F.coalesce("message", F.lit(""))
+    first_line = F.regexp_extract("message", r"\S[^\n]*", 0)
+    return F.coalesce(F.lower(first_line), F.lit(""))
 
 
 def _each_word() -> Column:

@@ -314,3 +314,14 @@ def test_templates_are_recovered_whatever_their_values_look_like(spark, chance):
         expected[message] = " ".join("<*>" if value else word for word, value in words)
     mined = templates.mine_templates(table(spark, message=[None, *expected, *expected]))
     assert rows_of(mined) == sorted(expected.items())
+
+
+def test_a_stack_trace_or_upper_case_leaves_no_values_in_a_template(spark):
+    messages = [*(f"fan {n} has stopped" for n in range(5)), "FAN 7 HAS STOPPED"]
+    messages.append("fan 8 has stopped\n  at stage_0 offset 0x016f7")
+    events = table(spark, event_id=list(range(7)), message=messages)
+    assigned = templates.assign_templates(events, templates.mine_templates(events))
+    assert rows_of(assigned, "event_id", "template")[-2:] == [
+        (5, "fan <*> has stopped"),
+        (6, "fan <*> has stopped <*>"),
+    ]
