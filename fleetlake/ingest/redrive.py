@@ -39,7 +39,7 @@ def redrive(raw: RawZone, notices: DataFrame, records: DataFrame, as_of: datetim
         "events_recovered": F.count_distinct("batch_id", F.when(is_valid(), F.col("event_id"))),
     }
     outcomes = (
-        covered.join(decoded, "sequence_no")
+        covered.join(decoded.drop("shard_id"), "sequence_no")
         .groupBy(*_RANGE)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

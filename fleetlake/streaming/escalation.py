@@ -96,10 +96,13 @@ def _new_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         .where(F.col("last_error") > F.col("first_warning"))
         .where(F.col("first_error") <= shifted("last_warning", MAX_LEAD))
     )
+    # Few rows can make many pairs, so Spark must not merge these partitions for being small.
+    tasks = int(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = ["device_id", "warning_group"]
     warned, failed = F.col("warning_ts"), F.col("error_ts")
     return (
         met.join(errors, ["device_id", "error_group"])
-        .join(warnings.hint("merge"), ["device_id", "warning_group"])
+        .join(warnings.repartition(tasks, *group).hint("merge"), group)
         .where((failed > warned) & (failed <= shifted(warned, MAX_LEAD)))
         .withColumn("lead_seconds", whole_units_between(warned, failed))
     )
