@@ -20,10 +20,11 @@ from fleetlake.streaming.runner import start_batches
 _HOUR_OF_FILE = r"(\d{4}-\d\d-\d\d)(?:T|/|/hour=)(\d\d)/[^/]+$"
 
 
-def load_export_files(raw: RawZone, folder: str) -> DataFrame:
+def load_export_files(raw: RawZone, folder: str, load_no: int | None = None) -> DataFrame:
     """Load the files that are new, and return the lines read and skipped by each load and hour.
 
     Lines are treated as ``export_events`` says. A load that was stopped is completed first.
+    Unless the caller gives a ``load_no``, the loads that find files are numbered from 1.
     """
     export = files.qualified(raw.spark, folder)
     # However old a file is, it counts as new until it has been loaded.
@@ -32,10 +33,10 @@ def load_export_files(raw: RawZone, folder: str) -> DataFrame:
     progress = raw.progress_folder(f"export-{hashlib.sha256(export.encode()).hexdigest()}")
 
     def store(read: DataFrame, read_no: int) -> None:
-        _store_load(raw, read, export, load_no=read_no + 1)
+        _store_load(raw, read, export, read_no, read_no + 1 if load_no is None else load_no)
 
     start_batches(lines, store, progress).awaitTermination()
-    return raw.export_counters.read().where(F.col("export") == export).drop("export")
+    return raw.export_counters.read().where(F.col("export") == export).drop("export", "read_no")
 
 
 def _export_hour() -> Column:
@@ -46,8 +47,8 @@ def _export_hour() -> Column:
     return F.coalesce(named, misplaced).alias("export_hour")
 
 
-def _store_load(raw: RawZone, lines: DataFrame, export: str, load_no: int) -> None:
-    name, hour = f"{export}#{load_no}", list(FOLDER_COLUMNS)
+def _store_load(raw: RawZone, lines: DataFrame, export: str, read_no: int, load_no: int) -> None:
+    name, hour = f"{export}#{read_no}", list(FOLDER_COLUMNS)
     counted, seen = materialize_measured(
         lines.withColumns(hour_folder("export_hour")).groupBy(hour).count().toDF(*hour, "lines"),
         dates=F.collect_set("dt"),
@@ -63,13 +64,14 @@ def _store_load(raw: RawZone, lines: DataFrame, export: str, load_no: int) -> No
     counters = counted.join(events.groupBy(hour).count(), hour, "left").withColumns(
         {
             "export": F.lit(export),
+            "read_no": F.lit(read_no),
             "load_no": F.lit(load_no),
             "line_count": F.col("lines"),
             "skipped_lines": F.col("lines") - F.zeroifnull("count"),
         }
     )
     recorded = raw.export_counters.read()
-    raw.export_counters.append(counters.join(recorded, ["export", "load_no", *hour], "left_anti"))
+    raw.export_counters.append(counters.join(recorded, ["export", "read_no", *hour], "left_anti"))
 
 
 def _append(raw: RawZone, events: DataFrame, name: str) -> None:

@@ -77,7 +77,13 @@ BATCH_COUNTERS = _struct(
 BACKFILL_COUNTERS = _struct(export=_TEXT, landed_at=_TIME, dt=_TEXT, hour=_TEXT, row_count=_LONG)
 
 EXPORT_COUNTERS = _struct(
-    export=_TEXT, load_no=IntegerType(), dt=_TEXT, hour=_TEXT, line_count=_LONG, skipped_lines=_LONG
+    export=_TEXT,
+    read_no=_LONG,
+    load_no=IntegerType(),
+    dt=_TEXT,
+    hour=_TEXT,
+    line_count=_LONG,
+    skipped_lines=_LONG,
 )
 
 DEAD_LETTERS = _struct(
