@@ -34,13 +34,16 @@ def fit_logistic(
         examples.select("features", F.col("label").cast("double"), weight.cast("double")),
         positive=F.coalesce(F.sum(weight * F.col("label")), F.lit(0.0)),
         negative=F.coalesce(F.sum(weight * (1 - F.col("label"))), F.lit(0.0)),
+        heaviest=F.max(weight),
     )
     positive, negative = seen["positive"], seen["negative"]
     # Each method averages its loss in its own way, so the ridge is scaled to match.
     if not (positive and negative):
         effects = [math.log((positive + 0.5) / (negative + 0.5)), *(0.0 for _ in terms)]
     elif newton:
-        effects = _by_newton(examples, ridge / positive + ridge / negative)
+        # Spark starts the further out the heavier a row is, and would overshoot from there.
+        light = examples.withColumn("weight", weight / seen["heaviest"])
+        effects = _by_newton(light, ridge / positive + ridge / negative)
     else:
         effects = _by_lbfgs(examples, ridge / (positive + negative))
     learned = pa.table({"term": [INTERCEPT, *terms], "effect": effects})
