@@ -32,7 +32,7 @@ def compact_raw_zone(raw: RawZone, min_file_bytes: int = MIN_FILE_BYTES) -> Data
     """
     schema, moved_in = raw.register_events().schema, None
     while True:
-        folders = _survey(raw, schema)
+        folders = _measure(raw, schema)
         moved_in = moved_in or folders.select(*FOLDER_COLUMNS, "moved_in")
         allowed = F.ceil(F.col("bytes") / min_file_bytes)
         untidy = (F.col("file_count") > allowed) | (F.col("moved_in") + F.col("moved_out") > 0)
@@ -47,7 +47,7 @@ def compact_raw_zone(raw: RawZone, min_file_bytes: int = MIN_FILE_BYTES) -> Data
         raw.register_events()
 
 
-def _survey(raw: RawZone, schema: StructType) -> DataFrame:
+def _measure(raw: RawZone, schema: StructType) -> DataFrame:
     """Per folder: its rows and files, the rows that move, and the ``bytes`` that belong in it."""
     home = _home()
     shares = (

@@ -62,7 +62,7 @@ def stream_error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning with the errors that followed it within ten minutes."""
     zone = _replayed(escalation.start_escalations, Lake.scratch(spark).curated, data_dir)
-    return escalation.escalations(zone).read()
+    return escalation.escalations(zone).read().drop("read_no")
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
