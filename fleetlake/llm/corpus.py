@@ -1,4 +1,4 @@
-"""A corpus: a folder with the Parquet tables ``documents``, ``labels``, ``embeddings``, ``pages``."""
+"""A corpus: a folder of Parquet tables for documents, labels, embeddings and pages."""
 
 import os
 from pathlib import Path

@@ -13,6 +13,7 @@ from fleetlake.llm.pitman_yor import PitmanYorModel
 from fleetlake.llm.token_counts import UnigramVocabulary, with_token_counts
 from fleetlake.llm.top_k import top_k
 from fleetlake.llm.vectors import quantized
+from fleetlake.sources.extract import table_path
 from fleetlake.sources.workspace import Workspace
 
 LANGUAGE_MODEL_FOLDS = 10
@@ -43,7 +44,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they spell."""
     docs = read_table(spark, data_dir, "documents")
     return stages.round_trip(docs, tokenizer_dir).drop("token_ids")
@@ -77,15 +80,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, folder = read_table(spark, data_dir, "pages"), Workspace(spark).new_path()
     warc.write_warc(pages, folder, datetime.now(UTC))
 
-    fields, is_response = F.col("fields"), F.col("record_type") == "response"
+    fields, payload = F.col("fields"), F.when(F.col("record_type") == "response", F.col("payload"))
     # A revisit has no payload of its own, and states the size and digest of the one it repeats.
     stated_bytes = F.col("http_fields")["content-length"].cast("long")
     stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
     id_type = pages.schema["page_id"].dataType
     return warc.read_warc(spark, folder).select(
         fields[warc.PAGE_ID].cast(id_type).alias("page_id"),
-        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
-        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        F.coalesce(F.length(payload), stated_bytes).alias("payload_bytes"),
+        F.coalesce(F.sha2(payload, 256), stated_digest).alias("payload_digest"),
         "record_type",
         fields[warc.REFERS_TO_PAGE_ID].cast(id_type).alias("refers_to"),
     )
@@ -93,13 +96,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and the target of its source."""
-    plan = stages.MIXTURE.plan(read_table(spark, data_dir, "documents"))
+    plan = stages.MIXTURE.plan(spark.read.parquet(table_path(data_dir, "documents")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, and where all of them lie."""
+    """Each document's secrets: counts and a digest of the strong ones, and where all lie."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

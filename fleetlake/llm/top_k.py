@@ -155,8 +155,8 @@ def _search_blocks(
             start, width = start + width, min(2 * width, _STRIP_CANDIDATES)
         results.append(best)
     asker, ids, merit = np.hstack(results)
-    numbers = left["row_no"].to_numpy()[asker]
-    return pa.table({"query_no": numbers, "query_id": queries.ids[asker], "id": ids, "merit": merit})
+    query = {"query_no": left["row_no"].take(asker), "query_id": queries.ids[asker]}
+    return pa.table({**query, "id": ids, "merit": merit})
 
 
 def _survivors(
@@ -170,7 +170,8 @@ def _survivors(
     """The pairs that may reach their query's merit ``to_beat``, by the bounds of all levels."""
     squares = queries.squares[rows, None].astype(np.float64) + candidates.squares[columns]
     merit = to_beat[rows, None]
-    least_product = (merit if metric == "inner_product" else (merit + squares) / 2) - _SLACK * squares
+    needed = merit if metric == "inner_product" else (merit + squares) / 2
+    least_product = needed - _SLACK * squares
     alive = np.ones(least_product.shape, bool)
     for asking, offered in zip(queries.levels, candidates.levels):
         alive &= asking[rows] @ offered[columns].T >= least_product

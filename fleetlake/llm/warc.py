@@ -93,8 +93,8 @@ def write_warc(
         records = digested.join(workspace.store(originals), "digest", "left").select(
             "page", "payload", "digest", revisited.alias("original")
         )
-        written = records.mapInArrow(lambda rows: _write_archive(rows, target, date), "records long")
-        return written.agg(F.sum("records")).first()[0] or 0
+        written = records.mapInArrow(lambda rows: _write_archive(rows, target, date), "rows long")
+        return written.agg(F.sum("rows")).first()[0] or 0
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
@@ -145,10 +145,12 @@ def _write_archive(
             archive.write(_page_record(date=date, **row))
             count += 1
     storage.move(draft, path)
-    yield pa.record_batch({"records": [count]})
+    yield pa.record_batch({"rows": [count]})
 
 
-def _page_record(page: dict, payload: bytes, digest: str, original: dict | None, date: str) -> bytes:
+def _page_record(
+    page: dict, payload: bytes, digest: str, original: dict | None, date: str
+) -> bytes:
     def record_id(of: dict) -> str:
         name = f"{of['url']} {of['id']} {digest} {date}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
@@ -169,14 +171,14 @@ def _page_record(page: dict, payload: bytes, digest: str, original: dict | None,
     http = header("HTTP/1.1 200 OK", described)
     if not original:
         return member(fields, http + payload)
-    reference = {
+    revisited = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": uri(original),
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: original["id"],
     }
-    return member(fields | reference, http)
+    return member(fields | revisited, http)
 
 
 def _read_range(path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:

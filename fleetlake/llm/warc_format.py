@@ -110,7 +110,8 @@ class Archive:
                 raise damage
         fields, rest = split_header(bytes(content))
         length = fields.get("content-length", "")
-        if "warc-type" not in fields or not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+        is_whole = length.isdecimal() and rest[int(length) :] == _BLANK_LINE
+        if not is_whole or "warc-type" not in fields:
             raise damage
         return Record(offset, at - len(inflater.unused_data), fields, rest[: int(length)])
 
