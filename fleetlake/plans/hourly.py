@@ -32,7 +32,7 @@ OnPublished = Callable[[Table], None]
 
 @dataclass
 class Run:
-    """One attempt at the hourly job, as the audit table records it."""
+    """One attempt at the hourly job, as the audit table records it, and what verifying found."""
 
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -40,6 +40,7 @@ class Run:
     clean_records_written: int = 0
     status: str = "failed"
     failure_reason: str | None = None
+    count_gap: float | None = None
 
     @property
     def rejected_records(self) -> int:
@@ -69,7 +70,7 @@ def run_hourly(
         return lake.raw.read_events()
 
     run = with_retries(lambda: audited_rebuild(lake, open_raw or open_zone, as_of), retries)
-    verify_load(lake.staging, lake.curated, threshold)
+    run.count_gap = verify_load(lake.staging, lake.curated, threshold).delta
     return run
 
 

@@ -14,7 +14,7 @@ from fleetlake.ingest.stream import start_ingest
 from fleetlake.plans.dashboard import panel_totals, refresh_dashboard
 from fleetlake.plans.hourly import rebuild_tables, run_hourly, table_counts
 from fleetlake.plans.incremental import IncrementalFacts
-from fleetlake.plans.verify import compare_stored_counts
+from fleetlake.plans.verify import MAX_COUNT_GAP, compare_stored_counts
 from fleetlake.sources.extract import AS_OF, read_runs, read_table, stream_table
 from fleetlake.sources.lake import Lake
 from fleetlake.warehouse.facts import daily_facility_totals, event_facts
@@ -35,7 +35,7 @@ def hourly_etl(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
             "raw_records_read": F.lit(run.raw_records_read).cast("long"),
             "rejected_records": F.lit(run.rejected_records).cast("long"),
             "status": F.lit(run.status),
-            "verified": compare_stored_counts(lake.staging, lake.curated).select("ok").scalar(),
+            "verified": F.lit(run.count_gap <= MAX_COUNT_GAP),
         }
     )
 
