@@ -31,9 +31,10 @@ from fleetlake.llm.words import WordBlock, extended, mail_from, shards_for, word
 from fleetlake.llm.workers import as_blobs, as_lists, joined_blobs, offsets_of, sorted_distinct
 from fleetlake.operators.graph import connected_components
 from fleetlake.operators.joins import join_summary
+from fleetlake.session import default_settings
 from fleetlake.sources.workspace import Workspace
 
-DEFAULT_LAYOUT = Layout(cell_points=64, max_pivots=8, chunk_points=1024)
+DEFAULT_LAYOUT = Layout(cell_points=64, max_pivots=8, chunk_points=256)
 
 # A shard counts its shingles in about 2 ** 26 counters. Where two share one, both seem more
 # frequent, which changes their order but no result.
@@ -42,6 +43,9 @@ _COUNTER_BITS = 26
 # How many entries of a matrix of documents and shingles a task holds at a time.
 _MATRIX_ENTRIES = 1 << 22
 
+# Lets a join on block and row use a table that is bucketed by block alone.
+_JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def near_duplicate_texts(
     docs: DataFrame,
@@ -63,11 +67,11 @@ def near_duplicate_texts(
     with Workspace(docs.sparkSession) as passing:
         space = SetSpace.at(threshold)
         sets = _shingle_sets(docs, id_col, text_col, shingle_words, space, passing)
-        nodes = passing.store(linkage.nodes_of(sets))
-        join = RegionJoin(_in_regions(sets, nodes), space, layout, passing)
+        nodes, join = _join(sets, space, layout, passing)
         found = linkage.with_components(sets, nodes, join.forest(), passing)
         described = ("n_shingles", "component_id", "n_links", "copy_of")
-        return Workspace(docs.sparkSession).store(found.select(F.col("id").alias(id_col), *described))
+        result = found.select(F.col("id").alias(id_col), *described)
+        return Workspace(docs.sparkSession).store(result)
 
 
 def similar_text_pairs(
@@ -85,8 +89,7 @@ def similar_text_pairs(
     """
     workspace, space = Workspace(docs.sparkSession), SetSpace.at(threshold)
     sets = _shingle_sets(docs, id_col, text_col, shingle_words, space, workspace)
-    nodes = workspace.store(linkage.nodes_of(sets))
-    join = RegionJoin(_in_regions(sets, nodes), space, layout, workspace)
+    nodes, join = _join(sets, space, layout, workspace)
     return linkage.as_id_pairs(join.pairs(), nodes)
 
 
@@ -195,7 +198,7 @@ class _Shingles:
 def _shingle_sets(
     docs: DataFrame, id_col: str, text_col: str, length: int, space: SetSpace, workspace: Workspace
 ) -> DataFrame:
-    """Per row: ``id``, ``row_no``, ``n_shingles``, ``fingerprint``, ``prefix`` and ``point``.
+    """Each row's ``id``, ``block`` and ``row_no``, and its set's size, fingerprint and prefix.
 
     The prefix lists those of its first shingles that occur elsewhere too. Only a row that has any
     can link, and keeps its set as its point.
@@ -214,17 +217,20 @@ def _shingle_sets(
     def describe(block: pa.Table, received: pa.Table) -> pa.Table:
         found = _Shingles(WordBlock.of_parcel(block["parcel"][0]), length, shards)
         described = _describe(found, Inbox(received, 1).columns[0], space)
-        return pa.table({"id": block["ids"].combine_chunks().flatten(), **described})
+        ids = block["ids"].combine_chunks().flatten()
+        return pa.table({"id": ids, "block": pa.repeat(block["block"][0], len(ids)), **described})
 
     with Workspace(docs.sparkSession) as passing:
         blocks = passing.store_bucketed(word_blocks(docs, id_col, text_col), "block")
         shards = shards_for(blocks.groupBy().sum("bytes").first()[0])
         totals = mail_from(blocks, count).groupBy("receiver").applyInArrow(add_up, MAIL)
         schema = StructType().add("id", blocks.schema["ids"].dataType.elementType)
-        schema = schema.add("n_shingles", "long").add("fingerprint", "binary")
+        schema = schema.add("block", "long").add("n_shingles", "long").add("fingerprint", "binary")
         schema = schema.add("prefix", ArrayType(LongType())).add("point", "binary")
-        sets = blocks.groupBy("block").cogroup(totals.groupBy("receiver")).applyInArrow(describe, schema)
-        return workspace.store(sets.withColumn("row_no", F.monotonically_increasing_id()))
+        groups = blocks.groupBy("block").cogroup(totals.groupBy("receiver"))
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        sets = groups.applyInArrow(describe, schema).select("*", row_no)
+        return workspace.store_bucketed(sets, "block")
 
 
 def _describe(found: _Shingles, totals: np.ndarray, space: SetSpace) -> dict[str, pa.Array]:
@@ -246,12 +252,22 @@ def _describe(found: _Shingles, totals: np.ndarray, space: SetSpace) -> dict[str
     }
 
 
-def _in_regions(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The points that share a shingle of their prefix with another, in their starting regions."""
-    distinct = sets.where(F.size("prefix") > 0).join(nodes, F.col("row_no") == F.col("node"))
-    holding = distinct.select("node", F.explode("prefix").alias("shingle"))
-    first_holders = holding.groupBy("shingle").agg(F.min("node").alias("first"))
-    regions = connected_components(join_summary(holding, first_holders, ["shingle"]), "node", "first")
-    return distinct.join(regions, "node").select(
-        F.col("component").cast("string").alias("region"), "node", "copies", "point"
-    )
+def _join(
+    sets: DataFrame, space: SetSpace, layout: Layout, workspace: Workspace
+) -> tuple[DataFrame, RegionJoin]:
+    """The distinct sets as nodes, and the join of those that share a shingle of their prefixes.
+
+    Regions are brought to the buckets of their sets, so a set is first shuffled to meet others.
+    """
+    nodes = workspace.store(linkage.nodes_of(sets, F.min_by("block", "row_no").alias("block")))
+    sets = sets.where(F.size("prefix") > 0).withColumnRenamed("row_no", "node")
+    with default_settings(sets.sparkSession, _JOIN_IN_BUCKETS):
+        shingle = F.explode("prefix").alias("shingle")
+        holding = sets.join(nodes, ["block", "node"]).select("node", shingle)
+        first_holders = holding.groupBy("shingle").agg(F.min("node").alias("first"))
+        sharing = join_summary(holding, first_holders, ["shingle"])
+        placed = nodes.join(connected_components(sharing, "node", "first"), "node")
+        points = sets.join(placed, ["block", "node"]).select(
+            F.col("component").cast("string").alias("region"), "node", "copies", "point"
+        )
+        return nodes.drop("block"), RegionJoin(points, space, layout, workspace)

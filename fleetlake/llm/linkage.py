@@ -4,7 +4,7 @@ Rows with the same fingerprint are copies. They enter a join as one *node*, so a
 copies costs no more than a single row, and is never expanded into pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.graph import connected_components
@@ -12,14 +12,17 @@ from fleetlake.operators.joins import join_summary
 from fleetlake.sources.workspace import Workspace
 
 
-def nodes_of(rows: DataFrame) -> DataFrame:
+def nodes_of(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Per ``fingerprint``: its least ``row_no`` as ``node``, its ``least_id`` and its ``copies``.
 
     A row without a fingerprint links with nothing.
     """
     copies = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
     return copies.agg(
-        F.min("row_no").alias("node"), F.min("id").alias("least_id"), F.count("*").alias("copies")
+        F.min("row_no").alias("node"),
+        F.min("id").alias("least_id"),
+        F.count("*").alias("copies"),
+        *aggregates,
     )
 
 
@@ -33,9 +36,8 @@ def with_components(
     forest = workspace.store(forest)
     degrees = forest.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = nodes.join(connected_components(forest, "node", "anchor"), "node", "left")
-    grouped = workspace.store(
-        grouped.join(degrees, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = workspace.store(grouped.join(degrees, "node", "left"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = rows.join(join_summary(grouped, least, ["component"]), "fingerprint", "left")
     return found.select(

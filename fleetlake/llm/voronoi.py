@@ -120,7 +120,8 @@ class RegionJoin:
             members.where(~F.col("visitor") & (lot < 16 * F.col("pivots")))
             .groupBy("region", slices.alias("slices"), lot % F.col("pivots"))
             .agg(F.min(F.struct(lot, "node", "point")).alias("pivot"))
-            .select("region", _each_below(F.col("slices")).alias("slice"), "pivot.node", "pivot.point")
+            .select("region", _each_below(F.col("slices")), "pivot.node", "pivot.point")
+            .toDF("for_region", "for_slice", "pivot", "pivot_point")
         )
         sliced = members.select(
             "region",
@@ -129,7 +130,7 @@ class RegionJoin:
         )
         placed = (
             sliced.groupBy("region", "slice")
-            .cogroup(pivots.toDF("of", "for_slice", "pivot", "pivot_point").groupBy("of", "for_slice"))
+            .cogroup(pivots.groupBy("for_region", "for_slice"))
             .applyInArrow(lambda own, chosen: _place(space, own, chosen), _PLACED)
             .withColumn("cell", F.explode("cells"))
         )
@@ -176,11 +177,21 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
+def _far_apart(space: Space, pivots: pa.Array) -> pa.Array:
+    """Drop each pivot that would visit an earlier one: their cells would share all points."""
+    _, within = space.locate(pivots, pivots)
+    kept = []
+    for pivot, near in enumerate(within):
+        if not near[kept].any():
+            kept.append(pivot)
+    return pivots.take(kept)
+
+
 def _place(space: Space, members: pa.Table, pivots: pa.Table) -> pa.Table:
     """Add each member's ``home`` cell, and all ``cells`` that it goes to."""
     home, within = np.zeros(len(members), np.int64), np.ones((len(members), 1), bool)
     if len(members) and len(pivots):
-        centres = pivots.sort_by("pivot")["pivot_point"].combine_chunks()
+        centres = _far_apart(space, pivots.sort_by("pivot")["pivot_point"].combine_chunks())
         home, within = space.locate(members["point"].combine_chunks(), centres)
     cell, own = np.arange(within.shape[1]), home[:, None]
     # Which of two cells is the host alternates, so that each hosts about half of the others.
@@ -194,7 +205,7 @@ def _place(space: Space, members: pa.Table, pivots: pa.Table) -> pa.Table:
 def _tile_links(space: Space, tile: pa.Table) -> Iterator[Links]:
     """The links of a tile, between its rows."""
     points, is_host = tile["point"].combine_chunks(), tile["host"].to_numpy()
-    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host | tile["hosts_meet"].to_numpy())
+    hosts, guests = map(np.flatnonzero, (is_host, ~is_host | tile["hosts_meet"].to_numpy()))
     if len(hosts) and len(guests) and len(tile) > 1:
         for row, column, similarity in space.links(points.take(hosts), points.take(guests)):
             host, guest = hosts[row], guests[column]
