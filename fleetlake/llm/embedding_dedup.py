@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import linkage
 from fleetlake.llm.vectors import finite_or_null
-from fleetlake.llm.voronoi import Layout, Links, RegionJoin, Space
+from fleetlake.llm.voronoi import Layout, Links, Placement, RegionJoin, Space
 from fleetlake.llm.workers import as_blobs, joined_blobs, ship_package
 from fleetlake.sources.workspace import Workspace
 
@@ -113,15 +113,22 @@ class Sphere(Space):
     min_cosine: float
     stored_as: type = np.float64
 
-    def locate(self, points: pa.Array, pivots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def locate(self, points: pa.Array, pivots: pa.Array) -> Placement:
         """A vector's distance to the plane between two pivots is the sine of its angle to it."""
         centres = _unit(self._vectors(pivots))
         cosines = _unit(self._vectors(points)) @ centres.T
-        home = cosines.argmax(axis=1)
         lead = cosines.max(axis=1, keepdims=True) - cosines
         spans = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0) + _ROUNDING)
         reach = math.sqrt(1 - min(max(self.min_cosine, 0), 1) ** 2 + _ROUNDING)
-        return home, lead <= reach * spans[home] + _ROUNDING
+        home = cosines.argmax(axis=1)
+        # Angles too small to measure count as a whole range, which keeps them out of any core.
+        angle = math.acos(min(max(self.min_cosine, -1), 1))
+        ranges = np.arccos(cosines.clip(-1, 1)) / angle if angle > 1e-3 else np.ones_like(cosines)
+        return Placement(home, ranges, lead <= reach * spans[home] + _ROUNDING)
+
+    def centre(self, points: pa.Array) -> bytes:
+        mean = _unit(self._vectors(points)).mean(axis=0).astype(self.stored_as)
+        return mean.tobytes() if mean.any() else points[0].as_py()
 
     def links(self, left: pa.Array, right: pa.Array) -> Iterator[Links]:
         hosts, guests = self._vectors(left), self._vectors(right)

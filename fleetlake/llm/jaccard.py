@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from fleetlake.llm import linkage
 from fleetlake.llm.parcels import MAIL, Inbox, scatter, sum_by
-from fleetlake.llm.voronoi import Layout, Links, RegionJoin, Space
+from fleetlake.llm.voronoi import Layout, Links, Placement, RegionJoin, Space
 from fleetlake.llm.words import WordBlock, extended, mail_from, shards_for, word_blocks
 from fleetlake.llm.workers import as_blobs, as_lists, joined_blobs, offsets_of, sorted_distinct
 from fleetlake.operators.graph import connected_components
@@ -34,7 +34,7 @@ from fleetlake.operators.joins import join_summary
 from fleetlake.session import default_settings
 from fleetlake.sources.workspace import Workspace
 
-DEFAULT_LAYOUT = Layout(cell_points=64, max_pivots=8, chunk_points=256)
+DEFAULT_LAYOUT = Layout(cell_points=64, max_pivots=8, chunk_points=512)
 
 # A shard counts its shingles in about 2 ** 26 counters. Where two share one, both seem more
 # frequent, which changes their order but no result.
@@ -135,11 +135,16 @@ class SetSpace(Space):
         spare = 1 - self.threshold
         return sizes * spare.numerator // spare.denominator + 1
 
-    def locate(self, points: pa.Array, pivots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def locate(self, points: pa.Array, pivots: pa.Array) -> Placement:
         shared, either = _overlaps(points, pivots)
-        distances = 1 - shared / either
-        window = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold)
-        return distances.argmin(axis=1), distances <= window + 1e-9
+        ranges = (1 - shared / either) / (float(1 - self.threshold) + 1e-12)
+        window = ranges.min(axis=1, keepdims=True) + 2
+        return Placement(ranges.argmin(axis=1), ranges, ranges <= window)
+
+    def centre(self, points: pa.Array) -> bytes:
+        """What most of the sets have in common, or else the first of them."""
+        members, holders = np.unique(joined_blobs(points, np.int64), return_counts=True)
+        return members[2 * holders > len(points)].tobytes() or points[0].as_py()
 
     def links(self, left: pa.Array, right: pa.Array) -> Iterator[Links]:
         shared, either = _overlaps(left, right)

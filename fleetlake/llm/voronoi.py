@@ -5,16 +5,20 @@ copied, as a *visitor*, to the cells in which the triangle inequality leaves roo
 cell compares its natives with each other and with its visitors, and needs nothing from outside.
 Of two cells only one hosts the other's natives, so every pair meets exactly once.
 
-A large cell is itself cut by new pivots, for as long as that pays. What remains large, such as a
-tight group of near copies that no pivot can part, is compared in tiles of bounded size, each a
-task's work. The approach follows Jacox and Samet, "Metric Space Similarity Joins" (2008), and Das
-Sarma, He and Chaudhuri, "ClusterJoin" (2014).
+Natives within half the range of their pivot form the cell's *core*. By the triangle inequality
+they all link, so they are counted instead of compared, and a huge group of close copies costs
+only as much as it has members.
+
+A large cell is itself cut by new pivots, for as long as that pays. What no pivot can part is
+compared in tiles of bounded size, each a task's work. The approach follows Jacox and Samet,
+"Metric Space Similarity Joins" (2008), and Das Sarma, He and Chaudhuri, "ClusterJoin" (2014).
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +27,26 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.parcels import sum_by
 from fleetlake.llm.workers import as_lists, ship_package
+from fleetlake.operators.joins import join_summary
 from fleetlake.sources.workspace import Workspace
 
 # Rows and columns of linked pairs, and their similarities.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# As shares of the range: how near a core lies to its pivot, and how far a partner of it can lie.
+_CORE, _BESIDE_CORE = 0.499, 1.501
+
+
+class Placement(NamedTuple):
+    """Each point's nearest pivot, its ``home``, and two matrices of points and pivots.
+
+    They say how many ``ranges`` apart they are, and whether the pivot's cell lies ``within`` reach.
+    """
+
+    home: np.ndarray
+    ranges: np.ndarray
+    within: np.ndarray
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,8 +66,12 @@ class Space(ABC):
     """A metric on points that are stored as bytes, with the range within which they link."""
 
     @abstractmethod
-    def locate(self, points: pa.Array, pivots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest pivot, and for each pivot whether its cell may hold a partner."""
+    def locate(self, points: pa.Array, pivots: pa.Array) -> Placement:
+        """Where the points lie among the pivots."""
+
+    @abstractmethod
+    def centre(self, points: pa.Array) -> bytes:
+        """A point amid some that lie close together."""
 
     @abstractmethod
     def links(self, left: pa.Array, right: pa.Array) -> Iterator[Links]:
@@ -64,8 +87,8 @@ class RegionJoin:
     def __init__(self, points: DataFrame, space: Space, layout: Layout, workspace: Workspace):
         ship_package(points.sparkSession)
         self._space, self._layout = space, layout
-        unbounded = F.lit(float("inf"))
-        members = points.withColumns({"visitor": F.lit(False), "partners_before": unbounded})
+        start = {"visitor": False, "core": False, "partners_before": float("inf")}
+        members = points.withColumns({name: F.lit(value) for name, value in start.items()})
         self.levels = []
         while True:
             members = workspace.store(members.withColumn("bytes", F.length("point")))
@@ -80,15 +103,24 @@ class RegionJoin:
 
     def pairs(self) -> DataFrame:
         """Every link once: ``node``, ``other`` and their ``similarity``."""
-        return self._for_tiles(_tile_pairs, "node long, other long, similarity double")
+        members = reduce(DataFrame.unionByName, self.levels).withColumn("core", F.lit(False))
+        return self._for_tiles(members, _tile_pairs, "node long, other long, similarity double")
 
     def forest(self) -> DataFrame:
-        """The links in brief, as a row for each ``node`` and tile in which it has any.
+        """The links in brief, as a row for each ``node`` and each tile or core that links it.
 
         A node's ``links`` add up to the copies of its partners. Its edges to ``anchor`` connect
         the same nodes as all pairs do.
         """
-        return self._for_tiles(_tile_forest, "node long, anchor long, links long")
+        members = reduce(DataFrame.unionByName, self.levels)
+        compared = self._for_tiles(members, _tile_forest, "node long, anchor long, links long")
+        in_cores = members.where(F.col("core") & ~F.col("visitor"))
+        cores = in_cores.groupBy("region").agg(
+            F.min("node").alias("anchor"), F.sum("copies").alias("all_copies")
+        )
+        others = F.col("all_copies") - F.col("copies")
+        counted = join_summary(in_cores, cores, ["region"]).select("node", "anchor", others)
+        return compared.union(counted)
 
     def _large_regions(self, members: DataFrame) -> DataFrame:
         """The regions that need several ``pivots`` or several chunks."""
@@ -100,19 +132,19 @@ class RegionJoin:
 
         natives = F.count_if(~visits)
         partners = natives / 2 + F.count_if(visits)
-        last_cut_paid = partners <= F.min("partners_before") / 2
+        worth_cutting = (partners <= F.min("partners_before") / 2) & ~F.bool_or("core")
         pivots = F.least(F.ceil(natives / layout.cell_points), F.lit(layout.max_pivots))
         regions = members.groupBy("region").agg(
             natives.alias("natives"),
             partners.alias("partners"),
-            F.greatest(F.when(last_cut_paid, pivots), F.lit(1)).alias("pivots"),
+            F.greatest(F.when(worth_cutting, pivots), F.lit(1)).alias("pivots"),
             F.greatest(chunks(~visits), F.lit(1)).alias("native_chunks"),
             F.greatest(chunks(visits), F.lit(1)).alias("visitor_chunks"),
         )
         return regions.where(F.greatest("pivots", "native_chunks", "visitor_chunks") > 1)
 
     def _cut(self, members: DataFrame) -> DataFrame:
-        """Move the members of regions to the cells of randomly chosen natives."""
+        """Move the members of regions to the cells around randomly chosen natives."""
         space = self._space
         slices = F.col("native_chunks") + F.col("visitor_chunks")
         lot = F.pmod(F.xxhash64("node", "region"), F.col("natives"))
@@ -138,29 +170,32 @@ class RegionJoin:
             F.concat_ws("/", "region", "cell").alias("region"),
             *("node", "copies", "point"),
             (F.col("visitor") | (F.col("cell") != F.col("home"))).alias("visitor"),
+            (F.col("cell") % 2 == 1).alias("core"),
             F.col("partners").alias("partners_before"),
         )
 
-    def _for_tiles(self, step: Callable[[Space, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def _for_tiles(
+        self, members: DataFrame, step: Callable[[Space, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Apply ``step`` to each tile: the natives of one chunk, as ``host``, and their guests.
 
         The guests are a later chunk of natives or a chunk of visitors. Where they are the first
-        chunk of visitors, the hosts also meet each other.
+        chunk of visitors, the hosts also meet each other. Those of a core meet only its visitors.
         """
         space, visits, natives = self._space, F.col("visitor"), F.col("native_chunks")
         drawn = F.xxhash64("node")
         chunk = F.when(visits, natives + F.pmod(drawn, F.col("visitor_chunks")))
-        members = reduce(DataFrame.unionByName, self.levels).withColumn(
-            "chunk", chunk.otherwise(F.pmod(drawn, natives))
-        )
-        met = _each_below(natives + F.when(visits, 0).otherwise(F.col("visitor_chunks")))
+        members = members.withColumn("chunk", chunk.otherwise(F.pmod(drawn, natives)))
+        first = F.when(F.col("core") & ~visits, natives).otherwise(0)
+        last = natives + F.when(visits, 0).otherwise(F.col("visitor_chunks")) - 1
+        met = F.explode(F.sequence(first, last))
         tiled = members.withColumn("met", met).where(F.col("met") != F.col("chunk"))
         tiled = tiled.select(
             "region",
             F.least("chunk", "met").alias("low"),
             F.greatest("chunk", "met").alias("high"),
             (F.col("chunk") < F.col("met")).alias("host"),
-            (F.greatest("chunk", "met") == natives).alias("hosts_meet"),
+            (~F.col("core") & (F.greatest("chunk", "met") == natives)).alias("hosts_meet"),
             *("node", "copies", "point"),
         )
         tiles = tiled.groupBy("region", "low", "high")
@@ -177,27 +212,36 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def _far_apart(space: Space, pivots: pa.Array) -> pa.Array:
-    """Drop each pivot that would visit an earlier one: their cells would share all points."""
-    _, within = space.locate(pivots, pivots)
-    kept = []
-    for pivot, near in enumerate(within):
-        if not near[kept].any():
-            kept.append(pivot)
-    return pivots.take(kept)
-
-
-def _place(space: Space, members: pa.Table, pivots: pa.Table) -> pa.Table:
-    """Add each member's ``home`` cell, and all ``cells`` that it goes to."""
-    home, within = np.zeros(len(members), np.int64), np.ones((len(members), 1), bool)
-    if len(members) and len(pivots):
-        centres = _far_apart(space, pivots.sort_by("pivot")["pivot_point"].combine_chunks())
-        home, within = space.locate(members["point"].combine_chunks(), centres)
-    cell, own = np.arange(within.shape[1]), home[:, None]
-    # Which of two cells is the host alternates, so that each hosts about half of the others.
-    is_host = ((cell + own) % 2 == 1) == (cell > own)
-    visitor = members["visitor"].to_numpy()[:, None]
-    goes = (cell == own) | within & (visitor | is_host)
+def _far_apart(space: Space, chosen: pa.Array) -> pa.Array:
+    """The chosen points as pivots. Those whose cells would share everything give their centre."""
+    within, is_free, pivots = space.locate(chosen, chosen).within, np.ones(len(chosen), bool), []
+    while is_free.any():
+        near = is_free & within[is_free.argmax()]
+        near[is_free.argmax()] = True
+        pivots.append(space.centre(chosen.filter(near)))
+        is_free &= ~near
+    return pa.array(pivots, pa.binary())
+
+
+def _place(space: Space, members: pa.Table, chosen: pa.Table) -> pa.Table:
+    """Add each member's ``home``, and all ``cells`` that it goes to.
+
+    The core of pivot number p is cell 2p + 1, and the rest of its natives are cell 2p.
+    """
+    home, goes = np.zeros(len(members), np.int64), np.ones((len(members), 1), bool)
+    if len(members) and len(chosen):
+        pivots = _far_apart(space, chosen.sort_by("pivot")["pivot_point"].combine_chunks())
+        nearest, ranges, within = space.locate(members["point"].combine_chunks(), pivots)
+        pivot, own, visitor = np.arange(len(pivots)), nearest[:, None], members[
+            "visitor"
+        ].to_numpy()
+        # Which of two cells is the host alternates, so that each hosts about half of the others.
+        is_host = ((pivot + own) % 2 == 1) == (pivot > own)
+        in_core = ~visitor & (ranges[pivot == own] <= _CORE)
+        comes = (pivot == own) | within & (visitor[:, None] | is_host)
+        to_rest = comes & ~(in_core[:, None] & (pivot == own))
+        home = 2 * nearest + in_core
+        goes = np.dstack([to_rest, comes & (ranges <= _BESIDE_CORE)]).reshape(len(members), -1)
     cells = as_lists(np.nonzero(goes)[1].copy(), goes.sum(axis=1))
     return members.drop_columns("slice").append_column("home", [home]).append_column("cells", cells)
 
