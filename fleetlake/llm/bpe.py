@@ -27,12 +27,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fleetlake.llm.parcels import MAIL, Inbox, mail, pack, unpack
-from fleetlake.llm.words import row_bytes, shards_for, text_or_empty
-from fleetlake.llm.workers import as_blobs, as_cell, as_lists, in_slices, offsets_of, regroup, ship_package
+from fleetlake.llm.words import in_blocks, row_bytes, shards_for, text_or_empty
+from fleetlake.llm.workers import as_blobs, as_cell, as_lists, in_slices, offsets_of, ship_package
 from fleetlake.sources.workspace import Workspace
 
-DEFAULT_BLOCK_BYTES = 16 << 20
-
 # Unicode has letters and numbers only in its first four planes.
 _CODE_POINTS = (range(0x21, 0xD800), range(0xE000, 0x40000))
 
@@ -71,11 +69,12 @@ class ByteBpe:
         docs: DataFrame,
         id_col: str = "doc_id",
         text_col: str = "text",
-        block_bytes: int = DEFAULT_BLOCK_BYTES,
+        decoded_col: str | None = None,
     ) -> DataFrame:
         """For every row its id and the ``token_ids`` of its whole text; none if null or empty.
 
         Rows whose ids repeat or are null are encoded like any others. Other columns are ignored.
+        ``decoded_col`` adds what ``decode`` makes of the ids, without a second Python worker.
         """
         spark = docs.sparkSession
         ship_package(spark)
@@ -84,7 +83,7 @@ class ByteBpe:
             self.words(text_or_empty(text_col)).alias("words"),
             row_bytes(text_col).alias("bytes"),
         )
-        blocks = Workspace(spark).store_bucketed(_blocks(split, block_bytes), "block")
+        blocks = Workspace(spark).store_bucketed(_blocks(split), "block")
         shards = shards_for(blocks.groupBy().sum("bytes").first()[0])
         merger = spark.sparkContext.broadcast(_Merger(self._definition, self._added))
 
@@ -92,15 +91,25 @@ class ByteBpe:
             for row in chain.from_iterable(batch.to_pylist() for batch in batches):
                 yield mail(row["block"], _words_by_shard(row["words"], shards))
 
-        word_table = blocks.select("block", "words").mapInArrow(send_words, MAIL).groupBy("receiver")
-        word_ids = word_table.applyInArrow(lambda got: _encode_shard(got, merger.value), MAIL)
-        schema = StructType().add("id", split.schema["id"].dataType)
+        def encode_words(received: pa.Table) -> pa.Table:
+            return _encode_shard(received, merger.value)
+
+        words = blocks.select("block", "words").mapInArrow(send_words, MAIL)
+        word_ids = words.groupBy("receiver").applyInArrow(encode_words, MAIL)
+        schema = StructType().add(id_col, split.schema["id"].dataType)
+        schema = schema.add("token_ids", ArrayType(IntegerType()))
+        pieces = spark.sparkContext.broadcast(self.pieces())
+
+        def assemble(block: pa.Table, received: pa.Table) -> pa.Table:
+            ids = _join_positions(block["positions"][0].as_py(), received)
+            decoded = {decoded_col: _join_pieces(ids, pieces.value)} if decoded_col else {}
+            return pa.table({id_col: block["ids"][0].values, "token_ids": ids, **decoded})
+
         return (
             blocks.select("block", "ids", "positions")
             .groupBy("block")
             .cogroup(word_ids.groupBy("receiver"))
-            .applyInArrow(_join_positions, schema.add("token_ids", ArrayType(IntegerType())))
-            .withColumnRenamed("id", id_col)
+            .applyInArrow(assemble, schema.add(decoded_col, "string") if decoded_col else schema)
         )
 
     def decode(
@@ -116,8 +125,7 @@ class ByteBpe:
 
         @F.arrow_udf("string")
         def spell(ids: pa.Array) -> pa.Array:
-            texts = [text for part in in_slices(ids) for text in _join_pieces(part, pieces.value)]
-            return pa.array(texts, pa.string())
+            return _join_pieces(ids, pieces.value)
 
         return encoded.withColumn(text_col, spell(ids_col))
 
@@ -192,11 +200,11 @@ def _word_pattern() -> str:
     )
 
 
-def _blocks(split: DataFrame, block_bytes: int) -> DataFrame:
-    """Per ``block``: its documents' ``ids`` and ``bytes``, its ``words``, and their ``positions``."""
+def _blocks(split: DataFrame) -> DataFrame:
+    """Per ``block``: its rows' ``ids`` and ``bytes``, its ``words``, and their ``positions``."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_block, regroup(batches, "bytes", block_bytes))
+        return map(_block, in_blocks(batches))
 
     schema = StructType().add("ids", ArrayType(split.schema["id"].dataType)).add("bytes", "long")
     schema = schema.add("words", "binary").add("positions", "binary")
@@ -247,25 +255,27 @@ def _encode_shard(received: pa.Table, merger: _Merger) -> pa.Table:
     ids = pa.array(list(map(merger.ids, distinct)), pa.list_(pa.int32())).take(words.indices)
 
     def answer(part: slice) -> bytes:
-        return pack(slots[part], ids[part].flatten().to_numpy(), ids[part].value_lengths().to_numpy())
+        asked = ids[part]
+        return pack(slots[part], asked.flatten().to_numpy(), asked.value_lengths().to_numpy())
 
     shard = received["receiver"][0].as_py()
     return pa.table(mail(shard, ((block, answer(part)) for block, part in inbox.parts())))
 
 
-def _join_positions(block: pa.Table, received: pa.Table) -> pa.Table:
-    """The documents of a block, with the ids of the word that stands at each position."""
+def _join_positions(parcel: bytes, received: pa.Table) -> pa.ListArray:
+    """For each text of a block, the ids of the word that stands at each of its positions."""
     slots, ids, lengths = Inbox(received, 3).columns
     of_slots = as_lists(ids.astype(np.int32), lengths).take(np.argsort(slots))
-    positions, words_per_text = unpack(block["positions"][0].as_py())
+    positions, words_per_text = unpack(parcel)
     of_positions = of_slots.take(positions)
     ids_per_text = np.diff(of_positions.offsets.to_numpy()[offsets_of(words_per_text)])
-    token_ids = as_lists(of_positions.flatten(), ids_per_text)
-    return pa.table({"id": block["ids"].combine_chunks().flatten(), "token_ids": token_ids})
+    return as_lists(of_positions.flatten(), ids_per_text)
 
 
-def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> list[str]:
-    matches = pc.index_in(ids.flatten(), pieces["token_id"])
-    found = pieces["piece"].take(matches).fill_null(b"")
-    spelled = pc.binary_join(as_lists(found, ids.value_lengths().fill_null(0).to_numpy()), b"")
-    return [content.decode(errors="replace") for content in spelled.to_pylist()]
+def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.StringArray:
+    texts = [pa.array([], pa.string())]
+    for part in in_slices(ids):
+        found = pieces["piece"].take(pc.index_in(part.flatten(), pieces["token_id"])).fill_null(b"")
+        spelled = pc.binary_join(as_lists(found, part.value_lengths().fill_null(0).to_numpy()), b"")
+        texts.append(pa.array([text.decode(errors="replace") for text in spelled.to_pylist()]))
+    return pa.concat_arrays(texts)

@@ -4,10 +4,6 @@ Each takes the session, the documents that are left, and the folder of the corpu
 ``tokenize`` return rows with the columns that they were given.
 """
 
-from hashlib import sha256
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +11,6 @@ from fleetlake.llm import credentials, jaccard, toxicity
 from fleetlake.llm.bpe import ByteBpe
 from fleetlake.llm.corpus import BYTE_BPE_FILE, is_held_out, read_table, tokenizer_path
 from fleetlake.llm.mixing import Mixture, cyclic_weights
-from fleetlake.llm.workers import in_slices
 from fleetlake.session import spread
 
 TOXICITY_FOLDS = 5
@@ -60,17 +55,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, their number, and digests of them and of the text they spell."""
     tokenizer = ByteBpe.from_file(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokenizer.encode(docs, decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """The digest of each list's decimal ids, joined by commas."""
-    listed = (pc.binary_join(part.cast(pa.list_(pa.string())), ",") for part in in_slices(ids))
-    digests = [sha256(text.as_buffer()).hexdigest() for part in listed for text in part]
-    return pa.array(digests, pa.string())

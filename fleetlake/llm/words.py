@@ -62,6 +62,13 @@ def row_bytes(text_col: str) -> Column:
     return F.octet_length(text_or_empty(text_col)) + _ROW_BYTES
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that have their ``row_bytes`` in the column ``bytes``, a block at a time."""
+    yield from regroup(batches, "bytes", BLOCK_BYTES)
+    # The worker lives on, and its next tasks mostly need memory outside of Arrow's pool.
+    pa.default_memory_pool().release_unused()
+
+
 def shards_for(text_bytes: int | None) -> int:
     """How many shards share the n-grams of that much text."""
     return max(MIN_SHARDS, math.ceil((text_bytes or 0) / BLOCK_BYTES))
@@ -86,7 +93,7 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(batches, "bytes", BLOCK_BYTES):
+        for rows in in_blocks(batches):
             ids, size = as_cell(rows["id"].combine_chunks()), pc.sum(rows["bytes"]).as_py()
             parcel = pack(*WordBlock.of_texts(rows["text"]))
             yield pa.record_batch({"ids": ids, "bytes": [size], "parcel": [parcel]})

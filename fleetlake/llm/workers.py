@@ -54,7 +54,7 @@ def regroup(batches: Iterable[pa.RecordBatch], size: str, limit: int) -> Iterato
         yield pa.Table.from_batches(held)
 
 
-def in_slices(lists: pa.ListArray, limit: int = 1 << 20) -> Iterator[pa.ListArray]:
+def in_slices(lists: pa.ListArray, limit: int = 1 << 18) -> Iterator[pa.ListArray]:
     """The same lists, about ``limit`` values at a time."""
     sized = pa.record_batch({"list": lists, "size": lists.value_lengths().fill_null(0)})
     return (part["list"].chunk(0) for part in regroup([sized], "size", limit))
