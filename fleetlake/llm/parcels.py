@@ -8,6 +8,7 @@ per shard, and the answers, put in the order of shards, line up with those keys
 
 import struct
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,20 @@ _MAIL = pa.schema([("receiver", pa.int64()), ("sender", pa.int64()), ("parcel",
 _HEADER = struct.Struct("<IB?")
 
 
+@cache
+def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    """Setting these up takes longer than a small parcel does. A worker has a single thread."""
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of non-negative integers, of any lengths, as one parcel."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    stream = _codecs()[0].compressobj()
     written = []
     for column in columns:
-        ascending = bool(np.all(column[1:] >= column[:-1]))
-        values = np.ascontiguousarray(np.diff(column, prepend=0) if ascending else column)
+        values, ascending = column.copy(), bool((column[1:] >= column[:-1]).all())
+        if ascending:
+            values[1:] -= column[:-1]
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         written.append(stream.compress(_HEADER.pack(len(values), width, ascending)))
         for place in range(width):
@@ -39,7 +47,7 @@ def pack(*columns: np.ndarray) -> bytes:
 
 def unpack(parcel: bytes) -> list[np.ndarray]:
     """The columns of a parcel, as 64-bit integers."""
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
+    content = _codecs()[1].decompressobj().decompress(parcel)
     columns, at = [], 0
     while at < len(content):
         length, width, ascending = _HEADER.unpack_from(content, at)

@@ -26,8 +26,17 @@ from pyspark.sql.types import StructType
 
 from fleetlake.llm.parcels import MAIL, Inbox, mail, pack, scatter, shard_slices, sum_by, unpack
 from fleetlake.llm.seating import Prior
-from fleetlake.llm.words import WordBlock, extended, mail_from, shards_for, word_blocks
-from fleetlake.llm.workers import as_cell, offsets_of, sorted_distinct
+from fleetlake.llm.words import (
+    WordBlock,
+    extended,
+    in_blocks,
+    mail_from,
+    row_bytes,
+    shards_for,
+    text_or_empty,
+    word_blocks,
+)
+from fleetlake.llm.workers import as_cell, offsets_of, ship_package, sorted_distinct
 from fleetlake.sources.workspace import Workspace
 
 # The word that ends every text, and that is the context of a text's first word.
@@ -91,6 +100,7 @@ class PitmanYorModel:
         A null or empty text is just an end, and a repeated row counts each time.
         """
         spark = docs.sparkSession
+        ship_package(spark)
         with Workspace(spark) as passing:
             bigrams, shards = _count_bigrams(docs, text_col, passing)
             words = passing.store_bucketed(_gather(_sent(bigrams), _count_words, _COUNTED), "shard")
@@ -100,8 +110,8 @@ class PitmanYorModel:
 
             kept = Workspace(spark)
             return cls(
-                kept.store(_with_samples(words, parents, _word_model)),
-                kept.store(_with_samples(bigrams, seatings, _bigram_model)),
+                kept.store_bucketed(_with_samples(words, parents, _word_model), "shard"),
+                kept.store_bucketed(_with_samples(bigrams, seatings, _bigram_model), "shard"),
                 _Summary(sampling, shards, tokens, vocabulary, totals),
             )
 
@@ -124,9 +134,13 @@ class PitmanYorModel:
             def ask(block: int, words: WordBlock) -> pa.RecordBatch:
                 return scatter(block, summary.shards, keys_of(_Positions.of(words)))
 
-            asked = mail_from(blocks, ask).withColumn("wave", F.pmod(F.hash("sender"), waves))
-            copies = model.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(waves - 1))))
-            groups = copies.groupBy("shard", "wave").cogroup(asked.groupBy("receiver", "wave"))
+            asked = mail_from(blocks, ask)
+            if waves == 1:
+                groups = model.groupBy("shard").cogroup(asked.groupBy("receiver"))
+            else:
+                copies = model.withColumn("wave", F.explode(F.lit(list(range(waves)))))
+                asked = asked.withColumn("wave", F.pmod(F.hash("sender"), waves))
+                groups = copies.groupBy("shard", "wave").cogroup(asked.groupBy("receiver", "wave"))
             answered = groups.applyInArrow(lambda own, got: _look_up(own, got, width), MAIL)
             return answered.withColumn("topic", F.lit(topic))
 
@@ -204,11 +218,12 @@ def _count_bigrams(docs: DataFrame, text_col: str, workspace: Workspace) -> tupl
     The outbox tells each word its count, and its lone customers as a context and as a dish.
     """
 
-    def send(block: int, words: WordBlock) -> pa.RecordBatch:
-        bigrams = _Positions.of(words)
-        keys, examples, places = bigrams.distinct()
-        counts, parts = np.bincount(places), shard_slices(keys, shards)
-        return mail(block, ((to, pack(*bigrams.take(examples[p]), counts[p])) for to, p in parts))
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches):
+            bigrams = _Positions.of(WordBlock.of_texts(rows["text"]))
+            keys, examples, places = bigrams.distinct()
+            counts, parts = np.bincount(places), shard_slices(keys, shards)
+            yield mail(0, ((to, pack(*bigrams.take(examples[p]), counts[p])) for to, p in parts))
 
     def merge(shard: int, received: pa.Table) -> pa.Table:
         inbox = Inbox(received, 4)
@@ -228,13 +243,11 @@ def _count_bigrams(docs: DataFrame, text_col: str, workspace: Workspace) -> tupl
             repeated=pack(*bigrams.take(~lone), counts[~lone]),
         )
 
-    with Workspace(docs.sparkSession) as passing:
-        texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
-        blocks, size = passing.store_measured(word_blocks(texts, "id", "text"), of=F.sum("bytes"))
-        shards = shards_for(size["of"])
-        schema = f"shard long, parcel binary, repeated binary, {_OUTBOX}"
-        counted = _gather(mail_from(blocks, send), merge, schema)
-        return workspace.store_bucketed(counted, "shard"), shards
+    texts = docs.select(text_or_empty(text_col).alias("text"), row_bytes(text_col).alias("bytes"))
+    shards = shards_for(texts.groupBy().sum("bytes").first()[0])
+    schema = f"shard long, parcel binary, repeated binary, {_OUTBOX}"
+    counted = _gather(texts.mapInArrow(send, MAIL), merge, schema)
+    return workspace.store_bucketed(counted, "shard"), shards
 
 
 _COUNTED = "shard long, parcel binary, tokens long, distinct long"
@@ -297,7 +310,9 @@ def _reseat_contexts(
 
 
 def _reseat_parent(
-    sampling: Sampling, sweep: int, rate: float, shard: int, own: list[np.ndarray], received: pa.Table
+    sampling: Sampling, sweep: int, rate: float, shard: int, own: list[
+        np.ndarray
+    ], received: pa.Table
 ) -> pa.Table:
     """Draw the parent's tables for a shard's words, then each word's vigour and weight.
 
@@ -345,7 +360,7 @@ def _with_samples(owners: DataFrame, samples: Iterable[DataFrame], step: Callabl
 
 
 def _word_model(own: list[np.ndarray], seatings: Iterable[list]) -> list[np.ndarray]:
-    """Word, count, and per seating its tables as a context and its parent's customers and tables."""
+    """Word, count, and per seating its own tables, and its customers and tables in the parent."""
     return [*own[:2], *(column for seating in seatings for column in seating)]
 
 
@@ -387,7 +402,8 @@ def _score_block(block: pa.Table, received: pa.Table, summary: _Summary) -> pa.T
     counts, *seatings = about("words", 1 + 3 * samples)
     for number, total in enumerate(summary.totals):
         in_context, customers, tables = seatings[3 * number : 3 * number + 3]
-        served = customers - parent.discount * tables + parent.new_table_weight(total.tables) / symbols
+        from_uniform = parent.new_table_weight(total.tables) / symbols
+        served = customers - parent.discount * tables + from_uniform
         served /= (parent.strength + total.customers) * samples
         weight += contexts.new_table_weight(in_context)[first] * served[second]
     chance = weight / (contexts.strength + counts)[first]

@@ -20,6 +20,9 @@ import numpy as np
 # point, which gives the mean and variance of the tables to within a few percent.
 TABULATED_CUSTOMERS = 256
 
+# No draw can tell smaller weights apart, and their underflow is slow.
+_NEGLIGIBLE_LOG = -100.0
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -50,10 +53,11 @@ class Prior:
         """Seat each dish's ``customers`` anew, given its rate ``d * z * p``."""
         rates = np.maximum(rates, 1e-300)
         tables = np.minimum(customers, 1)
-        several = np.flatnonzero(customers > 1)
-        sizes = np.minimum(customers[several], TABULATED_CUSTOMERS + 1)
-        for size in np.unique(sizes):
-            dishes = several[sizes == size]
+        sizes = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.int16)
+        by_size = np.split(np.argsort(sizes, kind="stable"), np.cumsum(np.bincount(sizes)))
+        for size, dishes in enumerate(by_size):
+            if size < 2 or not len(dishes):
+                continue
             if size > TABULATED_CUSTOMERS:
                 tables[dishes] = self._draw_many(customers[dishes], rates[dishes], random)
             else:
@@ -61,11 +65,10 @@ class Prior:
         return tables
 
     def _draw_few(self, size: int, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        choices = np.arange(1, size + 1)
-        logs = _log_stirling(self.discount)[size, choices] + np.outer(np.log(rates), choices)
-        cumulative = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
-        drawn = random.random((len(rates), 1)) * cumulative[:, -1:]
-        return (cumulative < drawn).sum(axis=1) + 1
+        choices = np.arange(1, size + 1)[:, None]
+        logs = _log_stirling(self.discount)[size, choices] + choices * np.log(rates)
+        cumulative = np.exp(np.maximum(logs - logs.max(axis=0), _NEGLIGIBLE_LOG)).cumsum(axis=0)
+        return (cumulative < random.random(len(rates)) * cumulative[-1]).sum(axis=0) + 1
 
     def _draw_many(
         self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
@@ -85,9 +88,9 @@ class Prior:
             low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
         mean = -rates / d * np.expm1(-d * np.log1p(odds))
         customer_variance = (1 - d) * odds * (1 + odds) + at_others * (1 + (1 - d) * odds)
-        chance = np.maximum(at_others**2 / customer_variance / mean, mean / (customers - 1))
-        trials = np.clip(np.rint(mean / chance), 1, customers - 1).astype(np.int64)
-        return 1 + random.binomial(trials, np.minimum(mean / trials, 1.0))
+        chance = np.maximum(at_others**2 / customer_variance / mean, 1e-3)
+        trials = np.maximum(np.rint(mean / chance), 1).astype(np.int64)
+        return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1.0)), customers)
 
 
 @cache
