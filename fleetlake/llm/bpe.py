@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fleetlake.llm.parcels import MAIL, Inbox, mail, pack, unpack
+from fleetlake.llm.parcels import pack, unpack
+from fleetlake.llm.post import MAIL, Letters, Post
 from fleetlake.llm.words import in_blocks, row_bytes, shards_for, text_or_empty
 from fleetlake.llm.workers import as_blobs, as_cell, as_lists, in_slices, offsets_of, ship_package
 from fleetlake.sources.workspace import Workspace
@@ -84,18 +85,18 @@ class ByteBpe:
             row_bytes(text_col).alias("bytes"),
         )
         blocks = Workspace(spark).store_bucketed(_blocks(split), "block")
-        shards = shards_for(blocks.groupBy().sum("bytes").first()[0])
+        post = Post.serving(shards_for(blocks))
         merger = spark.sparkContext.broadcast(_Merger(self._definition, self._added))
 
         def send_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-                yield mail(row["block"], _words_by_shard(row["words"], shards))
+                yield _mail_words(post, **row)
 
         def encode_words(received: pa.Table) -> pa.Table:
-            return _encode_shard(received, merger.value)
+            return _encode_shard(post, Letters.opened(received), merger.value)
 
         words = blocks.select("block", "words").mapInArrow(send_words, MAIL)
-        word_ids = words.groupBy("receiver").applyInArrow(encode_words, MAIL)
+        word_ids = post.delivered(words).applyInArrow(encode_words, MAIL)
         schema = StructType().add(id_col, split.schema["id"].dataType)
         schema = schema.add("token_ids", ArrayType(IntegerType()))
         pieces = spark.sparkContext.broadcast(self.pieces())
@@ -108,7 +109,7 @@ class ByteBpe:
         return (
             blocks.select("block", "ids", "positions")
             .groupBy("block")
-            .cogroup(word_ids.groupBy("receiver"))
+            .cogroup(post.delivered(word_ids))
             .applyInArrow(assemble, schema.add(decoded_col, "string") if decoded_col else schema)
         )
 
@@ -235,36 +236,28 @@ def _as_numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8), pc.binary_length(words).to_numpy()
 
 
-def _words_by_shard(parcel: bytes, shards: int) -> Iterator[tuple[int, bytes]]:
-    """For each shard of the word table, a parcel of its words in this block and their slots."""
-    letters, lengths = unpack(parcel)
-    words = as_blobs(letters.astype(np.uint8), lengths)
-    hashes = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
-    owners = np.fromiter(hashes, np.int64) % shards
-    order = np.argsort(owners, kind="stable")
-    for slots in np.split(order, np.flatnonzero(np.diff(owners[order], prepend=-1)))[1:]:
-        yield int(owners[slots[0]]), pack(slots, *_as_numbers(words.take(slots)))
+def _mail_words(post: Post, block: int, words: bytes) -> pa.RecordBatch:
+    """Send each word of a block, with its slot, to its shard of the word table."""
+    content, lengths = unpack(words)
+    content = content.astype(np.uint8)
+    spelled = as_blobs(content, lengths).to_numpy(zero_copy_only=False)
+    owners = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64) % post.shards
+    slots = np.argsort(owners, kind="stable")
+    return post.send(block, owners[slots], slots, as_lists(content, lengths).take(slots))
 
 
-def _encode_shard(received: pa.Table, merger: _Merger) -> pa.Table:
+def _encode_shard(post: Post, inbox: Letters, merger: _Merger) -> pa.Table:
     """Encode each distinct word of a shard once, and return its ids to every slot that has it."""
-    inbox = Inbox(received, 3)
-    slots, letters, lengths = inbox.columns
-    words = as_blobs(letters.astype(np.uint8), lengths).dictionary_encode()
+    slots, lengths, content = inbox.columns
+    words = as_blobs(content.astype(np.uint8), lengths).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    ids = pa.array(list(map(merger.ids, distinct)), pa.list_(pa.int32())).take(words.indices)
-
-    def answer(part: slice) -> bytes:
-        asked = ids[part]
-        return pack(slots[part], asked.flatten().to_numpy(), asked.value_lengths().to_numpy())
-
-    shard = received["receiver"][0].as_py()
-    return pa.table(mail(shard, ((block, answer(part)) for block, part in inbox.parts())))
+    ids = pa.array(list(map(merger.ids, distinct)), pa.list_(pa.int32()))
+    return pa.table(post.reply(inbox, slots, ids.take(words.indices)))
 
 
 def _join_positions(parcel: bytes, received: pa.Table) -> pa.ListArray:
     """For each text of a block, the ids of the word that stands at each of its positions."""
-    slots, ids, lengths = Inbox(received, 3).columns
+    slots, lengths, ids = Letters.opened(received, 3).columns
     of_slots = as_lists(ids.astype(np.int32), lengths).take(np.argsort(slots))
     positions, words_per_text = unpack(parcel)
     of_positions = of_slots.take(positions)

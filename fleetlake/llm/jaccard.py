@@ -25,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from fleetlake.llm import linkage
-from fleetlake.llm.parcels import MAIL, Inbox, scatter, sum_by
+from fleetlake.llm.post import MAIL, Letters, Post
 from fleetlake.llm.voronoi import Layout, Links, Placement, RegionJoin, Space
 from fleetlake.llm.words import WordBlock, extended, mail_from, shards_for, word_blocks
-from fleetlake.llm.workers import as_blobs, as_lists, joined_blobs, offsets_of, sorted_distinct
+from fleetlake.llm.workers import (
+    as_blobs,
+    as_lists,
+    joined_blobs,
+    offsets_of,
+    sorted_distinct,
+    sum_by,
+)
 from fleetlake.operators.graph import connected_components
 from fleetlake.operators.joins import join_summary
 from fleetlake.session import default_settings
@@ -210,29 +217,29 @@ def _shingle_sets(
     """
 
     def count(block: int, words: WordBlock) -> pa.RecordBatch:
-        found = _Shingles(words, length, shards)
-        return scatter(block, shards, found.counters, np.bincount(found.counter_of))
+        found = _Shingles(words, length, post.shards)
+        return post.scatter(block, found.counters, np.bincount(found.counter_of))
 
     def add_up(received: pa.Table) -> pa.Table:
-        inbox = Inbox(received, 2)
+        inbox = Letters.opened(received)
         counters, places = np.unique(inbox.columns[0], return_inverse=True)
         totals = sum_by(places, inbox.columns[1], len(counters))
-        return pa.table(inbox.reply(received["receiver"][0].as_py(), totals[places]))
+        return pa.table(post.reply(inbox, totals[places]))
 
     def describe(block: pa.Table, received: pa.Table) -> pa.Table:
-        found = _Shingles(WordBlock.of_parcel(block["parcel"][0]), length, shards)
-        described = _describe(found, Inbox(received, 1).columns[0], space)
+        found = _Shingles(WordBlock.of_parcel(block["parcel"][0]), length, post.shards)
+        described = _describe(found, Letters.opened(received, 1).columns[0], space)
         ids = block["ids"].combine_chunks().flatten()
         return pa.table({"id": ids, "block": pa.repeat(block["block"][0], len(ids)), **described})
 
     with Workspace(docs.sparkSession) as passing:
         blocks = passing.store_bucketed(word_blocks(docs, id_col, text_col), "block")
-        shards = shards_for(blocks.groupBy().sum("bytes").first()[0])
-        totals = mail_from(blocks, count).groupBy("receiver").applyInArrow(add_up, MAIL)
+        post = Post.serving(shards_for(blocks))
+        totals = post.delivered(mail_from(blocks, count)).applyInArrow(add_up, MAIL)
         schema = StructType().add("id", blocks.schema["ids"].dataType.elementType)
         schema = schema.add("block", "long").add("n_shingles", "long").add("fingerprint", "binary")
         schema = schema.add("prefix", ArrayType(LongType())).add("point", "binary")
-        groups = blocks.groupBy("block").cogroup(totals.groupBy("receiver"))
+        groups = blocks.groupBy("block").cogroup(post.delivered(totals))
         row_no = F.monotonically_increasing_id().alias("row_no")
         sets = groups.applyInArrow(describe, schema).select("*", row_no)
         return workspace.store_bucketed(sets, "block")

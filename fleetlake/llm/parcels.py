@@ -1,44 +1,31 @@
-"""Shuffle many small integers as one compressed cell, a parcel, instead of a row for each.
+"""Many integers as one compressed cell, a parcel, instead of a row for each.
 
-A corpus has about as many distinct n-grams as words. As rows they would take several times the
-bytes of the text; as parcels they take less than the text. Keys are 63-bit hashes, and a *shard*
-is a range of them, so no key can make a shard large. A sender's sorted keys fall into one slice
-per shard, and the answers, put in the order of shards, line up with those keys again.
+A corpus has about as many distinct n-grams as words. Shuffled as rows they would take several
+times the bytes of the text; as parcels they take less than the text.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
-from fleetlake.llm.workers import offsets_of
+# A column is stored as it is, as the differences of ascending values, or, if it holds hashes, as
+# its distinct values and then the places among those.
+_PLAIN, _DIFFERENCES, _PLACES = range(3)
 
-MAIL = "receiver long, sender long, parcel binary"
-_MAIL = pa.schema([("receiver", pa.int64()), ("sender", pa.int64()), ("parcel", pa.binary())])
-
-# A column's length, its bytes per value, and whether it is stored as differences.
-_HEADER = struct.Struct("<IB?")
-
-
-@cache
-def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
-    """Setting these up takes longer than a small parcel does. A worker has a single thread."""
-    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+# The form of a column, its length and its bytes per value.
+_HEADER = struct.Struct("<BIB")
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of non-negative integers, of any lengths, as one parcel."""
-    stream = _codecs()[0].compressobj()
-    written = []
-    for column in columns:
-        values, ascending = column.copy(), bool((column[1:] >= column[:-1]).all())
-        if ascending:
-            values[1:] -= column[:-1]
+    stream, written = _codecs()[0].compressobj(), []
+    for form, values in chain.from_iterable(map(_forms, columns)):
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        written.append(stream.compress(_HEADER.pack(len(values), width, ascending)))
+        written.append(stream.compress(_HEADER.pack(form, len(values), width)))
         for place in range(width):
             plane = values.view(np.uint8)[place :: values.itemsize].tobytes()
             written += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -50,64 +37,31 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     content = _codecs()[1].decompressobj().decompress(parcel)
     columns, at = [], 0
     while at < len(content):
-        length, width, ascending = _HEADER.unpack_from(content, at)
+        form, length, width = _HEADER.unpack_from(content, at)
         at += _HEADER.size
         values = np.zeros(length, np.int64)
         for place in range(width):
             values.view(np.uint8)[place::8] = np.frombuffer(content, np.uint8, length, at)
             at += length
-        columns.append(np.cumsum(values, out=values) if ascending else values)
+        if form == _DIFFERENCES:
+            np.cumsum(values, out=values)
+        columns.append(columns.pop()[values] if form == _PLACES else values)
     return columns
 
 
-def shard_slices(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that owns any of the ascending ``keys``, with the slice that it owns."""
-    owners = (keys >> 32) * shards >> 31
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield int(owners[start]), slice(start, end)
-
-
-def mail(sender: int, parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
-    """Rows of ``MAIL`` from pairs of receiver and parcel."""
-    rows = [{"receiver": to, "sender": sender, "parcel": parcel} for to, parcel in parcels]
-    return pa.RecordBatch.from_pylist(rows, _MAIL)
-
-
-def scatter(sender: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """Mail each of the ascending ``keys``, with its values, to its shard."""
-    owned = shard_slices(keys, shards)
-    return mail(sender, ((to, pack(*(c[part] for c in (keys, *values)))) for to, part in owned))
+def _forms(column: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    if (column[1:] >= column[:-1]).all():
+        differences = column.copy()
+        differences[1:] -= column[:-1]
+        yield _DIFFERENCES, differences
+    elif int(column.max()) >> 56:
+        distinct, places = np.unique(column, return_inverse=True)
+        yield from (*_forms(distinct), (_PLACES, places))
+    else:
+        yield _PLAIN, np.ascontiguousarray(column)
 
 
-class Inbox:
-    """One receiver's parcels of ``width`` columns, joined end to end in the order of senders."""
-
-    def __init__(self, received: pa.Table, width: int):
-        ordered = received.sort_by("sender")
-        opened = [unpack(parcel.as_py()) for parcel in ordered["parcel"]]
-        self._senders = ordered["sender"].to_pylist()
-        lengths = [[len(column) for column in columns] for columns in opened]
-        self._lengths = np.array(lengths, np.int64).reshape(-1, width).T
-        self.columns = [
-            np.concatenate([np.empty(0, np.int64), *(columns.pop(0) for columns in opened)])
-            for _ in range(width)
-        ]
-
-    def start_of_sender(self, in_column: int, for_column: int) -> np.ndarray:
-        """For each value of one column, where the values of its sender begin in another."""
-        return np.repeat(offsets_of(self._lengths[in_column])[:-1], self._lengths[for_column])
-
-    def parts(self) -> Iterator[tuple[int, slice]]:
-        """Each sender, and its slice of the first column."""
-        offsets = offsets_of(self._lengths[0])
-        return zip(self._senders, map(slice, offsets, offsets[1:]))
-
-    def reply(self, sender: int, *answers: np.ndarray) -> pa.RecordBatch:
-        """Mail everyone their part of ``answers``, which line up with the first column."""
-        return mail(sender, ((to, pack(*(a[part] for a in answers))) for to, part in self.parts()))
-
-
-def sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sum of integer ``values`` for each group from 0 to ``size`` - 1."""
-    return np.bincount(groups, values, size).astype(np.int64)
+@cache
+def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    """Setting these up takes longer than a small parcel does. A worker has a single thread."""
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()

@@ -5,7 +5,7 @@ customer of the parent restaurant that all of them share, and the parent's table
 uniform distribution over the vocabulary and one unknown word (Teh, "A Hierarchical Bayesian
 Language Model based on Pitman-Yor Processes", 2006).
 
-Nothing is pruned, and nothing but a few totals reaches the driver. Bigrams are sharded by their
+Nothing is pruned, and nothing but a few totals is ever collected. Bigrams are sharded by their
 own hash, so even the restaurant of the most frequent word lies in all shards evenly. A Gibbs sweep
 has two steps: bigram shards reseat their customers and report tables per word; word shards reseat
 the parent and report back the rates for the next sweep.
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.llm.parcels import MAIL, Inbox, mail, pack, scatter, shard_slices, sum_by, unpack
+from fleetlake.llm.parcels import pack, unpack
+from fleetlake.llm.post import MAIL, Letters, Post
 from fleetlake.llm.seating import Prior
 from fleetlake.llm.words import (
     WordBlock,
@@ -36,7 +37,7 @@ from fleetlake.llm.words import (
     text_or_empty,
     word_blocks,
 )
-from fleetlake.llm.workers import as_cell, offsets_of, ship_package, sorted_distinct
+from fleetlake.llm.workers import as_cell, offsets_of, ship_package, sorted_distinct, sum_by
 from fleetlake.sources.workspace import Workspace
 
 # The word that ends every text, and that is the context of a text's first word.
@@ -101,18 +102,20 @@ class PitmanYorModel:
         """
         spark = docs.sparkSession
         ship_package(spark)
+        texts = docs.select(text_or_empty(text_col), row_bytes(text_col)).toDF("text", "bytes")
+        post = Post.serving(shards_for(texts))
         with Workspace(spark) as passing:
-            bigrams, shards = _count_bigrams(docs, text_col, passing)
-            words = passing.store_bucketed(_gather(_sent(bigrams), _count_words, _COUNTED), "shard")
+            bigrams = passing.store_bucketed(_count_bigrams(texts, post), "shard")
+            words = passing.store_bucketed(_count_words(bigrams, post), "shard")
             tokens, vocabulary = (n or 0 for n in words.groupBy().sum("tokens", "distinct").first())
-            sweeps = _sweeps(bigrams, words, sampling, shards, vocabulary, passing)
+            sweeps = _sweeps(bigrams, words, sampling, post, vocabulary, passing)
             seatings, parents, totals = zip(*list(sweeps)[-sampling.samples :])
 
             kept = Workspace(spark)
             return cls(
                 kept.store_bucketed(_with_samples(words, parents, _word_model), "shard"),
                 kept.store_bucketed(_with_samples(bigrams, seatings, _bigram_model), "shard"),
-                _Summary(sampling, shards, tokens, vocabulary, totals),
+                _Summary(sampling, post.shards, tokens, vocabulary, totals),
             )
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,21 +131,20 @@ class PitmanYorModel:
             word_blocks(docs, id_col, text_col), "block"
         )
         # A corpus much larger than the model asks in waves, each served by its own copy of a shard.
-        waves = math.ceil(shards_for(blocks.groupBy().sum("bytes").first()[0]) / summary.shards / 2)
+        askers = shards_for(blocks)
+        post, waves = Post.serving(summary.shards, askers), math.ceil(askers / summary.shards / 2)
 
         def answers(model: DataFrame, keys_of: Callable, width: int, topic: str) -> DataFrame:
             def ask(block: int, words: WordBlock) -> pa.RecordBatch:
-                return scatter(block, summary.shards, keys_of(_Positions.of(words)))
-
-            asked = mail_from(blocks, ask)
-            if waves == 1:
-                groups = model.groupBy("shard").cogroup(asked.groupBy("receiver"))
-            else:
-                copies = model.withColumn("wave", F.explode(F.lit(list(range(waves)))))
-                asked = asked.withColumn("wave", F.pmod(F.hash("sender"), waves))
-                groups = copies.groupBy("shard", "wave").cogroup(asked.groupBy("receiver", "wave"))
-            answered = groups.applyInArrow(lambda own, got: _look_up(own, got, width), MAIL)
-            return answered.withColumn("topic", F.lit(topic))
+                keys, wave = keys_of(_Positions.of(words)), hash((block,)) % waves
+                return post.send(block, post.owners(keys) * waves + wave, keys)
+
+            if waves > 1:
+                first = F.col("shard") * waves
+                model = model.withColumn("shard", F.explode(F.sequence(first, first + waves - 1)))
+            groups = model.groupBy("shard").cogroup(post.delivered(mail_from(blocks, ask)))
+            answered = groups.applyInArrow(lambda own, got: _look_up(post, own, got, width), MAIL)
+            return post.relayed(answered).withColumn("topic", F.lit(topic))
 
         per_word = 1 + 3 * len(summary.totals)
         replies = answers(self.words, lambda at: at.words, per_word, "words").union(
@@ -170,30 +172,20 @@ class _Positions(NamedTuple):
         second = np.insert(block.tokens + 1, np.cumsum(block.lengths), 0)
         return cls(np.insert(block.words, 0, _BOUNDARY), np.roll(second, 1), second)
 
-    def keys(self) -> np.ndarray:
-        return extended(self.words[self.first], self.words[self.second])
-
-    def take(self, chosen: np.ndarray) -> Self:
-        """The chosen bigrams, with only the words that they use."""
-        ends = np.concatenate([self.first[chosen], self.second[chosen]])
-        used, places = np.unique(ends, return_inverse=True)
-        return _Positions(self.words[used], *np.split(places, 2))
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending keys, one bigram for each, and each bigram's place among them."""
-        keys, places = np.unique(self.keys(), return_inverse=True)
-        examples = np.empty(len(keys), np.int64)
-        examples[places] = np.arange(len(places))
-        return keys, examples, places
+    @classmethod
+    def of_words(cls, first: np.ndarray, second: np.ndarray) -> Self:
+        words, places = np.unique(np.concatenate([first, second]), return_inverse=True)
+        return cls(words, *np.split(places, 2))
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.words[self.first], self.words[self.second]
 
-def _sent(senders: DataFrame) -> DataFrame:
-    return senders.select(F.inline("outbox"))
+    def keys(self) -> np.ndarray:
+        return extended(*self.pairs())
 
 
-def _gather(sent: DataFrame, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Let ``step`` make each shard's row from the mail to it."""
-    return sent.groupBy("receiver").applyInArrow(lambda key, got: step(key[0].as_py(), got), schema)
+def _sent(senders: DataFrame, post: Post) -> DataFrame:
+    return post.relayed(senders.select(F.inline("outbox")))
 
 
 def _deliver(owners: DataFrame, sent: DataFrame, step: Callable, schema: str) -> DataFrame:
@@ -211,7 +203,7 @@ def _row(outbox: pa.RecordBatch | None = None, **cells: object) -> pa.Table:
     return row if outbox is None else row.append_column("outbox", as_cell(outbox.to_struct_array()))
 
 
-def _count_bigrams(docs: DataFrame, text_col: str, workspace: Workspace) -> tuple[DataFrame, int]:
+def _count_bigrams(texts: DataFrame, post: Post) -> DataFrame:
     """Per shard a parcel of all its counted bigrams, one of those ``repeated``, and an outbox.
 
     A lone customer has a table whatever the seating, so sweeps need only the repeated bigrams.
@@ -220,70 +212,74 @@ def _count_bigrams(docs: DataFrame, text_col: str, workspace: Workspace) -> tupl
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_blocks(batches):
-            bigrams = _Positions.of(WordBlock.of_texts(rows["text"]))
-            keys, examples, places = bigrams.distinct()
-            counts, parts = np.bincount(places), shard_slices(keys, shards)
-            yield mail(0, ((to, pack(*bigrams.take(examples[p]), counts[p])) for to, p in parts))
-
-    def merge(shard: int, received: pa.Table) -> pa.Table:
-        inbox = Inbox(received, 4)
-        listed, first, second, counts = inbox.columns
-        words, places = np.unique(listed, return_inverse=True)
-        start = inbox.start_of_sender(in_column=0, for_column=1)
-        bigrams = _Positions(words, places[start + first], places[start + second])
-        _, examples, places = bigrams.distinct()
-        bigrams = _Positions(words, bigrams.first[examples], bigrams.second[examples])
-        counts = sum_by(places, counts, len(examples))
-        lone = counts == 1
-        per_word = ((bigrams.second, counts), (bigrams.first, lone), (bigrams.second, lone))
+            keys, *counted = _summed(*_Positions.of(WordBlock.of_texts(rows["text"])).pairs())
+            # Nothing is answered, so any number will do that differs between blocks.
+            yield post.send(keys.sum() % 2**31, post.owners(keys), *counted)
+
+    def merge(received: pa.Table) -> pa.Table:
+        shard = received["receiver"][0].as_py()
+        keys, first, second, counts = _summed(*Letters.opened(received).columns)
+        (words, contexts, dishes), lone = _Positions.of_words(first, second), counts == 1
+        per_word = ((dishes, counts), (contexts, lone), (dishes, lone))
         return _row(
-            scatter(shard, shards, words, *(sum_by(at, n, len(words)) for at, n in per_word)),
+            post.scatter(shard, words, *(sum_by(at, n, len(words)) for at, n in per_word)),
             shard=shard,
-            parcel=pack(bigrams.keys(), counts),
-            repeated=pack(*bigrams.take(~lone), counts[~lone]),
+            parcel=pack(keys, counts),
+            repeated=pack(*_Positions.of_words(first[~lone], second[~lone]), counts[~lone]),
         )
 
-    texts = docs.select(text_or_empty(text_col).alias("text"), row_bytes(text_col).alias("bytes"))
-    shards = shards_for(texts.groupBy().sum("bytes").first()[0])
     schema = f"shard long, parcel binary, repeated binary, {_OUTBOX}"
-    counted = _gather(texts.mapInArrow(send, MAIL), merge, schema)
-    return workspace.store_bucketed(counted, "shard"), shards
+    return post.delivered(texts.mapInArrow(send, MAIL)).applyInArrow(merge, schema)
 
 
-_COUNTED = "shard long, parcel binary, tokens long, distinct long"
+def _summed(
+    first: np.ndarray, second: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """The ascending keys of the distinct bigrams, their two words, and their counts."""
+    keys, places = np.unique(extended(first, second), return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    return keys, first[examples], second[examples], sum_by(places, counts, len(keys))
 
 
-def _count_words(shard: int, received: pa.Table) -> pa.Table:
-    listed, *numbers = Inbox(received, 4).columns
-    words, places = np.unique(listed, return_inverse=True)
-    sums = [sum_by(places, values, len(words)) for values in numbers]
-    return _row(shard=shard, parcel=pack(words, *sums), tokens=sums[0].sum(), distinct=len(words))
+def _count_words(bigrams: DataFrame, post: Post) -> DataFrame:
+    """Per shard a parcel of its words with the sums of what the bigram shards told them."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        listed, *numbers = Letters.opened(received).columns
+        words, places = np.unique(listed, return_inverse=True)
+        sums = [sum_by(places, values, len(words)) for values in numbers]
+        totals = {"tokens": sums[0].sum(), "distinct": len(words)}
+        return _row(shard=received["receiver"][0].as_py(), parcel=pack(words, *sums), **totals)
+
+    schema = "shard long, parcel binary, tokens long, distinct long"
+    return _sent(bigrams, post).groupBy("receiver").applyInArrow(add_up, schema)
 
 
 def _sweeps(
     bigrams: DataFrame,
     words: DataFrame,
     sampling: Sampling,
-    shards: int,
+    post: Post,
     vocabulary: int,
     workspace: Workspace,
 ) -> Iterator[tuple[DataFrame, DataFrame, _Totals]]:
     """The seating of the contexts and that of the parent, at the start and after each sweep."""
     repeated = bigrams.select("shard", F.col("repeated").alias("parcel"))
-    rates, mass, parent_tables = _sent(bigrams).limit(0), None, vocabulary
+    rates, mass, parent_tables = _sent(bigrams, post).limit(0), None, vocabulary
     for sweep in range(1 + sampling.burn_in + sampling.samples):
-        reseat = partial(_reseat_contexts, sampling, sweep, shards, mass)
+        reseat = partial(_reseat_contexts, sampling, sweep, post, mass)
         seating = _deliver(repeated, rates, reseat, f"shard long, parcel binary, {_OUTBOX}")
         seating = workspace.store(seating)
 
         vigour = sampling.parent.draw_vigour(parent_tables, sampling.random(sweep))
-        reseat = partial(_reseat_parent, sampling, sweep, vigour / (vocabulary + 1))
+        reseat = partial(_reseat_parent, sampling, sweep, post, vigour / (vocabulary + 1))
         schema = f"shard long, parcel binary, customers long, tables long, mass double, {_OUTBOX}"
         parent, sums = workspace.store_measured(
-            _deliver(words, _sent(seating), reseat, schema),
+            _deliver(words, _sent(seating, post), reseat, schema),
             **{name: F.sum(name) for name in ("customers", "tables", "mass")},
         )
-        parent_tables, rates = sums["tables"] or 0, _sent(parent)
+        parent_tables, rates = sums["tables"] or 0, _sent(parent, post)
         mass = (sums["mass"] or 0.0) + vigour / (vocabulary + 1)
         yield seating, parent, _Totals(sums["customers"] or 0, parent_tables)
 
@@ -291,7 +287,7 @@ def _sweeps(
 def _reseat_contexts(
     sampling: Sampling,
     sweep: int,
-    shards: int,
+    post: Post,
     mass: float | None,
     shard: int,
     own: list[np.ndarray],
@@ -302,17 +298,21 @@ def _reseat_contexts(
     if mass is None:
         tables = sampling.contexts.usual_tables(customers)
     else:
-        vigour, weight = map(_from_bits, Inbox(received, 2).columns)
+        vigour, weight = map(_from_bits, Letters.opened(received, 2).columns)
         rates = vigour[first] * weight[second] / mass
         tables = sampling.contexts.draw_tables(customers, rates, sampling.random(sweep, 1, shard))
     sums = (sum_by(places, tables, len(words)) for places in (first, second))
-    return _row(scatter(shard, shards, words, *sums), shard=shard, parcel=pack(tables))
+    return _row(post.scatter(shard, words, *sums), shard=shard, parcel=pack(tables))
 
 
 def _reseat_parent(
-    sampling: Sampling, sweep: int, rate: float, shard: int, own: list[
-        np.ndarray
-    ], received: pa.Table
+    sampling: Sampling,
+    sweep: int,
+    post: Post,
+    rate: float,
+    shard: int,
+    own: list[np.ndarray],
+    received: pa.Table,
 ) -> pa.Table:
     """Draw the parent's tables for a shard's words, then each word's vigour and weight.
 
@@ -320,7 +320,7 @@ def _reseat_parent(
     predicts, and serve as its probabilities for the next sweep.
     """
     words, _, lone_in_context, lone_as_dish = own
-    inbox, random = Inbox(received, 3), sampling.random(sweep, 2, shard)
+    inbox, random = Letters.opened(received, 3), sampling.random(sweep, 2, shard)
     asked = np.searchsorted(words, inbox.columns[0])
     in_context = lone_in_context + sum_by(asked, inbox.columns[1], len(words))
     customers = lone_as_dish + sum_by(asked, inbox.columns[2], len(words))
@@ -328,7 +328,7 @@ def _reseat_parent(
     weight = random.gamma(customers - sampling.parent.discount * tables + rate)
     vigour = sampling.contexts.draw_vigour(in_context, random)
     return _row(
-        inbox.reply(shard, _to_bits(vigour[asked]), _to_bits(weight[asked])),
+        post.reply(inbox, _to_bits(vigour[asked]), _to_bits(weight[asked])),
         shard=shard,
         parcel=pack(in_context, customers, tables),
         customers=customers.sum(),
@@ -372,22 +372,21 @@ def _bigram_model(own: list[np.ndarray], seatings: Iterable[list]) -> list[np.nd
     return [keys, counts, further]
 
 
-def _look_up(own: pa.Table, received: pa.Table, width: int) -> pa.Table:
+def _look_up(post: Post, own: pa.Table, received: pa.Table, width: int) -> pa.Table:
     """Answer each key with its ``width`` values in this shard, or with zeros if it is unknown."""
-    inbox, answers = Inbox(received, 1), []
+    inbox, answers = Letters.opened(received, 1), []
     (asked,) = inbox.columns
     if len(own) and len(asked):
         keys, *columns = unpack(own["parcel"][0].as_py())
         nearest = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
         known = keys[nearest] == asked
         answers = [values[nearest] * known for values in columns]
-    shard = received["receiver"][0].as_py() if len(received) else 0
-    return pa.table(inbox.reply(shard, *(answers or [np.zeros_like(asked)] * width)))
+    return pa.table(post.reply(inbox, *(answers or [np.zeros_like(asked)] * width)))
 
 
 def _score_block(block: pa.Table, received: pa.Table, summary: _Summary) -> pa.Table:
     def about(topic: str, width: int) -> list[np.ndarray]:
-        return Inbox(received.filter(pc.field("topic") == topic), width).columns
+        return Letters.opened(received.filter(pc.field("topic") == topic), width).columns
 
     texts = WordBlock.of_parcel(block["parcel"][0])
     positions = _Positions.of(texts)
@@ -397,7 +396,8 @@ def _score_block(block: pa.Table, received: pa.Table, summary: _Summary) -> pa.T
 
     counts, further = about("bigrams", 2)
     mean_tables = np.minimum(counts, 1) + further / samples
-    weight = (counts - contexts.discount * mean_tables)[positions.distinct()[2]]
+    _, places = np.unique(positions.keys(), return_inverse=True)
+    weight = (counts - contexts.discount * mean_tables)[places]
     # Every token is followed by one, so a word's count is also that of its restaurant's customers.
     counts, *seatings = about("words", 1 + 3 * samples)
     for number, total in enumerate(summary.totals):

@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.parcels import sum_by
-from fleetlake.llm.workers import as_lists, ship_package
+from fleetlake.llm.workers import as_lists, ship_package, sum_by
 from fleetlake.operators.joins import join_summary
 from fleetlake.sources.workspace import Workspace
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetlake.llm.parcels import MAIL, pack, unpack
+from fleetlake.llm.parcels import pack, unpack
+from fleetlake.llm.post import MAIL
 from fleetlake.llm.workers import as_cell, regroup, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,9 +70,10 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     pa.default_memory_pool().release_unused()
 
 
-def shards_for(text_bytes: int | None) -> int:
-    """How many shards share the n-grams of that much text."""
-    return max(MIN_SHARDS, math.ceil((text_bytes or 0) / BLOCK_BYTES))
+def shards_for(texts: DataFrame) -> int:
+    """How many shards share the n-grams of rows or blocks with the given ``bytes``."""
+    text_bytes = texts.agg(F.sum("bytes")).first()[0] or 0
+    return max(MIN_SHARDS, math.ceil(text_bytes / BLOCK_BYTES))
 
 
 def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
