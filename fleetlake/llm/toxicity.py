@@ -12,8 +12,6 @@ Robustness", 2019).
 
 import math
 import re
-import warnings
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -24,8 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import BLOCK_BYTES, row_bytes, text_or_empty
-from fleetlake.llm.workers import regroup, ship_package
+from fleetlake.llm.terms import Lexicon, document_frequencies
+from fleetlake.llm.words import text_or_empty
+from fleetlake.llm.workers import ship_package
+from fleetlake.models.convergence import report_if_cut_short
 from fleetlake.sources.workspace import Workspace
 
 # Words for groups of people. Those of one line can take each other's place in a sentence.
@@ -46,7 +46,6 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_STEM_LENGTHS = range(3, 9)
 
 # A term is considered if it is this many times as common in toxic texts as in others.
 _MIN_LIFT = 3.0
@@ -95,13 +94,14 @@ class ToxicityModel:
         return docs.where(self._scorer()(text_or_empty(text_col)) < limit)
 
     def _scorer(self):
-        lexicon, weights = _Lexicon(self.weights), np.array(list(self.weights.values()))
+        lexicon, weights = Lexicon(self.weights), np.array(list(self.weights.values()))
         intercept = self.intercept
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            evidence = [weights[lexicon.found_in(_words(text.as_py()))].sum() for text in texts]
-            return pa.array(_sigmoid(intercept + np.array(evidence)))
+            found = lexicon.find(texts)
+            holders, terms = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+            return pa.array(_sigmoid(intercept + np.bincount(holders, weights[terms], len(texts))))
 
         return toxicity
 
@@ -138,8 +138,8 @@ def train(
         )
         telling = _telling_terms(examples, training.max_terms, **counted)
         terms = [row.term for row in telling]
-        patterns = _patterns(examples, _Lexicon(terms), training.max_examples)
-        swaps = _swaps(examples, _Lexicon(terms), training.identity_terms)
+        patterns = _patterns(examples, Lexicon(terms), training.max_examples)
+        swaps = _swaps(examples, Lexicon(terms), training.identity_terms)
     solos = [
         Row(terms=[number], texts=_SOLO_WEIGHT * (toxic + clean), toxic=_SOLO_WEIGHT * toxic)
         for number, (_, toxic, clean) in enumerate(telling)
@@ -149,49 +149,24 @@ def train(
     return ToxicityModel(intercept, {t: float(w) for t, w in zip(terms, weights) if w > 0})
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
-
-
-def _terms(words: set[str]) -> set[str]:
-    """The words, and stems such as ``idio-`` by which the forms of a word share evidence."""
-    return words.union(*({f"{w[:n]}-" for w in words if len(w) > n} for n in _STEM_LENGTHS))
-
-
-class _Lexicon:
-    """Numbers a model's terms, and finds them among words."""
-
-    def __init__(self, terms: Iterable[str]):
-        self._numbers = {term: number for number, term in enumerate(terms)}
-        self._beginnings = {term[: _STEM_LENGTHS[0]] for term in self._numbers}
-
-    def found_in(self, words: set[str]) -> list[int]:
-        shortest, beginnings = _STEM_LENGTHS[0], self._beginnings
-        terms = _terms({word for word in words if word[:shortest] in beginnings})
-        return sorted(self._numbers[term] for term in terms if term in self._numbers)
-
-
 def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> list[Row]:
-    """Each ``term`` that leans to toxic texts, with its ``toxic`` and ``clean`` ones, clearest first.
+    """Each ``term`` that leans to ``toxic`` texts rather than ``clean`` ones, clearest first.
 
     The likelihood ratio must earn the term its place by the Bayesian information criterion.
     """
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(batches, "bytes", BLOCK_BYTES):
-            texts_with = defaultdict(Counter)
-            for text, label in zip(rows["text"], rows["label"].to_pylist()):
-                texts_with[label].update(_terms(_words(text.as_py())))
-            for label, counts in texts_with.items():
-                numbers = np.fromiter(counts.values(), np.int64)
-                split = {"toxic": numbers * label, "clean": numbers * (1 - label)}
-                yield pa.record_batch({"term": pa.array(list(counts), pa.string()), **split})
+        for batch in batches:
+            for label in (0, 1):
+                texts = batch["text"].filter(pc.equal(batch["label"], label))
+                for terms, counts in document_frequencies(texts):
+                    split = {"toxic": counts * label, "clean": counts * (1 - label)}
+                    yield pa.record_batch({"term": terms, **split})
 
     if not (clean and toxic):
         return []
     counts = (
-        examples.withColumn("bytes", row_bytes("text"))
-        .mapInArrow(count_terms, "term string, toxic long, clean long")
+        examples.mapInArrow(count_terms, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
@@ -205,35 +180,37 @@ def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> li
     return counts.where(leaning & supported).orderBy(ratio.desc(), "term").limit(most).collect()
 
 
-def _patterns(examples: DataFrame, lexicon: _Lexicon, most: int) -> list[Row]:
+def _patterns(examples: DataFrame, lexicon: Lexicon, most: int) -> list[Row]:
     """The distinct sets of ``terms`` in the examples, with their ``texts`` and ``toxic`` ones."""
 
     @F.arrow_udf("array<int>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        found = [lexicon.found_in(_words(text.as_py())) for text in texts]
-        return pa.array(found, pa.list_(pa.int32()))
+        return lexicon.find(texts)
 
     grouped = examples.select(terms_of("text").alias("terms"), "label").groupBy("terms")
     counted = grouped.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     return counted.orderBy(F.desc("texts"), F.xxhash64("terms")).limit(most).collect()
 
 
-def _swaps(examples: DataFrame, lexicon: _Lexicon, groups: Sequence[Sequence[str]]) -> list[Row]:
+def _swaps(examples: DataFrame, lexicon: Lexicon, groups: Sequence[Sequence[str]]) -> list[Row]:
     """What swaps of identity terms do to sentences: terms ``lost`` and ``gained``, by ``weight``.
 
     Equal changes are summed up, so their number depends on the identity terms alone.
     """
-    others = {term: set(group) - {term} for group in groups for term in group}
+    # A swap changes nothing unless the model knows some term of that group.
+    known = [group for group in groups if len(lexicon.find(pa.array(group)).flatten())]
+    others = {term: set(group) - {term} for group in known for term in group}
+    if not others:
+        return []
 
     def changes(text: str) -> Iterator[dict]:
-        for words in map(_words, _SENTENCE.findall(text)):
-            for term in words & others.keys():
-                before = set(lexicon.found_in(words))
-                for other in others[term]:
-                    after = set(lexicon.found_in(words - {term} | {other}))
-                    if before != after:
-                        moved = {"lost": sorted(before - after), "gained": sorted(after - before)}
-                        yield {**moved, "of": len(others[term])}
+        sentences = (set(_WORD.findall(sentence)) for sentence in _SENTENCE.findall(text.lower()))
+        for words, term in ((words, term) for words in sentences for term in words & others.keys()):
+            versions = [" ".join(words - {term} | {named}) for named in (term, *others[term])]
+            before, *afters = map(set, lexicon.find(pa.array(versions)).to_pylist())
+            for after in (after for after in afters if after != before):
+                moved = {"lost": sorted(before - after), "gained": sorted(after - before)}
+                yield {**moved, "of": len(afters)}
 
     def swap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = pa.list_(pa.int32())
@@ -253,7 +230,7 @@ def _swaps(examples: DataFrame, lexicon: _Lexicon, groups: Sequence[Sequence[str
 def _fit(
     patterns: list[Row], swaps: list[Row], terms: int, training: Training
 ) -> tuple[float, np.ndarray]:
-    """Minimize log loss, L1 penalty and squared logit gaps by Newton steps on one weight at a time."""
+    """Minimize log loss, L1 penalty and squared logit gaps by Newton steps on single weights."""
     # Three imagined texts without terms, one of them toxic, keep the intercept finite.
     patterns = [*patterns, Row(terms=[], texts=3, toxic=1)]
     texts, toxic = np.array([(row.texts, row.toxic) for row in patterns], float).T
@@ -265,7 +242,9 @@ def _fit(
     intercept = float(np.log(toxic.sum() / (texts - toxic).sum()))
     weights, logits, gaps = np.zeros(terms), np.full(len(patterns), intercept), np.zeros(len(swaps))
 
-    def newton_step(rows: np.ndarray | slice, slope: float, curvature: float) -> tuple[float, float]:
+    def newton_step(
+        rows: np.ndarray | slice, slope: float, curvature: float
+    ) -> tuple[float, float]:
         chance = _sigmoid(logits[rows])
         slope += texts[rows] @ chance - toxic[rows].sum()
         curvature += texts[rows] @ (chance * (1 - chance)) + 1e-9
@@ -284,7 +263,7 @@ def _fit(
         return -step * slope
 
     visit_all = True
-    for _ in range(_MAX_SWEEPS):
+    for sweep in range(1, _MAX_SWEEPS + 1):
         gain = sum(map(improve, range(terms) if visit_all else np.flatnonzero(weights)))
         step, slope = newton_step(slice(None), 0.0, 0.0)
         intercept += step
@@ -293,8 +272,7 @@ def _fit(
         if settled and visit_all:
             break
         visit_all = settled
-    else:
-        warnings.warn(f"The toxicity model has not converged in {_MAX_SWEEPS} sweeps", stacklevel=3)
+    report_if_cut_short("Coordinate descent", sweep, _MAX_SWEEPS)
     return float(intercept), weights
 
 
