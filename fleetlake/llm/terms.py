@@ -1,4 +1,4 @@
-"""The terms of texts: their words in lower case, and stems such as ``idio-`` for their forms.
+"""The terms of texts: their words in lower case, and stems such as ``idiot-`` for their forms.
 
 Texts are cut at white space first. Everything else is done once for each distinct piece.
 """
@@ -27,6 +27,12 @@ def document_frequencies(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray
         yield coded.dictionary, np.bincount(held.flatten().to_numpy())
 
 
+def shorter_stems(term: str) -> list[str]:
+    """The stems that every word with this term has too, and that have fewer letters."""
+    letters = term.removesuffix("-")
+    return [f"{letters[:length]}-" for length in STEM_LENGTHS if length < len(letters)]
+
+
 class Lexicon:
     """Numbers some terms, and finds them in texts."""
 
@@ -79,11 +85,11 @@ def _beginning(words: pa.Array) -> pa.Array:
 
 
 def _with_stems(words: pa.Array, owners: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words that are not empty, and each stem that is shorter than its word, with owners."""
+    """The words that are not empty, and their stems, with owners. A stem may be a whole word."""
     lengths = pc.utf8_length(words).to_numpy()
     terms, sources = [words.filter(lengths > 0)], [owners[lengths > 0]]
     for length in STEM_LENGTHS:
-        longer = lengths > length
-        terms.append(pc.utf8_replace_slice(words.filter(longer), length, 2**31, "-"))
-        sources.append(owners[longer])
+        reaching = lengths >= length
+        terms.append(pc.utf8_replace_slice(words.filter(reaching), length, 2**31, "-"))
+        sources.append(owners[reaching])
     return pa.concat_arrays(terms), np.concatenate(sources)

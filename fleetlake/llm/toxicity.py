@@ -12,6 +12,7 @@ Robustness", 2019).
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetlake.llm.terms import Lexicon, document_frequencies
+from fleetlake.llm.terms import Lexicon, document_frequencies, shorter_stems
 from fleetlake.llm.words import text_or_empty
 from fleetlake.llm.workers import ship_package
 from fleetlake.models.convergence import report_if_cut_short
@@ -50,6 +51,9 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 # A term is considered if it is this many times as common in toxic texts as in others.
 _MIN_LIFT = 3.0
 
+# A stem is left out if a single longer term accounts for this share of its toxic texts.
+_ACCOUNTED_SHARE = 0.8
+
 # Insults come in company, so a plain fit gives each only part of the blame. A term that is hardly
 # ever seen in clean texts is therefore also shown by itself, once for every ten of its texts.
 _MAX_CLEAN_SHARE, _SOLO_WEIGHT = 0.05, 0.1
@@ -136,7 +140,7 @@ def train(
             clean=F.count_if(F.col("label") == 0),
             toxic=F.count_if(F.col("label") == 1),
         )
-        telling = _telling_terms(examples, training.max_terms, **counted)
+        telling = _without_loose_stems(_telling_terms(examples, training.max_terms, **counted))
         terms = [row.term for row in telling]
         patterns = _patterns(examples, Lexicon(terms), training.max_examples)
         swaps = _swaps(examples, Lexicon(terms), training.identity_terms)
@@ -180,6 +184,15 @@ def _telling_terms(examples: DataFrame, most: int, clean: int, toxic: int) -> li
     return counts.where(leaning & supported).orderBy(ratio.desc(), "term").limit(most).collect()
 
 
+def _without_loose_stems(telling: list[Row]) -> list[Row]:
+    """Keep a stem only if several words speak for it: ``moron`` says nothing about ``morning``."""
+    accounted = Counter()
+    for row in telling:
+        for stem in shorter_stems(row.term):
+            accounted[stem] = max(accounted[stem], row.toxic)
+    return [row for row in telling if accounted[row.term] < _ACCOUNTED_SHARE * row.toxic]
+
+
 def _patterns(examples: DataFrame, lexicon: Lexicon, most: int) -> list[Row]:
     """The distinct sets of ``terms`` in the examples, with their ``texts`` and ``toxic`` ones."""
 

@@ -54,6 +54,11 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text_and_in_a_new_form(spa
     assert clean < 0.5 < min(insulting, new_form)
 
 
+def test_words_that_merely_begin_like_an_insult_are_clean(spark, fair):
+    harmless = ["A blog about blossoms.", "Nitrogen is a gas.", "Two blocks away.", "One dimension."]
+    assert max(scores(fair, spark, harmless)) < 0.5 < min(scores(fair, spark, ["Nitwits!"]))
+
+
 def test_odd_texts_are_scored_and_filtering_keeps_all_columns(spark, fair):
     assert len(set(scores(fair, spark, ODD_TEXTS))) == 1
     docs = documents(spark, [*ODD_TEXTS, "you blockhead"])
