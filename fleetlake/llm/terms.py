@@ -1,5 +1,8 @@
 """The terms of texts: their words in lower case, and stems such as ``idiot-`` for their forms.
 
+A text in which several different words have that stem also holds ``idiot+``. One such word may be
+chance, where several are not.
+
 Texts are cut at white space first. Everything else is done once for each distinct piece.
 """
 
@@ -13,6 +16,9 @@ from fleetlake.llm.workers import as_lists, regroup, sorted_distinct
 
 STEM_LENGTHS = range(3, 9)
 
+# What ends a stem that any word of a text has, and one that several of its words have.
+_ANY, _SEVERAL = "-", "+"
+
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 _SLICE_BYTES = 4 << 20
 
@@ -20,59 +26,82 @@ _SLICE_BYTES = 4 << 20
 def document_frequencies(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """For one slice of the texts after another: its terms, and how many texts hold each."""
     for part in _slices(texts):
-        pieces = _Pieces(part)
-        terms, owners = _with_stems(pieces.words, pieces.owners)
+        words = _Words(part)
+        terms, owners = _with_stems(words.spelled, np.arange(len(words.spelled)))
         coded = terms.dictionary_encode()
-        held = pieces.in_texts(coded.indices.to_numpy(), owners)
-        yield coded.dictionary, np.bincount(held.flatten().to_numpy())
+        _, held, several = words.in_texts(coded.indices.to_numpy(), owners)
+        yield coded.dictionary, np.bincount(held)
+        stems, holders = np.unique(held[several], return_counts=True)
+        yield pc.replace_substring(coded.dictionary.take(stems), _ANY, _SEVERAL), holders
 
 
 def shorter_stems(term: str) -> list[str]:
-    """The stems that every word with this term has too, and that have fewer letters."""
-    letters = term.removesuffix("-")
-    return [f"{letters[:length]}-" for length in STEM_LENGTHS if length < len(letters)]
+    """The stems of the term's kind that have fewer letters. A text with the term holds them too."""
+    letters, mark = term.rstrip(_ANY + _SEVERAL), _SEVERAL if term.endswith(_SEVERAL) else _ANY
+    return [letters[:length] + mark for length in STEM_LENGTHS if length < len(letters)]
 
 
 class Lexicon:
     """Numbers some terms, and finds them in texts."""
 
     def __init__(self, terms: Iterable[str]):
-        self._terms = pa.array(list(terms), pa.string())
-        self._beginnings = _beginning(self._terms).unique()
+        terms = pa.array(list(terms), pa.string())
+        self._sought = pc.replace_substring(terms, _SEVERAL, _ANY).unique()
+        self._beginnings = _beginning(self._sought).unique()
+        self._if_any = _places(self._sought, terms)
+        self._if_several = _places(pc.replace_substring(self._sought, _ANY, _SEVERAL), terms)
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         """For each text the ascending numbers of the terms that it holds."""
         found = [pa.array([], pa.list_(pa.int32()))]
         for part in _slices(texts):
-            pieces = _Pieces(part)
-            likely = pc.indices_nonzero(pc.is_in(_beginning(pieces.words), self._beginnings))
-            terms, owners = _with_stems(pieces.words.take(likely), pieces.owners[likely])
-            numbers = pc.index_in(terms, self._terms).fill_null(-1).to_numpy()
-            found.append(pieces.in_texts(numbers[numbers >= 0], owners[numbers >= 0]))
+            words = _Words(part)
+            likely = np.flatnonzero(_places(_beginning(words.spelled), self._beginnings) >= 0)
+            terms, owners = _with_stems(words.spelled.take(likely), likely)
+            sought = _places(terms, self._sought)
+            holders, held, several = words.in_texts(sought[sought >= 0], owners[sought >= 0])
+            holders = np.concatenate([holders, holders[several]])
+            numbers = np.concatenate([self._if_any[held], self._if_several[held[several]]])
+            pairs = np.sort((holders << 32 | numbers)[numbers >= 0])
+            per_text = np.bincount(pairs >> 32, minlength=len(part))
+            found.append(as_lists(pairs.astype(np.int32), per_text))
         return pa.concat_arrays(found)
 
 
-class _Pieces:
-    """The distinct pieces of some texts: their ``words``, and which piece owns each word."""
+class _Words:
+    """The distinct words of some texts, as they are ``spelled``, and which texts hold each."""
 
     def __init__(self, texts: pa.Array):
-        self._split = pc.ascii_split_whitespace(texts)
-        self._coded = self._split.flatten().dictionary_encode()
-        words = pc.split_pattern_regex(pc.utf8_lower(self._coded.dictionary), _BETWEEN_WORDS)
-        self.words, self.owners = words.flatten(), words.value_parent_indices().to_numpy()
-
-    def in_texts(self, numbers: np.ndarray, owners: np.ndarray) -> pa.ListArray:
-        """Given numbers that belong to pieces, the distinct ones of each text in order."""
-        per_piece = np.bincount(owners, minlength=len(self._coded.dictionary))
-        of_pieces = as_lists(numbers[np.argsort(owners, kind="stable")], per_piece)
-        pieces = self._coded.indices.to_numpy()
-        texts = self._split.value_parent_indices().to_numpy()
-        relevant = per_piece[pieces] > 0
-        held = of_pieces.take(pieces[relevant])
-        holders = np.repeat(texts[relevant], per_piece[pieces[relevant]])
-        pairs = sorted_distinct(holders << 32 | held.flatten().to_numpy())
-        per_text = np.bincount(pairs >> 32, minlength=len(self._split))
-        return as_lists(pairs.astype(np.int32), per_text)
+        split = pc.ascii_split_whitespace(texts)
+        pieces = split.flatten().dictionary_encode()
+        words = pc.split_pattern_regex(pc.utf8_lower(pieces.dictionary), _BETWEEN_WORDS)
+        coded = words.flatten().dictionary_encode()
+        self.spelled = coded.dictionary
+        self._text_pieces = split.value_parent_indices().to_numpy(), pieces.indices.to_numpy()
+        self._piece_words = words.value_parent_indices().to_numpy(), coded.indices.to_numpy()
+
+    def in_texts(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Given numbers that belong to words, the distinct pairs of a text and a number.
+
+        The third array says whether the text has the number from several different words.
+        """
+        pieces, words = self._piece_words
+        relevant = np.bincount(owners, minlength=len(self.spelled))[words] > 0
+        text_words = sorted_distinct(_chained(*self._text_pieces, pieces[relevant], words[relevant]))
+        text_numbers = _chained(*np.divmod(text_words, 1 << 32), owners, numbers)
+        pairs, different_words = np.unique(text_numbers, return_counts=True)
+        return *np.divmod(pairs, 1 << 32), different_words > 1
+
+
+def _chained(
+    texts: np.ndarray, parts: np.ndarray, owners: np.ndarray, numbers: np.ndarray
+) -> np.ndarray:
+    """Join texts and their parts to the numbers that parts own, as ``text << 32 | number``."""
+    per_part = np.bincount(owners, minlength=parts.max(initial=-1) + 1)
+    of_parts = as_lists(numbers[np.argsort(owners, kind="stable")], per_part)
+    relevant = per_part[parts] > 0
+    texts, parts = texts[relevant], parts[relevant]
+    return np.repeat(texts, per_part[parts]) << 32 | of_parts.take(parts).flatten().to_numpy()
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -84,12 +113,17 @@ def _beginning(words: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(words, 0, STEM_LENGTHS[0])
 
 
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each value stands ``among`` the others, or -1."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy()
+
+
 def _with_stems(words: pa.Array, owners: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words that are not empty, and their stems, with owners. A stem may be a whole word."""
     lengths = pc.utf8_length(words).to_numpy()
     terms, sources = [words.filter(lengths > 0)], [owners[lengths > 0]]
     for length in STEM_LENGTHS:
         reaching = lengths >= length
-        terms.append(pc.utf8_replace_slice(words.filter(reaching), length, 2**31, "-"))
+        terms.append(pc.utf8_replace_slice(words.filter(reaching), length, 2**31, _ANY))
         sources.append(owners[reaching])
     return pa.concat_arrays(terms), np.concatenate(sources)
