@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetlake.llm.terms import Lexicon, document_frequencies, shorter_stems
+from fleetlake.llm.terms import STEM_LENGTHS, Lexicon, document_frequencies, shorter_stems
 from fleetlake.llm.words import text_or_empty
 from fleetlake.llm.workers import ship_package
 from fleetlake.models.convergence import report_if_cut_short
@@ -47,6 +47,7 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_SENTENCES_AT_ONCE = 4096
 
 # A term is considered if it is this many times as common in toxic texts as in others.
 _MIN_LIFT = 3.0
@@ -215,25 +216,33 @@ def _swaps(examples: DataFrame, lexicon: Lexicon, groups: Sequence[Sequence[str]
     others = {term: set(group) - {term} for group in known for term in group}
     if not others:
         return []
+    beginnings = {term[: STEM_LENGTHS[0]] for term in others}
 
-    def changes(text: str) -> Iterator[dict]:
-        sentences = (set(_WORD.findall(sentence)) for sentence in _SENTENCE.findall(text.lower()))
-        for words, term in ((words, term) for words in sentences for term in words & others.keys()):
-            versions = [" ".join(words - {term} | {named}) for named in (term, *others[term])]
-            before, *afters = map(set, lexicon.find(pa.array(versions)).to_pylist())
+    def mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str]]:
+        """For each mention the sentence as it is, followed by its swapped versions."""
+        mention = "|".join(map(re.escape, others))
+        for batch in batches:
+            mentioning = pc.match_substring_regex(batch["text"], mention, ignore_case=True)
+            texts = (text.as_py().lower() for text in batch["text"].filter(mentioning))
+            for sentence in chain.from_iterable(map(_SENTENCE.findall, texts)):
+                # Other words hold the same terms in every version, which cancel out.
+                words = {w for w in _WORD.findall(sentence) if w[: STEM_LENGTHS[0]] in beginnings}
+                for term in words & others.keys():
+                    yield [" ".join(words - {term} | {named}) for named in (term, *others[term])]
+
+    def changes(sentences: list[list[str]]) -> Iterator[dict]:
+        found = map(set, lexicon.find(pa.array(chain.from_iterable(sentences))).to_pylist())
+        for versions in sentences:
+            before, *afters = islice(found, len(versions))
             for after in (after for after in afters if after != before):
                 moved = {"lost": sorted(before - after), "gained": sorted(after - before)}
                 yield {**moved, "of": len(afters)}
 
     def swap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = pa.list_(pa.int32())
+        numbers, waiting = pa.list_(pa.int32()), mentions(batches)
         schema = pa.schema([("lost", numbers), ("gained", numbers), ("of", pa.int32())])
-        mention = "|".join(map(re.escape, others))
-        for batch in batches:
-            mentioning = pc.match_substring_regex(batch["text"], mention, ignore_case=True)
-            for text in batch["text"].filter(mentioning):
-                if rows := list(changes(text.as_py())):
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+        while sentences := list(islice(waiting, _SENTENCES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(list(changes(sentences)), schema)
 
     swapped = examples.select("text").mapInArrow(swap, "lost array<int>, gained array<int>, of int")
     summed = swapped.groupBy("lost", "gained").agg(F.sum(1 / F.col("of")).alias("weight"))
