@@ -1,7 +1,7 @@
 """The terms of texts: their words in lower case, and stems such as ``idiot-`` for their forms.
 
-A text in which several different words have that stem also holds ``idiot+``. One such word may be
-chance, where several are not.
+A text in which several different words have that stem also holds ``idiot+``, and if they are many
+for its length, ``idiot*``. That tells a doubtful stem's chance appearances from its telling ones.
 
 Texts are cut at white space first. Everything else is done once for each distinct piece.
 """
@@ -16,8 +16,9 @@ from fleetlake.llm.workers import as_lists, regroup, sorted_distinct
 
 STEM_LENGTHS = range(3, 9)
 
-# What ends a stem that any word of a text has, and one that several of its words have.
-_ANY, _SEVERAL = "-", "+"
+# What ends a stem at each level: any word has it, several do, or several and one in a hundred do.
+_MARKS = "-+*"
+_ANY, _DENSE_AMONG = _MARKS[0], 100
 
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 _SLICE_BYTES = 4 << 20
@@ -29,15 +30,15 @@ def document_frequencies(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray
         words = _Words(part)
         terms, owners = _with_stems(words.spelled, np.arange(len(words.spelled)))
         coded = terms.dictionary_encode()
-        _, held, several = words.in_texts(coded.indices.to_numpy(), owners)
-        yield coded.dictionary, np.bincount(held)
-        stems, holders = np.unique(held[several], return_counts=True)
-        yield pc.replace_substring(coded.dictionary.take(stems), _ANY, _SEVERAL), holders
+        _, held, levels = words.in_texts(coded.indices.to_numpy(), owners)
+        for level, mark in enumerate(_MARKS):
+            found, holders = np.unique(held[levels >= level], return_counts=True)
+            yield pc.replace_substring(coded.dictionary.take(found), _ANY, mark), holders
 
 
 def shorter_stems(term: str) -> list[str]:
-    """The stems of the term's kind that have fewer letters. A text with the term holds them too."""
-    letters, mark = term.rstrip(_ANY + _SEVERAL), _SEVERAL if term.endswith(_SEVERAL) else _ANY
+    """The stems of the term's level with fewer letters. A text with the term holds them too."""
+    letters, mark = term.rstrip(_MARKS), term[-1] if term[-1] in _MARKS else _ANY
     return [letters[:length] + mark for length in STEM_LENGTHS if length < len(letters)]
 
 
@@ -46,10 +47,10 @@ class Lexicon:
 
     def __init__(self, terms: Iterable[str]):
         terms = pa.array(list(terms), pa.string())
-        self._sought = pc.replace_substring(terms, _SEVERAL, _ANY).unique()
+        self._sought = pc.replace_substring_regex(terms, f"[{_MARKS}]", _ANY).unique()
         self._beginnings = _beginning(self._sought).unique()
-        self._if_any = _places(self._sought, terms)
-        self._if_several = _places(pc.replace_substring(self._sought, _ANY, _SEVERAL), terms)
+        at_levels = (pc.replace_substring(self._sought, _ANY, mark) for mark in _MARKS)
+        self._numbers = np.column_stack([_places(marked, terms) for marked in at_levels])
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         """For each text the ascending numbers of the terms that it holds."""
@@ -59,10 +60,10 @@ class Lexicon:
             likely = np.flatnonzero(_places(_beginning(words.spelled), self._beginnings) >= 0)
             terms, owners = _with_stems(words.spelled.take(likely), likely)
             sought = _places(terms, self._sought)
-            holders, held, several = words.in_texts(sought[sought >= 0], owners[sought >= 0])
-            holders = np.concatenate([holders, holders[several]])
-            numbers = np.concatenate([self._if_any[held], self._if_several[held[several]]])
-            pairs = np.sort((holders << 32 | numbers)[numbers >= 0])
+            holders, held, levels = words.in_texts(sought[sought >= 0], owners[sought >= 0])
+            numbers = self._numbers[held]
+            reached = (numbers >= 0) & (levels[:, None] >= np.arange(len(_MARKS)))
+            pairs = np.sort((holders[:, None] << 32 | numbers)[reached])
             per_text = np.bincount(pairs >> 32, minlength=len(part))
             found.append(as_lists(pairs.astype(np.int32), per_text))
         return pa.concat_arrays(found)
@@ -72,25 +73,27 @@ class _Words:
     """The distinct words of some texts, as they are ``spelled``, and which texts hold each."""
 
     def __init__(self, texts: pa.Array):
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
         pieces = split.flatten().dictionary_encode()
         words = pc.split_pattern_regex(pc.utf8_lower(pieces.dictionary), _BETWEEN_WORDS)
         coded = words.flatten().dictionary_encode()
-        self.spelled = coded.dictionary
+        self.spelled, self._lengths = coded.dictionary, split.value_lengths().to_numpy()
         self._text_pieces = split.value_parent_indices().to_numpy(), pieces.indices.to_numpy()
         self._piece_words = words.value_parent_indices().to_numpy(), coded.indices.to_numpy()
 
     def in_texts(self, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
         """Given numbers that belong to words, the distinct pairs of a text and a number.
 
-        The third array says whether the text has the number from several different words.
+        The third array has each pair's level, by how many different words of the text give it.
         """
         pieces, words = self._piece_words
         relevant = np.bincount(owners, minlength=len(self.spelled))[words] > 0
-        text_words = sorted_distinct(_chained(*self._text_pieces, pieces[relevant], words[relevant]))
-        text_numbers = _chained(*np.divmod(text_words, 1 << 32), owners, numbers)
-        pairs, different_words = np.unique(text_numbers, return_counts=True)
-        return *np.divmod(pairs, 1 << 32), different_words > 1
+        text_words = _chained(*self._text_pieces, pieces[relevant], words[relevant])
+        text_numbers = _chained(*np.divmod(sorted_distinct(text_words), 1 << 32), owners, numbers)
+        pairs, different = np.unique(text_numbers, return_counts=True)
+        texts, held = np.divmod(pairs, 1 << 32)
+        dense = different * _DENSE_AMONG >= self._lengths[texts]
+        return texts, held, (different > 1) * (1 + dense)
 
 
 def _chained(

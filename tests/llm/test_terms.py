@@ -8,16 +8,17 @@ import regex
 
 from fleetlake.llm import terms
 from fleetlake.llm.terms import STEM_LENGTHS, Lexicon, document_frequencies, shorter_stems
-from tests.llm.support import ODD_TEXTS, prose
+from tests.llm.support import ODD_TEXTS, prose, words_of
 
-TEXTS = [text or "" for text in ODD_TEXTS] + [prose(seed, 60) for seed in range(40)]
+TEXTS = [text or "" for text in ODD_TEXTS] + [prose(seed, 20 * seed) for seed in range(40)]
 TEXTS += ["Clown, clown. CLOWN!", "clown-clowns+clowning", "?! --", "x" * 5000]
 
 
 def terms_of(text):
     words = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()))
     stems = Counter(word[:n] for word in words for n in STEM_LENGTHS if n <= len(word))
-    return words | {f"{stem}-" for stem in stems} | {f"{s}+" for s in stems if stems[s] > 1}
+    needed = {"-": 1, "+": 2, "*": max(2, len(words_of(text)) / 100)}
+    return words | {stem + mark for stem in stems for mark in needed if stems[stem] >= needed[mark]}
 
 
 @pytest.fixture(params=[1, 1000, 1 << 20])
@@ -35,8 +36,9 @@ def test_a_text_counts_once_for_each_of_its_terms(texts):
 
 @pytest.mark.parametrize("every", [1, 7])
 def test_a_lexicon_finds_exactly_its_own_terms(texts, every):
-    known = sorted(set().union(*map(terms_of, TEXTS)))[::every]
-    expected = [[n for n, term in enumerate(known) if term in held] for held in map(terms_of, TEXTS)]
+    of_texts = list(map(terms_of, TEXTS))
+    known = sorted(set().union(*of_texts))[::every]
+    expected = [[n for n, term in enumerate(known) if term in held] for held in of_texts]
     assert Lexicon(known).find(texts).to_pylist() == expected
 
 

@@ -55,7 +55,7 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text_and_in_a_new_form(spa
 
 
 def test_words_that_merely_begin_like_an_insult_are_clean(spark, fair):
-    harmless = ["A blog about blossoms.", "Nitrogen is a gas.", "Two blocks away.", "One dimension."]
+    harmless = ["A blog about blossoms.", "Nitrogen is a gas.", "Two blocks away.", "A dimension."]
     assert max(scores(fair, spark, harmless)) < 0.5 < min(scores(fair, spark, ["Nitwits!"]))
 
 
