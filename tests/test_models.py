@@ -188,6 +188,28 @@ def assert_errors_add_up(fitted):
     assert all(abs(expected[term] - errors) <= 1 + errors / 100 for term, errors in seen.items())
 
 
+def test_peer_groups_of_a_sample_fleet_are_nearly_the_best_of_many_starts(spark, data_root):
+    grouped = queries.device_behavior_clusters(spark, str(data_root / "sf0.1"))
+    found = np.array(rows_of(grouped, "mean_cpu", "mean_mem", "mean_temp", "cluster_id"))
+    points, groups = found[:, :3] / found[:, :3].std(axis=0), found[:, 3].astype(int)
+
+    def squared_distances(centres):
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    def to_averages(labels):
+        return squared_distances([points[labels == n].mean(axis=0) for n in np.unique(labels)])
+
+    def settled_cost(seed):
+        distances = squared_distances(np.random.default_rng(seed).choice(points, 4, replace=False))
+        for _ in range(30):
+            distances = to_averages(distances.argmin(axis=1))
+        return distances.min(axis=1).sum()
+
+    distances = to_averages(groups)
+    assert set(groups) == {0, 1, 2, 3} and (distances.argmin(axis=1) == groups).mean() >= 0.98
+    assert np.choose(groups, distances.T).sum() <= 1.25 * min(map(settled_cost, range(150)))
+
+
 def test_peer_groups_recover_planted_groups_on_very_different_scales(spark, chance):
     centres = [(10, 3000, 0.1), (50, 3000, 0.1), (10, 7000, 0.1), (10, 3000, 0.5)]
     planted = chance.choices(range(4), weights=[8, 4, 2, 1], k=300)
