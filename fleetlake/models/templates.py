@@ -1,12 +1,12 @@
 """Discover the templates behind log messages, knowing nothing about what a value looks like.
 
-Only distinct messages are looked at, and the evidence is variety: a fixed word is shared by all
-messages of its template, while a value tells them apart. First each message gives up its rarer
-words wherever similar messages disagree. Then templates that differ in one place are merged until
-none are left. Every step is a count or a join on words; messages are never compared in pairs.
+Only distinct lines are looked at, in lower case, and the evidence is variety: a fixed word is
+shared by all lines of its template, while a value tells them apart. First each line gives up its
+rarer words wherever similar lines disagree. Then templates that differ in one place are merged
+until none are left. Every step is a count or a join on words; lines are never compared in pairs.
 
-A message is known by its first line, in lower case. Further lines, such as a stack trace, count as
-one more value.
+A message's template has the templates of all its lines that are not blank, in order. A run of equal
+ones counts once, so that stack traces group together whatever their depth.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,28 +22,37 @@ MIN_VARIANTS = 3
 
 
 def mine_templates(messages: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct first line, as ``message``; null counts as empty."""
+    """The ``template`` of each distinct ``message``, in lower case; null counts as empty."""
     texts = _numbered(messages.select(_message().alias("message")).distinct())
-    words = texts.withColumn("words", F.regexp_extract_all("message", F.lit(r"\S+"), 0))
-    drafts = materialize(_blank_values(materialize(_with_skeletons(words))))
-    merged = _merge_siblings(_numbered(drafts.select("draft", "words").distinct()))
-    templates = merged.select("draft", F.array_join("words", " ", WILDCARD).alias("template"))
-    return drafts.join(templates, "draft").select("message", "template")
+    each_line = F.posexplode(F.regexp_extract_all("message", F.lit(r"\S[^\r\n]*"), 0))
+    lines = texts.select("id", each_line.alias("line_no", "line"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "template")))["template"]
+    gathered = lines.join(_line_templates(lines), "line").groupBy("id").agg(in_order.alias("lines"))
+    template = F.concat_ws("\n", _without_runs("lines"))
+    return texts.join(gathered, "id", "left").select("message", template.alias("template"))
 
 
 def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
     """Each event with its ``template`` and a ``template_id`` that stays the same between runs."""
-    more_lines = F.when(F.col("message").rlike(r"\A\s*+[^\n]++\s++\S"), WILDCARD)
-    headed = events.withColumns({"message": _message(), "more_lines": more_lines})
-    assigned = headed.join(templates, "message", "left")
-    template = F.concat_ws(" ", F.coalesce("template", "message"), "more_lines")
+    assigned = events.withColumn("message", _message()).join(templates, "message", "left")
+    template = F.coalesce("template", "message")
     return assigned.select(
         "event_id", F.xxhash64(template).alias("template_id"), template.alias("template")
     )
 
 
+def _line_templates(lines: DataFrame) -> DataFrame:
+    """The ``template`` of each distinct ``line``."""
+    texts = _numbered(lines.select("line").distinct())
+    words = texts.withColumn("words", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
+    drafts = materialize(_blank_values(materialize(_with_skeletons(words))))
+    merged = _merge_siblings(_numbered(drafts.select("draft", "words").distinct()))
+    templates = merged.select("draft", F.array_join("words", " ", WILDCARD).alias("template"))
+    return drafts.join(templates, "draft").select("line", "template")
+
+
 def _with_skeletons(texts: DataFrame) -> DataFrame:
-    """Add ``skeleton``: the more widely shared half of a message's words, the rest null."""
+    """Add ``skeleton``: the more widely shared half of a line's words, the rest null."""
     place = ["length", "position", "word"]
     words = texts.select("id", F.size("words").alias("length"), _each_word())
     supports = (
@@ -59,7 +68,7 @@ def _with_skeletons(texts: DataFrame) -> DataFrame:
 
 
 def _blank_values(texts: DataFrame) -> DataFrame:
-    """Set words to null where the messages of one skeleton vary; ``draft`` names the result."""
+    """Set words to null where the lines of one skeleton vary; ``draft`` names the result."""
     grouped = texts.withColumn("group", _digest("skeleton"))
     varying = (
         grouped.select("group", _each_word())
@@ -70,7 +79,7 @@ def _blank_values(texts: DataFrame) -> DataFrame:
         .agg(F.collect_list("position").alias("blanks"))
     )
     marked = join_summary(grouped, varying, ["group"], "left")
-    blanked = marked.select("message", _blanked().alias("words"))
+    blanked = marked.select("line", _blanked().alias("words"))
     return blanked.withColumn("draft", _digest("words"))
 
 
@@ -115,8 +124,11 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _message() -> Column:
-    first_line = F.regexp_extract("message", r"\S[^\n]*", 0)
-    return F.coalesce(F.lower(first_line), F.lit(""))
+    return F.coalesce(F.lower("message"), F.lit(""))
+
+
+def _without_runs(items: str) -> Column:
+    return F.filter(items, lambda item, position: ~item.eqNullSafe(F.get(items, position - 1)))
 
 
 def _each_word() -> Column:

@@ -341,9 +341,31 @@ def test_templates_are_recovered_whatever_their_values_look_like(spark, chance):
 def test_a_stack_trace_or_upper_case_leaves_no_values_in_a_template(spark):
     messages = [*(f"fan {n} has stopped" for n in range(5)), "FAN 7 HAS STOPPED"]
     messages.append("fan 8 has stopped\n  at stage_0 offset 0x016f7")
-    events = table(spark, event_id=list(range(7)), message=messages)
+    # The stack traces are made up for the test.
+    frames = [f"  at stage_{n % 5} offset {n * 52:#07x}" for n in range(40)]
+    messages.append("\n".join(["fan 9 has stopped", *frames]))
+    events = table(spark, event_id=list(range(8)), message=messages)
     assigned = templates.assign_templates(events, templates.mine_templates(events))
-    assert rows_of(assigned, "event_id", "template")[-2:] == [
+    assert rows_of(assigned, "event_id", "template")[-3:] == [
         (5, "fan <*> has stopped"),
-        (6, "fan <*> has stopped <*>"),
+        (6, "fan <*> has stopped\nat <*> offset <*>"),
+        (7, "fan <*> has stopped\nat <*> offset <*>"),
     ]
+
+
+def test_every_line_of_a_message_shapes_its_template(spark):
+    # The messages are made up for the test.
+    expected = {
+        "fan 1 has stopped": "fan <*> has stopped",
+        "fan 2 has stopped\nthen quit": "fan <*> has stopped\nthen quit",
+        "\nfan 3 has stopped\r\n \r\n  THEN quit\n": "fan <*> has stopped\nthen quit",
+        "fan 4 has stopped\nspare took over": "fan <*> has stopped\nspare took over",
+        "then quit\nfan 5 has stopped\nthen quit": "then quit\nfan <*> has stopped\nthen quit",
+        "waiting\n" * 5000 + "then quit": "waiting\nthen quit",
+        " \n ": "",
+        None: "",
+    }
+    events = table(spark, event_id=list(range(len(expected))), message=list(expected))
+    assigned = rows_of(templates.assign_templates(events, templates.mine_templates(events)))
+    assert [template for *_, template in assigned] == list(expected.values())
+    assert len({template_id for _, template_id, _ in assigned}) == len(set(expected.values()))
