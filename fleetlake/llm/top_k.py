@@ -26,8 +26,10 @@ Metric = Literal["inner_product", "squared_distance"]
 # The numbers of segments, from coarse to fine.
 RESOLUTIONS = (2, 8, 32)
 
-# Within these squared norms every score fits in 64 bits.
-_MAX_SQUARED_NORM = {"inner_product": 9.2e18, "squared_distance": 2.3e18}
+# Scores fit in 64 bits up to this magnitude. Lower merits all become one that ranks last.
+_MAX_SCORE = 2**63 - 1
+_TOO_LOW = -_MAX_SCORE - 1
+_OVERFLOW = "The score of query %s and candidate %s does not fit in 64 bits"
 
 # What a bound is raised by, as a share of the squared norms, to make up for rounding.
 _SLACK = 1e-9
@@ -53,8 +55,8 @@ def top_k(
     Vectors are arrays of integers, and scores are exact: the highest inner products or the lowest
     squared distances. Ties go to the smaller id. A query meets the candidates of its own length.
     A repeated query is answered once, and a repeated candidate is ranked each time. A row takes no
-    part if its id, its vector or a component is null, or if its scores might not fit in 64 bits.
-    Other columns are ignored.
+    part if its id, its vector or a component is null. If a score among the best ``k`` has a
+    magnitude of ``2**63`` or more, the search fails with an error. Other columns are ignored.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -65,8 +67,8 @@ def top_k(
         table, size = workspace.store_measured(numbered, components=F.sum(F.col("length") + 1))
         return table, math.ceil((size["components"] or 1) / block_components)
 
-    asking, query_blocks = stored(_usable(queries, id_col, vector_col, metric).distinct())
-    offered, candidate_blocks = stored(_usable(candidates, id_col, vector_col, metric))
+    asking, query_blocks = stored(_usable(queries, id_col, vector_col).distinct())
+    offered, candidate_blocks = stored(_usable(candidates, id_col, vector_col))
     cores = spark.sparkContext.defaultParallelism
     candidate_blocks = max(candidate_blocks, math.ceil(2 * cores / query_blocks))
 
@@ -89,7 +91,9 @@ def top_k(
         .applyInArrow(search, "query_no long, query_id long, id long, merit long")
     )
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("merit"), "id"))
-    score = F.col("merit") if metric == "inner_product" else -F.col("merit")
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "id"))
+    merit = F.when(F.col("merit") == _TOO_LOW, overflow).otherwise(F.col("merit"))
+    score = merit if metric == "inner_product" else -merit
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
@@ -109,23 +113,26 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(columns) if columns else np.zeros((len(vectors), 0))
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str, metric: Metric) -> DataFrame:
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     if dict(vectors.dtypes)["vector"] in ("array<float>", "array<double>"):
         raise TypeError(f"{vector_col} must hold integers; see fleetlake.llm.vectors.quantized")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = F.col("id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM[metric])
+    usable = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return vectors.where(usable).withColumn("length", F.size("vector"))
 
 
 class _Block:
-    """Vectors of one length, with their statistics at every resolution."""
+    """Vectors of one length, with their statistics at every resolution.
+
+    Their squared norms are rounded in ``squares``, and exact modulo ``2**64`` in ``wrapped``.
+    """
 
     def __init__(self, rows: pa.Table):
         self.ids = rows["id"].to_numpy()
         components = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.int64)
         self.vectors = components.reshape(len(rows), len(components) // max(len(rows), 1))
-        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors, dtype=np.float64)
+        self.wrapped = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.levels = [segment_statistics(self.vectors, segments) for segments in RESOLUTIONS]
 
 
@@ -145,10 +152,11 @@ def _search_blocks(
         while start < len(right):
             columns = np.arange(start, min(start + width, len(right)))
             asker, other = _survivors(queries, rows, candidates, columns, to_beat, metric)
+            if skip_own_id:
+                differ = queries.ids[asker] != candidates.ids[other]
+                asker, other = asker[differ], other[differ]
             merit = _merits(queries, asker, candidates, other, metric)
             keep = merit >= to_beat[asker]
-            if skip_own_id:
-                keep &= queries.ids[asker] != candidates.ids[other]
             scored = np.stack([asker, candidates.ids[other], merit])[:, keep]
             best = _keep_best(np.hstack([best, scored]), k, to_beat)
             # Narrow strips come first, since nothing can be ruled out before k scores are known.
@@ -168,7 +176,7 @@ def _survivors(
     metric: Metric,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that may reach their query's merit ``to_beat``, by the bounds of all levels."""
-    squares = queries.squares[rows, None].astype(np.float64) + candidates.squares[columns]
+    squares = queries.squares[rows, None] + candidates.squares[columns]
     merit = to_beat[rows, None]
     needed = merit if metric == "inner_product" else (merit + squares) / 2
     least_product = needed - _SLACK * squares
@@ -186,21 +194,38 @@ def _survivors(
 def _merits(
     queries: _Block, asker: np.ndarray, candidates: _Block, other: np.ndarray, metric: Metric
 ) -> np.ndarray:
+    """Exact merits. Pairs whose norms allow an overflow are scored again in Python's integers."""
     products = np.empty(len(asker), np.int64)
     step = _SCORED_COMPONENTS // (queries.vectors.shape[1] + 1) + 1
     for start in range(0, len(asker), step):
         part = slice(start, start + step)
         pair = queries.vectors[asker[part]], candidates.vectors[other[part]]
         products[part] = np.einsum("ij,ij->i", *pair)
+    norms = np.sqrt(queries.squares[asker]), np.sqrt(candidates.squares[other])
     if metric == "inner_product":
-        return products
-    return 2 * products - queries.squares[asker] - candidates.squares[other]
+        merits, most = products, norms[0] * norms[1]
+    else:
+        merits = 2 * products - queries.wrapped[asker] - candidates.wrapped[other]
+        most = (norms[0] + norms[1]) ** 2
+    for at in np.flatnonzero(most * (1 + _SLACK) >= _MAX_SCORE):
+        merits[at] = _wide_merit(queries, asker[at], candidates, other[at], metric)
+    return merits
+
+
+def _wide_merit(queries: _Block, asker: int, candidates: _Block, other: int, metric: Metric) -> int:
+    """A merit that is too high would rank first; one that is too low may never be reported."""
+    pairs = zip(queries.vectors[asker].tolist(), candidates.vectors[other].tolist())
+    merit = sum(a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in pairs)
+    if merit > _MAX_SCORE:
+        raise OverflowError(_OVERFLOW % (queries.ids[asker], candidates.ids[other]))
+    return max(merit, _TOO_LOW)
 
 
 def _keep_best(scored: np.ndarray, k: int, to_beat: np.ndarray) -> np.ndarray:
     """Keep ``k`` columns of (query, id, merit) per query, and raise ``to_beat`` to the k-th."""
     asker, ids, merit = scored
-    ordered = scored[:, np.lexsort((ids, -merit, asker))]
+    # The complement reverses the order also for the least integer, which has no negative.
+    ordered = scored[:, np.lexsort((ids, ~merit, asker))]
     place = np.arange(len(asker)) - np.searchsorted(ordered[0], ordered[0])
     to_beat[ordered[0, place == k - 1]] = ordered[2, place == k - 1]
     return ordered[:, place < k]

@@ -11,5 +11,14 @@ def finite_or_null(vector: Column) -> Column:
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null unless the vector is finite."""
-    return F.transform(finite_or_null(vector), lambda x: F.floor(x * scale))
+    """Each component ``x`` as ``floor(scale * x)``; null unless the vector is finite.
+
+    A result that does not fit in 64 bits is an error, since ``floor`` would silently clamp it.
+    """
+
+    def floored(x: Column) -> Column:
+        fits = (x * scale >= -(2.0**63)) & (x * scale < 2.0**63)
+        message = F.format_string(f"The component %s times {scale} does not fit in 64 bits", x)
+        return F.when(fits, F.floor(x * scale)).otherwise(F.raise_error(message))
+
+    return F.transform(finite_or_null(vector), floored)

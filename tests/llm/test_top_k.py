@@ -68,10 +68,41 @@ def test_many_blocks_with_ties_and_several_lengths_give_the_exact_result(spark,
 
 def test_unusable_and_repeated_rows(spark):
     usable = [(0, [1.0, 0.5]), (0, [1.0, 0.5]), (1, [-0.3, 0.0]), (1, [-0.3, 0.0])]
-    broken = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
+    broken = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30, math.nan]]
     rows = table_frame(spark, "embeddings", [*usable, (None, [1.0, 1.0]), *enumerate(broken, 2)])
     vectors = rows.withColumn("embedding", quantized(F.col("embedding"), 4))
     found = top_k(vectors.where("vec_id <> 1"), vectors)
     assert sorted(found.collect()) == [(0, 1, 1, -8), (0, 2, 1, -8)]
     with pytest.raises(TypeError, match="integers"):
         top_k(rows, rows)
+
+
+@pytest.mark.parametrize(
+    ("metric", "large"),
+    [
+        ("inner_product", [[4 * 10**9, 1], [-4 * 10**9, 1], [1, 2**61 + 1]]),
+        ("squared_distance", [[sign * 2**62 + n, n] for sign in (1, -1) for n in range(3)]),
+    ],
+)
+def test_large_vectors_take_part_as_long_as_the_best_scores_fit(spark, metric, large):
+    rows = list(enumerate([[1, 2], [-3, 1], [2, -1], [0, 0], *large]))
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = top_k(vectors, vectors, 2, metric=metric)
+    assert sorted(found.collect()) == sorted(brute_force(rows, rows, 2, metric))
+
+
+@pytest.mark.parametrize(
+    ("metric", "other"),
+    [("inner_product", 2**32), ("inner_product", -(2**32)), ("squared_distance", 0)],
+)
+def test_a_best_score_that_does_not_fit_is_an_error(spark, metric, other):
+    vectors = spark.createDataFrame([(0, [2**32]), (1, [other])], SCHEMA)
+    with pytest.raises(Exception, match=r"query \d and candidate \d does not fit in 64 bits"):
+        top_k(vectors, vectors, metric=metric).collect()
+
+
+def test_a_finite_component_that_does_not_fit_is_an_error(spark):
+    rows = table_frame(spark, "embeddings", [(0, [1.0, 0.5]), (1, [1e30, 1.0])])
+    vectors = rows.withColumn("embedding", quantized(F.col("embedding"), 4))
+    with pytest.raises(Exception, match="times 4 does not fit in 64 bits"):
+        top_k(vectors, vectors).collect()
