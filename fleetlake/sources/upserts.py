@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.operators.narrowing import split_by_keys
-from fleetlake.operators.picks import least_per_key
+from fleetlake.operators.picks import least_of_copies
 from fleetlake.sources import catalog
 from fleetlake.sources.tables import Zone, read_version, with_write_column
 from fleetlake.sources.versions import WRITE_COLUMN, Version, VersionLog, new_write_folder
@@ -41,7 +41,7 @@ class UpsertTable:
             return first
         later = self._rows(replace(version, folders=version.folders[1:]))
         contested, settled = split_by_keys(first, later, self.key)
-        return settled.unionByName(least_per_key(contested.union(later), [self.key], self.order))
+        return settled.unionByName(least_of_copies(contested.union(later), [self.key], self.order))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows. Of a key's rows the least wins, comparing the columns of ``order`` in turn."""
@@ -52,7 +52,7 @@ class UpsertTable:
         absorbed = self._rows(replace(before, folders=before.folders[kept:]))
 
         written, write = Observation(), new_write_folder(before.number + 1)
-        merged = least_per_key(absorbed.unionByName(rows), [self.key], self.order)
+        merged = least_of_copies(absorbed.unionByName(rows), [self.key], self.order)
         counted = merged.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self.zone.folder(self.name, write))
 

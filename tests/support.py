@@ -3,9 +3,11 @@
 import base64
 import json
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import duckdb
@@ -148,6 +150,33 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+@contextmanager
+def task_costs(spark, folder):
+    """What the tasks of the block took, known after it from an event log written to ``folder``."""
+    jvm, context, costs = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(log)
+    try:
+        yield costs
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    entries = map(json.loads, (folder / "tasks").read_text().splitlines())
+    tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
+    shuffles = [task["Shuffle Write Metrics"] for task in tasks]
+    costs.peak_bytes = max(task["Peak Execution Memory"] for task in tasks)
+    costs.shuffled_bytes = sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles)
+    costs.shuffled_rows = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
+
+
 def _arrow(schema, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
