@@ -14,6 +14,9 @@ from fleetlake.sources import catalog, files
 from fleetlake.sources.frames import no_rows
 from fleetlake.sources.versions import WRITE_COLUMN, Version, VersionLog, new_write_folder
 
+# Tables that are replaced get written over and over, so their files are packed tightly.
+_PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class Zone:
@@ -129,10 +132,10 @@ class Table:
         if self.schema is not None:
             rows = rows.to(self.schema)
         if self.by_date:
-            gathered_by_date(rows).write.partitionBy(DATE_COLUMN).parquet(target)
+            gathered_by_date(rows).write.options(**_PACKED).partitionBy(DATE_COLUMN).parquet(target)
             folders = [f"{write}/{name}" for name in files.subfolders(self.zone.spark, target)]
         else:
-            rows.write.parquet(target)
+            rows.write.options(**_PACKED).parquet(target)
             folders = [write]
         return Version(number, folders, rows.schema.jsonValue(), notes)
 

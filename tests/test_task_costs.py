@@ -2,8 +2,9 @@
 
 import random
 
+from fleetlake.plans.hourly import rebuild_tables
 from fleetlake.streaming import staging
-from tests.support import HOUR, NOW, clean_frame, event, rows_of, task_costs
+from tests.support import HOUR, NOW, clean_frame, event, raw_frame, rows_of, task_costs
 
 
 def noisy_events():
@@ -21,3 +22,13 @@ def test_upserts_and_reads_shuffle_only_the_rows_of_repeated_keys(spark, lake, t
         settled = rows_of(stored.read(), "event_id", "event_ts")
     assert settled == [(row["event_id"], row["timestamp"]) for row in [earlier, *rows[1:]]]
     assert costs.shuffled_bytes < 500_000
+
+
+def test_a_rebuild_shuffles_only_repeated_events_whole(spark, lake, tmp_path):
+    rows = noisy_events()
+    earlier = {**rows[0], "timestamp": NOW - HOUR}
+    with task_costs(spark, tmp_path) as costs:
+        rebuild_tables(lake, raw_frame(spark, [*rows, rows[-1], earlier]), NOW)
+    clean = rows_of(lake.staging.events_clean.read(), "event_id", "event_ts")
+    assert clean == [(row["event_id"], row["timestamp"]) for row in [earlier, *rows[1:]]]
+    assert costs.shuffled_bytes < 500_000
