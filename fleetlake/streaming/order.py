@@ -41,9 +41,8 @@ def replay(
     shares = [read / reads for read in range(1, reads)]
     cuts = F.lit(rows.agg(F.percentile_approx(landed, shares)).first()[0] or [0])
     with Workspace(spark) as workspace:
-        dealt, feed = workspace.new_path(), workspace.new_path()
         numbered = rows.withColumn("read", F.size(F.filter(cuts, lambda cut: landed > cut)))
-        numbered.write.partitionBy("read").parquet(dealt)
+        dealt, feed = workspace.deal(numbered, "read"), workspace.new_path()
         files.make_folder(spark, feed)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         query = start(reader.parquet(feed), _POLL)

@@ -2,9 +2,28 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from fleetlake.plans.hourly import rebuild_tables
-from fleetlake.streaming import staging
-from tests.support import HOUR, NOW, clean_frame, event, raw_frame, rows_of, task_costs
+from fleetlake.streaming import bursts, staging
+from fleetlake.streaming.order import replay
+from tests.support import (
+    HOUR,
+    NOW,
+    SECOND,
+    clean_frame,
+    error,
+    event,
+    raw_frame,
+    rows_of,
+    task_costs,
+)
+
+# A job, its table, and the rows that this holds after an error every second for 2000 seconds.
+REPLAYED_JOBS = {
+    "bursts": (bursts.start_burst_alerts, bursts.error_baselines, 1),
+}
 
 
 def noisy_events():
@@ -32,3 +51,13 @@ def test_a_rebuild_shuffles_only_repeated_events_whole(spark, lake, tmp_path):
     clean = rows_of(lake.staging.events_clean.read(), "event_id", "event_ts")
     assert clean == [(row["event_id"], row["timestamp"]) for row in [earlier, *rows[1:]]]
     assert costs.shuffled_bytes < 500_000
+
+
+@pytest.mark.parametrize(("start", "stored_in", "size"), REPLAYED_JOBS.values(), ids=REPLAYED_JOBS)
+def test_no_task_of_a_replay_holds_its_whole_input(spark, lake, tmp_path, start, stored_in, size):
+    errors = raw_frame(spark, [error(NOW + n * SECOND) for n in range(2000)]).repartition(1)
+    wordy = errors.withColumn("message", F.repeat("error_code", 50_000))
+    with task_costs(spark, tmp_path) as costs:
+        replay(wordy, lambda raw, every: start(raw, lake.curated, every))
+    assert stored_in(lake.curated).read().count() == size
+    assert costs.peak_bytes < 100_000_000
