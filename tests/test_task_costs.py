@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.hourly import rebuild_tables
-from fleetlake.streaming import bursts, staging
+from fleetlake.streaming import bursts, sessions, staging
 from fleetlake.streaming.order import replay
 from tests.support import (
     HOUR,
@@ -23,6 +23,7 @@ from tests.support import (
 # A job, its table, and the rows that this holds after an error every second for 2000 seconds.
 REPLAYED_JOBS = {
     "bursts": (bursts.start_burst_alerts, bursts.error_baselines, 1),
+    "sessions": (sessions.start_error_sessions, sessions.error_sessions, 1),
 }
 
 
