@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,8 +26,8 @@ from fleetlake.streaming.sinks import holds_read
 # An error that comes at most this long after a warning counts as its escalation.
 MAX_LEAD = timedelta(minutes=10)
 
-# How many tasks share the warnings that a device sends within one second.
-_LANES = 16
+# So many warnings or errors of a device travel together; further ones start another run.
+_RUN_LENGTH = 256
 
 
 def escalations(zone: Zone) -> AppendTable:
@@ -75,50 +75,50 @@ def start_escalations(raw: DataFrame, zone: Zone, every: timedelta | None = None
 def _new_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs of a warning and an error of which at least one is ``fresh``.
 
-    Rows are first summed up by the second, and meet only where two such groups have a pair. So the
-    work follows the number of pairs, and those of a busy device are spread over many tasks.
+    Rows are first packed into short runs in time order, and two runs meet only where they lie close
+    enough. So the work follows the number of pairs, and those of a busy device are spread over many
+    tasks. Runs are unpacked after the last shuffle, so the pairs themselves are never shuffled.
     """
     events = fresh.withColumn("fresh", F.lit(True)).unionByName(
         narrow_to_keys(earlier, fresh, "device_id").withColumn("fresh", F.lit(False))
     )
-    warnings = _side(events.where(~is_error()), "warning", _LANES)
-    errors = _side(events.where(is_error()), "error", lanes=1)
+    warnings = _runs(events.where(~is_error()), "warning")
+    errors = _runs(events.where(is_error()), "error")
 
     slot = slot_number("first_error", MAX_LEAD)
     met = (
-        _groups(warnings, "warning")
-        .withColumn("slot", slot_number("first_warning", MAX_LEAD))
-        .join(
-            _groups(errors, "error").withColumn("slot", F.explode(F.array(slot - 1, slot))),
-            ["device_id", "slot"],
-        )
-        .where(F.col("warning_group.fresh") | F.col("error_group.fresh"))
+        warnings.withColumn("slot", slot_number("first_warning", MAX_LEAD))
+        .join(errors.withColumn("slot", F.explode(F.array(slot - 1, slot))), ["device_id", "slot"])
+        .where(F.col("warning_run.fresh") | F.col("error_run.fresh"))
         .where(F.col("last_error") > F.col("first_warning"))
         .where(F.col("first_error") <= shifted("last_warning", MAX_LEAD))
     )
     # Few rows can make many pairs, so Spark must not merge these partitions for being small.
     tasks = int(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group = ["device_id", "warning_group"]
     warned, failed = F.col("warning_ts"), F.col("error_ts")
     return (
-        met.join(errors, ["device_id", "error_group"])
-        .join(warnings.repartition(tasks, *group).hint("merge"), group)
+        met.repartition(tasks, "device_id", "warning_run", "error_run")
+        .select("device_id", "errors", F.inline("warnings"))
+        .select("device_id", "warning_id", "warning_ts", F.inline("errors"))
         .where((failed > warned) & (failed <= shifted(warned, MAX_LEAD)))
         .withColumn("lead_seconds", whole_units_between(warned, failed))
     )
 
 
-def _side(events: DataFrame, name: str, lanes: int) -> DataFrame:
-    group = F.struct(
-        slot_number("timestamp", SECOND).alias("second"),
-        F.pmod(F.xxhash64("event_id"), F.lit(lanes)).alias("lane"),
-        "fresh",
-    )
-    named = ("device_id", f"{name}_id", f"{name}_ts", f"{name}_group")
-    return events.select("device_id", "event_id", "timestamp", group).toDF(*named)
-
-
-def _groups(side: DataFrame, name: str) -> DataFrame:
-    return side.groupBy("device_id", f"{name}_group").agg(
-        F.min(f"{name}_ts").alias(f"first_{name}"), F.max(f"{name}_ts").alias(f"last_{name}")
+def _runs(events: DataFrame, name: str) -> DataFrame:
+    """A device's events as lists of neighbours in time, each within a tenth of a slot."""
+    stretch = ["stretch", "fresh"]
+    in_order = Window.partitionBy("device_id", *stretch).orderBy("timestamp", "event_id")
+    event = F.struct(F.col("event_id").alias(f"{name}_id"), F.col("timestamp").alias(f"{name}_ts"))
+    return (
+        events.withColumn("stretch", slot_number("timestamp", MAX_LEAD / 10))
+        .withColumn("number", F.ceil(F.row_number().over(in_order) / _RUN_LENGTH))
+        .groupBy("device_id", *stretch, "number")
+        .agg(
+            F.collect_list(event).alias(f"{name}s"),
+            F.min("timestamp").alias(f"first_{name}"),
+            F.max("timestamp").alias(f"last_{name}"),
+        )
+        .withColumn(f"{name}_run", F.struct(*stretch, "number"))
+        .drop(*stretch, "number")
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.hourly import rebuild_tables
-from fleetlake.streaming import bursts, sessions, staging
+from fleetlake.streaming import bursts, escalation, sessions, staging
 from fleetlake.streaming.order import replay
 from tests.support import (
     HOUR,
@@ -62,3 +62,13 @@ def test_no_task_of_a_replay_holds_its_whole_input(spark, lake, tmp_path, start,
         replay(wordy, lambda raw, every: start(raw, lake.curated, every))
     assert stored_in(lake.curated).read().count() == size
     assert costs.peak_bytes < 100_000_000
+
+
+def test_the_pairs_of_a_busy_device_are_never_shuffled(spark, lake, tmp_path):
+    times = [NOW + n * SECOND for n in range(600)]
+    rows = raw_frame(spark, [*map(error, times), *(event(t, event_type="warning") for t in times)])
+    with task_costs(spark, tmp_path) as costs:
+        replay(rows, lambda raw, every: escalation.start_escalations(raw, lake.curated, every))
+    pairs = escalation.escalations(lake.curated).read().count()
+    assert pairs == 600 * 599 // 2
+    assert costs.shuffled_rows < pairs / 10
