@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.hourly import rebuild_tables
-from fleetlake.streaming import bursts, escalation, sessions, silence, staging
+from fleetlake.streaming import bursts, escalation, sessions, silence, staging, windows
 from fleetlake.streaming.order import replay
 from tests.support import (
     HOUR,
@@ -25,6 +25,7 @@ REPLAYED_JOBS = {
     "bursts": (bursts.start_burst_alerts, bursts.error_baselines, 1),
     "sessions": (sessions.start_error_sessions, sessions.error_sessions, 1),
     "silence": (silence.start_silence_alerts, silence.last_heard, 1),
+    "error rates": (windows.start_sliding_error_rates, windows.sliding_error_rates, 6),
 }
 
 
