@@ -26,6 +26,7 @@ REPLAYED_JOBS = {
     "sessions": (sessions.start_error_sessions, sessions.error_sessions, 1),
     "silence": (silence.start_silence_alerts, silence.last_heard, 1),
     "error rates": (windows.start_sliding_error_rates, windows.sliding_error_rates, 6),
+    "hourly counts": (windows.start_hourly_counts, windows.hourly_counts, 1),
 }
 
 
