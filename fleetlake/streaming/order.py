@@ -35,13 +35,9 @@ def replay(
     The rows are dealt into reads by their time of landing, and the job sees one read after the
     other, so its state stays as small as it would be live.
     """
-    spark, landed = rows.sparkSession, epoch_micros("landed_at")
-    rows_per_read = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    reads = max(math.ceil(rows.count() / rows_per_read), MIN_READS)
-    shares = [read / reads for read in range(1, reads)]
-    cuts = F.lit(rows.agg(F.percentile_approx(landed, shares)).first()[0] or [0])
+    spark = rows.sparkSession
+    numbered = _with_read(rows, ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
     with Workspace(spark) as workspace:
-        numbered = rows.withColumn("read", F.size(F.filter(cuts, lambda cut: landed > cut)))
         dealt, feed = workspace.deal(numbered, "read"), workspace.new_path()
         files.make_folder(spark, feed)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -55,6 +51,23 @@ def replay(
     return query
 
 
+def _with_read(rows: DataFrame, rows_per_read: int) -> DataFrame:
+    """Add ``read``, which numbers even shares of the rows in the order of landing.
+
+    Rows that landed at one moment have no order among themselves. They are scattered over their
+    microsecond, so that a bulk load is cut into reads like any other traffic.
+    """
+    landed = epoch_micros("landed_at")
+    total, middle = rows.agg(F.count("*"), F.avg(landed)).first()
+    reads = max(math.ceil(total / rows_per_read), MIN_READS)
+    shares = [read / reads for read in range(1, reads)]
+    # Counted from 1970, a double would have no digits left for parts of a microsecond.
+    placed = rows.withColumn("_place", landed - round(middle or 0) + F.rand(0))
+    cuts = F.lit(placed.agg(F.percentile_approx("_place", shares)).first()[0] or [0])
+    passed = F.filter(cuts, lambda cut: F.col("_place") > cut)
+    return placed.withColumn("read", F.size(passed)).drop("_place")
+
+
 def check_file_order(spark: SparkSession, path: str) -> None:
     """Fail unless Parquet files, taken from the oldest to the newest, are in the order of landing.
 

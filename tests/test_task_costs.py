@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.hourly import rebuild_tables
+from fleetlake.schemas import RAW_EVENTS
 from fleetlake.streaming import bursts, escalation, sessions, silence, staging, windows
 from fleetlake.streaming.order import replay
 from tests.support import (
     HOUR,
     NOW,
     SECOND,
+    Feed,
     clean_frame,
     error,
     event,
@@ -36,6 +38,10 @@ def noisy_events():
     return [event(NOW, message=noise.randbytes(2000).hex()) for _ in range(1000)]
 
 
+def read_sizes(query):
+    return [read.numInputRows for read in query.recentProgress if read.numInputRows]
+
+
 def test_upserts_and_reads_shuffle_only_the_rows_of_repeated_keys(spark, lake, tmp_path):
     rows, stored = noisy_events(), staging.live_events(lake.staging)
     earlier = {**rows[0], "timestamp": NOW - HOUR}
@@ -67,6 +73,17 @@ def test_no_task_of_a_replay_holds_its_whole_input(spark, lake, tmp_path, start,
     assert costs.peak_bytes < 100_000_000
 
 
+@pytest.mark.parametrize(("start", "stored_in", "size"), REPLAYED_JOBS.values(), ids=REPLAYED_JOBS)
+def test_a_bulk_load_is_replayed_in_even_reads(spark, lake, tmp_path, start, stored_in, size):
+    rows = 2 * [error(NOW + n * SECOND, landed_at=NOW + HOUR) for n in range(2000)]
+    query = replay(raw_frame(spark, rows), lambda raw, every: start(raw, lake.curated, every))
+    assert read_sizes(query) == pytest.approx([len(rows) / 3] * 3, rel=0.05)
+    start(Feed(spark, tmp_path, RAW_EVENTS).deliver(rows), lake.staging).awaitTermination()
+    in_one_read = rows_of(stored_in(lake.staging).read())
+    assert len(in_one_read) == size
+    assert rows_of(stored_in(lake.curated).read()) == in_one_read
+
+
 def test_the_pairs_of_a_busy_device_are_never_shuffled(spark, lake, tmp_path):
     times = [NOW + n * SECOND for n in range(600)]
     rows = raw_frame(spark, [*map(error, times), *(event(t, event_type="warning") for t in times)])
