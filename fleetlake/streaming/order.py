@@ -15,8 +15,9 @@ from fleetlake.functions.times import epoch_micros
 from fleetlake.operators.running import max_before, with_running
 from fleetlake.sources import files
 from fleetlake.sources.workspace import Workspace
+from fleetlake.streaming.runner import state_partitions
 
-# A replay is cut into reads of about this many rows for each core, and into at least so many.
+# A replay is cut into reads of about this many rows for each busy core, and into at least so many.
 ROWS_PER_CORE = 2_000_000
 MIN_READS = 3
 
@@ -36,7 +37,9 @@ def replay(
     other, so its state stays as small as it would be live.
     """
     spark = rows.sparkSession
-    numbered = _with_read(rows, ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+    # A task holds all that a read brings to its part of the state, however many cores stand idle.
+    busy_cores = min(spark.sparkContext.defaultParallelism, state_partitions(spark))
+    numbered = _with_read(rows, ROWS_PER_CORE * busy_cores)
     with Workspace(spark) as workspace:
         dealt, feed = workspace.deal(numbered, "read"), workspace.new_path()
         files.make_folder(spark, feed)

@@ -84,6 +84,16 @@ def test_a_bulk_load_is_replayed_in_even_reads(spark, lake, tmp_path, start, sto
     assert rows_of(stored_in(lake.curated).read()) == in_one_read
 
 
+def test_fewer_state_partitions_than_cores_get_smaller_reads(spark, lake, monkeypatch):
+    monkeypatch.setattr("fleetlake.streaming.order.ROWS_PER_CORE", 100)
+    rows = raw_frame(spark, [error(NOW + n * SECOND) for n in range(1160)])
+    query = replay(rows, lambda raw, every: windows.start_hourly_counts(raw, lake.curated, every))
+    tasks = query.lastProgress.stateOperators[0].numShufflePartitions
+    assert tasks < spark.sparkContext.defaultParallelism
+    assert max(read_sizes(query)) <= 100 * tasks
+    assert rows_of(windows.hourly_counts(lake.curated).read(), "event_count") == [(1160,)]
+
+
 def test_the_pairs_of_a_busy_device_are_never_shuffled(spark, lake, tmp_path):
     times = [NOW + n * SECOND for n in range(600)]
     rows = raw_frame(spark, [*map(error, times), *(event(t, event_type="warning") for t in times)])
