@@ -8,16 +8,17 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.plans.device_merge import stage_devices
 from fleetlake.plans.verify import MAX_COUNT_GAP, verify_load
 from fleetlake.schemas import ETL_RUNS
-from fleetlake.session import concurrently
+from fleetlake.session import concurrently, materialize_measured
 from fleetlake.sources.frames import one_row
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Table
 from fleetlake.sources.versions import Version
-from fleetlake.warehouse.dimensions import facility_dimension, firmware_dimension
+from fleetlake.warehouse.dimensions import facility_dimension, firmware_dimension, state_spans
 from fleetlake.warehouse.facts import error_facts, event_facts
 from fleetlake.warehouse.staging import clean_events
 
@@ -70,7 +71,8 @@ def run_hourly(
         return lake.raw.read_events()
 
     run = with_retries(lambda: audited_rebuild(lake, open_raw or open_zone, as_of), retries)
-    run.count_gap = verify_load(lake.staging, lake.curated, threshold).delta
+    counts = verify_load(lake.staging, lake.curated, threshold, run.clean_records_written)
+    run.count_gap = counts.delta
     return run
 
 
@@ -92,8 +94,7 @@ def audited_rebuild(
     try:
         raw = open_raw()
         run.raw_records_read = raw.count()
-        rebuild_tables(lake, raw, as_of, on_published)
-        run.clean_records_written = lake.staging.events_clean.read().count()
+        run.clean_records_written = rebuild_tables(lake, raw, as_of, on_published)
         run.status = "success"
     except BaseException as error:
         run.failure_reason = f"{error!r}\n{''.join(traceback.format_exception(error))}"
@@ -106,11 +107,14 @@ def audited_rebuild(
 
 def rebuild_tables(
     lake: Lake, raw: DataFrame, as_of: datetime, on_published: OnPublished = log_published
-) -> None:
+) -> int:
     """Replace staging, then the dimensions, then the facts, in the order of ``star_tables``.
 
     The tables of one layer are written side by side. Only the device dimension builds on its
     earlier content, and merging the same events twice changes nothing, so a rerun is safe.
+
+    One pass over the stored clean events serves all dimensions and gives their count, which is
+    returned.
     """
 
     def replace_layer(tables: list[Table], *stages: Callable[[], Version]) -> None:
@@ -122,11 +126,13 @@ def rebuild_tables(
     staging, facilities, firmware, devices, all_events, errors = star_tables(lake)
     replace_layer([staging], lambda: staging.stage(clean_events(raw, as_of)))
     events = staging.read()
+    spans, measured = materialize_measured(state_spans(events), events=F.sum("event_count"))
+    first_seen = spans.select("firmware_version", F.col("first_ts").alias("event_ts"))
     replace_layer(
         [facilities, firmware, devices],
-        lambda: facilities.stage(facility_dimension(events)),
-        lambda: firmware.stage(firmware_dimension(events)),
-        lambda: stage_devices(devices, events, as_of, keep_absent=False),
+        lambda: facilities.stage(facility_dimension(spans)),
+        lambda: firmware.stage(firmware_dimension(first_seen)),
+        lambda: stage_devices(devices, spans, as_of, keep_absent=False),
     )
     merged = devices.read()
     replace_layer(
@@ -134,6 +140,7 @@ def rebuild_tables(
         lambda: all_events.stage(event_facts(events, merged)),
         lambda: errors.stage(error_facts(events, merged)),
     )
+    return measured["events"] or 0
 
 
 def star_tables(lake: Lake) -> list[Table]:

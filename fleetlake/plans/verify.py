@@ -14,14 +14,18 @@ class CountGapError(RuntimeError):
 
 
 def compare_counts(
-    staged: DataFrame, facts: DataFrame, threshold: float = MAX_COUNT_GAP
+    staged: DataFrame | int, facts: DataFrame, threshold: float = MAX_COUNT_GAP
 ) -> DataFrame:
-    """One row with both counts, their relative gap ``delta``, and ``ok``. No staged rows pass."""
-    sides = staged.select(F.lit(True).alias("staged")).union(facts.select(F.lit(False)))
-    counts = sides.agg(
-        F.count_if("staged").alias("staging_count"),
-        F.count_if(~F.col("staged")).alias("curated_count"),
-    )
+    """One row with both counts, their relative gap ``delta``, and ``ok``. No staged rows pass.
+
+    ``staged`` is the staged rows, or their number if they have been counted already.
+    """
+    if isinstance(staged, int):
+        counts = facts.agg(F.lit(staged).cast("long"), F.count("*"))
+    else:
+        sides = staged.select(F.lit(True).alias("staged")).union(facts.select(F.lit(False)))
+        counts = sides.agg(F.count_if("staged"), F.count_if(~F.col("staged")))
+    counts = counts.toDF("staging_count", "curated_count")
     gap = F.abs(F.col("staging_count") - F.col("curated_count"))
     delta = F.coalesce(F.try_divide(gap, "staging_count"), F.lit(0.0))
     return counts.withColumns(
@@ -30,16 +34,26 @@ def compare_counts(
 
 
 def compare_stored_counts(
-    staging: StagingZone, curated: CuratedZone, threshold: float = MAX_COUNT_GAP
+    staging: StagingZone,
+    curated: CuratedZone,
+    threshold: float = MAX_COUNT_GAP,
+    staging_count: int | None = None,
 ) -> DataFrame:
-    return compare_counts(staging.events_clean.read(), curated.fct_events.read(), threshold)
+    staged = staging.events_clean.read() if staging_count is None else staging_count
+    return compare_counts(staged, curated.fct_events.read(), threshold)
 
 
 def verify_load(
-    staging: StagingZone, curated: CuratedZone, threshold: float = MAX_COUNT_GAP
+    staging: StagingZone,
+    curated: CuratedZone,
+    threshold: float = MAX_COUNT_GAP,
+    staging_count: int | None = None,
 ) -> Row:
-    """Compare the stored tables, and raise ``CountGapError`` if they are too far apart."""
-    counts = compare_stored_counts(staging, curated, threshold).first()
+    """Compare the stored tables, and raise ``CountGapError`` if they are too far apart.
+
+    A job that has just counted the stored staging table passes that ``staging_count``.
+    """
+    counts = compare_stored_counts(staging, curated, threshold, staging_count).first()
     if not counts.ok:
         raise CountGapError(
             f"Staging has {counts.staging_count} events but the facts have {counts.curated_count}: "

@@ -173,6 +173,7 @@ def task_costs(spark, folder):
     tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
     shuffles = [task["Shuffle Write Metrics"] for task in tasks]
     costs.peak_bytes = max(task["Peak Execution Memory"] for task in tasks)
+    costs.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     costs.shuffled_bytes = sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles)
     costs.shuffled_rows = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
 

@@ -12,6 +12,7 @@ from fleetlake.plans.verify import CountGapError, compare_counts
 from fleetlake.schemas import DIM_DEVICES, EVENT_COLUMNS, RAW_EVENTS
 from fleetlake.sources.extract import read_table, stream_files
 from fleetlake.streaming import windows
+from fleetlake.warehouse import dimensions
 from fleetlake.warehouse.staging import clean_events
 from tests.support import (
     DAY,
@@ -58,6 +59,36 @@ def test_a_second_run_leaves_the_registered_tables_as_they_were(landed):
     assert len(set(rows_of(audit, "run_id"))) == 2
 
 
+def odd_events():
+    """Made up for the test: a rollback, a tie in time, copies, empty texts and missing fields."""
+    repeated = event(device_id="dev-3", facility_id="", firmware_version="")
+    return [
+        event(NOW - 5 * DAY, firmware_version="1"),
+        event(NOW - 4 * DAY, firmware_version="2", facility_id="fac-sw-2"),
+        event(NOW - 3 * DAY, firmware_version="1"),
+        event(NOW, event_id="a", device_id="dev-2", firmware_version="3"),
+        event(NOW, event_id="b", device_id="dev-2", firmware_version="2"),
+        event(NOW - DAY, event_id="c", device_id="dev-2", firmware_version="3"),
+        event(NOW, event_id="c", firmware_version="only in a later copy"),
+        repeated,
+        repeated,
+        event(None),
+        *(event(**{name: None}) for name in ("event_id", "device_id", *dimensions.TRACKED)),
+    ]
+
+
+@pytest.mark.parametrize(("rows", "clean"), [(odd_events(), 7), ([], 0)], ids=["odd", "empty"])
+def test_a_run_stores_the_dimensions_and_count_of_all_clean_events(spark, lake, rows, clean):
+    hourly.run_hourly(lake, NOW, open_raw=lambda: raw_frame(spark, rows))
+    events, star = lake.staging.events_clean.read(), lake.curated
+    assert rows_of(star.dim_facilities.read()) == rows_of(dimensions.facility_dimension(events))
+    assert rows_of(star.dim_firmware.read()) == rows_of(dimensions.firmware_dimension(events))
+    states = dimensions.device_states(events)
+    assert rows_of(star.dim_devices.read(), *states.columns) == rows_of(states)
+    audited = rows_of(star.etl_runs.read(), *AUDITED)
+    assert audited == [("success", len(rows), clean, len(rows) - clean)]
+
+
 def test_every_failed_attempt_is_audited_and_the_last_error_is_passed_on(landed, monkeypatch):
     monkeypatch.setattr(hourly, "error_facts", fail)
     with pytest.raises(OSError, match="storage is down"):
@@ -87,7 +118,9 @@ def test_a_run_fails_when_doubled_versions_multiply_the_facts(spark, landed):
     [(1000, 950, True), (1000, 949, False), (1000, 1051, False), (0, 0, True), (0, 7, True)],
 )
 def test_counts_may_differ_by_five_percent(spark, staged, facts, ok):
-    assert compare_counts(spark.range(staged), spark.range(facts)).first().ok is ok
+    counts = compare_counts(spark.range(staged), spark.range(facts)).first()
+    assert counts.ok is ok
+    assert compare_counts(staged, spark.range(facts)).first() == counts
 
 
 def test_the_dashboard_needs_no_audit_table_and_replaces_its_panels(landed):

@@ -1,11 +1,11 @@
-"""What jobs hold in memory and shuffle. All events and messages here are made up for the test."""
+"""What jobs read, hold in memory and shuffle. All events and messages are made up for the test."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.plans.hourly import rebuild_tables
+from fleetlake.plans.hourly import rebuild_tables, run_hourly
 from fleetlake.schemas import RAW_EVENTS
 from fleetlake.streaming import bursts, escalation, sessions, silence, staging, windows
 from fleetlake.streaming.order import replay
@@ -63,6 +63,16 @@ def test_a_rebuild_shuffles_only_repeated_events_whole(spark, lake, tmp_path):
     assert costs.shuffled_bytes < 500_000
 
 
+def test_the_dimensions_and_counts_share_one_pass_over_staging(spark, lake, tmp_path):
+    rows = [error(NOW) for _ in range(1000)]
+    lake.raw.append_events(raw_frame(spark, [*rows, rows[0]]))
+    with task_costs(spark, tmp_path) as costs:
+        run = run_hourly(lake, NOW)
+    assert (run.raw_records_read, run.clean_records_written, run.count_gap) == (1001, 1000, 0)
+    # Four passes count and clean the raw rows, one sums them up, two write facts, one verifies.
+    assert costs.rows_read < 8.5 * len(rows)
+
+
 @pytest.mark.parametrize(("start", "stored_in", "size"), REPLAYED_JOBS.values(), ids=REPLAYED_JOBS)
 def test_no_task_of_a_replay_holds_its_whole_input(spark, lake, tmp_path, start, stored_in, size):
     errors = raw_frame(spark, [error(NOW + n * SECOND) for n in range(2000)]).repartition(1)
