@@ -26,41 +26,40 @@ def compact_raw_zone(raw: RawZone, min_file_bytes: int = MIN_FILE_BYTES) -> Data
 
     A row belongs in the folder of its UTC hour, or stays where it is if it has no timestamp. No row
     is changed. New files are written beside the old ones and counted before readers switch to
-    them, so a stop at any point loses nothing. Ingest and live jobs can go on meanwhile.
+    them, so a stop at any point loses nothing. Ingest and live jobs can go on meanwhile; what lands
+    then stays readable and is left to the next compaction.
 
     Small files overstate how much room their rows need, so what was written is measured again.
     """
-    schema, moved_in = raw.register_events().schema, None
-    while True:
-        folders = _measure(raw, schema)
-        moved_in = moved_in or folders.select(*FOLDER_COLUMNS, "moved_in")
-        allowed = F.ceil(F.col("bytes") / min_file_bytes)
-        untidy = (F.col("file_count") > allowed) | (F.col("moved_in") + F.col("moved_out") > 0)
-        # Beside a compacted copy, landed files are visible only until the next compaction.
-        hours = folders.where(untidy | F.col("is_mixed")).collect()
-        if not hours:
-            report = folders.join(moved_in.toDF(*FOLDER_COLUMNS, "gained"), list(FOLDER_COLUMNS))
-            gained = F.col("gained").alias("moved_in")
-            return report.select(*FOLDER_COLUMNS, "row_count", gained, "file_count")
-        newest = folders.agg(F.max("changed_millis")).first()[0]
-        _rewrite(raw, schema, hours, newest or 0, 2 * min_file_bytes)
+    allowed = F.ceil(F.col("bytes") / min_file_bytes)
+    untidy = (F.col("file_count") > allowed) | (F.col("moved_in") + F.col("moved_out") > 0)
+    # Beside a compacted copy, landed files are visible only until the next compaction.
+    untidy |= F.col("is_mixed")
+
+    schema = raw.register_events().schema
+    folders, zone = _measure(raw.read_events(schema=schema, with_metadata=True))
+    moved_in = folders.select(*FOLDER_COLUMNS, "moved_in")
+    while hours := folders.where(untidy).collect():
+        copies = _rewrite(raw, schema, hours, zone["newest_millis"], 2 * min_file_bytes)
+        folders = folders.where(~untidy).unionByName(copies)
         raw.register_events()
+    report = folders.drop("moved_in").join(moved_in, list(FOLDER_COLUMNS))
+    return report.select(*FOLDER_COLUMNS, "row_count", "moved_in", "file_count")
 
 
-def _measure(raw: RawZone, schema: StructType) -> DataFrame:
-    """Per folder: its rows and files, the rows that move, and the ``bytes`` that belong in it."""
+def _measure(events: DataFrame) -> tuple[DataFrame, dict]:
+    """Per folder: its rows and files, the rows that move, and the ``bytes`` that belong in it.
+
+    Also, for all folders together, their ``rows`` and the ``newest_millis`` of a landed file.
+    """
     home = _home()
-    shares = (
-        raw.read_events(schema=schema, with_metadata=True)
-        .groupBy(
-            *FOLDER_COLUMNS,
-            *(value.alias(f"home_{name}") for name, value in home.items()),
-            "_metadata.file_path",
-            "_metadata.file_size",
-            _landed_millis().alias("changed_millis"),
-        )
-        .count()
-    )
+    shares = events.groupBy(
+        *FOLDER_COLUMNS,
+        *(value.alias(f"home_{name}") for name, value in home.items()),
+        "_metadata.file_path",
+        "_metadata.file_size",
+        _landed_millis().alias("changed_millis"),
+    ).count()
     in_file = F.sum("count").over(Window.partitionBy("file_path"))
     moves = (F.col("home_dt") != F.col("dt")) | (F.col("home_hour") != F.col("hour"))
     moved = F.sum(F.when(moves, F.col("count")))
@@ -77,13 +76,20 @@ def _measure(raw: RawZone, schema: StructType) -> DataFrame:
         .agg(F.sum("bytes").alias("bytes"), moved.alias("moved_in"))
     )
     folders = held.join(due, list(FOLDER_COLUMNS), "full").fillna(0).withColumn("path", hour_path())
-    return Workspace(raw.spark).store(folders)
+    return Workspace(events.sparkSession).store_measured(
+        folders,
+        rows=F.coalesce(F.sum("row_count"), F.lit(0)),
+        newest_millis=F.coalesce(F.max("changed_millis"), F.lit(0)),
+    )
 
 
 def _rewrite(
     raw: RawZone, schema: StructType, hours: list[Row], newest_millis: int, file_bytes: int
-) -> None:
-    """Publish new copies of ``hours``, made of all the files that they had by the given time."""
+) -> DataFrame:
+    """Publish new copies of ``hours``, made of all the files that they had by the given time.
+
+    The copies are read back once, to check their count and to return their folders' measures.
+    """
     previous = raw.compactions.latest() or Version(0, [], notes={"covers_millis": 0, "emptied": []})
     covers = max(newest_millis, previous.notes["covers_millis"])
     paths, write = {hour.path for hour in hours}, new_write_folder(previous.number + 1)
@@ -93,13 +99,16 @@ def _rewrite(
         rows = raw.read_events({hour.dt for hour in hours}, schema, with_metadata=True)
         return rows.where(hour_path().isin(paths) & (F.zeroifnull(_landed_millis()) <= covers))
 
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    refiled = replaced().withColumns({**_home(), "_origin": origin})
+    source, origin = replaced(), F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    refiled = source.withColumns({**_home(), "_origin": origin})
     gathered = refiled.repartition(*FOLDER_COLUMNS, F.pmod("_origin", _files(hours, file_bytes)))
     write_hour_folders(gathered.drop("_metadata", "_origin"), target)
+    copies, totals = _measure(raw.spark.read.schema(schema).parquet(target))
 
     # The old files are listed anew, in case an earlier write has only just become visible.
-    written, expected = raw.spark.read.schema(schema).parquet(target).count(), replaced().count()
+    written, listed = totals["rows"], replaced()
+    as_measured = written == sum(hour.row_count for hour in hours)
+    expected = _updated_count(hours, source, listed) if as_measured else listed.count()
     if written != expected:
         raise CompactionError(f"Rewrote {written} rows in place of {expected}")
     kept = [folder for folder in previous.folders if hour_of(folder) not in paths]
@@ -107,6 +116,14 @@ def _rewrite(
     emptied = {*previous.notes["emptied"], *(hour.path for hour in hours if not hour.bytes)}
     notes = {"covers_millis": covers, "emptied": sorted(emptied)}
     raw.compactions.add(Version(previous.number + 1, kept + added, schema.jsonValue(), notes))
+    return copies
+
+
+def _updated_count(hours: list[Row], before: DataFrame, now: DataFrame) -> int:
+    """The rows of ``now``, counting again only the hours whose files are not as ``before``."""
+    changed = {hour_of(path, 1) for path in {*before.inputFiles()} ^ {*now.inputFiles()}}
+    recounted = now.where(hour_path().isin(changed)).count() if changed else 0
+    return recounted + sum(hour.row_count for hour in hours if hour.path not in changed)
 
 
 def _home() -> dict[str, Column]:

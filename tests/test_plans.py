@@ -1,5 +1,6 @@
 """The batch jobs: what they store and register, and how they come back from a failure."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -283,3 +284,41 @@ def test_compaction_keeps_the_old_files_in_use_if_rows_went_missing(landed, monk
     with pytest.raises(compaction.CompactionError, match="Rewrote 3 rows"):
         compaction.compact_raw_zone(landed.raw)
     assert rows_of(landed.raw.read_events()) == before
+
+
+def land_before(step, raw, monkeypatch, *, backdated):
+    """Give an hour two files, and a third just before a step of the compaction."""
+    rows, run_step = raw_frame(raw.spark, [event(NOW)]), getattr(compaction, step)
+    raw.append_events(rows)
+    raw.append_events(rows)
+
+    def land_and_go_on(*arguments):
+        known = data_files(raw.events_folder())
+        raw.append_events(rows)
+        if backdated:
+            (late,) = set(data_files(raw.events_folder())) - set(known)
+            os.utime(late, (known[0].stat().st_mtime - 1,) * 2)
+        return run_step(*arguments)
+
+    monkeypatch.setattr(compaction, step, land_and_go_on)
+
+
+def test_compaction_copies_an_earlier_write_that_shows_up_before_the_rewrite(lake, monkeypatch):
+    land_before("_rewrite", lake.raw, monkeypatch, backdated=True)
+    assert rows_of(compaction.compact_raw_zone(lake.raw), "row_count", "file_count") == [(3, 1)]
+    assert lake.raw.read_events().count() == 3
+
+
+def test_compaction_stops_if_an_earlier_write_shows_up_during_the_rewrite(lake, monkeypatch):
+    land_before("write_hour_folders", lake.raw, monkeypatch, backdated=True)
+    with pytest.raises(compaction.CompactionError, match="Rewrote 2 rows in place of 3"):
+        compaction.compact_raw_zone(lake.raw)
+    assert lake.raw.read_events().count() == 3
+
+
+def test_rows_that_land_during_a_compaction_are_left_to_the_next(lake, monkeypatch):
+    land_before("write_hour_folders", lake.raw, monkeypatch, backdated=False)
+    assert rows_of(compaction.compact_raw_zone(lake.raw), "row_count", "file_count") == [(2, 1)]
+    assert lake.raw.read_events().count() == 3
+    monkeypatch.undo()
+    assert rows_of(compaction.compact_raw_zone(lake.raw), "row_count", "file_count") == [(3, 1)]

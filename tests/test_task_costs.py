@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.plans.compaction import compact_raw_zone
 from fleetlake.plans.hourly import rebuild_tables, run_hourly
 from fleetlake.schemas import RAW_EVENTS
 from fleetlake.streaming import bursts, escalation, sessions, silence, staging, windows
@@ -73,6 +74,19 @@ def test_the_dimensions_and_counts_share_one_pass_over_staging(spark, lake, tmp_
     assert costs.rows_read < 8.5 * len(rows)
 
 
+def test_compaction_reads_tidy_hours_once_and_others_three_times(spark, lake, tmp_path):
+    odd = [event(NOW, event_id=None, message=""), event(None, device_id=None)]
+    scattered = [*odd, *(event(NOW) for _ in range(498))]
+    for rows in (scattered, scattered, [event(NOW + HOUR)] * 1000):
+        lake.raw.append_events(raw_frame(spark, rows))
+    before = rows_of(lake.raw.read_events())
+    with task_costs(spark, tmp_path) as costs:
+        report = rows_of(compact_raw_zone(lake.raw).drop("dt"))
+    assert report == [("00", 1000, 0, 1), ("01", 1000, 0, 1)]
+    assert rows_of(lake.raw.read_events()) == before
+    assert costs.rows_read < 4500
+
+
 @pytest.mark.parametrize(("start", "stored_in", "size"), REPLAYED_JOBS.values(), ids=REPLAYED_JOBS)
 def test_no_task_of_a_replay_holds_its_whole_input(spark, lake, tmp_path, start, stored_in, size):
     errors = raw_frame(spark, [error(NOW + n * SECOND) for n in range(2000)]).repartition(1)
