etl_failure_retry: let a retry go on from the staged events

Symptom: A retry of the hourly job counted, cleaned, wrote and summed up all raw events again, although the failed attempt had already published them.
Evidence: On 3,011,010 raw events each attempt scanned the raw table four times, shuffled 38 MB to clean it and wrote the same 70 MB of staging.
Fix: The attempts of one run share their progress. A retry keeps staging, its summary and both counts unless the input or the staging version changed, and still rebuilds the dimensions and facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 788 s, shuffle 2.41 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.50 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4134 -> 2737 s, shuffle 14.51 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 37.48 -> 21.00 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 956 -> 733 s, shuffle 2.41 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.47 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,6 +25,7 @@ from fleetlake.warehouse.staging import clean_events
 logger = logging.getLogger(__name__)
 
 # Gives the raw events. Each attempt calls it, so that a failure to open them is audited too.
+# Returning the same frame again tells a retry that the events have not changed.
 OpenRaw = Callable[[], DataFrame]
 
 # Called with each table as soon as its new content is in use.
@@ -48,6 +49,17 @@ class Run:
         return max(self.raw_records_read - self.clean_records_written, 0)
 
 
+@dataclass
+class Progress:
+    """What the attempts of one run have made of ``raw``, for a retry to go on from."""
+
+    raw: DataFrame | None = None
+    raw_count: int = 0
+    staging_version: int | None = None
+    spans: DataFrame | None = None
+    clean_count: int = 0
+
+
 def log_published(table: Table) -> None:
     logger.info("Published %s", table.full_name)
 
@@ -63,14 +75,21 @@ def run_hourly(
     """Rebuild the tables, audit every attempt, and fail unless the tables verify.
 
     The raw events are those of ``open_raw``, or else those of the lake's raw zone, where what is
-    new is registered first.
+    new is registered first. A retry does not count or clean the same events again.
     """
+    progress = Progress()
 
     def open_zone() -> DataFrame:
         lake.raw.register_events()
-        return lake.raw.read_events()
+        raw, earlier = lake.raw.read_events(), progress.raw
+        # Raw files are never changed, so the same files hold the same events.
+        unchanged = earlier is not None and {*raw.inputFiles()} == {*earlier.inputFiles()}
+        return earlier if unchanged else raw
+
+    def attempt() -> Run:
+        return audited_rebuild(lake, open_raw or open_zone, as_of, progress=progress)
 
-    run = with_retries(lambda: audited_rebuild(lake, open_raw or open_zone, as_of), retries)
+    run = with_retries(attempt, retries)
     counts = verify_load(lake.staging, lake.curated, threshold, run.clean_records_written)
     run.count_gap = counts.delta
     return run
@@ -87,14 +106,24 @@ def with_retries(attempt: Callable[[], Run], retries: int) -> Run:
 
 
 def audited_rebuild(
-    lake: Lake, open_raw: OpenRaw, as_of: datetime, on_published: OnPublished = log_published
+    lake: Lake,
+    open_raw: OpenRaw,
+    as_of: datetime,
+    on_published: OnPublished = log_published,
+    progress: Progress | None = None,
 ) -> Run:
-    """Rebuild the tables and append one audit row, also before passing a failure on."""
-    run = Run()
+    """Rebuild the tables and append one audit row, also before passing a failure on.
+
+    The attempts of one run, which have the same ``lake`` and ``as_of``, may share a ``progress``.
+    """
+    run, progress = Run(), progress or Progress()
     try:
         raw = open_raw()
-        run.raw_records_read = raw.count()
-        run.clean_records_written = rebuild_tables(lake, raw, as_of, on_published)
+        if raw is not progress.raw:
+            progress.raw_count = raw.count()
+            progress.raw, progress.staging_version = raw, None
+        run.raw_records_read = progress.raw_count
+        run.clean_records_written = rebuild_tables(lake, raw, as_of, on_published, progress)
         run.status = "success"
     except BaseException as error:
         run.failure_reason = f"{error!r}\n{''.join(traceback.format_exception(error))}"
@@ -106,7 +135,11 @@ def audited_rebuild(
 
 
 def rebuild_tables(
-    lake: Lake, raw: DataFrame, as_of: datetime, on_published: OnPublished = log_published
+    lake: Lake,
+    raw: DataFrame,
+    as_of: datetime,
+    on_published: OnPublished = log_published,
+    progress: Progress | None = None,
 ) -> int:
     """Replace staging, then the dimensions, then the facts, in the order of ``star_tables``.
 
@@ -114,7 +147,7 @@ def rebuild_tables(
     earlier content, and merging the same events twice changes nothing, so a rerun is safe.
 
     One pass over the stored clean events serves all dimensions and gives their count, which is
-    returned.
+    returned. Staging is kept if it is still the version that ``progress`` has noted.
     """
 
     def replace_layer(tables: list[Table], *stages: Callable[[], Version]) -> None:
@@ -124,9 +157,15 @@ def rebuild_tables(
 
     lake.create_databases()
     staging, facilities, firmware, devices, all_events, errors = star_tables(lake)
-    replace_layer([staging], lambda: staging.stage(clean_events(raw, as_of)))
-    events = staging.read()
-    spans, measured = materialize_measured(state_spans(events), events=F.sum("event_count"))
+    progress = progress or Progress()
+    if progress.staging_version != staging.versions.latest_number():
+        replace_layer([staging], lambda: staging.stage(clean_events(raw, as_of)))
+        progress.spans, measured = materialize_measured(
+            state_spans(staging.read()), events=F.sum("event_count")
+        )
+        progress.clean_count = measured["events"] or 0
+        progress.staging_version = staging.versions.latest_number()
+    events, spans = staging.read(), progress.spans
     first_seen = spans.select("firmware_version", F.col("first_ts").alias("event_ts"))
     replace_layer(
         [facilities, firmware, devices],
@@ -140,7 +179,7 @@ def rebuild_tables(
         lambda: all_events.stage(event_facts(events, merged)),
         lambda: errors.stage(error_facts(events, merged)),
     )
-    return measured["events"] or 0
+    return progress.clean_count
 
 
 def star_tables(lake: Lake) -> list[Table]:

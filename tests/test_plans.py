@@ -12,6 +12,7 @@ from fleetlake.plans.incremental import IncrementalFacts
 from fleetlake.plans.verify import CountGapError, compare_counts
 from fleetlake.schemas import DIM_DEVICES, EVENT_COLUMNS, RAW_EVENTS
 from fleetlake.sources.extract import read_table, stream_files
+from fleetlake.sources.lake import Lake
 from fleetlake.streaming import windows
 from fleetlake.warehouse import dimensions
 from fleetlake.warehouse.staging import clean_events
@@ -27,6 +28,7 @@ from tests.support import (
     raw_frame,
     rows_of,
     spoil_as_old,
+    task_costs,
     version,
 )
 
@@ -101,6 +103,55 @@ def test_every_failed_attempt_is_audited_and_the_last_error_is_passed_on(landed,
     assert not landed.curated.fct_events.exists()
 
 
+def fail_the_first_facts(monkeypatch, meanwhile=lambda: None):
+    def fail_once(*_):
+        monkeypatch.undo()
+        meanwhile()
+        fail()
+
+    monkeypatch.setattr(hourly, "error_facts", fail_once)
+
+
+def test_a_retry_reads_only_what_the_facts_need(spark, lake, monkeypatch, tmp_path):
+    rows = [error(NOW) for _ in range(1000)]
+    lake.raw.append_events(raw_frame(spark, [*rows, rows[0]]))
+    fail_the_first_facts(monkeypatch)
+    with task_costs(spark, tmp_path) as costs:
+        hourly.run_hourly(lake, NOW)
+    # The eight passes of an undisturbed run, and one for the event facts that were given up.
+    assert costs.rows_read < 9.5 * len(rows)
+    assert lake.staging.events_clean.versions.latest_number() == 1
+
+
+@pytest.mark.parametrize(("rows", "clean"), [(odd_events(), 7), ([], 0)], ids=["odd", "empty"])
+def test_a_retry_ends_with_the_tables_of_an_undisturbed_run(spark, lake, monkeypatch, rows, clean):
+    raw, undisturbed = raw_frame(spark, rows), Lake.scratch(spark)
+    hourly.rebuild_tables(undisturbed, raw, NOW)
+    fail_the_first_facts(monkeypatch)
+    hourly.run_hourly(lake, NOW, open_raw=lambda: raw)
+    assert registered_rows(lake) == registered_rows(undisturbed)
+    assert rows_of(lake.curated.etl_runs.read(), *AUDITED) == [
+        ("failed", len(rows), 0, len(rows)),
+        ("success", len(rows), clean, len(rows) - clean),
+    ]
+
+
+def test_a_retry_takes_in_rows_that_landed_since_the_failed_attempt(spark, landed, monkeypatch):
+    late = raw_frame(spark, [event(device_id="dev-3")])
+    fail_the_first_facts(monkeypatch, lambda: landed.raw.append_events(late))
+    hourly.run_hourly(landed, NOW)
+    audited = rows_of(landed.curated.etl_runs.read(), *AUDITED)
+    assert audited == [("failed", 4, 0, 4), ("success", 5, 3, 2)]
+    assert rows_of(landed.curated.fct_events.read(), "device_sk") == [(1,), (2,), (3,)]
+
+
+def test_a_retry_cleans_again_if_staging_was_replaced(spark, landed, monkeypatch):
+    staging = landed.staging.events_clean
+    fail_the_first_facts(monkeypatch, lambda: staging.replace(clean_frame(spark, [])))
+    hourly.run_hourly(landed, NOW)
+    assert (staging.read().count(), landed.curated.fct_events.read().count()) == (2, 2)
+
+
 def test_a_damaged_raw_file_leaves_a_failed_row_for_each_attempt(landed):
     spoil_as_old(data_files(landed.raw.events_folder())[:1])
     with pytest.raises(Exception, match="(?i)parquet|checksum"):
